@@ -10,23 +10,25 @@ import json
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import StructType
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
 
 
-def is_json(text: Column) -> Column:
-    """True where the text is one whole JSON value, bare NaN and Infinity allowed; never null."""
-    # The text is whole exactly if a marker put behind it comes out as the second element of a list.
-    # The marker is the text's own hash, so the text cannot supply it.
-    marker = F.xxhash64(text).cast("string")
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')), "array<string>", _STRICT)
-    return F.get(elements, 1).eqNullSafe(marker)
+def is_json_object(text: Column) -> Column:
+    """True where the text is one whole JSON object, bare NaN and Infinity allowed; never null."""
+    # The text is whole exactly if a marker put behind it comes out as the second element of a list. The marker is
+    # the text's own hash, so the text cannot supply it. The text's members are checked, but not decoded.
+    marker = F.xxhash64(text)
+    marked = F.concat(F.lit("["), text, F.lit(',{"__marker__":'), marker.cast("string"), F.lit("}]"))
+    elements = F.from_json(marked, "array<struct<__marker__:long>>", _STRICT)
+    opens_an_object = text.rlike(r"\A[ \t\r\n]*+\{")
+    return opens_an_object & F.get(elements, 1)["__marker__"].eqNullSafe(marker)
 
 
-def parse_json(text: Column, schema: DataType) -> Column:
-    """The typed value of a text that is one whole JSON value. Fields that are absent or do not fit are null."""
-    return F.from_json(F.when(is_json(text), text), schema, _STRICT)
+def parse_json_object(text: Column, schema: StructType) -> Column:
+    """The typed members of a text that is one whole JSON object. Those that are absent or do not fit are null."""
+    return F.from_json(F.when(is_json_object(text), text), schema, _STRICT)
 
 
 def decode(text: str | None) -> tuple[bool, object]:

@@ -47,9 +47,9 @@ def spell(value: Column, data_type: DataType) -> Column:
     Booleans are ``True`` and ``False``. Timestamps have six fraction digits, or none on a whole second.
     Everything else has Spark's own spelling.
     """
-    text = value.cast("string")
     if isinstance(data_type, BooleanType):
-        return F.initcap(text)
+        return F.when(value, "True").when(~value, "False")
+    text = value.cast("string")
     if isinstance(data_type, (TimestampType, TimestampNTZType)):
         # date_format would move a zoneless time that falls into a daylight-saving gap of the session's zone.
         microseconds = F.rpad(F.substring_index(text, ".", -1), 6, "0")

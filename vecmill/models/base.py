@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
 from vecmill.functions.matrices import from_matrix
-from vecmill.functions.vectors import DIM, VECTOR
+from vecmill.functions.names import quoted
+from vecmill.functions.vectors import DIM
 
 Encoder = Callable[[pa.Array], np.ndarray]
 
@@ -28,11 +29,12 @@ class TextModel(ABC):
 class BatchModel(TextModel):
     """A model that each task loads once and then calls with up to ``batch_size`` texts at a time.
 
-    Rows stay where they are and only the texts cross into Python. Nulls never reach the model, and a
-    text that an Arrow batch holds several times, in whichever columns, reaches it once.
+    Rows stay where they are and only the texts cross into Python. Nulls never reach the model. Rows are taken
+    ``window_rows`` at a time, and a text that a window holds several times, in whichever columns, is embedded once.
     """
 
     batch_size: int = 4096
+    window_rows: int = 512
 
     @abstractmethod
     def load(self) -> Encoder:
@@ -41,18 +43,20 @@ class BatchModel(TextModel):
     def embed(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
         names = list(texts)
 
-        @F.arrow_udf(StructType([StructField(name, VECTOR) for name in names]))
+        @F.arrow_udf(StructType([StructField(name, ArrayType(FloatType(), containsNull=False)) for name in names]))
         def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.load()
             for batch in batches:
-                yield pa.StructArray.from_arrays(self._embed_batch(encode, batch.flatten()), names)
+                for start in range(0, len(batch), self.window_rows):
+                    columns = batch.slice(start, self.window_rows).flatten()
+                    yield pa.StructArray.from_arrays(self._embed_window(encode, columns), names)
 
         # The optimizer may evaluate a deterministic function twice, which would double the model's bill.
         vectors = embed_texts.asNondeterministic()(F.struct(*(text.alias(name) for name, text in texts.items())))
-        unpacked = {name: F.col("_vectors").getField(name) for name in names}
+        unpacked = {name: F.col(f"_vectors.{quoted(name)}") for name in names}
         return rows.withColumn("_vectors", vectors).withColumns(unpacked).drop("_vectors")
 
-    def _embed_batch(self, encode: Encoder, columns: list[pa.Array]) -> list[pa.Array]:
+    def _embed_window(self, encode: Encoder, columns: list[pa.Array]) -> list[pa.Array]:
         coded = pa.concat_arrays(columns).dictionary_encode()
         matrix = np.empty((len(coded.dictionary), self.dim), np.float32)
         for start in range(0, len(matrix), self.batch_size):
@@ -61,5 +65,5 @@ class BatchModel(TextModel):
             if answer.shape != (len(texts), self.dim):
                 raise ValueError(f"expected {len(texts)} vectors of {self.dim} elements, got shape {answer.shape}")
             matrix[start : start + len(texts)] = answer
-        places = coded.indices.fill_null(-1).to_numpy().reshape(len(columns), len(columns[0]))
+        places = coded.indices.fill_null(-1).to_numpy().reshape(len(columns), -1)
         return [from_matrix(matrix[place[place >= 0]], present=place >= 0) for place in places]

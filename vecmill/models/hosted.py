@@ -1,5 +1,6 @@
 """A model behind an HTTP endpoint."""
 
+import base64
 import json
 import os
 import random
@@ -37,7 +38,9 @@ def bearer_token_from(variable: str) -> Callable[[], Mapping[str, str]]:
 
 @dataclass(frozen=True)
 class HostedModel(BatchModel):
-    """Posts ``{"model": name, "input": [text, ...]}`` and expects ``{"data": [{"index": i, "embedding": [...]}]}``.
+    """Posts ``{"model": name, "input": [text, ...]}`` and expects ``{"data": [{"index": i, "embedding": vector}]}``.
+
+    Vectors are asked for as base64 of 32-bit floats, a quarter of the size of a list of numbers, and taken either way.
 
     Each task keeps up to ``parallel_requests`` requests open. A request that meets a rate limit or passing
     trouble is repeated after a growing, jittered pause; any other error fails the task. A text longer than
@@ -56,6 +59,7 @@ class HostedModel(BatchModel):
     parallel_requests: int = 4
     max_attempts: int = 8
     first_pause_seconds: float = 0.5
+    window_rows: int = 8192
     transport: Transport = post
 
     def load(self) -> Encoder:
@@ -91,8 +95,9 @@ class HostedModel(BatchModel):
         yield request
 
     def _ask(self, pieces: list[str]) -> np.ndarray:
-        answer = json.loads(self._send(json.dumps({"model": self.name, "input": pieces}).encode()))
-        vectors = {entry["index"]: entry["embedding"] for entry in answer["data"]}
+        request = {"model": self.name, "input": pieces, "encoding_format": "base64"}
+        answer = json.loads(self._send(json.dumps(request).encode()))
+        vectors = {entry["index"]: _numbers(entry["embedding"]) for entry in answer["data"]}
         if sorted(vectors) != list(range(len(pieces))) or any(len(each) != self.dim for each in vectors.values()):
             raise ValueError(f"the service did not answer {len(pieces)} texts with one {self.dim}-element vector each")
         return np.array([vectors[index] for index in range(len(pieces))], np.float64)
@@ -108,3 +113,7 @@ class HostedModel(BatchModel):
                     raise
             time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(1, 2))
             attempt += 1
+
+
+def _numbers(vector: str | list[float]) -> np.ndarray:
+    return np.frombuffer(base64.b64decode(vector), "<f4") if isinstance(vector, str) else np.array(vector, np.float32)

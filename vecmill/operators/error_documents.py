@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from vecmill.functions.json_text import parse_json
+from vecmill.functions.json_text import parse_json_object
 from vecmill.functions.names import model_column, named, quoted, vector_column
 from vecmill.functions.text import spell
 from vecmill.operators.rows import with_costly_column
@@ -64,7 +64,7 @@ def parse_error_files(files: DataFrame, record_schema: StructType) -> DataFrame:
     with exactly one record. ``error_message`` and ``record`` are null for other files, whose ``error_code`` is
     ``unreadable``. Only the fields of ``record_schema`` are decoded, so leave out the vectors unless they are needed.
     """
-    document = parse_json(F.col("file_text"), document_schema(record_schema))
+    document = parse_json_object(F.col("file_text"), document_schema(record_schema))
     record = F.get("_document.records", 0)
     readable = F.size("_document.records").eqNullSafe(1) & record.isNotNull()
     message = F.col("_document.error_message")

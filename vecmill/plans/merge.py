@@ -54,7 +54,7 @@ def merge_changes(
         deciding = with_vectors(deciding.withColumns(texts), embedding)
     fitted = conform(deciding, version.with_columns([deciding.schema["_delete"]]).schema)
     upserts, removals = table.write_split(fitted, F.col("_delete"), target.batch_size)
-    if not upserts and not removals:
+    if not upserts and not removals and version == stored:
         return
 
     keys = table.read_paths([*upserts, *removals], deleted.schema)

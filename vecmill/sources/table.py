@@ -183,8 +183,9 @@ class Table:
 
 
 def _writer(rows: DataFrame, batch_size: int | None) -> DataFrameWriter:
-    if batch_size is None:
-        return rows.write
-    if batch_size < 1:
+    if batch_size is not None and batch_size < 1:
         raise ValueError(f"a batch must hold at least one row, not {batch_size}")
-    return rows.write.option("maxRecordsPerFile", batch_size)
+    # A dictionary of a vector's elements saves no space after compression, and slows writing and reading.
+    vectors = [name for name, type_name in rows.dtypes if type_name == "array<float>"]
+    plain = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}
+    return rows.write.options(compression="zstd", maxRecordsPerFile=batch_size or 0, **plain)
