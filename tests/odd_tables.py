@@ -1,4 +1,4 @@
-"""Small company-profile tables full of awkward rows. All texts, and the damage done to them, are made up for the tests."""
+"""Small company-profile tables full of awkward rows. The texts and their damage are made up for the tests."""
 
 import json
 import math
@@ -26,8 +26,8 @@ TEXTS = [
     "widget red",
     "red red widget",
     "café",
-    "café",
-    "a b\x0bc\x0cd e",
+    "cafe\u0301",
+    "a\u00a0b\x0bc\x0cd\u2028e",
     'quote " slash \\ nul \x00 line\nbreak',
     "\U0001f600 日本",
     "long " * 3000 + "end",
@@ -132,10 +132,12 @@ def _vector_texts() -> list[dict]:
         f"\n [ 1E-5 ,\t-0, 3.4028235e+38, 1e-60{rest[9:]}]\r\n",
         None,
         *("", "[]", good[:-1], good + " x", good + "]", good[:-1] + ",]", "{" + good[1:-1] + "}", f"[1{rest}, 1]"),
-        *(f"[{first}{rest}]" for first in ("NaN", "Infinity", "null", "1e99", '"1"', "01", "+1", ".5", "1.", "1 1", "")),
+        *(f"[{first}{rest}]" for first in ("NaN", "Infinity", "null", "1e99", '"1"')),
+        *(f"[{first}{rest}]" for first in ("01", "+1", ".5", "1.", "1 1", "")),
     ]
-    owners = [(1, "col2"), (1, "col2"), (2, "col1"), (None, "col1"), (999, "col1"), (-5, "col1"), (3, "COL1"), (3, None)]
-    pairs = [*zip(texts, cycle(owners[:3])), *((good, owner) for owner in owners[3:])]
+    owners = [(1, "col2"), (1, "col2"), (2, "col1")]
+    odd_owners = [(None, "col1"), (999, "col1"), (-5, "col1"), (3, "COL1"), (3, None)]
+    pairs = [*zip(texts, cycle(owners)), *((good, owner) for owner in odd_owners)]
     return [
         {"text_id": number, "id": key, "source_column": column, "vector_text": text}
         for number, (text, (key, column)) in enumerate(pairs)
@@ -185,7 +187,8 @@ def write_odd_tables(folder: Path) -> str:
     source = [_profile(place) for place in range(len(IDS))]
     staged_ids = [None, 1, 100, 100, 101, 102, 103]
     staged = [_profile(place) | {"id": _pick(staged_ids, place)} for place in range(24)]
-    outputs = [_with_answers(place, shift) for shift in (0, 1) for place in range(24)] + [_with_answers(0) | {"id": None}]
+    outputs = [_with_answers(place, shift) for shift in (0, 1) for place in range(24)]
+    outputs.append(_with_answers(0) | {"id": None})
     short, nulls = source[0], dict.fromkeys(source[0])
     elements = [(short, None), (None, [short, None, nulls, short]), (nulls, [short]), (None, []), (None, None)]
     weights = {"red": vector(0), "widget": vector(1), "café": vector(2), "long": vector(3), "end": vector(4)[:5]}
@@ -198,8 +201,12 @@ def write_odd_tables(folder: Path) -> str:
         "model_outputs": [row | {"delivery_id": number * 11 % 53} for number, row in enumerate(outputs)],
         "vector_texts": _vector_texts(),
         "error_files": _error_files(),
-        "export_lines": [{"line_id": n, "file_name": "a.jsonl", "line_text": text} for n, text in enumerate(EXPORT_LINES)],
-        "row_lists": [{"element_id": n, "single_record": one, "records": many} for n, (one, many) in enumerate(elements)],
+        "export_lines": [
+            {"line_id": n, "file_name": "a.jsonl", "line_text": text} for n, text in enumerate(EXPORT_LINES)
+        ],
+        "row_lists": [
+            {"element_id": n, "single_record": one, "records": many} for n, (one, many) in enumerate(elements)
+        ],
         "model_weights": [{"token": token, "weights": values} for token, values in weights.items()],
         "search_probes": [
             {"probe_id": n, "tenant_id": _pick([7, 8, None, 9], n), "probe_text": _pick(TEXTS, n), "probe_vector": each}

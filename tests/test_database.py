@@ -51,7 +51,8 @@ def test_every_row_is_in_exactly_one_chunk(keys, chunk_rows):
 
 def test_values_survive_the_database(spark, database):
     schema = '`odd "name"` string, amount decimal(38,10), share double, data binary'
-    rows = frame(spark, schema, [("007", Decimal("1234567890123456789012345678.0000000001"), 0.1, b"\x00"), (None,) * 4] * 2)
+    full = ("007", Decimal("1234567890123456789012345678.0000000001"), 0.1, b"\x00")
+    rows = frame(spark, schema, [full, (None,) * 4] * 2)
     copy_to_database(rows, database, "odd table")
     scan = read_table(spark, database, "odd table", chunk_rows=1)
     assert (scan.row_count, scan.rows.schema, bag(scan.rows)) == (4, rows.schema, bag(rows))
@@ -59,7 +60,8 @@ def test_values_survive_the_database(spark, database):
 
 @pytest.mark.parametrize("chunk_rows", [1, 3, 1000])
 def test_a_query_gives_the_same_rows_in_any_chunks(spark, database, chunk_rows):
-    database.execute("CREATE TABLE t (k BIGINT)", "INSERT INTO t VALUES (NULL), (5), (5), (5), (-9), (7), (80000000000)")
+    database.execute("CREATE TABLE t (k BIGINT)")
+    database.execute("INSERT INTO t VALUES (NULL), (5), (5), (5), (-9), (7), (80000000000)")
     query = "SELECT k * 2 AS twice FROM t WHERE k IS NOT 7 -- all but one"
     scan = read_query(spark, database, query, StructType.fromDDL("twice long"), "twice", chunk_rows)
     assert (scan.row_count, bag(scan.rows)) == (6, {(None,): 1, (10,): 3, (-18,): 1, (160000000000,): 1})
@@ -134,7 +136,8 @@ def test_the_target_is_recreated_with_key_check_and_vectors(spark, database, err
     assert text.startswith("[") and text.count(", ") == DIM - 1
     documents = error_documents(errors)
     assert sorted(document["records"][0]["id"] for document in documents) == [1, 3, 4, 5]
-    assert all(CHECK.name in each["error_message"] and len(each["records"][0]["name_embedding"]) == DIM for each in documents)
+    assert all(CHECK.name in document["error_message"] for document in documents)
+    assert all(len(document["records"][0]["name_embedding"]) == DIM for document in documents)
     with pytest.raises(sqlite3.IntegrityError):
         database.execute("INSERT INTO enriched (id) VALUES (0)")
 

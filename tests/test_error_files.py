@@ -8,8 +8,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tests.comparison import assert_same_rows
 from tests.helpers import DIM, ITEM, NAME, STORED_ITEM, WatchedModel, bag, error_documents, frame, hashed
-from vecmill.operators.embedding import Embedding, judge_model_outputs
+from vecmill.operators.embedding import Embedding, screen_model_outputs
 from vecmill.operators.error_documents import parse_error_files
 from vecmill.operators.rules import REFUSAL, refused
 from vecmill.plans.imports import ExportReport, attach_vectors, embed_exports
@@ -25,23 +26,23 @@ def all_refused(rows):
 
 
 def test_rows_come_back_from_a_folder_with_their_types(spark, errors, tmp_path):
-    schema = "name string, price decimal(30,9), day date, at timestamp_ntz, inner struct<at:timestamp_ntz>, v array<float>"
+    schema = "a string, b decimal(30,9), c date, d timestamp_ntz, e struct<at:timestamp_ntz>, f array<float>"
     moment = datetime(2025, 3, 9, 2, 30, 0, 1)
     full = ('a\r\n"b"  ', Decimal("123456789012345678901.000000001"), date(1913, 1, 2), moment, (moment,), [1e-5, None])
     rows = frame(spark, schema, [full, ("", None, None, None, (None,), [math.inf]), (None,) * 6])
     errors.write(all_refused(rows))
 
     parsed = parse_error_files(read_error_folder(spark, tmp_path / "errors"), rows.schema)
-    assert sorted(parsed.select("record.*").toArrow().to_pylist(), key=repr) == sorted(rows.toArrow().to_pylist(), key=repr)
+    assert_same_rows(parsed.select("record.*"), rows.toArrow())
     assert bag(parsed.where("failed_at IS NOT NULL"), "job_name", "error_code") == {(errors.job_name, "23514"): 3}
     assert [dict.fromkeys(rows.columns)] in [document["records"] for document in error_documents(errors)]
 
 
-def test_a_step_is_written_once_and_other_jobs_are_left_alone(spark, errors, tmp_path):
+def test_a_named_step_is_written_once_and_other_jobs_are_left_alone(spark, errors, tmp_path):
     other = ErrorLog(spark, str(tmp_path / "errors"), "other")
-    for log, step in [(other, "a"), (errors, "a"), (errors, "a"), (errors, "b")]:
+    for log, step in [(other, "a"), (errors, "a"), (errors, "a"), (errors, "b"), (errors, None), (errors, None)]:
         log.write(all_refused(spark.range(1)), step)
-    assert (len(error_documents(other)), len(error_documents(errors))) == (1, 2)
+    assert (len(error_documents(other)), len(error_documents(errors))) == (1, 4)
 
 
 def test_files_of_one_document_are_read_whole_and_bad_ones_do_no_harm(spark, tmp_path):
@@ -61,12 +62,13 @@ def test_files_of_one_document_are_read_whole_and_bad_ones_do_no_harm(spark, tmp
 def test_rows_refused_by_a_refresh_are_replayed_once_without_the_model(spark, target, tmp_path):
     refresh_table(frame(spark, ITEM, [(1, "a", 1), (2, "b c", -1), (None, "d", -1)]), target, NAME)
     files, model = read_error_folder(spark, tmp_path / "errors"), WatchedModel(tmp_path)
-    lenient = Target(target.table, ErrorLog(spark, str(tmp_path / "later"), "replay"))
-    for outcome in ("inserted", "present"):
-        assert bag(replay_errors(files, lenient, Embedding(["name"], model), "id"), "id", "outcome") == {(2, outcome): 1}
+    for run, outcome in [("first", "inserted"), ("second", "present")]:
+        lenient = Target(target.table, ErrorLog(spark, str(tmp_path / "later"), run))
+        outcomes = replay_errors(files, lenient, Embedding(["name"], model), "id")
+        assert bag(outcomes, "id", "outcome") == {(2, outcome): 1}
         assert bag(target.table.read()) == {(1, "a", 1, hashed("a")): 1, (2, "b c", -1, hashed("b c")): 1}
-    [quarantined] = error_documents(lenient.errors)
-    assert '"name":"d"' in quarantined["records"][0]["file_text"] and model.sent() == []
+        [quarantined] = error_documents(lenient.errors)
+        assert '"name":"d"' in quarantined["records"][0]["file_text"] and model.sent() == []
 
 
 def test_rows_that_fail_again_go_to_new_error_files(spark, target):
@@ -81,7 +83,7 @@ def test_rows_that_fail_again_go_to_new_error_files(spark, target):
 
 def test_a_refused_delivery_keeps_the_vector_of_its_missing_text(spark, target):
     outputs = frame(spark, f"{ITEM}, name_embedding array<float>", [(1, "None", -1, [0.5])])
-    target.errors.write(refused(judge_model_outputs(target.judge(outputs), NAME)))
+    target.errors.write(refused(screen_model_outputs(target.screen(outputs), NAME)))
     assert error_documents(target.errors)[0]["records"] == [dict(id=1, name="None", size=-1, name_embedding=[0.5])]
 
 
@@ -93,7 +95,8 @@ def test_vector_texts_that_cannot_be_attached_are_quarantined(spark, target):
     attach_vectors(frame(spark, ITEM, [(1, "a", 1), (2, "b", 1)]), delivered, target, NAME, "id")
     assert bag(target.table.read()) == {(1, "a", 1, (2.0,) * DIM, 2): 1, (2, "b", 1, None, None): 1}
     records = [document["records"][0] for document in error_documents(target.errors)]
-    assert sorted((each["text_id"], each["vector_text"]) for each in records) == [(3, "[3]"), *((n, first) for n in (5, 6, 7))]
+    quarantined = sorted((each["text_id"], each["vector_text"]) for each in records)
+    assert quarantined == [(3, "[3]"), (5, first), (6, first), (7, first)]
 
 
 def test_export_files_are_read_from_disk_and_accounted_for(spark, target, tmp_path):

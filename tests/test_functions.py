@@ -88,7 +88,8 @@ def test_whole_json_objects_are_those_that_python_parses(spark):
 
 def test_json_gets_one_spelling_that_stays(spark):
     given = ' {"b":1, "a":"é\\/\\u0009\x7f\U0001f600", "b":[1.10,1e2,0.00002,2E16,-0,12345678901234567890,NaN]}'
-    expected = '{"b": [1.1, 100.0, 2e-05, 2e+16, 0, 12345678901234567890, NaN], "a": "\\u00e9/\\t\\u007f\\ud83d\\ude00"}'
+    expected = '{"b": [1.1, 100.0, 2e-05, 2e+16, 0, 12345678901234567890, NaN], '
+    expected += '"a": "\\u00e9/\\t\\u007f\\ud83d\\ude00"}'
     rows = normalize_json_column(frame(spark, "text string", [(given,), (expected,)]), "text", strict=True)
     assert bag(rows, "normalized") == {(expected,): 2}
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+from dataclasses import replace
 
 import pytest
 
@@ -10,6 +11,7 @@ from vecmill.operators.embedding import Embedding
 from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, refresh_changes, repair_table
 from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.text_store import store_new_texts
+from vecmill.sources.error_log import ErrorLog
 from vecmill.sources.files import input_files
 from vecmill.sources.table import Load, Table
 
@@ -28,15 +30,21 @@ def watched(model):
     return Embedding(["name"], model)
 
 
-def test_refreshing_changes_embeds_only_what_it_must(spark, target, model, watched):
-    stored = [(1, "same", 1, OLD), (1, "same", 1, OLD), (2, "old", 1, OLD), (3, "short", 1, OLD[1:]), (4, "gone", 1, OLD)]
+def test_refreshing_changes_embeds_only_what_it_must(spark, target, model, watched, tmp_path):
+    stored = [(1, "same", 1, OLD)] * 2 + [(2, "old", 1, OLD), (3, "short", 1, OLD[1:]), (4, "gone", 1, OLD)]
     target.table.replace(frame(spark, STORED_ITEM, [*stored, (6, "bad", 1, OLD), (7, "None", 1, OLD)]))
     items = [(1, "same", 9), (2, "edited", 1), (3, "short", 1), (5, "new", None), (6, "bad", -1), (7, "None", 1)]
     expected = {(*item, OLD if item[0] == 1 else hashed(item[1])): 1 for item in items if item[0] != 6}
-    for _ in range(2):
-        refresh_changes(frame(spark, ITEM, items), target, watched, "id")
+    for run in ("first", "second"):
+        errors = ErrorLog(spark, str(tmp_path / "errors"), run)
+        refresh_changes(frame(spark, ITEM, items), replace(target, errors=errors), watched, "id")
         assert (bag(target.table.read()), model.sent()) == (expected, ["edited", "new", "short"])
-        assert [document["records"] for document in error_documents(target.errors)] == [[dict(id=6, name="bad", size=-1)]]
+        assert [document["records"] for document in error_documents(errors)] == [[{"id": 6, "name": "bad", "size": -1}]]
+
+
+def test_refreshing_changes_creates_a_target_that_does_not_exist(spark, target):
+    refresh_changes(frame(spark, ITEM, [(1, "a", 1)]), target, NAME, "id")
+    assert bag(target.table.read()) == {(1, "a", 1, hashed("a")): 1}
 
 
 def test_backfill_rewrites_only_files_with_a_gap(spark, table, model, watched):
@@ -78,15 +86,16 @@ def test_insert_sets_aside_each_bad_row_with_its_rule(spark, target):
     target.table.replace(frame(spark, ITEM, [(1, "stored", -9)]))
     load = frame(spark, ITEM, [(1, "taken", 1), (None, "keyless", -1), (2, "negative", -1), *[(2, "copy", 1)] * 3])
     for added in (1, 0):
-        assert target.insert(target.judge(load, "id"), "id", Load("daily")).count() == added
+        assert target.insert(target.screen(load, "id"), "id", Load("daily")).count() == added
     assert bag(target.table.read()) == {(1, "stored", -9): 1, (2, "copy", 1): 1}
     reasons = [(each["records"][0]["name"], each["error_message"][9:14]) for each in error_documents(target.errors)]
-    assert sorted(reasons) == [*[("copy", "23505")] * 2, ("keyless", "23502"), ("negative", "23514"), ("taken", "23505")]
+    assert dict(reasons) == {"taken": "23505", "keyless": "23502", "negative": "23514", "copy": "23505"}
+    assert len(reasons) == 5
 
 
 def test_insert_goes_on_when_every_row_is_bad(spark, target):
     target.table.replace(frame(spark, ITEM, [(1, "stored", 1)]))
-    target.insert(target.judge(frame(spark, ITEM, [(2, "a", -1), (3, "b", -1)]), "id"), "id", Load("daily"))
+    target.insert(target.screen(frame(spark, ITEM, [(2, "a", -1), (3, "b", -1)]), "id"), "id", Load("daily"))
     assert (target.table.read().count(), len(error_documents(target.errors))) == (1, 2)
 
 
@@ -119,25 +128,28 @@ def test_a_merge_embeds_only_deciding_changes_and_logs_a_refused_one_once(spark,
     assert untouched in input_files(target.table.read())
 
 
-@pytest.mark.parametrize("stopping_table", ["a table", "deletes"])
-def test_a_stopped_merge_leaves_a_readable_table_and_can_be_repeated(spark, target, monkeypatch, stopping_table):
-    publish = Table.publish
-
-    def publish_or_stop(table, version):
-        if table.path.endswith(stopping_table):
-            raise InterruptedError
-        publish(table, version)
+def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(spark, target, monkeypatch):
+    def stop(table, version):
+        raise InterruptedError
 
     target.table.replace(frame(spark, STORED_ITEM, [(1, "stored", 1, OLD)]))
-    changes = frame(spark, CHANGE, [(5, "delete", 1, None, None), (6, "insert", 2, "new", 1)])
+    changes = frame(spark, CHANGE, [(5, "delete", 1, None, None), (6, "insert", 2, "new", 1), (7, "insert", 3, "", -1)])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "publish", publish_or_stop)
-        merge_changes(changes, target, LOG, NAME)
-    assert bag(target.table.read(), "id") == ({(2,): 1} if stopping_table == "deletes" else {(1,): 1})
+        patch.setattr(Table, "publish", stop)
+        merge_changes(changes, target, LOG, NAME, "monday")
+    assert bag(target.table.read()) == {(1, "stored", 1, OLD): 1}
 
-    merge_changes(changes, target, LOG, NAME)
-    merge_changes(frame(spark, CHANGE, [(4, "update", 1, "too late", 1)]), target, LOG, NAME, "late")
-    assert bag(target.table.read(), "id", "name") == {(2, "new"): 1}
+    merge_changes(changes, target, LOG, NAME, "monday")
+    assert (bag(target.table.read(), "id"), len(error_documents(target.errors))) == ({(2,): 1}, 1)
+
+
+def test_deletes_are_remembered_after_compacting(spark, target):
+    target.table.replace(frame(spark, STORED_ITEM, [(1, "stored", 1, OLD)]))
+    merge_changes(frame(spark, CHANGE, [(5, "delete", 1, None, None)]), target, LOG, NAME)
+    target.table.compact()
+    merge_changes(frame(spark, CHANGE, [(4, "update", 1, "too late", 1)]), target, LOG, NAME)
+    assert target.table.read().isEmpty()
+    assert not any(file.startswith(target.table.current().tombstones) for file in target.table.unused_files())
 
 
 def test_the_text_store_sends_each_text_once(spark, table, model):

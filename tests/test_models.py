@@ -28,7 +28,9 @@ def test_hashing_a_batch_equals_hashing_each_text(texts):
     assert list(map(tuple, HashingModel(DIM).load()(pa.array(texts)).tolist())) == list(map(hashed, texts))
 
 
-@pytest.mark.parametrize(("text", "positions"), [(" ", [217]), ("none", [76]), ("café", [484]), ("red widget", [469, 570])])
+@pytest.mark.parametrize(
+    ("text", "positions"), [(" ", [217]), ("none", [76]), ("café", [484]), ("red widget", [469, 570])]
+)
 def test_hashed_positions_are_fixed(text, positions):
     assert np.flatnonzero(HashingModel().load()(pa.array([text]))).tolist() == positions
 

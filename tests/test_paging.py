@@ -18,7 +18,7 @@ IN_ORDER = [key for key, _ in sorted(ROWS, key=lambda row: (row[1] or datetime.m
 
 @pytest.fixture(scope="module")
 def pages(spark):
-    return Pages(frame(spark, "id long, at timestamp_ntz", ROWS), ["at", "id"], page_size=700)
+    return Pages(frame(spark, "id long, at timestamp_ntz", ROWS).repartition(3), ["at", "id"], page_size=700)
 
 
 def test_all_rows_are_numbered_in_order_and_not_in_one_task(pages):

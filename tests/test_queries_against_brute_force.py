@@ -178,7 +178,7 @@ def test_clusters_are_as_tight_as_plain_k_means(run, stored):
     assert [row["id"] for row in rows] == list(stored)
     matrix, clusters = np.array(list(stored.values())), np.array([row["cluster_id"] for row in rows])
     assert set(clusters) <= set(range(16))
-    assert len({(vector.tobytes(), cluster) for vector, cluster in zip(matrix, clusters)}) == len(np.unique(matrix, axis=0))
+    assert len(np.unique(np.column_stack([matrix, clusters]), axis=0)) == len(np.unique(matrix, axis=0))
 
     def distances_to_means(members):
         return [np.square(vector - matrix[members == own].mean(axis=0)).sum() for vector, own in zip(matrix, members)]

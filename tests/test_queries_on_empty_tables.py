@@ -8,7 +8,7 @@ import pytest
 
 from vecmill import queries
 
-MODULES = [importlib.import_module(module.name) for module in pkgutil.iter_modules(queries.__path__, "vecmill.queries.")]
+MODULES = [importlib.import_module(each.name) for each in pkgutil.iter_modules(queries.__path__, "vecmill.queries.")]
 QUERIES = [
     function
     for module in MODULES

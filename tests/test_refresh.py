@@ -16,7 +16,7 @@ from vecmill.plans.refresh import refresh_table
 from vecmill.plans.resumable import refresh_in_steps
 from vecmill.sources.table import Table
 
-ITEMS = [(number, f"item {number}", -1 if number % 7 == 0 else number) for number in range(40)] + [(None, None, None)] * 2
+ITEMS = [(key, f"item {key}", -1 if key % 7 == 0 else key) for key in range(40)] + [(None, None, None)] * 2
 STORED = {(*item, hashed(item[1])): ITEMS.count(item) for item in ITEMS if item[2] != -1}
 REFUSED_IDS = [0, 7, 14, 21, 28, 35]
 
@@ -124,6 +124,13 @@ def test_a_run_can_stop_just_before_any_commit(source, target, monkeypatch, comm
     assert (bag(target.table.read()), refused_ids(target)) == (STORED, REFUSED_IDS)
 
 
+def test_a_finished_run_does_not_undo_a_later_one(spark, source, target):
+    refresh_in_steps(source, target, NAME, steps=1)
+    target.table.replace(spark.range(1))
+    assert refresh_in_steps(source, target, NAME, steps=1)
+    assert bag(target.table.read()) == {(0,): 1}
+
+
 def test_a_run_is_not_resumed_with_other_arguments(source, target):
     refresh_in_steps(source, target, NAME, steps=2, max_steps=1)
     with pytest.raises(ValueError, match="other source files or arguments"):

@@ -37,6 +37,16 @@ def test_a_retried_or_empty_load_adds_nothing(spark, table):
     assert ids(table) == [0, 0, 1]
 
 
+def test_loads_are_remembered_by_a_compacted_table_but_not_by_a_recreated_one(spark, table):
+    rows = spark.range(2)
+    for _ in range(2):
+        table.recreate(rows.schema)
+        table.append(rows, Load("daily"))
+        table.compact()
+        table.append(rows, Load("daily"))
+        assert ids(table) == [0, 1]
+
+
 def test_a_failed_load_shows_nothing_and_can_be_retried(spark, table):
     table.replace(spark.range(1))
     failing = spark.range(10, numPartitions=5).where(F.assert_true(F.col("id") < 9).isNull())

@@ -74,7 +74,8 @@ def test_related_rows_cope_with_a_third_of_all_rows_being_alike(spark):
     true = cosines(matrix, matrix)
     np.fill_diagonal(true, -2)
     fifth_best = np.sort(true)[:, -5]
-    assert len({(hit.id, hit.related_id) for hit in hits}) == len({(hit.id, hit.hit_rank) for hit in hits}) == len(hits) == 4500
+    assert len(hits) == len({(hit.id, hit.related_id) for hit in hits}) == 4500
+    assert {(hit.id, hit.hit_rank) for hit in hits} == {(key, rank) for key in range(900) for rank in range(1, 6)}
     assert [hit.cosine for hit in hits] == pytest.approx([true[hit.id, hit.related_id] for hit in hits], abs=1e-8)
     assert np.mean([hit.cosine >= fifth_best[hit.id] - 1e-6 for hit in hits]) >= 0.9
 
@@ -87,11 +88,17 @@ def test_few_rows_are_all_related(spark, count):
 
 def test_fewer_different_vectors_than_clusters(spark):
     rows = vectors(spark, [[1.0, 2.0], [1.0, 2.0], [-3.0, 0.5]])
-    clustering = fit_clusters(rows, k=16)
+    clustering = fit_clusters(rows, k=16, dim=2)
     assert bag(clustering.to_frame(spark), "size", "centre") == {(2, (1.0, 2.0)): 1, (1, (-3.0, 0.5)): 1}
     assert bag(clustering.assign(rows), "squared_distance") == {(0.0,): 3}
 
 
+def test_rare_outlying_vectors_get_clusters_of_their_own(spark):
+    matrix = drawn(20_000, 4, seed=0)
+    matrix[:2] = 10_000 * np.eye(2, 4)
+    assert sorted(fit_clusters(vectors(spark, matrix), k=3, dim=4).sizes) == [1, 1, 19_998]
+
+
 def test_a_stored_projection_reduces_later_vectors_alike(spark, table):
     rows = vectors(spark, [[100 + 3.0 * step, 100 + 4.0 * step, 7.0] for step in (-1, 0, 1)])
     table.replace(fit_projection(rows, size=2, dim=3).to_frame(spark))
@@ -103,7 +110,8 @@ def test_a_stored_projection_reduces_later_vectors_alike(spark, table):
 @pytest.mark.parametrize("max_broadcast_labels", [0, 100], ids=["in blocks", "broadcast"])
 def test_the_closest_centroid_wins_and_a_tie_goes_to_the_first_label(spark, max_broadcast_labels):
     schema = f"{VECTORS}, label string"
-    training = [(1, [9.0, 0.0], "b"), (2, [0.0, 1.0], "a"), (3, [1.0, 1.0], None), (4, [1.0, 0.0], "z"), (5, [-1.0, 0.0], "z")]
+    training = [(1, [9.0, 0.0], "b"), (2, [0.0, 1.0], "a"), (3, [1.0, 1.0], None)]
+    training += [(4, [1.0, 0.0], "z"), (5, [-1.0, 0.0], "z")]
     tests = frame(spark, schema, [(6, [1.0, 0.1], "b"), (7, [1.0, 1.0], "b"), (8, [0.0, 5.0], "a")])
     predictions = predict(tests, fit_centroids(frame(spark, schema, training)), max_broadcast_labels)
     assert bag(predictions, "id", "predicted") == {(6, "b"): 1, (7, "a"): 1, (8, "a"): 1}

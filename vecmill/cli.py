@@ -42,7 +42,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
     target = parser.add_argument_group("target")
     target.add_argument("--target_suffix", default=TARGET_SUFFIX, help="default: %(default)s")
-    target.add_argument("--check", action="append", default=[], type=_check, metavar="NAME=CONDITION", help="repeatable")
+    target.add_argument(
+        "--check", action="append", default=[], type=_check, metavar="NAME=CONDITION", help="SQL that rows must pass"
+    )
     place = target.add_mutually_exclusive_group()
     place.add_argument("--target_folder", help="where the target is stored; default: Spark's warehouse folder")
     place.add_argument("--database", metavar="URL", help="postgresql://... or sqlite:PATH, holding both tables")

@@ -31,8 +31,16 @@ def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.Lis
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Scale each row to length 1 in double precision; rows of zeros stay as they are."""
     matrix = matrix.astype(np.float64)
-    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return np.divide(matrix, lengths, out=matrix, where=lengths > 0)
+    lengths = np.sqrt(np.vecdot(matrix, matrix))
+    matrix /= np.where(lengths > 0, lengths, 1)[:, None]
+    return matrix
+
+
+def places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each different value, with the places where it occurs in ascending order."""
+    order = np.argsort(values, kind="stable")
+    different, starts = np.unique(values[order], return_index=True)
+    return zip(different.tolist(), np.split(order, starts)[1:], strict=True)
 
 
 def tiles(rows: int, width: int, max_elements: int = 1 << 22) -> Iterator[slice]:

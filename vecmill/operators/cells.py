@@ -1,8 +1,8 @@
 """Approximate search by dividing vectors into cells of similar direction (an inverted file; Jégou et al., 2011).
 
-N vectors get about the square root of N cells, and a search visits only the cells nearest to it. How many
-cells that must be depends on the data, so it is measured: a few stored vectors are searched exactly, and the
-breadth is set to reach the wanted share of their true neighbours.
+N vectors get about the square root of N cells, and a search visits only the cells nearest to it. How far it has
+to look depends on the data, so that is measured: a few stored vectors are searched exactly, and the limits are set
+to reach the wanted share of their true neighbours.
 """
 
 import math
@@ -14,23 +14,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecmill.functions.matrices import from_matrix, tiles, to_lists, to_matrix, unit_rows
-from vecmill.operators.clustering import collect_sample, hash_sample, nearest_centres, refine_centres, squared_distances
+from vecmill.operators.clustering import lot, nearest_centres, refine_centres, squared_distances
 from vecmill.operators.search import match_few
 
 # Bounds what is sent to every executor: 192 MiB of centres at 768 dimensions.
 MAX_CELLS = 1 << 16
-_TRAINING_ROWS_PER_CELL = 256
+
+_TRAINING_ROWS_PER_CELL = 128
 _TRAINING_PASSES = 3
 _TRIAL_SEARCHES = 256
+# Squared distances between directions are this uncertain in single precision.
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
 class Cells:
-    """The cells' centres, a lower bound on the number of vectors in each, and how many cells a search visits."""
+    """The cells' centres, a lower bound on the number of vectors in each, and the limits of a search.
+
+    A search visits the ``breadth`` nearest cells, but none whose squared distance is more than ``reach`` times that
+    of the nearest. So only vectors in a crowded region, where many cells are about equally near, visit many.
+    """
 
     centres: np.ndarray
     min_sizes: np.ndarray
-    breadth: int
+    breadth: int = MAX_CELLS
+    reach: float = math.inf
 
     def home(self, vector: Column) -> Column:
         """The cell that a vector belongs to."""
@@ -41,67 +49,92 @@ class Cells:
 
         return home_cell(vector)
 
-    def nearby(self, vector: Column, min_vectors: int) -> Column:
-        """The cells to search for a vector: the ``breadth`` nearest, and more until they hold ``min_vectors``."""
+    def nearby(self, vector: Column, min_vectors: int, min_cells: int = 1) -> Column:
+        """The cells to search for a vector, nearest first: those within the limits, and enough to meet the minimums."""
 
         @F.arrow_udf("array<int>")
         def nearby_cells(batch: pa.Array) -> pa.Array:
-            matrix, lists = to_matrix(batch), []
+            matrix, places, lists = to_matrix(batch), np.arange(len(self.centres)), []
             for tile in tiles(len(matrix), len(self.centres)):
-                order = self._by_distance(matrix[tile])
+                ratios = self._distance_ratios(matrix[tile])
+                order = ratios.argsort(axis=1, kind="stable")
                 sizes = self.min_sizes[order]
-                visit = (np.arange(order.shape[1]) < self.breadth) | (sizes.cumsum(axis=1) - sizes < min_vectors)
+                within_limits = (places < self.breadth) & (places < (ratios <= self.reach).sum(axis=1, keepdims=True))
+                visit = within_limits | (places < min_cells) | (sizes.cumsum(axis=1) - sizes < min_vectors)
                 lists.append(to_lists(order[visit].astype(np.int32), visit.sum(axis=1)))
             return pa.concat_arrays(lists)
 
         return nearby_cells(vector)
 
     def calibrated(self, placed: DataFrame, trials: pa.Table, k: int, recall: float) -> "Cells":
-        """Set the breadth so that searches for ``trials`` find the share ``recall`` of their ``k`` true neighbours.
+        """Set the limits so that searches for ``trials`` find the share ``recall`` of their ``k`` true neighbours.
 
-        ``placed`` has ``id``, ``vector`` and ``cell``. A trial's own copies are always found and prove nothing,
-        so they do not count.
+        ``placed`` has each ``vector`` with its ``cell``. Equal vectors count as one neighbour, and a trial's own
+        vector, which is always found, as none.
         """
         numbers = np.arange(trials.num_rows)
-        queries = pa.table({"query_id": numbers, "vector": trials["vector"], "groups": [[0]] * len(numbers)})
-        hits = match_few(queries, placed.select("id", "cell", "vector", F.lit(0).alias("group")), k + 1)
-        neighbours = hits.where("cosine < 1").select("query_id", "cell").toArrow()
+        everywhere = from_matrix(np.zeros((len(numbers), 1), np.int32))
+        queries = pa.table({"query_id": numbers, "vector": trials["vector"], "groups": everywhere})
+        hits = match_few(queries, placed.selectExpr("xxhash64(vector) AS id", "cell", "vector", "0 AS group"), k + 1)
+        neighbours = hits.where("hit_rank > 1").select("query_id", "cell").toArrow()
         if not neighbours.num_rows:
             return self
-        places = self._by_distance(to_matrix(trials["vector"])).argsort(axis=1)
-        needed = places[neighbours["query_id"].to_numpy(), neighbours["cell"].to_numpy()] + 1
-        return replace(self, breadth=int(np.quantile(needed, recall, method="higher")))
+        found = neighbours["query_id"].to_numpy(), neighbours["cell"].to_numpy()
+        ratios = self._distance_ratios(to_matrix(trials["vector"]))
+        places = ratios.argsort(axis=1, kind="stable").argsort(axis=1)
+        # Each of the two limits may cause half of the misses.
+        place, reach = np.quantile([places[found], ratios[found]], (1 + recall) / 2, axis=1, method="higher")
+        return replace(self, breadth=int(place) + 1, reach=float(reach))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Return a row per cell, from which ``from_frame`` restores this object."""
         numbers = np.arange(len(self.centres), dtype=np.int32)
-        columns = {"cell": numbers, "centre": from_matrix(self.centres), "min_size": self.min_sizes}
-        return spark.createDataFrame(pa.table(columns)).withColumn("breadth", F.lit(self.breadth))
+        cells = pa.table({"cell": numbers, "centre": from_matrix(self.centres), "min_size": self.min_sizes})
+        return spark.createDataFrame(cells).withColumns({"breadth": F.lit(self.breadth), "reach": F.lit(self.reach)})
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "Cells":
         table = frame.toArrow().sort_by("cell")
-        return cls(to_matrix(table["centre"]), table["min_size"].to_numpy(), max(table["breadth"].to_pylist(), default=0))
+        limits = next(iter(table.select(["breadth", "reach"]).slice(0, 1).to_pylist()), {})
+        return cls(to_matrix(table["centre"]), table["min_size"].to_numpy(), **limits)
 
-    def _by_distance(self, matrix: np.ndarray) -> np.ndarray:
-        return squared_distances(_directions(matrix), self.centres).argsort(axis=1)
+    def _distance_ratios(self, matrix: np.ndarray) -> np.ndarray:
+        distances = squared_distances(_directions(matrix), self.centres).astype(np.float64) + _ROUNDING
+        return distances / distances.min(axis=1, keepdims=True, initial=np.inf)
 
 
-def fit_cells(vectors: DataFrame) -> tuple[Cells, pa.Table]:
-    """Learn cells from rows of ``id`` and ``vector``, which are read several times.
+def fit_cells(vectors: DataFrame, count: int) -> tuple[Cells, pa.Table]:
+    """Learn cells from ``count`` rows of ``id`` and ``vector``, which are read several times.
 
-    Also return trial vectors for ``Cells.calibrated``. Until then, a search visits all cells.
+    Cells that lie close together get close numbers. Also return trial vectors for ``Cells.calibrated``, before
+    which a search visits all cells.
     """
-    count = vectors.count()
     wanted = min(math.isqrt(count), MAX_CELLS)
-    sample = collect_sample(vectors, count, wanted + _TRIAL_SEARCHES)
+    size = wanted + _TRIAL_SEARCHES
+    sample = _sample(vectors, count, 2 * size).orderBy(lot()).limit(size).select("vector").toArrow()
     if not count:
-        return Cells(np.empty((0, 0), np.float32), np.empty(0, np.int64), 0), sample
+        return Cells(np.empty((0, 0), np.float32), np.empty(0, np.int64)), sample
     # Random rows as seeds give crowded regions more cells, which keeps the cells' sizes alike.
     seeds = np.unique(_directions(to_matrix(sample["vector"][:wanted])), axis=0)
-    training = hash_sample(vectors, count, wanted * _TRAINING_ROWS_PER_CELL)
+    training = _sample(vectors, count, wanted * _TRAINING_ROWS_PER_CELL)
     clustering = refine_centres(training, seeds, _TRAINING_PASSES, tolerance=0.05, prepare=_directions)
-    return Cells(clustering.centres, clustering.sizes, len(seeds)), sample.slice(wanted)
+    order = _neighbourly_order(clustering.centres)
+    return Cells(clustering.centres[order], clustering.sizes[order]), sample.slice(wanted)
+
+
+def _sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
+    return vectors if size >= count else vectors.where(lot() < size / count)
+
+
+def _neighbourly_order(points: np.ndarray) -> np.ndarray:
+    """Order points by halving them along their widest spread, again and again."""
+    if len(points) <= 2:
+        return np.arange(len(points))
+    centred = points - points.mean(axis=0)
+    along = centred @ centred[0]
+    for _ in range(3):
+        along = centred @ (np.sign(along) @ centred)
+    return np.concatenate([half[_neighbourly_order(points[half])] for half in np.array_split(along.argsort(), 2)])
 
 
 def _directions(matrix: np.ndarray) -> np.ndarray:

@@ -4,15 +4,17 @@ A sample of bounded size picks the starting centres. Every pass after that runs
 products, and exchanges only a sum and a count per centre.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vecmill.functions.matrices import from_matrix, tiles, to_matrix
+from vecmill.functions.matrices import from_matrix, places_by_value, tiles, to_matrix
+from vecmill.functions.vectors import DIM
 from vecmill.operators.vector_sums import sum_summaries
 
 Prepare = Callable[[np.ndarray], np.ndarray]
@@ -22,23 +24,14 @@ _SEEDING_TRIES = 5
 _SEEDING_PASSES = 8
 
 
-def hash_sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
-    """Keep about ``size`` of ``count`` rows, the same ones however the rows are ordered and partitioned."""
-    if size >= count:
-        return vectors
-    return vectors.where(F.xxhash64("id") < (size << 64) // count - (1 << 63))
-
-
-def collect_sample(vectors: DataFrame, count: int, size: int) -> pa.Table:
-    """Collect up to ``size`` of ``count`` rows, in a random but repeatable order."""
-    enough = hash_sample(vectors, count, 2 * size + 64)
-    return enough.orderBy(F.xxhash64("id"), "id").limit(size).select("id", "vector").toArrow()
+def lot() -> Column:
+    """A random number from 0 to 1 for each ``id``, the same however the rows are ordered and partitioned."""
+    return F.xxhash64("id") / 2.0**64 + 0.5
 
 
 def squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each row to each centre."""
-    row_lengths, centre_lengths = (np.einsum("ij,ij->i", each, each) for each in (matrix, centres))
-    return np.maximum(row_lengths[:, None] - 2 * (matrix @ centres.T) + centre_lengths, 0)
+    return np.maximum(np.vecdot(matrix, matrix)[:, None] - 2 * (matrix @ centres.T) + np.vecdot(centres, centres), 0)
 
 
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,6 +52,11 @@ class Clustering:
     sizes: np.ndarray
     cost: float
 
+    @property
+    def gain(self) -> float:
+        """By how much the cost, the sum of squared distances, falls when the centres move to the means."""
+        return float(self.sizes @ np.square(self.means - self.centres).sum(axis=1))
+
     def assign(self, vectors: DataFrame) -> DataFrame:
         """Return ``id``, ``cluster_id`` and the ``squared_distance`` to the cluster's mean."""
 
@@ -74,15 +72,18 @@ class Clustering:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """Return ``cluster_id``, ``size`` and the mean as ``centre`` for each cluster."""
         numbers = np.arange(len(self.means), dtype=np.int32)
-        return spark.createDataFrame(pa.table({"cluster_id": numbers, "size": self.sizes, "centre": from_matrix(self.means)}))
+        clusters = pa.table({"cluster_id": numbers, "size": self.sizes, "centre": from_matrix(self.means)})
+        return spark.createDataFrame(clusters)
 
 
-def fit_clusters(vectors: DataFrame, k: int, max_passes: int = 20, tolerance: float = 0.005) -> Clustering:
+def fit_clusters(
+    vectors: DataFrame, k: int, dim: int = DIM, max_passes: int = 20, tolerance: float = 0.005
+) -> Clustering:
     """Find ``k`` clusters, or as many as there are different vectors. ``vectors`` is read several times."""
-    sample = collect_sample(vectors, vectors.count(), k * _SAMPLE_ROWS_PER_CENTRE)
-    if not sample.num_rows:
-        return Clustering(np.empty((0, 0)), np.empty((0, 0)), np.empty(0, np.int64), 0.0)
-    seeds = _best_seeds(to_matrix(sample["vector"]).astype(np.float64), k)
+    whole = _cluster_once(vectors, np.zeros((1, dim)), np.asarray)
+    if not whole.sizes.any():
+        return whole
+    seeds = _best_seeds(*_coreset(vectors, whole, k * _SAMPLE_ROWS_PER_CENTRE), k)
     return refine_centres(vectors, seeds, max_passes, tolerance)
 
 
@@ -95,29 +96,28 @@ def refine_centres(
     """
     for _ in range(max_passes):
         clustering = _cluster_once(vectors, centres, prepare)
-        gain = clustering.sizes @ np.square(clustering.means - centres).sum(axis=1)
-        if gain <= tolerance * clustering.cost:
+        if clustering.gain <= tolerance * clustering.cost:
             break
         centres = clustering.means
     return clustering
 
 
 def _cluster_once(vectors: DataFrame, centres: np.ndarray, prepare: Prepare) -> Clustering:
-    shape = (len(centres), centres.shape[1] + 2)
-    totals = sum_summaries(vectors, lambda matrix: _cluster_totals(prepare(matrix), centres), shape)
-    return _from_totals(centres, totals)
+    def summary(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _cluster_totals(prepare(matrix), np.ones(len(matrix)), centres)
+
+    return _from_totals(centres, sum_summaries(vectors, summary, (len(centres), centres.shape[1] + 2)))
 
 
-def _cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _cluster_totals(matrix: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each centre with members: the sum of their vectors, then their number, then their squared distances."""
     nearest, distances = nearest_centres(matrix, centres)
-    order = np.argsort(nearest, kind="stable")
-    clusters, starts = np.unique(nearest[order], return_index=True)
-    totals = [
-        np.append(matrix[members].sum(axis=0, dtype=np.float64), [len(members), distances[members].sum()])
-        for members in np.split(order, starts[1:])
-    ]
-    return clusters, np.array(totals)
+    clusters, totals = [], []
+    for cluster, members in places_by_value(nearest):
+        own = weights[members]
+        clusters.append(cluster)
+        totals.append(np.append(own @ matrix[members], [own.sum(), own @ distances[members]]))
+    return np.array(clusters), np.array(totals)
 
 
 def _from_totals(centres: np.ndarray, totals: np.ndarray) -> Clustering:
@@ -126,25 +126,45 @@ def _from_totals(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centres, means, sizes.ravel().astype(np.int64), float(totals[:, -1].sum()))
 
 
-def _best_seeds(sample: np.ndarray, k: int) -> np.ndarray:
-    """Cluster the sample from several k-means++ starts, and return the centres of the best try."""
+def _coreset(vectors: DataFrame, whole: Clustering, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Collect about ``size`` vectors, and how many rows each stands for (Bachem, Lucic and Krause, KDD 2018).
+
+    Half are drawn evenly and half by their squared distance from the mean, so rare, outlying vectors are not missed.
+    """
+    [mean], [count] = whole.means, whole.sizes
+    scatter = max(whole.cost - whole.gain, whole.cost * 1e-12, np.finfo(float).tiny)
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distances = np.square(to_matrix(batch["vector"]) - mean).sum(axis=1)
+            chances = np.minimum(size / 2 * (1 / count + distances / scatter), 1)
+            yield batch.append_column("weight", pa.array(1 / chances)).filter(batch["lot"].to_numpy() <= chances)
+
+    with_lots = vectors.select("vector", lot().alias("lot"))
+    drawn = with_lots.mapInArrow(draw, StructType([*with_lots.schema]).add("weight", "double"))
+    sample = drawn.orderBy("lot").limit(4 * size).toArrow()
+    return to_matrix(sample["vector"]).astype(np.float64), sample["weight"].to_numpy()
+
+
+def _best_seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Cluster the weighted sample from several k-means++ starts, and return the centres of the best try."""
     random = np.random.default_rng(0)
     tries = []
     for _ in range(_SEEDING_TRIES):
-        centres = _spread_seeds(sample, k, random)
+        centres = _spread_seeds(sample, weights, k, random)
         for _ in range(_SEEDING_PASSES):
-            clusters, totals = _cluster_totals(sample, centres)
+            clusters, totals = _cluster_totals(sample, weights, centres)
             clustering = _from_totals(centres[clusters], totals)
             centres = clustering.means
         tries.append(clustering)
     return min(tries, key=lambda each: each.cost).means
 
 
-def _spread_seeds(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+def _spread_seeds(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Draw up to ``k`` different rows, favouring those far from the earlier ones (Arthur and Vassilvitskii, 2007)."""
-    seeds = [sample[random.integers(len(sample))]]
-    distances = np.square(sample - seeds[0]).sum(axis=1)
-    while len(seeds) < k and distances.any():
-        seeds.append(sample[random.choice(len(sample), p=distances / distances.sum())])
+    seeds, chances, distances = [], weights, np.inf
+    while len(seeds) < k and chances.any():
+        seeds.append(sample[random.choice(len(sample), p=chances / chances.sum())])
         distances = np.minimum(distances, np.square(sample - seeds[-1]).sum(axis=1))
+        chances = weights * distances
     return np.array(seeds)

@@ -12,7 +12,7 @@ from vecmill.functions.text import MISSING_TEXTS, blank_safe, has_text, present_
 from vecmill.functions.vectors import vector_field
 from vecmill.models import HashingModel, TextModel
 from vecmill.operators.rows import per_column
-from vecmill.operators.rules import REFUSAL, bad_vector, judge
+from vecmill.operators.rules import REFUSAL, bad_vector, screen
 
 
 @dataclass(frozen=True)
@@ -90,20 +90,15 @@ def stored_names(columns: Sequence[str]) -> dict[str, str]:
 
 def mask_missing(outputs: DataFrame, embedding: Embedding) -> DataFrame:
     """Turn the model's answers into stored vectors, which are null where their own text is missing."""
-    masked = {model_column(name): _masked(embedding, name) for name in embedding.columns}
-    return outputs.withColumns(masked).withColumnsRenamed(stored_names(embedding.columns))
+    return outputs.withColumns(_masked_answers(embedding)).withColumnsRenamed(stored_names(embedding.columns))
 
 
-def judge_model_outputs(outputs: DataFrame, embedding: Embedding) -> DataFrame:
+def screen_model_outputs(outputs: DataFrame, embedding: Embedding) -> DataFrame:
     """Like ``mask_missing``, but refuse rows with a damaged vector for real text. Refused rows keep all vectors."""
-    columns = embedding.columns
-    judged = judge(outputs, [bad_vector(_masked(embedding, name), model_column(name), embedding.dim) for name in columns])
-    passes = F.col(REFUSAL).isNull()
-    vectors = {
-        model_column(name): F.when(passes, _masked(embedding, name)).otherwise(named(model_column(name)))
-        for name in columns
-    }
-    return judged.withColumns(vectors).withColumnsRenamed(stored_names(columns))
+    masked = _masked_answers(embedding)
+    screened = screen(outputs, [bad_vector(vector, name, embedding.dim) for name, vector in masked.items()])
+    vectors = {name: F.when(F.col(REFUSAL).isNull(), vector).otherwise(named(name)) for name, vector in masked.items()}
+    return screened.withColumns(vectors).withColumnsRenamed(stored_names(embedding.columns))
 
 
 def sparse_outputs(outputs: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -113,5 +108,7 @@ def sparse_outputs(outputs: DataFrame, key: str, columns: Sequence[str]) -> Data
     return elements.where("component != 0")
 
 
-def _masked(embedding: Embedding, name: str) -> Column:
-    return F.when(embedding.has_text(name), named(model_column(name)))
+def _masked_answers(embedding: Embedding) -> dict[str, Column]:
+    return {
+        model_column(name): F.when(embedding.has_text(name), named(model_column(name))) for name in embedding.columns
+    }

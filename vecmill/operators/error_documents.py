@@ -47,7 +47,7 @@ def to_documents(refused: DataFrame) -> DataFrame:
 
 def document_schema(record_schema: StructType) -> StructType:
     """The schema of the documents that hold rows of ``record_schema``."""
-    stored = [StructField(field.name, StringType() if _is_spelled(field) else field.dataType) for field in record_schema]
+    stored = [StructField(each.name, StringType() if _is_spelled(each) else each.dataType) for each in record_schema]
     return StructType().add("error_message", "string").add("records", ArrayType(StructType(stored)))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vecmill.functions.json_text import normalized_json, string_member
 from vecmill.functions.names import named
-from vecmill.operators.rules import BAD_DATA, judge, refusal
+from vecmill.operators.rules import BAD_DATA, refusal, screen
 
 
 def normalize_json_column(rows: DataFrame, column: str, strict: bool = False) -> DataFrame:
@@ -26,5 +26,5 @@ def extract_json_text(rows: DataFrame, column: str, key: str) -> DataFrame:
     """Add the string under the top-level ``key`` as a column of that name, and refuse rows with malformed JSON."""
     broken = named(column).isNotNull() & ~F.col("_member.whole")
     malformed = refusal(broken, BAD_DATA, f"{column} is not one whole JSON value")
-    judged = judge(rows.withColumn("_member", string_member(named(column), key)), [malformed])
-    return judged.withColumn(key, F.col("_member.value")).drop("_member")
+    screened = screen(rows.withColumn("_member", string_member(named(column), key)), [malformed])
+    return screened.withColumn(key, F.col("_member.value")).drop("_member")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vecmill.functions.names import named, quoted
 
+MAX_BROADCAST_ROWS = 2_000_000
+
 _SALTS = 4096
 
 
@@ -29,12 +31,23 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return grouped.select(*map(quoted, keys), "_row.*")
 
 
-def with_keys_of(large: DataFrame, small: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of ``large`` whose key occurs in ``small``.
+def broadcast_if_few(narrow: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Mark rows of a few short columns for broadcast if there are few enough; otherwise a join shuffles.
+
+    This spares the large side of a join its shuffle where Spark's own estimate is too high. The rows are counted
+    unless the caller knows that there are ``at_most`` so many.
+    """
+    rows = narrow.count() if at_most is None else at_most
+    return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
+
+
+def with_keys_of(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Keep the stored rows, which have unique keys, whose key occurs in a batch of ``batch_rows`` rows.
 
-    Spark broadcasts the keys if it finds them few, so that a small batch never makes a large table shuffle.
+    A small batch never makes the stored rows shuffle. A large one drops its repeated keys before it is shuffled.
     """
-    return large.join(small.select(quoted(key)), key, "left_semi")
+    keys = batch.select(quoted(key))
+    return stored.join(F.broadcast(keys) if batch_rows <= MAX_BROADCAST_ROWS else keys.distinct(), key, "left_semi")
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -9,6 +9,8 @@ from vecmill.operators.keys import one_per_key, salted_lookup
 from vecmill.operators.search import BLOCK_ROWS, match_many
 from vecmill.session import materialize
 
+_MIN_SHARDS = 32
+
 
 def find_related(vectors: DataFrame, k: int, recall: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Return ``hit_rank``, ``related_id`` and the true ``cosine`` of ``k`` other ids for each ``id`` and ``vector``.
@@ -31,11 +33,15 @@ def find_related(vectors: DataFrame, k: int, recall: float = 0.95, block_rows: i
 
 def _similar_vectors(different: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
     """Let every vector search its nearby cells."""
-    cells, trials = fit_cells(different)
+    count = different.count()
+    cells, trials = fit_cells(different, count)
     cells = cells.calibrated(different.withColumn("cell", cells.home(F.col("vector"))), trials, k - 1, recall)
     routed = materialize(different.withColumn("groups", cells.nearby(F.col("vector"), k)))
-    candidates = routed.select("id", "vector", F.get("groups", 0).alias("group"))
-    return match_many(routed.withColumnRenamed("id", "query_id"), candidates, k, block_rows=block_rows)
+    queries = routed.withColumnRenamed("id", "query_id")
+    candidates = routed.selectExpr("id", "vector", "groups[0] AS group")
+    # A vector's nearby cells mostly share a shard, so large shards mean few copies of it in the shuffle.
+    cells_per_shard = max(len(cells.centres) // max(2 * count // block_rows, _MIN_SHARDS), 1)
+    return match_many(queries, candidates, k, block_rows=block_rows, groups_per_shard=cells_per_shard)
 
 
 def _shortlists(similar: DataFrame, members: DataFrame, k: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """The rules of a target, which Parquet does not enforce by itself.
 
-Rows are judged by giving them a ``REFUSAL`` column: null if the row may be stored, else a message about the
+Rows are screened by giving them a ``REFUSAL`` column: null if the row may be stored, else a message about the
 first rule it breaks. Messages carry the SQLSTATE that a database would give, so all error files read alike.
 """
 
@@ -51,23 +51,23 @@ def bad_vector(vector: Column, name: str, dim: int) -> Column:
     return refusal(broken, BAD_DATA, f"{name} must have exactly {dim} finite elements")
 
 
-def judge(rows: DataFrame, refusals: Iterable[Column]) -> DataFrame:
+def screen(rows: DataFrame, refusals: Iterable[Column]) -> DataFrame:
     """Set ``REFUSAL`` to the first refusal that applies. A row that was refused before keeps its message."""
     earlier = F.col(REFUSAL) if REFUSAL in rows.columns else F.lit(None).cast("string")
     return rows.withColumn(REFUSAL, F.coalesce(earlier, *refusals))
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The rows that break no rule, without the ``REFUSAL`` column."""
-    return judged.where(f"{REFUSAL} IS NULL").drop(REFUSAL)
+    return screened.where(f"{REFUSAL} IS NULL").drop(REFUSAL)
 
 
-def refused(judged: DataFrame) -> DataFrame:
+def refused(screened: DataFrame) -> DataFrame:
     """The rows that break a rule, with their message."""
-    return judged.where(f"{REFUSAL} IS NOT NULL")
+    return screened.where(f"{REFUSAL} IS NOT NULL")
 
 
-def refuse_duplicates(judged: DataFrame, key: str, stored: DataFrame, order: str | None = None) -> DataFrame:
+def refuse_duplicates(screened: DataFrame, key: str, stored: DataFrame, order: str | None = None) -> DataFrame:
     """Enforce a unique key: of the accepted rows of a key, one stays accepted, or none if ``stored`` has the key.
 
     ``order`` names a unique, non-null column whose smallest value wins. Without one, rows are numbered and
@@ -75,15 +75,17 @@ def refuse_duplicates(judged: DataFrame, key: str, stored: DataFrame, order: str
     joined back by number, so the rows of a frequent key never meet in one task.
     """
     if order is None:
-        numbered = materialize(judged.withColumn("_number", F.monotonically_increasing_id()))
+        numbered = materialize(screened.withColumn("_number", F.monotonically_increasing_id()))
     else:
-        numbered = judged.withColumn("_number", named(order))
+        numbered = screened.withColumn("_number", named(order))
     contenders = accepted(numbered).select(quoted(key), "_number")
+    taken = with_keys_of(stored.select(quoted(key)), numbered, key, numbered.count())
     winners = (
-        contenders.groupBy(quoted(key))
-        .agg(F.min("_number").alias("_number"))
-        .join(with_keys_of(stored.select(quoted(key)), contenders, key).distinct(), key, "left_anti")
-        .select("_number", F.lit(True).alias("_wins"))
+        contenders.unionByName(taken, allowMissingColumns=True)
+        .groupBy(quoted(key))
+        .agg(F.min("_number").alias("_number"), F.bool_and(F.col("_number").isNotNull()).alias("_wins"))
+        .where("_wins")
+        .drop(key)
     )
     duplicate = refusal(F.col("_wins").isNull(), DUPLICATE_KEY, f"duplicate key: {key} must be unique")
-    return judge(numbered.join(winners, "_number", "left"), [duplicate]).drop("_number", "_wins")
+    return screen(numbered.join(winners, "_number", "left"), [duplicate]).drop("_number", "_wins")

@@ -7,31 +7,28 @@ returned with each hit. Without ``groups`` and ``group``, every query searches a
 Pairs never become rows. Tasks multiply blocks of vectors and pass on only each query's best few.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import DataType, StructField, StructType
 
-from vecmill.functions.matrices import tiles, to_matrix
+from vecmill.functions.matrices import to_matrix
 from vecmill.functions.names import named, quoted, vector_column
+from vecmill.functions.similarity import QueryBatch
 from vecmill.functions.text import present_text
 from vecmill.functions.vectors import DIM, is_usable
 from vecmill.models import BatchModel, Encoder
 from vecmill.operators.embedding import Embedding
-from vecmill.operators.keys import one_per_key
+from vecmill.operators.keys import broadcast_if_few, one_per_key
 from vecmill.operators.rows import per_column, spread
 from vecmill.session import materialize
 
 MAX_BROADCAST_QUERIES = 16_384
-MAX_BROADCAST_GROUPS = 1_000_000
 BLOCK_ROWS = 16_384
-# Cosines are rounded so that the order of equally good hits does not hang on the order of additions.
-COSINE_DECIMALS = 9
 
 
 def _stored_vectors() -> Encoder:
@@ -100,27 +97,17 @@ def match_few(
 ) -> DataFrame:
     """Broadcast queries of a known, small number and scan the groups they ask for. No vector is shuffled."""
     labels = _labels(candidates)
-    askers = defaultdict(list)
-    for place, groups in enumerate(queries["groups"].to_pylist()):
-        for group in groups:
-            askers[group].append(place)
-    shared = candidates.sparkSession.sparkContext.broadcast((queries, dict(askers)))
+    shared = candidates.sparkSession.sparkContext.broadcast(queries)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load()
-        asked, places_by_group = shared.value
-        query_ids, query_matrix = asked["query_id"].combine_chunks(), encode(asked["vector"].combine_chunks())
+        asking = QueryBatch(shared.value, encode(shared.value["vector"].combine_chunks()))
         for batch in batches:
-            matrix, described = encode(batch["vector"]), pa.table(batch.select(labels))
-            groups = batch["group"].to_numpy()
-            for group in np.unique(groups):
-                places, members = places_by_group[group], np.flatnonzero(groups == group)
-                hits = _best_pairs(query_ids.take(places), query_matrix[places], described.take(members), matrix[members], k)
-                yield from hits.to_batches()
-
-    wanted = f"`group` IN ({', '.join(f'{group:d}' for group in askers)})" if askers else "false"
-    schema = _hit_schema(from_arrow_type(queries["query_id"].type), candidates)
-    hits = candidates.where(wanted).mapInArrow(match, schema)
+            yield from asking.best_hits(pa.table(batch), encode(batch["vector"]), labels, k).to_batches()
+
+    groups = pc.unique(pc.list_flatten(queries["groups"])).to_pylist()
+    wanted = candidates.where(f"`group` IN ({', '.join(f'{group:d}' for group in groups)})" if groups else "false")
+    hits = wanted.mapInArrow(match, _hit_schema(from_arrow_type(queries["query_id"].type), candidates))
     return rank_hits(hits.groupBy("query_id", *map(quoted, labels)).agg(F.max("cosine").alias("cosine")), labels, k)
 
 
@@ -130,47 +117,46 @@ def match_many(
     k: int,
     load: Callable[[], Encoder] = _stored_vectors,
     block_rows: int = BLOCK_ROWS,
+    groups_per_shard: int = 1,
 ) -> DataFrame:
     """Match any number of queries with candidates that have no copies.
 
-    Both sides of a group are cut into blocks of about ``block_rows``, and each block of queries meets each block of
-    candidates in a task of its own. So a large group costs more tasks, not more memory, and nothing is left out.
+    Consecutive groups form a shard, to which a query travels once however many of its groups it searches. Both
+    sides of a shard are cut into blocks of about ``block_rows``, and each block of queries meets each block of
+    candidates on its own. So a large group costs more tasks, not more memory, and nothing is left out.
     """
-    labels = _labels(candidates)
-    asking = queries.select("query_id", "vector", F.explode("groups").alias("group"))
-    blocks = materialize(
-        asking.select("group", F.lit(True).alias("asks"))
-        .union(candidates.select("group", F.lit(False)))
-        .groupBy("group")
+    labels, shard = _labels(candidates), f"`group` div {groups_per_shard:d}"
+    each_shard = f"explode(array_distinct(transform(groups, `group` -> {shard}))) AS shard"
+    asking = queries.selectExpr("struct(query_id, vector, groups) AS row", "xxhash64(query_id) AS hash", each_shard)
+    offered = candidates.select(
+        F.struct("*").alias("row"), F.xxhash64(*map(quoted, labels)).alias("hash"), F.expr(shard).alias("shard")
+    )
+    sizes = (
+        asking.select("shard", F.lit(True).alias("asks"))
+        .union(offered.select("shard", F.lit(False)))
+        .groupBy("shard")
         .agg(
             F.ceil(F.count_if("asks") / block_rows).alias("query_blocks"),
             F.ceil(F.count_if(~F.col("asks")) / block_rows).alias("candidate_blocks"),
         )
-        .where("query_blocks > 0 AND candidate_blocks > 0")
     )
-    if blocks.count() <= MAX_BROADCAST_GROUPS:
-        blocks = F.broadcast(blocks)
-
-    def in_blocks(side: DataFrame, identity: Sequence[str], own: str, other: str) -> GroupedData:
-        names = list(map(quoted, identity))
-        placed = side.join(blocks, "group").select(
-            F.struct(*names).alias("identity"),
-            F.col("vector").alias("vector"),
-            F.col("group").cast("long").alias("group"),
-            F.pmod(F.xxhash64(*names), F.col(f"{own}_blocks")).alias(f"{own}_block"),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
-        )
-        return placed.groupBy("group", "query_block", "candidate_block")
+    blocks = broadcast_if_few(materialize(sizes.where("query_blocks > 0 AND candidate_blocks > 0")))
 
-    def match(asked: pa.Table, offered: pa.Table) -> pa.Table:
+    def in_blocks(side: DataFrame, own: str, other: str) -> GroupedData:
+        own_block = f"pmod(hash, {own}_blocks) AS {own}_block"
+        other_blocks = f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block"
+        placed = side.join(blocks, "shard").selectExpr("row", "shard", own_block, other_blocks)
+        return placed.groupBy("shard", "query_block", "candidate_block")
+
+    def match(left: pa.Table, right: pa.Table) -> pa.Table:
         encode = load()
-        query_matrix, matrix = (encode(side["vector"].combine_chunks()) for side in (asked, offered))
-        query_ids = asked["identity"].combine_chunks().field("query_id")
-        return _best_pairs(query_ids, query_matrix, pa.Table.from_struct_array(offered["identity"]), matrix, k)
+        asked, stored = (pa.Table.from_struct_array(side["row"].combine_chunks()) for side in (left, right))
+        query_matrix, matrix = (encode(side["vector"].combine_chunks()) for side in (asked, stored))
+        return QueryBatch(asked, query_matrix).best_hits(stored, matrix, labels, k)
 
     hits = (
-        in_blocks(asking, ["query_id"], "query", "candidate")
-        .cogroup(in_blocks(candidates, labels, "candidate", "query"))
+        in_blocks(asking, "query", "candidate")
+        .cogroup(in_blocks(offered, "candidate", "query"))
         .applyInArrow(match, _hit_schema(queries.schema["query_id"].dataType, candidates))
     )
     return rank_hits(hits, labels, k)
@@ -190,31 +176,3 @@ def _labels(candidates: DataFrame) -> list[str]:
 def _hit_schema(query_id_type: DataType, candidates: DataFrame) -> StructType:
     labels = [candidates.schema[name] for name in _labels(candidates)]
     return StructType([*labels, StructField("query_id", query_id_type)]).add("cosine", "double").toNullable()
-
-
-def _best_pairs(query_ids: pa.Array, query_matrix: np.ndarray, labels: pa.Table, matrix: np.ndarray, k: int) -> pa.Table:
-    """Return each query's ``k`` best of the candidates that ``labels`` and ``matrix`` describe."""
-    numbered = labels.append_column("_row", pa.array(np.arange(len(labels))))
-    different = numbered.group_by(labels.column_names, use_threads=False).aggregate([("_row", "min")])
-    rows = different.sort_by([(name, "ascending") for name in labels.column_names])["_row_min"].to_numpy()
-    asked, found, cosines = _top_cosines(query_matrix, matrix[rows], k)
-    hits = labels.take(rows[found])
-    return hits.append_column("query_id", query_ids.take(asked)).append_column("cosine", pa.array(cosines))
-
-
-def _top_cosines(queries: np.ndarray, candidates: np.ndarray, k: int) -> list[np.ndarray]:
-    """Return the row numbers and cosines of each query's ``k`` closest candidates; the earlier wins a tie."""
-    parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    k = min(k, len(candidates))
-    candidates = candidates.astype(np.float64)
-    candidate_lengths = np.linalg.norm(candidates, axis=1)
-    for tile in tiles(len(queries) if k else 0, len(candidates)):
-        asking = queries[tile].astype(np.float64)
-        lengths = np.outer(np.linalg.norm(asking, axis=1), candidate_lengths)
-        cosines = np.round(asking @ candidates.T / np.where(lengths > 0, lengths, 1), COSINE_DECIMALS)
-        kth_best = np.partition(cosines, -k, axis=1)[:, [-k]]
-        better, tied = cosines > kth_best, cosines == kth_best
-        places_left = k - better.sum(axis=1, keepdims=True)
-        asked, found = np.nonzero(better | (tied & (tied.cumsum(axis=1) <= places_left)))
-        parts.append((asked + tile.start, found, cosines[asked, found]))
-    return [np.concatenate(each) for each in zip(*parts, strict=True)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vecmill.functions.names import model_column, named
 from vecmill.functions.vectors import DIM, from_text, to_text
 from vecmill.operators.rows import per_column, with_costly_column
-from vecmill.operators.rules import BAD_DATA, REFUSAL, bad_vector, judge, refusal
+from vecmill.operators.rules import BAD_DATA, REFUSAL, bad_vector, refusal, screen
 
 
 def export_vectors(outputs: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -22,13 +22,13 @@ def export_vectors(outputs: DataFrame, columns: Sequence[str], keep: Sequence[st
 
 
 def import_vectors(rows: DataFrame, text_column: str, vector_name: str, dim: int = DIM) -> DataFrame:
-    """Parse a text column into a vector column, and judge the rows as a vector column of ``dim`` elements would.
+    """Parse a text column into a vector column, and screen the rows as a vector column of ``dim`` elements would.
 
     Null text gives a null vector and passes. An accepted row keeps only its vector, and a refused row only its text.
     """
     text, vector = named(text_column), named(vector_name)
     malformed = refusal(text.isNotNull() & vector.isNull(), BAD_DATA, f"{text_column} is not one whole list of numbers")
     parsed = with_costly_column(rows, vector_name, from_text(text))
-    judged = judge(parsed, [malformed, bad_vector(vector, text_column, dim)])
+    screened = screen(parsed, [malformed, bad_vector(vector, text_column, dim)])
     passes = F.col(REFUSAL).isNull()
-    return judged.withColumns({vector_name: F.when(passes, vector), text_column: F.when(~passes, text)})
+    return screened.withColumns({vector_name: F.when(passes, vector), text_column: F.when(~passes, text)})

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.rows import spread
-from vecmill.operators.rules import Check, judge
+from vecmill.operators.rules import Check, screen
 from vecmill.plans.refresh import RefreshReport, require_embeddable
 from vecmill.sources.database import Database, insert_in_batches, read_table
 from vecmill.sources.database.chunks import count_rows
@@ -48,7 +48,7 @@ def refresh_database_table(
     creation = dialect.clone_statements(database.fetch, source, target.table, embedding.vector_fields(), target.checks)
     database.execute(f"DROP TABLE IF EXISTS {target_name}", *creation)
 
-    embedded = judge(with_vectors(spread(scan.rows), embedding), embedding.vector_refusals())
+    embedded = screen(with_vectors(spread(scan.rows), embedding), embedding.vector_refusals())
     refused = insert_in_batches(embedded, database, target.table, target.batch_size)
     rejected = refused.count()
     if rejected:

@@ -11,7 +11,7 @@ from vecmill.functions.names import named, quoted, vector_column
 from vecmill.operators.embedding import Embedding
 from vecmill.operators.keys import salted_lookup
 from vecmill.operators.rows import spread
-from vecmill.operators.rules import BAD_DATA, REFUSAL, accepted, judge, refusal, refused
+from vecmill.operators.rules import BAD_DATA, REFUSAL, accepted, refusal, refused, screen
 from vecmill.operators.vector_text import import_vectors
 from vecmill.plans.refresh import embed_and_write, empty_clone
 from vecmill.plans.target import Target
@@ -39,8 +39,8 @@ def attach_vectors(source: DataFrame, texts: DataFrame, target: Target, embeddin
         refusal(F.col("_known").isNull(), _NO_SUCH_ROW, f"no source row has this {key}"),
         refusal(~embedded_column, _NO_SUCH_ROW, "source_column names no embedded column"),
     ]
-    parsed = materialize(import_vectors(judge(placed, strays).drop("_known"), "vector_text", "_vector", embedding.dim))
-    target.errors.write(refused(parsed).drop("_vector"), "vector-texts")
+    parsed = materialize(import_vectors(screen(placed, strays).drop("_known"), "vector_text", "_vector", embedding.dim))
+    target.errors.write(refused(parsed).drop("_vector"))
 
     delivery = F.struct("text_id", "_vector")
     latest = [
@@ -53,7 +53,7 @@ def attach_vectors(source: DataFrame, texts: DataFrame, target: Target, embeddin
     vectors = {vector_column(name): each["_vector"] for name, each in chosen.items()}
     rows = source.join(by_row.hint("merge"), key, "left").withColumns(vectors | numbers).drop("_latest")
 
-    written = target.write(target.judge(rows))
+    written = target.write(target.screen(rows))
     target.table.publish(version.with_columns(rows.schema[name] for name in numbers).with_rows(written.accepted))
 
 
@@ -82,7 +82,7 @@ def embed_exports(lines: DataFrame, record_schema: StructType, target: Target, e
     logger.log(logging.WARNING if report.malformed_lines or report.skipped_values else logging.INFO, "%s", report)
     if report.malformed_lines:
         malformed = refusal(~F.col("whole"), BAD_DATA, "the line is not one whole JSON value")
-        target.errors.write(refused(judge(parsed, [malformed])).select(*map(named, lines.columns), REFUSAL), "lines")
+        target.errors.write(refused(screen(parsed, [malformed])).select(*map(named, lines.columns), REFUSAL))
 
     target.table.publish(version.with_rows(embed_and_write(records, target, embedding).accepted))
     return report

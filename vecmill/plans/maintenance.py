@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from vecmill.functions.names import model_column, named, quoted, vector_column
 from vecmill.functions.text import NULL_WORD, text_key
 from vecmill.functions.vectors import is_valid
-from vecmill.operators.embedding import Embedding, require_text_columns
+from vecmill.operators.embedding import Embedding, require_text_columns, stored_names
 from vecmill.operators.keys import count_copies, one_per_key
+from vecmill.operators.rows import conform, spread
 from vecmill.operators.rules import accepted, refused
 from vecmill.plans.refresh import empty_clone
 from vecmill.plans.target import Target
@@ -31,26 +32,19 @@ def refresh_changes(source: DataFrame, target: Target, embedding: Embedding, key
     """
     table = target.table
     version = empty_clone(source, table, embedding)
-    judged = target.judge(source, key)
-    target.errors.write(refused(judged))
+    screened = target.screen(source, key)
+    target.errors.write(refused(screened))
 
-    def reusable(name: str) -> Column:
-        vector = named(vector_column(name))
-        stored = F.struct(text_key(named(name)).alias("text_key"), vector.alias("vector"))
-        return F.when(_is_sound(embedding, name), stored).alias(name)
-
-    earlier = table.read().select(quoted(key), F.struct(*map(reusable, embedding.columns)).alias("_earlier"))
+    stored = conform(table.read() if version.number else table.read(version), version.schema)
     # Vectors compress so well that Spark would take far too many of them for small enough to broadcast.
-    joined = accepted(judged).join(one_per_key(earlier, key).hint("merge"), key, "left")
-
-    columns = {}
+    rows = accepted(screened).join(_reusable_vectors(stored, embedding, key).hint("merge"), key, "left")
     for name in embedding.columns:
-        stored = F.col(f"_earlier.{quoted(name)}")
-        unchanged = stored["text_key"] == text_key(named(name))
-        columns[vector_column(name)] = F.when(unchanged, stored["vector"])
-        columns[f"{name}_origin"] = F.when(unchanged, "kept").when(embedding.has_text(name), "embedded").otherwise("none")
+        earlier = F.col(f"_earlier.{quoted(name)}")
+        unchanged = earlier["text_key"] == text_key(named(name))
+        origin = F.when(unchanged, "kept").when(embedding.has_text(name), "embedded").otherwise("none")
+        rows = rows.withColumns({vector_column(name): F.when(unchanged, earlier["vector"]), f"{name}_origin": origin})
     wanted = {name: named(f"{name}_origin") == "embedded" for name in embedding.columns}
-    rows = _embed_where(joined.withColumns(columns).drop("_earlier"), embedding, wanted)
+    rows = _embed_where(rows.drop("_earlier"), embedding, wanted)
 
     paths = table.write(rows, target.batch_size)
     table.publish(version.with_rows(paths))
@@ -60,7 +54,7 @@ def refresh_changes(source: DataFrame, target: Target, embedding: Embedding, key
 def backfill_vectors(table: Table, embedding: Embedding) -> DataFrame:
     """Embed the stored texts whose vector is null or not valid, and change nothing else.
 
-    Only files with such a row are rewritten, and nothing is shuffled. Their rows are returned with the note
+    Only files with such a row are rewritten, and no join is needed. Their rows are returned with the note
     ``c_reason``: ``absent`` or ``invalid`` where the vector of text column ``c`` was filled, and otherwise null.
     """
     version = table.existing()
@@ -77,7 +71,7 @@ def backfill_vectors(table: Table, embedding: Embedding) -> DataFrame:
         return table.read_paths([], version.schema).withColumns(reasons)
 
     wanted = {name: named(f"{name}_reason").isNotNull() for name in embedding.columns}
-    rows = _embed_where(taken.withColumns(reasons), embedding, wanted)
+    rows = _embed_where(spread(taken).withColumns(reasons), embedding, wanted)
     paths = table.write(rows)
     table.publish(rest.with_rows(paths))
     return table.read_paths(paths, rows.schema)
@@ -120,7 +114,7 @@ def repair_table(
         }
     ).drop("_copies")
     paths = table.write(rows)
-    table.publish(version.emptied(version.schema).with_rows(paths))
+    table.publish(version.rewritten(paths))
     return table.read_paths(paths, rows.schema)
 
 
@@ -129,8 +123,18 @@ def _is_sound(embedding: Embedding, name: str) -> Column:
     return embedding.has_text(name) & is_valid(named(vector_column(name)), embedding.dim)
 
 
+def _reusable_vectors(stored: DataFrame, embedding: Embedding, key: str) -> DataFrame:
+    """Return each key once, with ``_earlier``: per text column, its sound vector and the key of that vector's text."""
+
+    def reusable(name: str) -> Column:
+        pair = F.struct(text_key(named(name)).alias("text_key"), named(vector_column(name)).alias("vector"))
+        return F.when(_is_sound(embedding, name), pair).alias(name)
+
+    return one_per_key(stored.select(quoted(key), F.struct(*map(reusable, embedding.columns)).alias("_earlier")), key)
+
+
 def _embed_where(rows: DataFrame, embedding: Embedding, wanted: dict[str, Column]) -> DataFrame:
     """Replace each text column's vector where its condition holds. The model sees no other texts."""
     texts = {model_column(name): F.when(condition, named(name)) for name, condition in wanted.items()}
-    vectors = {vector_column(name): F.coalesce(named(model_column(name)), named(vector_column(name))) for name in wanted}
+    vectors = {stored: F.coalesce(named(new), named(stored)) for new, stored in stored_names(list(wanted)).items()}
     return embedding.model.embed(rows, texts).withColumns(vectors).drop(*texts)

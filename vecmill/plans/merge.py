@@ -4,20 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from vecmill.functions.names import named, quoted
+from vecmill.functions.names import named
 from vecmill.operators.embedding import Embedding, with_vectors
-from vecmill.operators.keys import latest_per_key, one_per_key, with_keys_of
+from vecmill.operators.keys import broadcast_if_few, latest_per_key, one_per_key, with_keys_of
 from vecmill.operators.rows import conform
-from vecmill.operators.rules import accepted, refused
+from vecmill.operators.rules import REFUSAL, accepted, refused
 from vecmill.plans.target import Target
-from vecmill.sources.table import Table
 
 
 @dataclass(frozen=True)
 class ChangeLog:
-    """How to read changes: the row's ``key``, a ``sequence`` that is greater for later changes and equal only for
-    copies, and the SQL condition that marks a delete. Any other change holds the whole new row.
+    """How to read changes.
+
+    ``key`` identifies the row, and ``sequence`` is greater for later changes and equal only for copies. ``is_delete``
+    is the SQL condition that marks a delete; any other change holds the whole new row.
     """
 
     key: str
@@ -26,46 +28,49 @@ class ChangeLog:
 
 
 def merge_changes(
-    changes: DataFrame, target: Target, log: ChangeLog, embedding: Embedding | None = None, step: str = "rows"
+    changes: DataFrame, target: Target, log: ChangeLog, embedding: Embedding | None = None, step: str | None = None
 ) -> None:
     """Let the latest accepted change of each key replace, insert or delete its row. Refused changes decide nothing.
 
-    Only deciding changes are embedded, and only the files that hold their keys are rewritten. The table keeps each
-    row's sequence number, and a side table those of deletes. That is how a late or repeated change is recognised,
-    and it makes the merge safe to repeat after a stop at any point.
+    Only deciding changes are embedded, and only the files that hold their keys are rewritten. The table keeps the
+    sequence number of each row and of each delete. That is how a late or repeated change is recognised, and it
+    makes the merge safe to repeat. Name the ``step`` so that a repeat does not write its errors again either.
     """
     table, key = target.table, log.key
-    judged = target.judge(changes, key)
-    target.errors.write(one_per_key(refused(judged), log.sequence), step)
-
     stored = table.existing()
     version = stored.with_columns([changes.schema[log.sequence]])
-    deletes = Table(table.spark, f"{table.path}/deletes")
-    deleted = deletes.current().with_columns([version.schema[key], version.schema[log.sequence]])
+    key_and_sequence = StructType([version.schema[key], version.schema[log.sequence]])
 
-    deciding = latest_per_key(accepted(judged), [key], log.sequence)
-    if deleted.paths or (stored.paths and log.sequence in stored.schema.names):
-        applied = table.read_paths([*version.paths, *deleted.paths], deleted.schema)
-        deciding = _newer_than(deciding, with_keys_of(applied, changes, key), log)
+    screened = target.screen(changes, key)
+    change_count, refused_count = screened.agg(F.count("*"), F.count(REFUSAL)).first()
+    if refused_count:
+        target.errors.write(one_per_key(refused(screened), log.sequence), step)
 
-    deciding = deciding.withColumn("_delete", F.expr(log.is_delete).eqNullSafe(True))
-    if embedding:
-        texts = {name: F.when(~F.col("_delete"), named(name)) for name in embedding.columns}
-        deciding = with_vectors(deciding.withColumns(texts), embedding)
-    fitted = conform(deciding, version.with_columns([deciding.schema["_delete"]]).schema)
-    upserts, removals = table.write_split(fitted, F.col("_delete"), target.batch_size)
-    if not upserts and not removals and version == stored:
-        return
+    deciding = latest_per_key(accepted(screened), [key], log.sequence)
+    if log.sequence in stored.schema.names and (stored.paths or stored.tombstones):
+        applied = table.read_paths([*stored.paths, *stored.tombstones], key_and_sequence).dropna()
+        deciding = _newer_than(deciding, with_keys_of(applied, changes, key, change_count), log)
+    new_rows = _new_rows(deciding, version.schema, log, embedding)
+    upserts, deletes = table.write_split(new_rows, F.col("_delete"), target.batch_size)
 
-    keys = table.read_paths([*upserts, *removals], deleted.schema)
-    rest, taken = table.take_out(version, lambda rows: with_keys_of(rows, keys, key))
-    survivors = [] if taken is None else table.write(taken.join(keys, key, "left_anti"), target.batch_size)
-    table.publish(rest.with_rows([*survivors, *upserts]))
-    if removals:
-        deletes.publish(deleted.with_rows(removals))
+    if upserts or deletes:
+        keys = broadcast_if_few(table.read_paths([*upserts, *deletes], key_and_sequence), at_most=change_count)
+        version, taken = table.take_out(version, lambda rows: rows.join(keys, key, "left_semi"))
+        survivors = [] if taken is None else table.write(taken.join(keys, key, "left_anti"), target.batch_size)
+        version = version.with_rows([*survivors, *upserts]).with_tombstones(deletes)
+    if version != stored:
+        table.publish(version)
 
 
 def _newer_than(changes: DataFrame, applied: DataFrame, log: ChangeLog) -> DataFrame:
-    applied = applied.select(quoted(log.key), quoted(log.sequence)).toDF("_key", "_applied")
     superseded = (named(log.key) == F.col("_key")) & (named(log.sequence) <= F.col("_applied"))
-    return changes.join(applied, superseded, "left_anti")
+    return changes.join(applied.toDF("_key", "_applied"), superseded, "left_anti")
+
+
+def _new_rows(changes: DataFrame, schema: StructType, log: ChangeLog, embedding: Embedding | None) -> DataFrame:
+    """Turn changes into rows of the table, plus a ``_delete`` flag. The texts of a delete are not embedded."""
+    rows = changes.withColumn("_delete", F.expr(log.is_delete).eqNullSafe(True))
+    if embedding:
+        texts = {name: F.when(~F.col("_delete"), named(name)) for name in embedding.columns}
+        rows = with_vectors(rows.withColumns(texts), embedding)
+    return conform(rows, StructType([*schema, rows.schema["_delete"]]))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vecmill.functions.names import named
 from vecmill.operators.paging import Pages
+from vecmill.sources.files import write_parquet
 
 
 def export_in_pages(rows: DataFrame, key: str, text_columns: Sequence[str], page_size: int, path: str) -> DataFrame:
@@ -17,7 +18,7 @@ def export_in_pages(rows: DataFrame, key: str, text_columns: Sequence[str], page
     """
     spark = rows.sparkSession
     pages = Pages(rows, [key], page_size).all()
-    pages.write.parquet(f"{path}/pages")
+    write_parquet(pages, f"{path}/pages")
 
     chars = sum(F.coalesce(F.length(named(name)), F.lit(0)).cast("long") for name in text_columns)
     manifest = (
@@ -31,5 +32,5 @@ def export_in_pages(rows: DataFrame, key: str, text_columns: Sequence[str], page
             F.sum(F.lit(chars)).alias("text_chars"),
         )
     )
-    manifest.write.parquet(f"{path}/manifest")
+    write_parquet(manifest, f"{path}/manifest")
     return spark.read.schema(manifest.schema).parquet(f"{path}/manifest")

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 
 from vecmill.operators.embedding import Embedding, require_text_columns, with_vectors
 from vecmill.operators.rows import spread
-from vecmill.operators.rules import REFUSAL, judge
+from vecmill.operators.rules import REFUSAL, screen
 from vecmill.plans.target import Target, Written
-from vecmill.session import session_setting
+from vecmill.session import session_settings
 from vecmill.sources.files import input_files
 from vecmill.sources.table import BATCH_SIZE, Table, Version
 
@@ -49,7 +49,7 @@ def refresh_table(
     rows_read = source.count()
     logger.info("%s: the source has %d rows", target.errors.job_name, rows_read)
 
-    with session_setting(source.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", read_batch_size):
+    with session_settings(source.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(read_batch_size)}):
         written = embed_and_write(source, target, embedding)
 
     refusals = target.table.read_paths([*written.accepted, *written.refused], StructType().add(REFUSAL, "string"))
@@ -79,7 +79,7 @@ def require_embeddable(schema: StructType, embedding: Embedding) -> None:
             raise ValueError(f"the source has a column {field.name} already")
 
 
-def embed_and_write(rows: DataFrame, target: Target, embedding: Embedding, step: str = "rows") -> Written:
-    """Embed, judge and write rows, leaving it to the caller to publish them."""
-    embedded = target.judge(with_vectors(spread(rows), embedding))
-    return target.write(judge(embedded, embedding.vector_refusals()), step)
+def embed_and_write(rows: DataFrame, target: Target, embedding: Embedding, step: str | None = None) -> Written:
+    """Embed, screen and write rows, leaving it to the caller to publish them."""
+    embedded = target.screen(with_vectors(spread(rows), embedding))
+    return target.write(screen(embedded, embedding.vector_refusals()), step)

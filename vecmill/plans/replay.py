@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vecmill.functions.names import named, quoted
-from vecmill.operators.embedding import Embedding, judge_model_outputs
+from vecmill.operators.embedding import Embedding, screen_model_outputs
 from vecmill.operators.error_documents import parse_error_files, parse_error_keys, record_names
-from vecmill.operators.keys import latest_per_key, with_keys_of
-from vecmill.operators.rules import BAD_DATA, REFUSAL, judge, null_key, refusal, refused
+from vecmill.operators.keys import broadcast_if_few, latest_per_key
+from vecmill.operators.rules import BAD_DATA, REFUSAL, null_key, refusal, refused, screen
 from vecmill.plans.target import Target
 from vecmill.session import materialize
 
@@ -23,17 +23,18 @@ def replay_errors(files: DataFrame, target: Target, embedding: Embedding, key: s
     table = target.table
     version = table.existing()
     unreadable = refusal(~F.col("readable"), BAD_DATA, "the file is not a JSON document with one record")
-    unusable = refused(judge(parse_error_keys(files, version.schema[key]), [unreadable, null_key(key)]))
-    target.errors.write(unusable.select("file_path", "file_text", REFUSAL), "files")
+    unusable = refused(screen(parse_error_keys(files, version.schema[key]), [unreadable, null_key(key)]))
+    target.errors.write(unusable.select("file_path", "file_text", REFUSAL))
 
     names = record_names(version.schema.names)
     record_schema = StructType([StructField(names.get(each.name, each.name), each.dataType) for each in version.schema])
     records = parse_error_files(files, record_schema).select("record.*", F.col("file_path").alias("_file_path"))
     latest = materialize(latest_per_key(records.where(named(key).isNotNull()), [key], "_file_path"))
-    present = with_keys_of(table.read(version).select(quoted(key)), latest, key).distinct()
+    replayed_keys = broadcast_if_few(latest.select(quoted(key)))
+    present = table.read(version).select(quoted(key)).join(replayed_keys, key, "left_semi").distinct()
 
-    judged = judge_model_outputs(target.judge(latest.join(present, key, "left_anti")), embedding)
-    written = target.write(judged)
+    screened = screen_model_outputs(target.screen(latest.join(present, key, "left_anti")), embedding)
+    written = target.write(screened)
     if written.accepted:
         table.publish(version.with_rows(written.accepted))
 
@@ -41,9 +42,9 @@ def replay_errors(files: DataFrame, target: Target, embedding: Embedding, key: s
         return rows.select(quoted(key), "_file_path", F.lit(name).alias("outcome"))
 
     return (
-        table.read_paths(written.accepted, judged.drop(REFUSAL).schema)
+        table.read_paths(written.accepted, screened.drop(REFUSAL).schema)
         .withColumn("outcome", F.lit("inserted"))
-        .unionByName(outcome(table.read_paths(written.refused, judged.schema), "rejected"), allowMissingColumns=True)
-        .unionByName(outcome(with_keys_of(latest, present, key), "present"), allowMissingColumns=True)
+        .unionByName(outcome(table.read_paths(written.refused, screened.schema), "rejected"), allowMissingColumns=True)
+        .unionByName(outcome(latest.join(present, key, "left_semi"), "present"), allowMissingColumns=True)
         .withColumnRenamed("_file_path", "file_path")
     )

@@ -27,15 +27,15 @@ def refresh_in_steps(
     """
     if steps < 1:
         raise ValueError(f"a run needs at least one step, not {steps}")
-    run = Load(target.errors.job_name)
     clone = empty_clone(source, target.table, embedding)
-    if clone.has(run):
+    run = Load(target.errors.job_name)
+    progress = Table(source.sparkSession, f"{target.table.path}/runs/{run.name}")
+    if progress.current().has(run) or target.table.current().has(run):
         return True
 
     files = input_files(source)
     arguments = json.dumps([files, steps, clone.schema.jsonValue(), [check.condition for check in target.checks]])
     plan = hashlib.sha256(arguments.encode()).hexdigest()
-    progress = Table(source.sparkSession, f"{target.table.path}/runs/{run.name}")
     committed = progress.current().loads
     if committed and plan not in committed:
         raise ValueError(f"the run {run.name} was started with other source files or arguments")
@@ -47,6 +47,8 @@ def refresh_in_steps(
     if remaining[:max_steps] != remaining:
         return False
     target.table.publish(clone.with_rows(progress.current().paths, run))
+    # The target forgets the run when a later one replaces it, and this one must not come back then.
+    progress.publish(progress.current().with_rows([], run))
     return True
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vecmill.functions.names import named
-from vecmill.operators.rules import REFUSAL, Check, judge, null_key, refuse_duplicates
+from vecmill.operators.rules import REFUSAL, Check, null_key, refuse_duplicates, screen
 from vecmill.sources.error_log import ErrorLog
 from vecmill.sources.table import BATCH_SIZE, Load, Table
 
@@ -29,22 +29,22 @@ class Target:
     checks: Sequence[Check] = ()
     batch_size: int = BATCH_SIZE
 
-    def judge(self, rows: DataFrame, key: str | None = None) -> DataFrame:
+    def screen(self, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Refuse the rows that lack ``key``, if there is one, or fail a check."""
-        return judge(rows, [*([null_key(key)] if key else []), *(check.refusal() for check in self.checks)])
+        return screen(rows, [*([null_key(key)] if key else []), *(check.refusal() for check in self.checks)])
 
-    def write(self, judged: DataFrame, step: str = "rows") -> Written:
+    def write(self, screened: DataFrame, step: str | None = None) -> Written:
         """Write accepted rows for the table's next version and refused rows to the error log, computing each once.
 
         Since the errors come first, a published version never lacks the errors that belong to it.
         """
-        written = Written(*self.table.write_split(judged, F.col(REFUSAL).isNotNull(), self.batch_size))
+        written = Written(*self.table.write_split(screened, F.col(REFUSAL).isNotNull(), self.batch_size))
         if written.refused:
-            self.errors.write(self.table.read_paths(written.refused, judged.schema), step)
+            self.errors.write(self.table.read_paths(written.refused, screened.schema), step)
         return written
 
-    def insert(self, judged: DataFrame, key: str, load: Load, order: str | None = None) -> DataFrame:
-        """Add judged rows to a table with a unique ``key``, refusing duplicates, and return the added rows as stored.
+    def insert(self, screened: DataFrame, key: str, load: Load, order: str | None = None) -> DataFrame:
+        """Add screened rows to a table with a unique ``key``, refusing duplicates, and return the added rows as stored.
 
         Of several new rows with one key, that with the smallest ``order`` is added, or any one. Rows that the
         table has already are not touched, and repeating a finished ``load`` adds nothing.
@@ -52,13 +52,13 @@ class Target:
         version = self.table.existing()
         if version.has(load):
             return self.table.read_paths([], version.schema)
-        given = judged.schema.toNullable()
+        given = screened.schema.toNullable()
         casts = {
             field.name: named(field.name).cast(field.dataType)
             for field in version.schema
             if field.name in given.names and given[field.name].dataType != field.dataType
         }
-        unique = refuse_duplicates(judged.withColumns(casts), key, self.table.read(version), order)
+        unique = refuse_duplicates(screened.withColumns(casts), key, self.table.read(version), order)
         written = self.write(unique, f"{load.name}-{load.step}")
         self.table.publish(version.with_rows(written.accepted, load))
         return self.table.read_paths(written.accepted, version.schema)

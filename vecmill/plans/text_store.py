@@ -29,7 +29,8 @@ def store_new_texts(rows: DataFrame, store: Table, embedding: Embedding) -> None
     key = text_key(F.col("text_value"))
     new = texts.dropna().groupBy("text_value").agg(F.count("*").alias("uses")).withColumn("text_key", key)
     if version.paths:
-        known = with_keys_of(store.read(version).select("text_key"), texts.select(key.alias("text_key")), "text_key")
+        stored, wanted = store.read(version).select("text_key"), texts.select(key.alias("text_key"))
+        known = with_keys_of(stored, wanted, "text_key", rows.count() * len(embedding.columns))
         new = new.join(known, "text_key", "left_anti")
     embedded = embedding.model.embed(new, {"embedding": F.col("text_value")})
     store.publish(version.with_rows(store.write(embedded, BATCH_SIZE)))

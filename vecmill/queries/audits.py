@@ -99,7 +99,7 @@ FROM (SELECT * FROM {_STORED_PAIRS}
 
 
 def vector_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far a new model revision moves the vectors of unchanged texts, to decide whether to embed everything again."""
+    """How far a new model revision moves the vectors of unchanged texts, to decide whether to embed them again."""
     target, outputs = load(spark, data_dir, "target_rows"), load(spark, data_dir, "model_outputs")
     return vector_audits.measure_drift(target, outputs, EMBEDDING, "id", order="delivery_id")
 

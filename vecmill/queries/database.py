@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vecmill.plans.database_refresh import DatabaseTarget, refresh_database_table
-from vecmill.queries.company_data import CHECKS, EMBEDDING, PROFILE, SHORT_PROFILE, Workspace, load
+from vecmill.queries.company_data import CHECKS, EMBEDDING, SHORT_PROFILE, Workspace, load
 from vecmill.queries.sql_parts import PASSES_CHECK, embedded
 from vecmill.sources.database import Database, copy_to_database, read_query, read_table
+from vecmill.sources.database.chunks import CHUNK_ROWS
 from vecmill.sources.files import Folder
 
 _SCALAR_COLUMNS = ["id", "tenant_id", "col1", "col2", "employees", "revenue", "verified", "founded", "updated_at"]
@@ -20,7 +21,9 @@ _SCALAR_COLUMNS = ["id", "tenant_id", "col1", "col2", "employees", "revenue", "v
 STAGED_SCALARS_SQL = f"SELECT {', '.join(_SCALAR_COLUMNS)} FROM staged_rows"
 
 
-def database_table_scan(spark: SparkSession, data_dir: str, chunk_rows: int = 1000, url: str | None = None) -> DataFrame:
+def database_table_scan(
+    spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS, url: str | None = None
+) -> DataFrame:
     """All rows of a database table without a key, read in independent chunks with none lost or doubled."""
     database = _open(Workspace(spark, "table-scan"), url)
     copy_to_database(load(spark, data_dir, "staged_rows").select(_SCALAR_COLUMNS), database, "staged_rows")
@@ -34,12 +37,14 @@ WHERE verified AND updated_at >= '2024-01-01 00:00:00'
 """
 
 
-def database_query_scan(spark: SparkSession, data_dir: str, chunk_rows: int = 1000, url: str | None = None) -> DataFrame:
+def database_query_scan(
+    spark: SparkSession, data_dir: str, chunk_rows: int = CHUNK_ROWS, url: str | None = None
+) -> DataFrame:
     """The recently verified profiles, as the database itself selects them, read in independent chunks."""
     database = _open(Workspace(spark, "query-scan"), url)
     rows = load(spark, data_dir, "source_rows").select("id", "tenant_id", "col1", "employees", "verified", "updated_at")
     copy_to_database(rows, database, "source_rows", key="id")
-    schema = StructType([PROFILE[name] for name in ("id", "tenant_id", "col1", "updated_at")]).add("head_count", "integer")
+    schema = StructType.fromDDL("id long, tenant_id long, col1 string, updated_at timestamp_ntz, head_count int")
     return read_query(spark, database, RECENTLY_VERIFIED_SQL, schema, "id", chunk_rows).rows
 
 
@@ -52,7 +57,8 @@ def embed_database_table(spark: SparkSession, data_dir: str, url: str | None = N
     """The full refresh from one database table into another, whose own check refuses the bad rows."""
     workspace = Workspace(spark, "embed-database")
     database = _open(workspace, url)
-    copy_to_database(load(spark, data_dir, "source_rows").select(SHORT_PROFILE.names), database, "source_rows", key="id")
+    rows = load(spark, data_dir, "source_rows").select(SHORT_PROFILE.names)
+    copy_to_database(rows, database, "source_rows", key="id")
     target = DatabaseTarget(database, "enriched", workspace.errors(), CHECKS)
     refresh_database_table(spark, "source_rows", target, EMBEDDING)
     return read_table(spark, database, target.table).rows

@@ -17,7 +17,7 @@ from vecmill.sources.error_log import read_error_folder
 def write_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged rows that lack an id or fail the check to error files, and return the documents as stored."""
     target = Workspace(spark, "refuse").target()
-    target.errors.write(refused(target.judge(load(spark, data_dir, "staged_rows"), "id")))
+    target.errors.write(refused(target.screen(load(spark, data_dir, "staged_rows"), "id")))
     documents = target.errors.read(PROFILE)
     return documents.select("error_message", F.size("records").alias("record_count"), F.inline("records"))
 

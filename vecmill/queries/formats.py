@@ -35,12 +35,12 @@ def export_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_vector_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors parsed from text, with the ``status`` ok, absent or rejected. Rejected rows also go to error files."""
-    judged = materialize(import_vectors(load(spark, data_dir, "vector_texts"), "vector_text", "embedding"))
-    Workspace(spark, "import-vectors").errors().write(refused(judged).drop("embedding"))
+    screened = materialize(import_vectors(load(spark, data_dir, "vector_texts"), "vector_text", "embedding"))
+    Workspace(spark, "import-vectors").errors().write(refused(screened).drop("embedding"))
     status = (
         F.when(F.col(REFUSAL).isNotNull(), "rejected").when(F.col("embedding").isNull(), "absent").otherwise("ok")
     )
-    return judged.select(
+    return screened.select(
         "text_id", "id", "source_column", status.alias("status"), "embedding", F.col(REFUSAL).alias("error_message")
     )
 

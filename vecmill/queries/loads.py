@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecmill.operators.embedding import judge_model_outputs
+from vecmill.operators.embedding import screen_model_outputs
 from vecmill.operators.error_documents import error_code
 from vecmill.operators.rules import DUPLICATE_KEY, NULL_KEY
 from vecmill.queries.company_data import EMBEDDING, KEY, SCHEMAS, VECTORS, Workspace, load
-from vecmill.queries.sql_parts import JUDGED_OUTPUTS, PASSES_CHECK
+from vecmill.queries.sql_parts import PASSES_CHECK, SCREENED_OUTPUTS
 from vecmill.sources.table import Load
 
 RELOADED_TARGET_SQL = "SELECT * FROM source_rows"
@@ -59,7 +59,7 @@ GROUP BY ALL
 def isolate_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Insert the staged rows into a table with a key and a check, and count per id where they were found afterwards."""
     target = Workspace(spark, "insert").target_holding(data_dir, "source_rows")
-    added = target.insert(target.judge(load(spark, data_dir, "staged_rows"), "id"), "id", Load("staged"))
+    added = target.insert(target.screen(load(spark, data_dir, "staged_rows"), "id"), "id", Load("staged"))
 
     code = error_code(F.col("error_message"))
     broken_rule = F.when(code == NULL_KEY, "null_id").when(code == DUPLICATE_KEY, "duplicate").otherwise("check")
@@ -75,7 +75,7 @@ SELECT delivery_id, id, outcome,
 FROM (SELECT *, CASE WHEN NOT accepted THEN 'bad'
                      WHEN delivery_id = min(delivery_id) OVER (PARTITION BY id, accepted) THEN 'written'
                      ELSE 'duplicate' END AS outcome
-      FROM {JUDGED_OUTPUTS})
+      FROM {SCREENED_OUTPUTS})
 """
 
 
@@ -85,8 +85,8 @@ def write_model_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery = outputs.schema["delivery_id"]
     target = Workspace(spark, "store-outputs").target()
     target.table.recreate(StructType([*SCHEMAS["target_rows"], delivery]))
-    judged = judge_model_outputs(target.judge(outputs, "id"), EMBEDDING)
-    target.insert(judged, "id", Load("deliveries"), order="delivery_id")
+    screened = screen_model_outputs(target.screen(outputs, "id"), EMBEDDING)
+    target.insert(screened, "id", Load("deliveries"), order="delivery_id")
 
     written = target.table.read().select("delivery_id", "id", F.lit("written").alias("outcome"), *VECTORS)
     outcome = F.when(error_code(F.col("error_message")) == DUPLICATE_KEY, "duplicate").otherwise("bad")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vecmill.operators import embedding
 from vecmill.operators.rows import conform, count_skipped, flatten_rows, spread
 from vecmill.queries.company_data import EMBEDDING, VECTORS, load
-from vecmill.queries.sql_parts import JUDGED_OUTPUTS, both_columns, components
+from vecmill.queries.sql_parts import SCREENED_OUTPUTS, both_columns, components
 
 logger = logging.getLogger(__name__)
 
@@ -47,7 +47,7 @@ def embed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MASKED_VECTORS_SQL = f"""
-SELECT delivery_id, id, col1, col2, col1_embedding_vector, col2_embedding_vector FROM {JUDGED_OUTPUTS}
+SELECT delivery_id, id, col1, col2, col1_embedding_vector, col2_embedding_vector FROM {SCREENED_OUTPUTS}
 """
 
 

@@ -80,7 +80,7 @@ def embedded(rows: str, columns: tuple[str, ...] = ("col1", "col2")) -> str:
     return f"(WITH given AS ({rows}), vectors AS {text_vectors(texts)} SELECT given.*, {vectors} FROM given {joins})"
 
 
-JUDGED_OUTPUTS = f"""(
+SCREENED_OUTPUTS = f"""(
     SELECT *, id IS NOT NULL AND {PASSES_CHECK} AND {is_storable("col1_embedding_vector")}
               AND {is_storable("col2_embedding_vector")} AS accepted
     FROM (SELECT *, CASE WHEN {has_text("col1")} THEN col1_embedding END AS col1_embedding_vector,

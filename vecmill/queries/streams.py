@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vecmill.plans.merge import ChangeLog
 from vecmill.queries.company_data import CHANGE_LOG, EMBEDDING, KEY, SHORT_PROFILE, VECTORS, Workspace, load
-from vecmill.queries.sql_parts import CHANGED_ROWS, ERROR_FILES, JUDGED_OUTPUTS, PASSES_CHECK, embedded, text_vectors
+from vecmill.queries.sql_parts import CHANGED_ROWS, ERROR_FILES, PASSES_CHECK, SCREENED_OUTPUTS, embedded, text_vectors
 from vecmill.streaming import jobs
 from vecmill.streaming.inbox import catch_up, deliver_in_parts, watch_inbox
 
@@ -44,7 +44,7 @@ def stream_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_GOOD_DELIVERIES_SQL = f"""
 SELECT id, delivery_id, col1, col2, employees, col1_embedding_vector, col2_embedding_vector
-FROM {JUDGED_OUTPUTS} WHERE accepted
+FROM {SCREENED_OUTPUTS} WHERE accepted
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivery_id DESC) = 1
 """
 

@@ -8,12 +8,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# A row with vectors is copied element by element. That is about a third faster in batches that fit the processor's
+# cache, and in generated methods small enough for the JVM to optimise soon. Smaller stages are still fused.
+VECTOR_SETTINGS = {
+    "spark.sql.codegen.hugeMethodLimit": "1000",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
 # Helpful but optional: every job gives the same result in a session without them.
-SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+SETTINGS = VECTOR_SETTINGS | {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -23,14 +30,19 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def session_setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one SQL setting for the actions inside the block."""
-    earlier = spark.conf.get(name)
-    spark.conf.set(name, str(value))
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the actions inside the block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -57,7 +69,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with session_settings(rows.sparkSession, VECTOR_SETTINGS):
+        return rows.checkpoint()
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -76,7 +76,7 @@ class Database:
 
 
 def wire_type(data_type: T.DataType) -> T.DataType:
-    """Decimals, dates, times and vectors travel as text, which no client library rounds or shifts."""
+    """Decimals, dates, times and vectors travel as text, which no client library alters."""
     return data_type if isinstance(data_type, _NATIVE_TYPES) else T.StringType()
 
 

@@ -129,7 +129,9 @@ class SqliteDialect(Dialect):
         self, fetch: Fetch, source: str, target: str, vectors: Sequence[T.StructField], checks: Sequence[Check]
     ) -> list[str]:
         schema, name = self.locate(source)
-        [(creation,)] = fetch(f"SELECT sql FROM {quote(schema)}.sqlite_master WHERE name = {literal(name)} COLLATE NOCASE")
+        catalog = f"{quote(schema)}.sqlite_master"
+        [(creation,)] = fetch(f"SELECT sql FROM {catalog} WHERE name = {literal(name)} COLLATE NOCASE")
+        # The definition starts at the first parenthesis outside the table's name.
         definition = re.sub(r'\A(?:"[^"]*"|[^"(])*', "", creation)
         # SQLite adds a check to a table only as part of a new column.
         columns = [self.column_definition(field) for field in vectors]

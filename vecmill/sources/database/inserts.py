@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.operators.rules import REFUSAL, judge
+from vecmill.operators.rules import REFUSAL, screen
 from vecmill.session import materialize
 from vecmill.sources.database.connection import Database, from_wire, to_wire
 from vecmill.sources.database.dialects import literal, quote
@@ -29,11 +29,11 @@ def insert_in_batches(rows: DataFrame, database: Database, table: str, batch_siz
     """
     if batch_size < 1:
         raise ValueError(f"a batch must hold at least one row, not {batch_size}")
-    judged = judge(rows, [])
-    schema = judged.schema.toNullable()
+    screened = screen(rows, [])
+    schema = screened.schema.toNullable()
     # The low 33 bits of the id count the rows of a partition, so this is the id of the batch's first row.
     first_of_batch = F.expr(f"_row - (_row & {(1 << 33) - 1}) % {batch_size}")
-    numbered = judged.withColumn("_row", F.monotonically_increasing_id())
+    numbered = screened.withColumn("_row", F.monotonically_increasing_id())
     batches = materialize(numbered.select(*map(to_wire, schema), "_row", first_of_batch.alias("_batch")))
 
     writer = _BatchWriter(database, table, [name for name in schema.names if name != REFUSAL], uuid.uuid4().hex)
@@ -42,7 +42,8 @@ def insert_in_batches(rows: DataFrame, database: Database, table: str, batch_siz
     def write(batch: pa.Table) -> pa.Table:
         return writer.write(batch)
 
-    refused = batches.repartition(database.max_connections, "_batch").groupBy("_batch").applyInArrow(write, batches.schema)
+    by_batch = batches.repartition(database.max_connections, "_batch").groupBy("_batch")
+    refused = by_batch.applyInArrow(write, batches.schema)
     return materialize(refused).select(*map(from_wire, schema))
 
 

@@ -37,11 +37,12 @@ class ErrorLog:
         self.job_name = job_name
         self.folder = Folder(spark, f"{error_path}/{job_name}")
 
-    def write(self, refused: DataFrame, step: str = "rows") -> None:
-        """Write refused rows. The documents of one ``step`` appear together, and once however often it is retried."""
-        if self.folder.last_match(f"errors-of-{step}-at-*.json"):
+    def write(self, refused: DataFrame, step: str | None = None) -> None:
+        """Write refused rows, which appear all at once. A named ``step`` is written only the first time."""
+        if step and self.folder.last_match(f"errors-of-{step}-at-*.json"):
             return
-        draft = f"_drafts/{uuid.uuid4().hex}"
+        attempt = uuid.uuid4().hex
+        draft, step = f"_drafts/{attempt}", step or attempt
         to_documents(refused).write.options(**_JSON_OPTIONS).json(f"{self.folder.path}/{draft}")
         self.folder.rename(draft, f"errors-of-{step}-at-{datetime.now(UTC):%Y-%m-%d_%H-%M-%S-%f}.json")
 

@@ -5,6 +5,11 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vecmill.session import VECTOR_SETTINGS, session_settings
+
+# With a file open for each subfolder, Spark does not sort the rows by subfolder first.
+_WRITE_SETTINGS = VECTOR_SETTINGS | {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def from_uri(uri: str) -> str:
     """Turn a percent-encoded file URI, as Spark reports it, into a path in the form of ``Folder.path``."""
@@ -17,6 +22,18 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(map(from_uri, rows.inputFiles()))
 
 
+def write_parquet(rows: DataFrame, path: str, batch_size: int | None = None, split_by: str | None = None) -> None:
+    """Write rows to a new folder, in files of at most ``batch_size`` rows and a subfolder per value of ``split_by``."""
+    if batch_size is not None and batch_size < 1:
+        raise ValueError(f"a batch must hold at least one row, not {batch_size}")
+    # A dictionary of a vector's elements saves little space after compression, and slows writing and reading.
+    vectors = [name for name, type_name in rows.dtypes if type_name == "array<float>"]
+    plain = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}
+    writer = rows.write.options(maxRecordsPerFile=batch_size or 0, **plain)
+    with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        writer.parquet(path, partitionBy=split_by, compression="zstd")
+
+
 class Folder:
     """A folder, which need not exist yet. Entries are named relative to it."""
 

@@ -16,13 +16,13 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vecmill.operators.rows import conform
-from vecmill.session import no_rows, session_setting
-from vecmill.sources.files import Folder, from_uri, input_files
+from vecmill.session import no_rows
+from vecmill.sources.files import Folder, from_uri, input_files, write_parquet
 
 BATCH_SIZE = 10_000
 
@@ -40,19 +40,37 @@ class Load(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Its methods describe the next state, which takes effect with ``Table.publish``."""
+    """One state of a table. Its methods describe the next state, which takes effect with ``Table.publish``.
+
+    ``paths`` hold the rows. ``loads`` has the last step of each load that they include, and ``tombstones`` hold
+    the keys of deleted rows; writers need both to recognise work that is repeated or late, and readers neither.
+    """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     paths: tuple[str, ...] = ()
+    tombstones: tuple[str, ...] = ()
     loads: Mapping[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> "Version":
+        saved = json.loads(text)
+        schema = StructType.fromJson(saved["schema"])
+        return cls(saved["number"], schema, tuple(saved["paths"]), tuple(saved["tombstones"]), saved["loads"])
+
+    def to_json(self) -> str:
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
     def has(self, load: Load) -> bool:
         return self.loads.get(load.name, -1) >= load.step
 
     def emptied(self, schema: StructType) -> "Version":
-        """A table of the given schema without rows."""
-        return replace(self, schema=schema.toNullable(), paths=())
+        """A table of the given schema without rows, and without memory of earlier loads and deletes."""
+        return Version(self.number, schema.toNullable())
+
+    def rewritten(self, paths: Sequence[str]) -> "Version":
+        """The same table, with all its rows in new files."""
+        return replace(self, paths=tuple(paths))
 
     def with_columns(self, columns: Iterable[StructField]) -> "Version":
         """Append the columns that the table lacks. Earlier rows read them as null and are not rewritten."""
@@ -68,6 +86,9 @@ class Version:
         loads = {**self.loads, load.name: load.step} if load else self.loads
         return replace(self, paths=(*self.paths, *paths), loads=loads)
 
+    def with_tombstones(self, paths: Sequence[str]) -> "Version":
+        return replace(self, tombstones=(*self.tombstones, *paths))
+
 
 class Table:
     """The table stored in one folder. One job writes it at a time; a second one fails when it publishes."""
@@ -80,10 +101,7 @@ class Table:
     def current(self) -> Version:
         """Return the newest version; its number is 0 if the table does not exist yet."""
         name = self.folder.last_match("versions/*.json")
-        if name is None:
-            return Version()
-        saved = json.loads(self.folder.read_text(f"versions/{name}"))
-        return Version(saved["number"], StructType.fromJson(saved["schema"]), tuple(saved["paths"]), saved["loads"])
+        return Version.from_json(self.folder.read_text(f"versions/{name}")) if name else Version()
 
     def existing(self) -> Version:
         """Return the newest version of a table that must exist."""
@@ -106,21 +124,20 @@ class Table:
     def write(self, rows: DataFrame, batch_size: int | None = None) -> list[str]:
         """Write rows for a later version, in files of at most ``batch_size`` rows. Return where they are."""
         path = f"{self.path}/data/{uuid.uuid4().hex}"
-        _writer(rows, batch_size).parquet(path)
+        write_parquet(rows, path, batch_size)
         return [path]
 
     def write_split(self, rows: DataFrame, apart: Column, batch_size: int | None = None) -> tuple[list[str], list[str]]:
         """Like ``write``, but return the rows where ``apart`` is true separately, second. Rows are computed once."""
         name = f"data/{uuid.uuid4().hex}"
-        # With a file open for each side, Spark does not sort the rows by side first.
-        with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", 4):
-            sided = rows.withColumn("_apart", apart.eqNullSafe(True))
-            _writer(sided, batch_size).partitionBy("_apart").parquet(f"{self.path}/{name}")
+        write_parquet(rows.withColumn("_apart", apart.eqNullSafe(True)), f"{self.path}/{name}", batch_size, "_apart")
         sides = (f"{name}/_apart=false", f"{name}/_apart=true")
         usual, others = ([f"{self.path}/{side}"] if self.folder.exists(side) else [] for side in sides)
         return usual, others
 
-    def take_out(self, version: Version, affected: Callable[[DataFrame], DataFrame]) -> tuple[Version, DataFrame | None]:
+    def take_out(
+        self, version: Version, affected: Callable[[DataFrame], DataFrame]
+    ) -> tuple[Version, DataFrame | None]:
         """Prepare an update that rewrites only the files holding one of the rows that ``affected`` keeps.
 
         Return the version without these files and all of their rows, or None if no row is affected.
@@ -137,10 +154,9 @@ class Table:
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the table's state in one step, unless the table has moved on since it was read."""
-        number = version.number + 1
-        saved = {"number": number, "schema": version.schema.jsonValue(), "paths": version.paths, "loads": version.loads}
+        version = replace(version, number=version.number + 1)
         try:
-            self.folder.create_text(f"versions/{number:010d}.json", json.dumps(saved))
+            self.folder.create_text(f"versions/{version.number:010d}.json", version.to_json())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
 
@@ -154,9 +170,14 @@ class Table:
         self.publish(self.current().emptied(schema))
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the table with ``rows``, which may be read from the table itself, for example to compact it."""
+        """Replace the table with ``rows``."""
         self.publish(self.current().emptied(rows.schema).with_rows(self.write(rows)))
 
+    def compact(self) -> None:
+        """Rewrite the many small files that a stream leaves as few large ones."""
+        version = self.existing()
+        self.publish(version.rewritten(self.write(self.read(version))))
+
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Add the nullable columns that the table lacks, without touching its files."""
         version = self.existing()
@@ -174,18 +195,11 @@ class Table:
             self.publish(version.with_rows(self.write(conform(rows, version.schema), batch_size), load))
 
     def unused_files(self) -> list[str]:
-        """List data files that the newest version does not need. They may be deleted while no job uses the table."""
-        if not self.folder.exists("data"):
-            return []
-        version = self.existing()
-        stored = input_files(self.read_paths([f"{self.path}/data"], version.schema))
-        return sorted(set(stored) - set(input_files(self.read(version))))
-
+        """List the data files that the newest version does not need.
 
-def _writer(rows: DataFrame, batch_size: int | None) -> DataFrameWriter:
-    if batch_size is not None and batch_size < 1:
-        raise ValueError(f"a batch must hold at least one row, not {batch_size}")
-    # A dictionary of a vector's elements saves no space after compression, and slows writing and reading.
-    vectors = [name for name, type_name in rows.dtypes if type_name == "array<float>"]
-    plain = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}
-    return rows.write.options(compression="zstd", maxRecordsPerFile=batch_size or 0, **plain)
+        They may be deleted while no job uses the table or waits to be resumed.
+        """
+        version = self.existing()
+        stored = [f"{self.path}/data"] if self.folder.exists("data") else []
+        needed = set(input_files(self.read_paths([*version.paths, *version.tombstones], version.schema)))
+        return [path for path in input_files(self.read_paths(stored, version.schema)) if path not in needed]

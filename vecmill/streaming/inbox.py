@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from vecmill.sources.files import Folder
+from vecmill.sources.files import Folder, write_parquet
 
 
 def watch_inbox(spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int = 10_000) -> DataFrame:
@@ -28,7 +28,7 @@ def deliver_in_parts(rows: DataFrame, path: str, parts: int) -> Iterator[int]:
     """
     inbox = Folder(rows.sparkSession, path)
     dealt = rows.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
-    dealt.write.partitionBy("_part").parquet(f"{inbox.path}/_waiting")
+    write_parquet(dealt, f"{inbox.path}/_waiting", split_by="_part")
     for part in range(parts):
         if inbox.exists(f"_waiting/_part={part}"):
             inbox.rename(f"_waiting/_part={part}", f"delivery-{part}")

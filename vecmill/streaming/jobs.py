@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
-from vecmill.operators.embedding import Embedding, judge_model_outputs, stored_names
+from vecmill.operators.embedding import Embedding, screen_model_outputs, stored_names
 from vecmill.operators.error_documents import hourly_error_counts
 from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.refresh import embed_and_write, require_embeddable
@@ -51,7 +51,8 @@ def store_outputs_stream(
     """Validate a model's answers as they arrive, and keep the latest accepted one of each key in the target."""
 
     def merge(batch: DataFrame, number: int) -> None:
-        merge_changes(judge_model_outputs(target.judge(batch, log.key), embedding), target, log, step=f"{name}-{number}")
+        screened = screen_model_outputs(target.screen(batch, log.key), embedding)
+        merge_changes(screened, target, log, step=f"{name}-{number}")
 
     other_columns = outputs.drop(*stored_names(embedding.columns)).schema
     return _into(target.table, StructType([*other_columns, *embedding.vector_fields()]), outputs, name, merge)
