@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run SQL with a view for each table of a data folder."""
-    with duckdb.connect() as connection:
+    """Run SQL with a view for each table of a data folder, in bounded memory and without spilling to disk."""
+    with duckdb.connect(config={"memory_limit": "8GB", "temp_directory": ""}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()

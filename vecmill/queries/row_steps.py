@@ -36,7 +36,7 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 SPARSE_VECTORS_SQL = f"""
 WITH inputs AS {both_columns("SELECT id, coalesce(nullif({c}, ''), ' ') AS text_value FROM source_rows")}
 SELECT id, source_column, pos, component
-FROM inputs JOIN {components("SELECT text_value FROM inputs")} USING (text_value)
+FROM inputs JOIN {components("SELECT text_value FROM inputs")} ON text_key = md5_number(text_value)
 """
 
 

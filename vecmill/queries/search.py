@@ -49,15 +49,17 @@ def nearest_rows_in_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TEXT_MATCHES_SQL = f"""
-WITH counts AS (
-    SELECT *, sum(n * n) OVER (PARTITION BY text_value) AS squares
-    FROM {token_counts("SELECT probe_text FROM search_probes UNION ALL SELECT col2 FROM source_rows")}
-    WHERE {has_text("text_value")})
+WITH counts AS MATERIALIZED (
+    SELECT *, sum(n * n) OVER (PARTITION BY text_key) AS squares
+    FROM {token_counts("SELECT probe_text FROM search_probes UNION ALL SELECT col2 FROM source_rows")}),
+probe_counts AS MATERIALIZED (
+    SELECT probe_id, pos, n, squares
+    FROM search_probes JOIN counts ON text_key = md5_number(probe_text) WHERE {has_text("probe_text")}),
+scores AS MATERIALIZED (
+    SELECT probe_id, text_key, round(sum(p.n * r.n) / sqrt(any_value(p.squares * r.squares)), 9) AS cosine
+    FROM probe_counts p JOIN counts r USING (pos) GROUP BY ALL)
 SELECT probe_id, {_HIT_RANK}, id, col1, cosine
-FROM (SELECT probe_id, id, col1, round(sum(p.n * r.n) / sqrt(any_value(p.squares * r.squares)), 9) AS cosine
-      FROM search_probes JOIN counts p ON p.text_value = probe_text
-      JOIN counts r USING (pos) JOIN source_rows ON col2 = r.text_value
-      GROUP BY ALL)
+FROM scores JOIN source_rows ON text_key = md5_number(col2) WHERE {has_text("col2")}
 QUALIFY hit_rank <= {HITS}
 """
 

@@ -47,28 +47,30 @@ def both_columns(select: str) -> str:
 
 
 def token_counts(texts: str) -> str:
-    """``text_value``, ``pos`` and the count ``n`` of the hashing model, for the different texts of a query."""
+    """The hashing model's ``pos`` and count ``n`` for each different text of a query, by its MD5 as ``text_key``."""
     return rf"""(
-        SELECT text_value, (('0x' || md5(token)[:8])::BIGINT % 768)::INT AS pos, count(*) AS n
-        FROM (SELECT text_value, unnest(CASE WHEN tokens = [] THEN [''] ELSE tokens END) AS token
-              FROM (SELECT DISTINCT text_value, regexp_extract_all(text_value, '[^ \t\r\n]+') AS tokens
-                    FROM ({texts}) texts(text_value)))
+        SELECT text_key, (('0x' || md5(token)[:8])::BIGINT % 768)::INT AS pos, count(*) AS n
+        FROM (SELECT text_key, unnest(CASE WHEN tokens = [] THEN [''] ELSE tokens END) AS token
+              FROM (SELECT md5_number(text) AS text_key, regexp_extract_all(text, '[^ \t\r\n]+') AS tokens
+                    FROM (SELECT DISTINCT * FROM ({texts})) texts(text)))
         GROUP BY ALL
     )"""
 
 
 def components(texts: str) -> str:
-    """``text_value``, ``pos`` and the non-zero ``component`` of the hashing model."""
-    length = "sqrt(sum(n * n) OVER (PARTITION BY text_value))"
-    return f"(SELECT text_value, pos, (n / {length})::FLOAT AS component FROM {token_counts(texts)})"
+    """``text_key``, ``pos`` and the non-zero ``component`` of the hashing model."""
+    length = "sqrt(sum(n * n) OVER (PARTITION BY text_key))"
+    return f"(SELECT text_key, pos, (n / {length})::FLOAT AS component FROM {token_counts(texts)})"
 
 
 def text_vectors(texts: str) -> str:
     """``text_value`` and its ``embedding`` by the hashing model, for the texts of a query that are not missing."""
     return f"""(
         SELECT text_value, list_transform(range(768), lambda i: coalesce(by_pos[i], 0))::FLOAT[] AS embedding
-        FROM (SELECT text_value, map_from_entries(list((pos::BIGINT, component))) AS by_pos
-              FROM {components(texts)} WHERE {has_text("text_value")} GROUP BY ALL)
+        FROM (SELECT DISTINCT * FROM ({texts})) texts(text_value)
+        JOIN (SELECT text_key, map_from_entries(list((pos::BIGINT, component))) AS by_pos
+              FROM {components(texts)} GROUP BY ALL) ON text_key = md5_number(text_value)
+        WHERE {has_text("text_value")}
     )"""
 
 
