@@ -8,7 +8,8 @@ import pytest
 
 from tests.helpers import DIM, ITEM, NAME, STORED_ITEM, WatchedModel, bag, error_documents, frame, hashed
 from vecmill.operators.embedding import Embedding
-from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, refresh_changes, repair_table
+from vecmill.plans.incremental import refresh_changes
+from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, repair_table
 from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.text_store import store_new_texts
 from vecmill.sources.error_log import ErrorLog
@@ -30,7 +31,11 @@ def watched(model):
     return Embedding(["name"], model)
 
 
-def test_refreshing_changes_embeds_only_what_it_must(spark, target, model, watched, tmp_path):
+@pytest.mark.parametrize("max_broadcast_rows", [100, -1], ids=["few changes", "many changes"])
+def test_refreshing_changes_embeds_only_what_it_must(
+    spark, target, model, watched, tmp_path, monkeypatch, max_broadcast_rows
+):
+    monkeypatch.setattr("vecmill.operators.keys.MAX_BROADCAST_ROWS", max_broadcast_rows)
     stored = [(1, "same", 1, OLD)] * 2 + [(2, "old", 1, OLD), (3, "short", 1, OLD[1:]), (4, "gone", 1, OLD)]
     target.table.replace(frame(spark, STORED_ITEM, [*stored, (6, "bad", 1, OLD), (7, "None", 1, OLD)]))
     items = [(1, "same", 9), (2, "edited", 1), (3, "short", 1), (5, "new", None), (6, "bad", -1), (7, "None", 1)]
@@ -42,6 +47,21 @@ def test_refreshing_changes_embeds_only_what_it_must(spark, target, model, watch
         assert [document["records"] for document in error_documents(errors)] == [[{"id": 6, "name": "bad", "size": -1}]]
 
 
+def test_refreshing_few_changes_rewrites_only_their_files(spark, target):
+    target.table.replace(frame(spark, STORED_ITEM, [(1, "a", 1, OLD), (2, None, None, None)]).coalesce(1))
+    [current_file] = input_files(target.table.read())
+    mixed = [(3, "c", 1, OLD), (4, "d", 1, OLD), (5, "e", 1, OLD), (5, "e", 1, OLD)]
+    target.table.append(frame(spark, STORED_ITEM, mixed).coalesce(1), Load("mixed"))
+    items = [(1, "a", 1), (2, None, None), (3, "c", 1), (4, "edited", 1), (5, "e", 1)]
+
+    stored = refresh_changes(frame(spark, ITEM, items), target, NAME, "id")
+    origins = ["kept", "none", "kept", "embedded", "kept"]
+    vectors = [OLD, None, OLD, hashed("edited"), OLD]
+    assert bag(stored) == {(*item, vector, origin): 1 for item, vector, origin in zip(items, vectors, origins)}
+    assert bag(target.table.read()) == bag(stored.drop("name_origin"))
+    assert current_file in input_files(target.table.read())
+
+
 def test_refreshing_changes_creates_a_target_that_does_not_exist(spark, target):
     refresh_changes(frame(spark, ITEM, [(1, "a", 1)]), target, NAME, "id")
     assert bag(target.table.read()) == {(1, "a", 1, hashed("a")): 1}

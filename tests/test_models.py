@@ -4,6 +4,7 @@ import base64
 import json
 import pickle
 from dataclasses import dataclass
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import numpy as np
@@ -99,8 +100,8 @@ def ask(service, texts, **settings):
     return model.load()(pa.array(texts)).tolist()
 
 
-def http_error(status):
-    return HTTPError("https://models.invalid", status, "trouble", {}, None)
+def http_error(status, headers=None):
+    return HTTPError("https://models.invalid", status, "trouble", headers or {}, None)
 
 
 @pytest.mark.parametrize("packed", [False, True])
@@ -124,6 +125,14 @@ def test_only_passing_trouble_is_retried():
         ask(Service(http_error(429), http_error(429)), ["a"], max_attempts=2)
 
 
+def test_pauses_grow_and_are_as_long_as_the_service_asks(monkeypatch):
+    pauses = []
+    monkeypatch.setattr("vecmill.models.hosted.time", SimpleNamespace(sleep=pauses.append))
+    service = Service(http_error(503), http_error(503), http_error(429, {"Retry-After": "60"}))
+    ask(service, ["a"], first_pause_seconds=1)
+    assert 1 <= pauses[0] <= 2 <= pauses[1] <= 4 and 60 <= pauses[2] <= 120
+
+
 def test_hosted_vectors_of_another_length_are_refused():
     with pytest.raises(ValueError, match="3-element"):
         ask(Service(), ["a"], dim=3)

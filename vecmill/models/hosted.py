@@ -111,9 +111,16 @@ class HostedModel(BatchModel):
                 lasting = isinstance(error, HTTPError) and error.code not in _PASSING_STATUSES
                 if lasting or attempt >= self.max_attempts:
                     raise
-            time.sleep(self.first_pause_seconds * 2 ** (attempt - 1) * random.uniform(1, 2))
+                pause = max(self.first_pause_seconds * 2 ** (attempt - 1), _requested_pause(error))
+            time.sleep(pause * random.uniform(1, 2))
             attempt += 1
 
 
+def _requested_pause(error: Exception) -> int:
+    """The seconds that a service's Retry-After header asks for."""
+    seconds = error.headers.get("Retry-After", "") if isinstance(error, HTTPError) else ""
+    return int(seconds) if seconds.isdecimal() else 0
+
+
 def _numbers(vector: str | list[float]) -> np.ndarray:
     return np.frombuffer(base64.b64decode(vector), "<f4") if isinstance(vector, str) else np.array(vector, np.float32)

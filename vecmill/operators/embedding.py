@@ -1,6 +1,6 @@
 """Embedding text columns: what is sent to the model, and which of its answers are kept."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from vecmill.functions.names import model_column, named, quoted, vector_column
 from vecmill.functions.text import MISSING_TEXTS, blank_safe, has_text, present_text
-from vecmill.functions.vectors import vector_field
+from vecmill.functions.vectors import is_valid, vector_field
 from vecmill.models import HashingModel, TextModel
 from vecmill.operators.rows import per_column
 from vecmill.operators.rules import REFUSAL, bad_vector, screen
@@ -42,6 +42,10 @@ class Embedding:
         """The column's text, or null where it is missing."""
         return present_text(named(name), self.missing)
 
+    def is_sound(self, name: str) -> Column:
+        """Whether a stored row has text in the column, and a valid vector for it."""
+        return self.has_text(name) & is_valid(named(vector_column(name)), self.dim)
+
     def vector_refusals(self) -> list[Column]:
         """The refusals of rows whose vectors the target cannot store."""
         return [bad_vector(named(each.name), each.name, self.dim) for each in self.vector_fields()]
@@ -83,6 +87,13 @@ def with_vectors(rows: DataFrame, embedding: Embedding) -> DataFrame:
     return embedding.model.embed(rows, {vector_column(name): embedding.text(name) for name in embedding.columns})
 
 
+def embed_where(rows: DataFrame, embedding: Embedding, conditions: Mapping[str, Column]) -> DataFrame:
+    """Replace the stored vector of each text column where its condition holds. The model sees no other texts."""
+    texts = {model_column(name): F.when(condition, named(name)) for name, condition in conditions.items()}
+    vectors = {old: F.coalesce(named(new), named(old)) for new, old in stored_names(list(conditions)).items()}
+    return embedding.model.embed(rows, texts).withColumns(vectors).drop(*texts)
+
+
 def stored_names(columns: Sequence[str]) -> dict[str, str]:
     """Map the names of the model's answers to the names under which they are stored."""
     return {model_column(name): vector_column(name) for name in columns}

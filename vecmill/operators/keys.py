@@ -31,6 +31,11 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFram
     return grouped.select(*map(quoted, keys), "_row.*")
 
 
+def are_few(narrow_rows: int) -> bool:
+    """Whether so many rows of a few short columns may be broadcast."""
+    return narrow_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_few(narrow: DataFrame, at_most: int | None = None) -> DataFrame:
     """Mark rows of a few short columns for broadcast if there are few enough; otherwise a join shuffles.
 
@@ -38,7 +43,7 @@ def broadcast_if_few(narrow: DataFrame, at_most: int | None = None) -> DataFrame
     unless the caller knows that there are ``at_most`` so many.
     """
     rows = narrow.count() if at_most is None else at_most
-    return F.broadcast(narrow) if rows <= MAX_BROADCAST_ROWS else narrow
+    return F.broadcast(narrow) if are_few(rows) else narrow
 
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int) -> DataFrame:
@@ -47,7 +52,7 @@ def with_keys_of(stored: DataFrame, batch: DataFrame, key: str, batch_rows: int)
     A small batch never makes the stored rows shuffle. A large one drops its repeated keys before it is shuffled.
     """
     keys = batch.select(quoted(key))
-    return stored.join(F.broadcast(keys) if batch_rows <= MAX_BROADCAST_ROWS else keys.distinct(), key, "left_semi")
+    return stored.join(F.broadcast(keys) if are_few(batch_rows) else keys.distinct(), key, "left_semi")
 
 
 def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from vecmill.functions.names import named, quoted, vector_column
 from vecmill.operators.embedding import Embedding
-from vecmill.operators.keys import salted_lookup
+from vecmill.operators.keys import broadcast_if_few, salted_lookup
 from vecmill.operators.rows import spread
 from vecmill.operators.rules import BAD_DATA, REFUSAL, accepted, refusal, refused, screen
 from vecmill.operators.vector_text import import_vectors
@@ -32,14 +32,8 @@ def attach_vectors(source: DataFrame, texts: DataFrame, target: Target, embeddin
     ``c_text_id``. Texts that are malformed or belong to no source row and column go to the error files.
     """
     version = empty_clone(source, target.table, embedding)
-    delivered = texts.where("vector_text IS NOT NULL")
-    placed = salted_lookup(delivered, source.select(quoted(key), F.lit(True).alias("_known")), key, spread_by="text_id")
-    embedded_column = F.col("source_column").isin(*embedding.columns).eqNullSafe(True)
-    strays = [
-        refusal(F.col("_known").isNull(), _NO_SUCH_ROW, f"no source row has this {key}"),
-        refusal(~embedded_column, _NO_SUCH_ROW, "source_column names no embedded column"),
-    ]
-    parsed = materialize(import_vectors(screen(placed, strays).drop("_known"), "vector_text", "_vector", embedding.dim))
+    delivered = _refuse_strays(texts.where("vector_text IS NOT NULL"), source, embedding, key)
+    parsed = materialize(import_vectors(delivered, "vector_text", "_vector", embedding.dim))
     target.errors.write(refused(parsed).drop("_vector"))
 
     delivery = F.struct("text_id", "_vector")
@@ -57,6 +51,19 @@ def attach_vectors(source: DataFrame, texts: DataFrame, target: Target, embeddin
     target.table.publish(version.with_columns(rows.schema[name] for name in numbers).with_rows(written.accepted))
 
 
+def _refuse_strays(texts: DataFrame, source: DataFrame, embedding: Embedding, key: str) -> DataFrame:
+    """Refuse texts that belong to no source row and column. They are found without shuffling the long texts."""
+    known = source.select(quoted(key), F.lit(True).alias("_known"))
+    looked_up = salted_lookup(texts.select("text_id", quoted(key)), known, key, spread_by="text_id")
+    unknown = materialize(looked_up.where("_known IS NULL").select("text_id", F.lit(True).alias("_unknown")))
+    embedded_column = F.col("source_column").isin(*embedding.columns).eqNullSafe(True)
+    refusals = [
+        refusal(F.col("_unknown"), _NO_SUCH_ROW, f"no source row has this {key}"),
+        refusal(~embedded_column, _NO_SUCH_ROW, "source_column names no embedded column"),
+    ]
+    return screen(texts.join(broadcast_if_few(unknown), "text_id", "left"), refusals).drop("_unknown")
+
+
 @dataclass(frozen=True)
 class ExportReport:
     """What the lines of an export held."""

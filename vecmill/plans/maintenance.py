@@ -11,46 +11,15 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.functions.names import model_column, named, quoted, vector_column
-from vecmill.functions.text import NULL_WORD, text_key
+from vecmill.functions.names import named, quoted, vector_column
+from vecmill.functions.text import NULL_WORD
 from vecmill.functions.vectors import is_valid
-from vecmill.operators.embedding import Embedding, require_text_columns, stored_names
-from vecmill.operators.keys import count_copies, one_per_key
-from vecmill.operators.rows import conform, spread
-from vecmill.operators.rules import accepted, refused
-from vecmill.plans.refresh import empty_clone
-from vecmill.plans.target import Target
+from vecmill.operators.embedding import Embedding, embed_where, require_text_columns
+from vecmill.operators.keys import count_copies
+from vecmill.operators.rows import spread
 from vecmill.sources.table import Table
 
 
-def refresh_changes(source: DataFrame, target: Target, embedding: Embedding, key: str) -> DataFrame:
-    """Make the target hold exactly the source's accepted rows, keeping each valid vector whose text is unchanged.
-
-    New keys are inserted, the others updated, and keys that the source lacks deleted, all in one new version.
-    The note ``c_origin`` tells for each text column ``c`` whether its vector was ``kept``, ``embedded`` or is
-    ``none``. Only texts of origin ``embedded`` reach the model; refused rows do not.
-    """
-    table = target.table
-    version = empty_clone(source, table, embedding)
-    screened = target.screen(source, key)
-    target.errors.write(refused(screened))
-
-    stored = conform(table.read() if version.number else table.read(version), version.schema)
-    # Vectors compress so well that Spark would take far too many of them for small enough to broadcast.
-    rows = accepted(screened).join(_reusable_vectors(stored, embedding, key).hint("merge"), key, "left")
-    for name in embedding.columns:
-        earlier = F.col(f"_earlier.{quoted(name)}")
-        unchanged = earlier["text_key"] == text_key(named(name))
-        origin = F.when(unchanged, "kept").when(embedding.has_text(name), "embedded").otherwise("none")
-        rows = rows.withColumns({vector_column(name): F.when(unchanged, earlier["vector"]), f"{name}_origin": origin})
-    wanted = {name: named(f"{name}_origin") == "embedded" for name in embedding.columns}
-    rows = _embed_where(rows.drop("_earlier"), embedding, wanted)
-
-    paths = table.write(rows, target.batch_size)
-    table.publish(version.with_rows(paths))
-    return table.read_paths(paths, rows.schema)
-
-
 def backfill_vectors(table: Table, embedding: Embedding) -> DataFrame:
     """Embed the stored texts whose vector is null or not valid, and change nothing else.
 
@@ -71,7 +40,7 @@ def backfill_vectors(table: Table, embedding: Embedding) -> DataFrame:
         return table.read_paths([], version.schema).withColumns(reasons)
 
     wanted = {name: named(f"{name}_reason").isNotNull() for name in embedding.columns}
-    rows = _embed_where(spread(taken).withColumns(reasons), embedding, wanted)
+    rows = embed_where(spread(taken).withColumns(reasons), embedding, wanted)
     paths = table.write(rows)
     table.publish(rest.with_rows(paths))
     return table.read_paths(paths, rows.schema)
@@ -104,7 +73,7 @@ def repair_table(
         }
         rows = rows.join(source_nulls, key, "left").withColumns(restored).drop("_null_in_source")
 
-    sound = {vector_column(name): _is_sound(embedding, name) for name in embedding.columns}
+    sound = {vector_column(name): embedding.is_sound(name) for name in embedding.columns}
     cleared = [(named(name).isNotNull() & ~is_sound).cast("int") for name, is_sound in sound.items()]
     rows = rows.withColumns(
         {
@@ -116,25 +85,3 @@ def repair_table(
     paths = table.write(rows)
     table.publish(version.rewritten(paths))
     return table.read_paths(paths, rows.schema)
-
-
-def _is_sound(embedding: Embedding, name: str) -> Column:
-    """Whether a stored row has text in a column, and a valid vector for it."""
-    return embedding.has_text(name) & is_valid(named(vector_column(name)), embedding.dim)
-
-
-def _reusable_vectors(stored: DataFrame, embedding: Embedding, key: str) -> DataFrame:
-    """Return each key once, with ``_earlier``: per text column, its sound vector and the key of that vector's text."""
-
-    def reusable(name: str) -> Column:
-        pair = F.struct(text_key(named(name)).alias("text_key"), named(vector_column(name)).alias("vector"))
-        return F.when(_is_sound(embedding, name), pair).alias(name)
-
-    return one_per_key(stored.select(quoted(key), F.struct(*map(reusable, embedding.columns)).alias("_earlier")), key)
-
-
-def _embed_where(rows: DataFrame, embedding: Embedding, wanted: dict[str, Column]) -> DataFrame:
-    """Replace each text column's vector where its condition holds. The model sees no other texts."""
-    texts = {model_column(name): F.when(condition, named(name)) for name, condition in wanted.items()}
-    vectors = {stored: F.coalesce(named(new), named(stored)) for new, stored in stored_names(list(wanted)).items()}
-    return embedding.model.embed(rows, texts).withColumns(vectors).drop(*texts)

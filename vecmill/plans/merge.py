@@ -55,9 +55,8 @@ def merge_changes(
 
     if upserts or deletes:
         keys = broadcast_if_few(table.read_paths([*upserts, *deletes], key_and_sequence), at_most=change_count)
-        version, taken = table.take_out(version, lambda rows: rows.join(keys, key, "left_semi"))
-        survivors = [] if taken is None else table.write(taken.join(keys, key, "left_anti"), target.batch_size)
-        version = version.with_rows([*survivors, *upserts]).with_tombstones(deletes)
+        version, _ = table.delete_keys(version, keys, key, target.batch_size)
+        version = version.with_rows(upserts).with_tombstones(deletes)
     if version != stored:
         table.publish(version)
 

@@ -6,7 +6,8 @@ from vecmill.functions.names import named, vector_column
 from vecmill.operators.embedding import Embedding
 from vecmill.operators.keys import one_per_key
 from vecmill.operators.rows import per_column
-from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, refresh_changes, repair_table
+from vecmill.plans.incremental import refresh_changes
+from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, repair_table
 from vecmill.plans.merge import merge_changes
 from vecmill.queries.company_data import CHANGE_LOG, EMBEDDING, VECTORS, Workspace, load
 from vecmill.queries.sql_parts import (

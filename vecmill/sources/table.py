@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from vecmill.operators.rows import conform
-from vecmill.session import no_rows
+from vecmill.session import no_rows, session_settings
 from vecmill.sources.files import Folder, from_uri, input_files, write_parquet
 
 BATCH_SIZE = 10_000
@@ -119,7 +119,10 @@ class Table:
         """Return the rows of single writes. These may hold notes in columns that the table's schema leaves out."""
         if not paths:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        # After an update the paths are single files, and Spark would start a task for each just to look it up.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, batch_size: int | None = None) -> list[str]:
         """Write rows for a later version, in files of at most ``batch_size`` rows. Return where they are."""
@@ -152,6 +155,16 @@ class Table:
         untouched = tuple(path for path in input_files(rows) if path not in touched)
         return replace(version, paths=untouched), self.read_paths(sorted(touched), version.schema)
 
+    def delete_keys(
+        self, version: Version, keys: DataFrame, key: str, batch_size: int | None = None
+    ) -> tuple[Version, DataFrame]:
+        """Return a version without the rows whose ``key`` is in ``keys``, and those rows. Other files stay."""
+        rest, taken = self.take_out(version, lambda rows: rows.join(keys, key, "left_semi"))
+        if taken is None:
+            return version, no_rows(self.spark, version.schema)
+        survivors = self.write(taken.join(keys, key, "left_anti"), batch_size)
+        return rest.with_rows(survivors), taken.join(keys, key, "left_semi")
+
     def publish(self, version: Version) -> None:
         """Make ``version`` the table's state in one step, unless the table has moved on since it was read."""
         version = replace(version, number=version.number + 1)
