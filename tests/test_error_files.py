@@ -18,7 +18,7 @@ from vecmill.plans.refresh import refresh_table
 from vecmill.plans.replay import replay_errors
 from vecmill.plans.target import Target
 from vecmill.sources.error_log import ErrorLog, read_error_folder
-from vecmill.sources.export_files import read_export_files
+from vecmill.sources.export_files import parse_export_lines, read_export_files
 
 
 def all_refused(rows):
@@ -108,3 +108,9 @@ def test_export_files_are_read_from_disk_and_accounted_for(spark, target, tmp_pa
     assert bag(target.table.read()) == {("a.jsonl", 1, "17", None, hashed("17")): 1}
     records = sorted((document["records"][0] for document in error_documents(target.errors)), key=repr)
     assert (records[0]["id"], records[1:]) == (2, [{"file_name": "b.jsonl", "line_text": '{"id": 3'}])
+
+
+def test_export_fields_take_only_values_of_their_own_kind(spark):
+    lines = frame(spark, "line_text string", [('[{"a": 1, "b": true, "c": 127}, {"a": "1", "b": 1, "c": 128}]',)])
+    parsed = parse_export_lines(lines, StructType.fromDDL("a double, b boolean, c tinyint"))
+    assert bag(parsed.select(F.inline("records"))) == {(1.0, True, 127): 1, (None, None, None): 1}

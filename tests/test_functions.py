@@ -16,7 +16,7 @@ from vecmill.functions.json_text import is_json_object
 from vecmill.functions.text import blank_safe, has_text, is_blank, text_key
 from vecmill.functions.vectors import from_text, is_usable, is_valid, to_text, vector_key
 from vecmill.operators.json_columns import extract_json_text, normalize_json_column
-from vecmill.operators.rows import stringify
+from vecmill.operators.rows import count_skipped, flatten_rows, stringify
 
 
 def evaluate(spark, type_name, values, expression):
@@ -48,6 +48,13 @@ def test_values_are_spelled_as_python_spells_them(spark):
     assert set(bag(stringify(frame(spark, schema, rows), "abcdef"))) == {tuple(map(str, row)) for row in rows}
 
 
+def test_what_is_no_row_is_skipped_and_counted(spark):
+    given = [((1,), [(2,), None, (None,)]), (None, [None]), (None, []), (None, None)]
+    elements = frame(spark, "one struct<id:int>, many array<struct<id:int>>", given)
+    assert bag(flatten_rows(elements, "one", "many")) == {(0, 1): 1, (1, 2): 1, (3, None): 1}
+    assert count_skipped(elements, "one", "many") == (1, 2)
+
+
 def test_valid_and_usable_vectors(spark):
     good = [[1.0, -2.0], [-3e38, 0.0], [0.0, 1e-45]]
     zero = [[0.0, 0.0], [-0.0, 0.0]]

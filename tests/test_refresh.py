@@ -88,6 +88,27 @@ def test_columns_are_checked_before_anything_is_written(source, target, tmp_path
     assert not list(tmp_path.iterdir())
 
 
+def test_batch_sizes_and_column_lists_are_checked(source, target):
+    with pytest.raises(ValueError, match="read_batch_size must be at least 1"):
+        refresh_table(source, target, NAME, read_batch_size=0)
+    with pytest.raises(ValueError, match="batch_size must be at least 1"):
+        refresh_table(source, replace(target, batch_size=0), NAME)
+    for columns in ("name", [], ["name", "name"]):
+        with pytest.raises(ValueError, match="different column names"):
+            Embedding(columns)
+
+
+def test_a_source_that_changes_during_the_run_is_not_published(spark, target, tmp_path):
+    def grow_after_the_first_read(batches):
+        yield from list(batches) * (2 if (tmp_path / "read").exists() else 1)
+        (tmp_path / "read").touch()
+
+    source = frame(spark, ITEM, ITEMS).coalesce(1).mapInArrow(grow_after_the_first_read, ITEM)
+    with pytest.raises(RuntimeError, match="the source changed"):
+        refresh_table(source, target, NAME)
+    assert not target.table.current().number
+
+
 def test_the_target_must_not_be_the_source(spark, source, source_path, target):
     target.table.adopt(source_path)
     for rows, table in [(source, Table(spark, source_path + "/")), (target.table.read(), target.table)]:
@@ -161,6 +182,22 @@ def test_the_command_refreshes_from_a_catalog_table(spark, source, tmp_path, cap
     assert bag(cli.open_source(spark, f"{tmp_path}/items_test")) == STORED
 
 
+def test_the_command_takes_a_table_of_word_weights(spark, source_path, tmp_path):
+    frame(spark, "token string, weights array<float>", [("item", [2.0] * DIM)]).createOrReplaceTempView("weights")
+    cli.run(spark, cli.parse_arguments([*command_line(source_path, tmp_path), "--model_weights=weights"]))
+    stored = cli.open_source(spark, f"{tmp_path}/items_test")
+    assert bag(stored, "name_embedding_vector") == {((2.0,) * DIM,): 34, (None,): 2}
+
+
+def test_the_command_takes_the_url_of_a_hosted_model(spark, tmp_path):
+    answer = tmp_path / "answer.json"
+    answer.write_text(json.dumps({"data": [{"index": 0, "embedding": [3.0] * DIM}]}))
+    frame(spark, ITEM, [(1, "a", 1)]).createOrReplaceTempView("one_item")
+    model = [f"--model_url={answer.as_uri()}", "--model_name=some-model"]
+    cli.run(spark, cli.parse_arguments([*command_line("one_item", tmp_path), *model]))
+    assert bag(cli.open_source(spark, f"{tmp_path}/items_test")) == {(1, "a", 1, (3.0,) * DIM): 1}
+
+
 @pytest.mark.parametrize("left_out", range(5))
 def test_the_command_stops_without_a_required_argument(source_path, tmp_path, left_out):
     arguments = command_line(source_path, tmp_path)

@@ -4,11 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, cosine, frame
+from tests.helpers import NAME, bag, cosine, frame
 from vecmill.operators.cells import Cells
 from vecmill.operators.classification import fit_centroids, measure_accuracy, predict
 from vecmill.operators.clustering import fit_clusters
 from vecmill.operators.projection import Projection, fit_projection
+from vecmill.operators.quantization import quantize, restore
 from vecmill.operators.related import find_related
 from vecmill.operators.search import top_matches
 from vecmill.plans.vector_index import build_index, search_index
@@ -54,9 +55,11 @@ def test_exact_search_equals_brute_force(spark, max_broadcast_queries):
     assert bag(hits) == expected
 
 
-@pytest.mark.parametrize("topics", [None, 40], ids=["no structure", "topics"])
-def test_the_index_visits_as_many_cells_as_the_data_needs(spark, tmp_path, topics):
-    matrix, asked = drawn(2500, 32, 0, topics), drawn(50, 32, 1, topics)
+@pytest.mark.parametrize(
+    ("count", "topics"), [(2500, None), (2500, 40), (25_000, 40)], ids=["no structure", "topics", "trained on a sample"]
+)
+def test_the_index_visits_as_many_cells_as_the_data_needs(spark, tmp_path, count, topics):
+    matrix, asked = drawn(count, 32, 0, topics), drawn(50, 32, 1, topics)
     build_index(vectors(spark, matrix), str(tmp_path))
     hits = search_index(spark, str(tmp_path), vectors(spark, asked).withColumnRenamed("id", "query_id")).collect()
     tenth_best = np.sort(cosines(asked, matrix))[:, -10]
@@ -80,6 +83,13 @@ def test_related_rows_cope_with_a_third_of_all_rows_being_alike(spark):
     assert np.mean([hit.cosine >= fifth_best[hit.id] - 1e-6 for hit in hits]) >= 0.9
 
 
+def test_every_row_gets_its_hits_when_many_vectors_differ_only_in_length(spark):
+    matrix = (drawn(30, 16, seed=0)[np.arange(600) % 30] * np.linspace(0.1, 9, 600)[:, None]).astype(np.float32)
+    hits = find_related(vectors(spark, matrix), k=5).collect()
+    assert len({(hit.id, hit.related_id) for hit in hits}) == 3000
+    assert np.mean([hit.id % 30 == hit.related_id % 30 for hit in hits]) >= 0.9
+
+
 @pytest.mark.parametrize("count", [1, 4])
 def test_few_rows_are_all_related(spark, count):
     hits = find_related(vectors(spark, drawn(count, 4, seed=0)), k=5)
@@ -99,6 +109,12 @@ def test_rare_outlying_vectors_get_clusters_of_their_own(spark):
     assert sorted(fit_clusters(vectors(spark, matrix), k=3, dim=4).sizes) == [1, 1, 19_998]
 
 
+def test_quantized_vectors_can_be_restored(spark):
+    stored = frame(spark, "id long, name_embedding_vector array<float>", [(1, [-254.0, 100.9] + [0.0] * 6)])
+    restored = quantize(stored, NAME, "id").select(restore(F.col("codes"), F.col("step_size")))
+    assert restored.first()[0] == [-254.0, 100.0] + [0.0] * 6
+
+
 def test_a_stored_projection_reduces_later_vectors_alike(spark, table):
     rows = vectors(spark, [[100 + 3.0 * step, 100 + 4.0 * step, 7.0] for step in (-1, 0, 1)])
     table.replace(fit_projection(rows, size=2, dim=3).to_frame(spark))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from vecmill.functions.matrices import from_matrix, tiles, to_lists, to_matrix, unit_rows
 from vecmill.operators.clustering import lot, nearest_centres, refine_centres, squared_distances
 from vecmill.operators.search import match_few
+from vecmill.session import materialize
 
 # Bounds what is sent to every executor: 192 MiB of centres at 768 dimensions.
 MAX_CELLS = 1 << 16
@@ -51,17 +52,18 @@ class Cells:
 
     def nearby(self, vector: Column, min_vectors: int, min_cells: int = 1) -> Column:
         """The cells to search for a vector, nearest first: those within the limits, and enough to meet the minimums."""
+        # Every cell holds a vector, so no search needs more cells than this.
+        places = np.arange(min(max(self.breadth, min_cells, min_vectors), len(self.centres)))
 
         @F.arrow_udf("array<int>")
         def nearby_cells(batch: pa.Array) -> pa.Array:
-            matrix, places, lists = to_matrix(batch), np.arange(len(self.centres)), []
+            matrix, lists = to_matrix(batch), []
             for tile in tiles(len(matrix), len(self.centres)):
-                ratios = self._distance_ratios(matrix[tile])
-                order = ratios.argsort(axis=1, kind="stable")
-                sizes = self.min_sizes[order]
-                within_limits = (places < self.breadth) & (places < (ratios <= self.reach).sum(axis=1, keepdims=True))
+                cells, ratios = _smallest(self._distance_ratios(matrix[tile]), len(places))
+                sizes = self.min_sizes[cells]
+                within_limits = (places < self.breadth) & (ratios <= self.reach)
                 visit = within_limits | (places < min_cells) | (sizes.cumsum(axis=1) - sizes < min_vectors)
-                lists.append(to_lists(order[visit].astype(np.int32), visit.sum(axis=1)))
+                lists.append(to_lists(cells[visit].astype(np.int32), visit.sum(axis=1)))
             return pa.concat_arrays(lists)
 
         return nearby_cells(vector)
@@ -81,7 +83,7 @@ class Cells:
             return self
         found = neighbours["query_id"].to_numpy(), neighbours["cell"].to_numpy()
         ratios = self._distance_ratios(to_matrix(trials["vector"]))
-        places = ratios.argsort(axis=1, kind="stable").argsort(axis=1)
+        places = ratios.argsort(axis=1).argsort(axis=1)
         # Each of the two limits may cause half of the misses.
         place, reach = np.quantile([places[found], ratios[found]], (1 + recall) / 2, axis=1, method="higher")
         return replace(self, breadth=int(place) + 1, reach=float(reach))
@@ -100,7 +102,7 @@ class Cells:
 
     def _distance_ratios(self, matrix: np.ndarray) -> np.ndarray:
         distances = squared_distances(_directions(matrix), self.centres).astype(np.float64) + _ROUNDING
-        return distances / distances.min(axis=1, keepdims=True, initial=np.inf)
+        return distances / distances.min(axis=1, keepdims=True)
 
 
 def fit_cells(vectors: DataFrame, count: int) -> tuple[Cells, pa.Table]:
@@ -110,20 +112,29 @@ def fit_cells(vectors: DataFrame, count: int) -> tuple[Cells, pa.Table]:
     which a search visits all cells.
     """
     wanted = min(math.isqrt(count), MAX_CELLS)
+    training = vectors
+    if (training_rows := wanted * _TRAINING_ROWS_PER_CELL) < count:
+        tasks = vectors.sparkSession.sparkContext.defaultParallelism
+        training = materialize(vectors.where(lot() < training_rows / count).repartition(tasks))
     size = wanted + _TRIAL_SEARCHES
-    sample = _sample(vectors, count, 2 * size).orderBy(lot()).limit(size).select("vector").toArrow()
+    sample = training.where(lot() * count < 2 * size).orderBy(lot()).limit(size).select("vector").toArrow()
     if not count:
         return Cells(np.empty((0, 0), np.float32), np.empty(0, np.int64)), sample
+
     # Random rows as seeds give crowded regions more cells, which keeps the cells' sizes alike.
     seeds = np.unique(_directions(to_matrix(sample["vector"][:wanted])), axis=0)
-    training = _sample(vectors, count, wanted * _TRAINING_ROWS_PER_CELL)
     clustering = refine_centres(training, seeds, _TRAINING_PASSES, tolerance=0.05, prepare=_directions)
-    order = _neighbourly_order(clustering.centres)
+    filled = np.flatnonzero(clustering.sizes)
+    order = filled[_neighbourly_order(clustering.centres[filled])]
     return Cells(clustering.centres[order], clustering.sizes[order]), sample.slice(wanted)
 
 
-def _sample(vectors: DataFrame, count: int, size: int) -> DataFrame:
-    return vectors if size >= count else vectors.where(lot() < size / count)
+def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of each row's ``count`` smallest values, and these values, in ascending order."""
+    rows = np.arange(len(values))[:, None]
+    places = values.argpartition(count - 1, axis=1)[:, :count]
+    places = places[rows, values[rows, places].argsort(axis=1)]
+    return places, values[rows, places]
 
 
 def _neighbourly_order(points: np.ndarray) -> np.ndarray:

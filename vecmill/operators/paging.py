@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vecmill.arguments import require_positive
 from vecmill.functions.names import named
 
 _ROWS_PER_RANGE = 256
@@ -33,8 +34,7 @@ class Pages:
     """
 
     def __init__(self, rows: DataFrame, order: Sequence[str], page_size: int):
-        if page_size < 1:
-            raise ValueError(f"a page must hold at least one row, not {page_size}")
+        require_positive(page_size=page_size)
         self.page_size = page_size
         self.row_count = rows.count()
         parts = [part for name in order for part in (named(name).isNull(), named(name))]

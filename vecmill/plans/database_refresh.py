@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from vecmill.arguments import require_positive
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.rows import spread
 from vecmill.operators.rules import Check, screen
@@ -37,6 +38,7 @@ def refresh_database_table(
     The target keeps the source's key and constraints, and gains the checks and a vector column per text column.
     Rows that the database refuses go to error files with its message.
     """
+    require_positive(batch_size=target.batch_size)
     database, dialect = target.database, target.database.dialect
     target_name = dialect.qualified(target.table)
     if target_name.casefold() == dialect.qualified(source).casefold():

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vecmill.arguments import require_positive
 from vecmill.operators.embedding import Embedding, require_text_columns, with_vectors
 from vecmill.operators.rows import spread
 from vecmill.operators.rules import REFUSAL, screen
@@ -43,8 +44,7 @@ def refresh_table(
     The earlier target stays in place until every row is accounted for, and is then replaced in one step.
     Rows that an earlier step has refused stay refused.
     """
-    if read_batch_size < 1:
-        raise ValueError(f"a batch must hold at least one row, not {read_batch_size}")
+    require_positive(read_batch_size=read_batch_size)
     version = empty_clone(source, target.table, embedding)
     rows_read = source.count()
     logger.info("%s: the source has %d rows", target.errors.job_name, rows_read)

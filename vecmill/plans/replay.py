@@ -31,7 +31,8 @@ def replay_errors(files: DataFrame, target: Target, embedding: Embedding, key: s
     records = parse_error_files(files, record_schema).select("record.*", F.col("file_path").alias("_file_path"))
     latest = materialize(latest_per_key(records.where(named(key).isNotNull()), [key], "_file_path"))
     replayed_keys = broadcast_if_few(latest.select(quoted(key)))
-    present = table.read(version).select(quoted(key)).join(replayed_keys, key, "left_semi").distinct()
+    # Spark applies a broadcast join before the distinct, and a shuffled one after it, when the copies are gone.
+    present = table.read(version).select(quoted(key)).distinct().join(replayed_keys, key, "left_semi")
 
     screened = screen_model_outputs(target.screen(latest.join(present, key, "left_anti")), embedding)
     written = target.write(screened)

@@ -6,6 +6,7 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vecmill.arguments import require_positive
 from vecmill.operators.embedding import Embedding
 from vecmill.plans.refresh import embed_and_write, empty_clone
 from vecmill.plans.target import Target
@@ -25,8 +26,7 @@ def refresh_in_steps(
     never sees what an interrupted step left behind. The target is replaced when all steps are done.
     ``max_steps`` stops a start early, for example to stay within a model's daily quota.
     """
-    if steps < 1:
-        raise ValueError(f"a run needs at least one step, not {steps}")
+    require_positive(steps=steps)
     clone = empty_clone(source, target.table, embedding)
     run = Load(target.errors.job_name)
     progress = Table(source.sparkSession, f"{target.table.path}/runs/{run.name}")

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from vecmill.arguments import require_positive
 from vecmill.sources.database.dialects import Fetch, literal, quote
 
 CHUNK_ROWS = 1_000
@@ -33,8 +34,7 @@ def count_rows(fetch: Fetch, relation: str) -> int:
 
 def chunk_conditions(fetch: Fetch, relation: str, split_column: str, row_count: int, chunk_rows: int) -> list[str]:
     """Return conditions on the relation, under the alias ``q``, of which each row meets exactly one."""
-    if chunk_rows < 1:
-        raise ValueError(f"a chunk must hold at least one row, not {chunk_rows}")
+    require_positive(chunk_rows=chunk_rows)
     size = max(chunk_rows, math.ceil(row_count / MAX_CHUNKS))
     column = f"q.{quote(split_column)}"
     ordered = f"SELECT {column} AS cut FROM {relation} q WHERE {column} IS NOT NULL ORDER BY 1"

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecmill.arguments import require_positive
 from vecmill.operators.rules import REFUSAL, screen
 from vecmill.session import materialize
 from vecmill.sources.database.connection import Database, from_wire, to_wire
@@ -27,8 +28,7 @@ def insert_in_batches(rows: DataFrame, database: Database, table: str, batch_siz
     ``max_connections`` tasks write, and gives a retried task the very same batches. Each transaction also enters
     its batch in a ledger table, from which a retry learns that the batch is done and which rows it refused.
     """
-    if batch_size < 1:
-        raise ValueError(f"a batch must hold at least one row, not {batch_size}")
+    require_positive(batch_size=batch_size)
     screened = screen(rows, [])
     schema = screened.schema.toNullable()
     # The low 33 bits of the id count the rows of a partition, so this is the id of the batch's first row.

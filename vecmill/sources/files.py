@@ -5,6 +5,7 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vecmill.arguments import require_positive
 from vecmill.session import VECTOR_SETTINGS, session_settings
 
 # With a file open for each subfolder, Spark does not sort the rows by subfolder first.
@@ -24,8 +25,8 @@ def input_files(rows: DataFrame) -> list[str]:
 
 def write_parquet(rows: DataFrame, path: str, batch_size: int | None = None, split_by: str | None = None) -> None:
     """Write rows to a new folder, in files of at most ``batch_size`` rows and a subfolder per value of ``split_by``."""
-    if batch_size is not None and batch_size < 1:
-        raise ValueError(f"a batch must hold at least one row, not {batch_size}")
+    if batch_size is not None:
+        require_positive(batch_size=batch_size)
     # A dictionary of a vector's elements saves little space after compression, and slows writing and reading.
     vectors = [name for name, type_name in rows.dtypes if type_name == "array<float>"]
     plain = {f"parquet.enable.dictionary#{name}.list.element": False for name in vectors}

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from vecmill.functions.names import quoted
 from vecmill.operators.rows import conform
 from vecmill.session import no_rows, session_settings
 from vecmill.sources.files import Folder, from_uri, input_files, write_parquet
@@ -143,7 +144,8 @@ class Table:
     ) -> tuple[Version, DataFrame | None]:
         """Prepare an update that rewrites only the files holding one of the rows that ``affected`` keeps.
 
-        Return the version without these files and all of their rows, or None if no row is affected.
+        ``affected`` is given the rows with their ``_file``. Return the version without these files, and all of their
+        rows, or None if no row is affected.
         """
         if not version.paths:
             return version, None
@@ -158,8 +160,16 @@ class Table:
     def delete_keys(
         self, version: Version, keys: DataFrame, key: str, batch_size: int | None = None
     ) -> tuple[Version, DataFrame]:
-        """Return a version without the rows whose ``key`` is in ``keys``, and those rows. Other files stay."""
-        rest, taken = self.take_out(version, lambda rows: rows.join(keys, key, "left_semi"))
+        """Return a version without the rows whose ``key`` is in ``keys``, and those rows. Other files stay.
+
+        Pass ``keys`` straight from a scan or a checkpoint. If they are not broadcast, adaptive execution can then
+        split the rows of a frequent key among tasks.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.select(quoted(key), "_file").distinct().join(keys, key, "left_semi")
+
+        rest, taken = self.take_out(version, matching)
         if taken is None:
             return version, no_rows(self.spark, version.schema)
         survivors = self.write(taken.join(keys, key, "left_anti"), batch_size)
