@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.helpers import cosine, hashed, is_valid, table_rows, usable
+from tests.helpers import bag, cosine, hashed, is_valid, table_rows, usable
 from vecmill.queries import dead_letters, formats, learning, profiling, refresh, search
 
 COLUMNS = ("col1", "col2")
@@ -133,6 +133,19 @@ def test_export_records_are_fitted_and_embedded(run, data_dir):
     assert Counter(tuple(tuple(v) if type(v) is list else v for v in row.values()) for row in rows) == expected
 
 
+def test_files_on_disk_give_what_their_tables_do(spark, small_data, tmp_path):
+    lines = [row["line_text"] or "" for row in table_rows(small_data, "export_lines")]
+    (tmp_path / "export.jsonl").write_text("\n".join(lines))
+    from_files = refresh.embed_export_files(spark, small_data, export_path=str(tmp_path / "export.jsonl"))
+    assert bag(from_files) == bag(refresh.embed_export_files(spark, small_data).drop("line_id"))
+
+    for row in table_rows(small_data, "error_files"):
+        (tmp_path / row["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / row["file_path"]).write_text(row["file_text"] or " ")
+    from_files = dead_letters.read_dead_letters(spark, small_data, error_path=str(tmp_path / "errors"))
+    assert bag(from_files.drop("file_path")) == bag(dead_letters.read_dead_letters(spark, small_data).drop("file_path"))
+
+
 def test_the_command_reports_what_it_stored(run, source):
     [report] = run(refresh.embed_table_command)
     accepted = [row for row in source if (row["employees"] or 0) >= 0]

@@ -14,6 +14,7 @@ from vecmill.plans.resumable import refresh_in_steps
 from vecmill.plans.text_store import store_new_texts
 from vecmill.queries.company_data import CHECKS, EMBEDDING, KEY, SHORT_PROFILE, VECTORS, Workspace, load, table_path
 from vecmill.queries.sql_parts import PARSED_VECTOR_TEXTS, PASSES_CHECK, embedded, has_text, is_valid, text_vectors
+from vecmill.sources.export_files import read_export_files
 
 EMBEDDED_TABLE_SQL = "SELECT * FROM " + embedded(f"SELECT * FROM source_rows WHERE {PASSES_CHECK}")
 
@@ -126,10 +127,14 @@ def embed_json_field(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.table.read().select("id", "summary", "summary_embedding_vector")
 
 
-def embed_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of raw JSON Lines exports, fitted to a schema and embedded. Malformed lines go to error files."""
+def embed_export_files(spark: SparkSession, data_dir: str, export_path: str | None = None) -> DataFrame:
+    """The records of raw JSON Lines exports, fitted to a schema and embedded. Malformed lines go to error files.
+
+    The lines are those of the table, or of the files at ``export_path``, which have no ``line_id``.
+    """
+    lines = read_export_files(spark, export_path) if export_path else load(spark, data_dir, "export_lines")
     target = Workspace(spark, "embed-exports").target(checks=())
-    embed_exports(load(spark, data_dir, "export_lines"), SHORT_PROFILE, target, EMBEDDING)
+    embed_exports(lines, SHORT_PROFILE, target, EMBEDDING)
     return target.table.read().drop("file_name")
 
 
