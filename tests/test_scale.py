@@ -6,11 +6,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_same_rows, run_sql
 from tests.helpers import ITEM, NAME, STORED_ITEM, bag, frame, plan_of
 from vecmill.models import WordWeightsModel
 from vecmill.operators import keys
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.profiling import frequent_values
+from vecmill.operators.related import find_related
 from vecmill.operators.rows import spread
 from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.queries import audits, search
@@ -19,6 +21,10 @@ from vecmill.sources.table import Load
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SMALL_SKEW_LIMITS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
 
 
 def test_a_large_source_is_embedded_in_one_stage_with_one_call(spark):
@@ -53,11 +59,7 @@ def test_a_salted_lookup_spreads_a_frequent_key(spark):
 def test_a_frequent_token_is_split_when_word_weights_are_joined(spark):
     weights = spark.range(50).selectExpr("string(id) AS token", "array(float(id)) AS weights")
     texts = spark.range(2000, numPartitions=4).selectExpr("concat(repeat('7 ', 20), id % 50) AS text")
-    small_limits = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with session_settings(spark, MANY_TASKS | small_limits):
+    with session_settings(spark, MANY_TASKS | SMALL_SKEW_LIMITS):
         embedded = with_vectors(texts, Embedding(["text"], WordWeightsModel(weights, dim=1, max_broadcast_bytes=0)))
         assert len(embedded.collect()) == 2000
     assert "skew=true" in plan_of(embedded)
@@ -74,6 +76,23 @@ def test_merges_and_inserts_work_with_too_many_keys_to_broadcast(spark, target,
     assert bag(target.table.read(), "id", "name") == {(1, "text 99"): 1, (2, "stays"): 1, (3, "new"): 1}
 
 
+def test_search_texts_too_long_to_broadcast_are_matched_in_blocks(spark, odd_data, monkeypatch):
+    monkeypatch.setattr("vecmill.operators.search.MAX_BROADCAST_TEXT_BYTES", 100)
+    hits = search.search_by_text(spark, odd_data)
+    assert "CoGroup" in plan_of(hits)
+    assert_same_rows(hits, run_sql(search.TEXT_MATCHES_SQL, odd_data))
+
+
+def test_a_vector_that_is_close_to_all_others_is_split_among_tasks(spark):
+    noise = "transform(sequence(1, 64), i -> float(1 + if(id = 0, 0, xxhash64(id, i) / 9e19)))"
+    vectors = spark.range(2000).selectExpr("id", f"{noise} AS vector")
+    many_more_tasks = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    with session_settings(spark, NO_BROADCASTS | MANY_TASKS | SMALL_SKEW_LIMITS | many_more_tasks):
+        hits = find_related(vectors, k=1)
+        assert sum(hit.related_id == 0 for hit in hits.collect()) > 1000
+    assert "skew=true" in plan_of(hits)
+
+
 def test_frequent_values_are_found_however_they_are_spread_over_tasks(spark):
     text = "CASE WHEN id < 130 THEN 'bunched' WHEN id % 400 = 0 THEN 'scattered' WHEN id % 5 > 0 THEN string(id) END"
     found = frequent_values(spark.range(75_000, numPartitions=6).selectExpr(f"{text} AS text"), ["text"])

@@ -51,7 +51,8 @@ def _shortlists(similar: DataFrame, members: DataFrame, k: int) -> DataFrame:
     limit before it shuffles, and a list is chosen from at most ``k * k`` rows.
     """
     place = F.row_number().over(Window.partitionBy("vector_key").orderBy("id"))
-    smallest = members.withColumn("place", place).where(f"place <= {k:d}")
+    # One vector can be close to very many. After a checkpoint, adaptive execution can split its share of the join.
+    smallest = materialize(members.withColumn("place", place).where(f"place <= {k:d}"))
     rows = similar.join(smallest.select(F.col("vector_key").alias("id"), F.col("id").alias("related_id")), "id")
     hits = F.collect_list(F.struct((-F.col("cosine")).alias("distance"), "related_id", "cosine"))
     return rows.groupBy(F.col("query_id").alias("vector_key")).agg(F.slice(F.sort_array(hits), 1, k).alias("shortlist"))

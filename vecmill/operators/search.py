@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from vecmill.functions.matrices import to_matrix
 from vecmill.functions.names import named, quoted, vector_column
@@ -28,6 +28,7 @@ from vecmill.operators.rows import per_column, spread
 from vecmill.session import materialize
 
 MAX_BROADCAST_QUERIES = 16_384
+MAX_BROADCAST_TEXT_BYTES = 64 << 20
 BLOCK_ROWS = 16_384
 
 
@@ -58,7 +59,7 @@ def top_matches(
     if "group" not in candidates.columns:
         queries, candidates = queries.withColumn("groups", F.lit([0])), candidates.withColumn("group", F.lit(0))
     queries = queries.select("query_id", "vector", "groups")
-    if queries.limit(max_broadcast_queries + 1).count() <= max_broadcast_queries:
+    if _fit_in_a_broadcast(queries, max_broadcast_queries):
         return match_few(queries.toArrow(), candidates, k, load)
     return match_many(queries, one_per_key(candidates, "group", *_labels(candidates)), k, load, block_rows)
 
@@ -169,6 +170,14 @@ def rank_hits(hits: DataFrame, labels: Sequence[str], k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("hit_rank"), *names, "cosine").where(f"hit_rank <= {k:d}")
 
 
+def _fit_in_a_broadcast(queries: DataFrame, max_queries: int) -> bool:
+    """Vectors have a fixed size, so their number tells. Texts have to be measured too."""
+    holds_text = isinstance(queries.schema["vector"].dataType, StringType)
+    sizes = queries.select((F.octet_length("vector") if holds_text else F.lit(0)).alias("bytes"))
+    count, text_bytes = sizes.limit(max_queries + 1).agg(F.count("*"), F.sum("bytes")).first()
+    return count <= max_queries and (text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES
+
+
 def _labels(candidates: DataFrame) -> list[str]:
     return [name for name in candidates.columns if name not in ("vector", "group")]
 
