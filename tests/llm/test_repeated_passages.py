@@ -43,7 +43,7 @@ def test_each_wide_subsequence_lies_in_exactly_the_window_of_its_minimum(values,
 def test_later_occurrences_are_cut_and_all_else_stays(spark, layout):
     passage, long = prose(100, 50), prose(101, 300).split()
     edited = [*long[:100], "changed", *long[101:200], "inserted", *long[200:]]
-    rows = [(number, f"{prose(number, 30)} <{number}\n{passage}\n{number}> {prose(-number - 99, 9)}") for number in range(30)]
+    rows = [(n, f"{prose(n, 30)} <{n}\n{passage}\n{n}> {prose(200 + n, 9)}") for n in range(30)]
     rows += [(40, " ".join(long)), (41, " ".join(edited).upper()), (42, prose(42, 500))]
     rows += [(43, f"{prose(43, 40)} {' '.join(long[:30])} {prose(44, 40)}"), (45, f"{prose(45, 60)} " * 2)]
     found = by_id(spark, rows, PassageMatcher(), layout)

@@ -62,7 +62,7 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _bounding_ancestors(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Build the Cartesian tree along its right spine. Return the ancestors that end each subtree on either side, or -1."""
+    """Build the Cartesian tree along its right spine. Return the ancestors left and right of each subtree, or -1."""
     before, after, spine = [-1] * len(values), [-1] * len(values), []
     for node, value in enumerate(values):
         while spine and values[spine[-1]] > value:

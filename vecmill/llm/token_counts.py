@@ -124,7 +124,7 @@ class _Encoder:
         return pa.array(counts)
 
     def encode_chunks(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
-        """Return each chunk's ``total``, and the tokens before each boundary in its overlaps, by place in the overlap."""
+        """Return each chunk's ``total``, and the tokens before each boundary of its overlaps, by place in them."""
         encoded = []
         for chunk in chunks.to_pylist():
             encoding = self._encode(chunk)
