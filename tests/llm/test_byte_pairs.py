@@ -2,13 +2,19 @@
 
 import random
 import string
+import struct
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows
-from vecmill.llm.byte_pairs import SPLIT_PATTERN, BytePairCode
+from vecmill.llm.byte_pairs import BytePairCode
+from vecmill.llm.pre_tokens import SPLIT_PATTERN, split_words
 
 PIECES = [" ", "  ", "\n", "\r\n", "\x85", " ", " ", "　", "\x1c", "'", "'ve", "'S", "the", "a", "é", "ß"]
 PIECES += ["数", "あ", "😀", "́", "½", "2024", "...", "=", "<|endoftext|>", "\0"]
@@ -30,6 +36,20 @@ def code(tokenizer_dir):
     return BytePairCode.from_file(f"{tokenizer_dir}/byte_bpe_50k.tiktoken")
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.lists(st.sampled_from([*PIECES, *"'''stremvld"]) | st.text(max_size=1)).map("".join), max_size=4))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, offsets = split_words(pa.array(texts, pa.string()))
+    found = [words[start:end].to_pylist() for start, end in zip(offsets, offsets[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
+def test_the_bytes_of_every_token_merge_into_that_token(spark, code):
+    tokens = spark.createDataFrame(pa.table({"word": list(code.ranks), "id": list(code.ranks.values())}))
+    merged = tokens.repartition(4).select("id", code.encode_word(F.col("word").cast("string"))).collect()
+    assert all(ids == [token] for token, ids in merged)
+
+
 @pytest.mark.parametrize(
     ("file", "shared_words"), [("byte_bpe_50k", 1_000_000), ("byte_bpe_50k", 2_000), ("byte_bpe_multi_50k", 0)]
 )
@@ -37,19 +57,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer_dir,
     code, rows = BytePairCode.from_file(f"{tokenizer_dir}/{file}.tiktoken"), varied_rows()
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=code.ranks, special_tokens={})
     encoded = code.encode(documents(spark, rows), shared_words).withColumn("decoded", code.decode(F.col("ids")))
-    expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
+    expected = [
+        (doc_id, ids := library.encode_ordinary(text or ""), struct.pack(f"<{len(ids)}I", *ids), (text or "").encode())
+        for doc_id, text in rows
+    ]
     assert sorted(map(tuple, encoded.collect()), key=repr) == sorted(expected, key=repr)
 
 
-def test_decoding_and_packing_keep_bytes_that_are_no_text(spark, code):
+def test_decoding_keeps_bytes_that_are_no_text(spark, code):
     half_a_letter = code.ranks[b"\xc3"]
     ids = spark.createDataFrame([([half_a_letter, 50_000],), ([],), (None,)], "ids array<int>")
     piece = next(token for token, rank in code.ranks.items() if rank == 50_000)
-    assert ids.select(code.decode(F.col("ids")), code.pack(F.col("ids"))).collect() == [
-        (b"\xc3" + piece, bytes([half_a_letter, 0, 0, 0, 0x50, 0xC3, 0, 0])),
-        (b"", b""),
-        (None, None),
-    ]
+    assert ids.select(code.decode(F.col("ids"))).collect() == [(b"\xc3" + piece,), (b"",), (None,)]
 
 
 def test_a_vocabulary_must_cover_all_bytes():

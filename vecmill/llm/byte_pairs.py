@@ -2,32 +2,26 @@
 
 import base64
 import json
-import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecmill.llm.arrays import offsets_of, structs_of
-from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, map_texts, settle
+from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, map_texts, settle, text_slices
 from vecmill.llm.documents import corpus
-from vecmill.llm.words import SPACE, WHITE_SPACE, bytes_of, texts_of
+from vecmill.llm.pre_tokens import split_words
+from vecmill.llm.words import texts_of
 
-# The words within which bytes are merged: contractions, letters, digits, other characters and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# The bytes with which a white-space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), list(WHITE_SPACE + b"\xc2\xe1\xe2\xe3"))
-_SPLIT_BLOCK_BYTES = 2 * BLOCK_BYTES
+_COUNT_BLOCK_BYTES = 8 * BLOCK_BYTES
 _SHARED_WORD_BYTES = 32
-_RANKS_PER_BUCKET = 3
+_SHORT_WORD_TOKENS = 32
 _MERGES_PER_ROUND = 128
 
 
@@ -48,7 +42,10 @@ class BytePairCode:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def encode(self, docs: DataFrame, shared_words: int = 1_000_000) -> DataFrame:
-        """Return ``doc_id`` and the token ``ids`` of each input row. Null and empty texts have no ids.
+        """Return a row per input row, with null and repeated ids too. Null and empty texts have no tokens.
+
+        It has ``doc_id``, the token ``ids``, and the same ``packed`` as little-endian unsigned 32-bit integers, the
+        form in which training jobs map them from disk.
 
         The different words of the corpus are counted, and the at most ``shared_words`` most frequent ones of up to 32
         bytes are merged once and sent to all tasks. The rare others are merged where they occur, by the same
@@ -59,41 +56,55 @@ class BytePairCode:
         runs = map_texts(
             F.col("text"),
             partial(_known_runs, words=known["word"].combine_chunks(), ids=known["ids"].combine_chunks()),
-            "array<struct<ids: array<int>, word: string>>",
-            _SPLIT_BLOCK_BYTES,
+            "array<struct<ids: array<int>, packed: binary, word: string>>",
+        )
+        ids = F.flatten(F.zip_with("runs.ids", "rare", lambda known, rare: F.array(known, rare)))
+        packed = F.zip_with("runs.packed", "rare", lambda known, rare: F.concat(known, _pack(rare)).cast("string"))
+        return (
+            rows.select("doc_id", runs.alias("runs"))
+            .withColumn("rare", F.transform("runs.word", lambda word: self.encode_word(word)))
+            .select("doc_id", F.flatten(ids).alias("ids"), _concatenate(packed).alias("packed"))
         )
-        ids = F.flatten(F.transform("runs", lambda run: F.concat(run["ids"], self.encode_word(run["word"]))))
-        return rows.select("doc_id", runs.alias("runs")).select("doc_id", ids.alias("ids"))
 
     def encode_word(self, word: Column) -> Column:
         """The ids of one word: its bytes, with the adjacent pair of lowest rank merged until no pair has a rank.
 
-        Byte strings are spelled in hex. Spark searches a map from its start, so the ranks are dealt into many small
-        maps by a checksum of the token.
+        The word is an array of ids from the start, so a step looks up numbers and builds no byte strings.
         """
-        buckets: list[dict[str, int]] = [{} for _ in range(len(self.ranks) // _RANKS_PER_BUCKET)]
-        for token, rank in self.ranks.items():
-            spelled = token.hex().upper()
-            buckets[zlib.crc32(spelled.encode()) % len(buckets)][spelled] = rank
+        byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
+        as_characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
+        single_bytes = F.transform(as_characters, lambda byte: byte_ids[F.ascii(byte)])
 
         def encode_with(table: Column) -> Column:
-            def rank_of(token: Column) -> Column:
-                return table[(F.crc32(token.cast("binary")) % len(buckets)).cast("int")][token]
-
-            return F.transform(_merge_fully(F.regexp_extract_all(F.hex(word), F.lit(".."), 0), rank_of), rank_of)
+            return _merge_fully(single_bytes, lambda first, second: table[first.bitwiseXOR(second)][first])
 
-        return _let(_literal(buckets, "array<map<string, int>>"), encode_with)
+        return F.when(word == "", F.array()).otherwise(_let(self._ranks_by_pair, encode_with)).alias("ids")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Null gives null, and ids outside the vocabulary add nothing."""
-        pieces = [b""] * (max(self.ranks.values()) + 1)
+        pieces = [b""] * self._size
         for token, rank in self.ranks.items():
             pieces[rank] = token
-        return _concatenate(ids, pieces)
+        table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+        return _concatenate(F.transform(ids, lambda token: F.get(table, token))).alias("decoded")
+
+    @cached_property
+    def _size(self) -> int:
+        return max(self.ranks.values()) + 1
 
-    def pack(self, ids: Column) -> Column:
-        """Token ids as little-endian unsigned 32-bit integers, the form in which training jobs map them from disk."""
-        return _concatenate(ids, [rank.to_bytes(4, "little") for rank in range(max(self.ranks.values()) + 1)])
+    @cached_property
+    def _ranks_by_pair(self) -> Column:
+        """The rank of every two tokens that spell a third, by the exclusive or of their ids and then by the first id.
+
+        Spark searches a map from its start, so the pairs are dealt into many small maps, the common ones in front.
+        """
+        buckets: list[dict[int, int]] = [{} for _ in range(1 << (self._size - 1).bit_length())]
+        for token in sorted(self.ranks, key=self.ranks.get):
+            for cut in range(1, len(token)):
+                first, second = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
+                if first is not None and second is not None:
+                    buckets[first ^ second][first] = self.ranks[token]
+        return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
 
 
 def _literal(value: list, data_type: str) -> Column:
@@ -103,31 +114,39 @@ def _literal(value: list, data_type: str) -> Column:
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    # Plain indexing would work out the type of the whole body again for every row.
+    return F.element_at(F.transform(F.array(value), body), 1)
+
 
+def _concatenate(pieces: Column) -> Column:
+    """Join byte strings, given as strings because only these are joined in linear time. The casts alter no byte."""
+    return F.array_join(pieces, "").cast("binary")
 
-def _concatenate(ids: Column, pieces: Sequence[bytes]) -> Column:
-    # Only strings are joined in linear time. Casts between them and binary values leave all bytes as they are.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
-    return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
+def _pack(ids: Column) -> Column:
+    def as_characters(token: Column) -> Column:
+        return F.concat(*(F.char(F.shiftright(token, bits)) for bits in (0, 8, 16, 24)))
 
-def _merge_fully(single_bytes: Column, rank_of: Callable[[Column], Column]) -> Column:
+    return F.encode(F.array_join(F.transform(ids, as_characters), ""), "ISO-8859-1")
+
+
+def _merge_fully(single_bytes: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
     """Fold merges over a word. A fold cannot stop early, so a long word skips its spare steps a round at a time."""
 
     def state_of(parts: Column, done: bool) -> Column:
-        return F.struct(parts.cast("array<string>").alias("parts"), F.lit(done).alias("done"))
+        return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
 
     def merge_best(state: Column) -> Column:
         parts = state["parts"]
-        ranks = F.transform(parts, lambda part, place: rank_of(F.concat(part, F.get(parts, place + 1))))
-        best = _let(ranks, lambda found: F.array_position(found, F.array_min(found)).cast("int"))
-        return _let(
-            best,
-            lambda second: F.when(second.isNull(), state_of(parts, True)).otherwise(
-                state_of(_merge_all(parts, parts[second - 1], parts[second]), False)
-            ),
-        )
+
+        def merged(ranks: Column) -> Column:
+            def merged_at(place: Column) -> Column:
+                fewer = _merge(parts, place, F.element_at(ranks, place))
+                return F.when(place.isNull(), state_of(parts, True)).otherwise(state_of(fewer, False))
+
+            return _let(F.array_position(ranks, F.array_min(ranks)).cast("int"), merged_at)
+
+        return _let(F.zip_with(parts, F.slice(parts, 2, F.size(parts)), rank_of), merged)
 
     def repeat(times: Column, state: Column, step: Callable[[Column], Column]) -> Column:
         turns = F.array_repeat(F.lit(True), times.cast("int"))
@@ -142,18 +161,26 @@ def _merge_fully(single_bytes: Column, rank_of: Callable[[Column], Column]) -> C
     )
 
 
-def _merge_all(parts: Column, first: Column, second: Column) -> Column:
-    """Merge every occurrence of a pair, from the left and without overlap, so that a long run takes few steps."""
-    gap, wide_gap = F.lit(" "), F.lit("  ")
-    padded = F.concat(gap, F.array_join(parts, "  "), gap)
-    merged = F.replace(padded, F.concat(gap, first, wide_gap, second, gap), F.concat(gap, first, second, gap))
-    return F.split(F.replace(F.trim(merged), wide_gap, gap), " ")
+def _merge(parts: Column, place: Column, token: Column) -> Column:
+    """Replace the pair that begins at ``place``, counted from 1, by ``token``.
+
+    In a long word all its later occurrences go too, as they would in the next steps, so a long run takes few steps.
+    Replacing them in the ids' text does that from the left and without overlap.
+    """
+    first_only = F.concat(F.slice(parts, 1, place - 1), F.array(token), F.slice(parts, place + 2, F.size(parts)))
+
+    def spelled(ids: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(ids.cast("array<string>"), " , "), F.lit(" "))
+
+    everywhere = F.replace(spelled(parts), spelled(F.slice(parts, place, 2)), spelled(F.array(token)))
+    is_short = F.size(parts) <= _SHORT_WORD_TOKENS
+    return F.when(is_short, first_only).otherwise(F.split(everywhere, ",").cast("array<int>"))
 
 
 def _frequent_words(rows: DataFrame, limit: int) -> DataFrame:
     """Return at most ``limit`` short words, by a threshold on a histogram of their counts instead of a sort."""
     counted = settle(
-        map_blocks(rows, _count_words, "word string, count long", _SPLIT_BLOCK_BYTES)
+        map_blocks(rows, _count_words, "word string, count long", _COUNT_BLOCK_BYTES)
         .where(F.octet_length("word") <= _SHARED_WORD_BYTES)
         .groupBy("word")
         .agg(F.floor(8 * F.log2(F.sum("count"))).alias("level"))
@@ -164,46 +191,32 @@ def _frequent_words(rows: DataFrame, limit: int) -> DataFrame:
     return counted.where(F.col("level") > too_rare).select("word")
 
 
-def _split(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
-    """Cut texts into phrases before each space that begins a word, and match the pattern once per different phrase.
-
-    Return the words of the different phrases, the place of each phrase among those, and the texts' offsets in phrases.
-    """
-    data, offsets = bytes_of(texts)
-    spaces = np.flatnonzero(data[:-1] == SPACE)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    phrases = texts_of(data, cuts).dictionary_encode()
-    words = map(regex.compile(SPLIT_PATTERN).findall, phrases.dictionary.to_numpy(zero_copy_only=False))
-    return pa.array(words, pa.list_(pa.string())), phrases.indices.to_numpy(), np.searchsorted(cuts, offsets)
-
-
 def _count_words(block: pa.RecordBatch) -> Columns:
-    phrases, occurrences, _ = _split(block["text"])
-    words = phrases.flatten().dictionary_encode()
-    repeats = np.bincount(occurrences)[phrases.value_parent_indices().to_numpy()]
-    return {"word": words.dictionary, "count": np.bincount(words.indices.to_numpy(), repeats)}
+    texts = block["text"]
+    words = pa.chunked_array(split_words(texts[part])[0] for part in text_slices(texts, BLOCK_BYTES))
+    return dict(zip(("word", "count"), pc.value_counts(words).flatten()))
 
 
 def _known_runs(texts: pa.Array, words: pa.Array, ids: pa.ListArray) -> pa.Array:
     """Spell each text as runs: the ``ids`` of known words, and then one unknown ``word``, which is empty at the end."""
-    phrases, occurrences, offsets = _split(texts)
-    own_words = phrases.flatten()
+    occurrences, offsets = split_words(texts)
+    coded = occurrences.dictionary_encode()
+    own_words = coded.dictionary.cast(pa.string())
     # An unknown word stands as the complement of its place in own_words until the runs are cut.
     places = np.arange(len(own_words), dtype=np.int32)
     stand_ins = pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32), ~places, ids.type)
-    found = pc.coalesce(pc.index_in(own_words, words.cast(own_words.type)), pa.array(len(words) + places))
-    by_word = pa.concat_arrays([ids, stand_ins]).take(found)
-    by_phrase = pa.ListArray.from_arrays(by_word.offsets.take(phrases.offsets), by_word.values).take(occurrences)
-    tokens, text_offsets = by_phrase.values.to_numpy(), by_phrase.offsets.to_numpy()[offsets]
+    used_as = pc.index_in(words, own_words)
+    used, sources = ids.filter(used_as.is_valid()), places.copy()
+    sources[used_as.drop_null().to_numpy()] = len(places) + np.arange(len(used))
+    by_word = pa.concat_arrays([stand_ins, used]).take(sources).take(coded.indices)
+    tokens, text_offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets]
 
     tokens = np.insert(tokens, text_offsets[1:], ~len(own_words))
     ends = np.flatnonzero(tokens < 0)
-    run_offsets = offsets_of(np.diff(ends, prepend=-1) - 1).astype(np.int32)
+    known, run_offsets = tokens[tokens >= 0], offsets_of(np.diff(ends, prepend=-1) - 1)
     runs = structs_of(
-        ids=pa.ListArray.from_arrays(run_offsets, tokens[tokens >= 0]),
+        ids=pa.ListArray.from_arrays(run_offsets, known),
+        packed=texts_of(known.astype("<u4", copy=False), 4 * run_offsets).view(pa.large_binary()),
         word=pa.concat_arrays([own_words, pa.array([""])]).take(~tokens[ends]),
     )
     return pa.ListArray.from_arrays(np.searchsorted(ends, text_offsets + np.arange(len(offsets))), runs)

@@ -60,7 +60,7 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return code.encode(docs).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(code.pack(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("packed", 256).alias("ids_sha256"),
         F.sha2(code.decode(F.col("ids")), 256).alias("decoded_sha256"),
         "ids",
     )
