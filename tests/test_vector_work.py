@@ -56,7 +56,7 @@ def test_exact_search_equals_brute_force(spark, max_broadcast_queries):
 
 
 @pytest.mark.parametrize(
-    ("count", "topics"), [(2500, None), (2500, 40), (25_000, 40)], ids=["no structure", "topics", "trained on a sample"]
+    ("count", "topics"), [(2500, None), (2500, 40), (25_000, 40)], ids=["no structure", "topics", "many vectors"]
 )
 def test_the_index_visits_as_many_cells_as_the_data_needs(spark, tmp_path, count, topics):
     matrix, asked = drawn(count, 32, 0, topics), drawn(50, 32, 1, topics)
@@ -65,8 +65,25 @@ def test_the_index_visits_as_many_cells_as_the_data_needs(spark, tmp_path, count
     tenth_best = np.sort(cosines(asked, matrix))[:, -10]
     assert len(hits) == 500
     assert np.mean([hit.cosine >= tenth_best[hit.query_id] - 1e-6 for hit in hits]) >= 0.95
-    cells = Cells.from_frame(spark.read.parquet(f"{tmp_path}/cells"))
-    assert (cells.breadth <= len(cells.centres) / 5) == bool(topics)
+    [level] = Cells.from_frame(spark.read.parquet(f"{tmp_path}/cells")).levels
+    assert (level.breadth <= level.count / 5) == bool(topics)
+
+
+def test_an_index_of_several_levels_knows_its_cells_exactly_and_keeps_its_recall(spark, tmp_path):
+    matrix, asked = drawn(1500, 16, 0, topics=30), drawn(50, 16, 1, topics=30)
+    build_index(vectors(spark, matrix), str(tmp_path), fan_out=12)
+    hits = search_index(spark, str(tmp_path), vectors(spark, asked).withColumnRenamed("id", "query_id")).collect()
+    tenth_best = np.sort(cosines(asked, matrix))[:, -10]
+    assert len(hits) == 500 and np.mean([hit.cosine >= tenth_best[hit.query_id] - 1e-6 for hit in hits]) >= 0.95
+    _, finest = Cells.from_frame(spark.read.parquet(f"{tmp_path}/cells")).levels
+    assert bag(finest.cells, "cell", "size") == bag(spark.read.parquet(f"{tmp_path}/vectors").groupBy("cell").count())
+
+
+def test_every_search_gets_its_hits_when_many_centres_coincide(spark, tmp_path):
+    matrix = drawn(6, 16, seed=0)[np.arange(600) % 6] * np.linspace(0.1, 9, 600)[:, None]
+    build_index(vectors(spark, matrix), str(tmp_path))
+    hits = search_index(spark, str(tmp_path), vectors(spark, matrix[:60]).withColumnRenamed("id", "query_id"), k=150)
+    assert bag(hits.select("query_id", "id").distinct(), "query_id") == {(key,): 150 for key in range(60)}
 
 
 def test_related_rows_cope_with_a_third_of_all_rows_being_alike(spark):
@@ -132,3 +149,9 @@ def test_the_closest_centroid_wins_and_a_tie_goes_to_the_first_label(spark, max_
     predictions = predict(tests, fit_centroids(frame(spark, schema, training)), max_broadcast_labels)
     assert bag(predictions, "id", "predicted") == {(6, "b"): 1, (7, "a"): 1, (8, "a"): 1}
     assert bag(measure_accuracy(predictions)) == {(3, 2, 2 / 3): 1}
+
+
+@pytest.mark.parametrize("max_broadcast_labels", [0, 100], ids=["in blocks", "broadcast"])
+def test_a_near_tie_is_decided_alike_for_small_and_large_models(spark, max_broadcast_labels):
+    centroids = frame(spark, "label string, mean array<double>", [("a", [1.0, 1e-6]), ("b", [1.0, 0.0])])
+    assert bag(predict(vectors(spark, [[1.0, 0.0]]), centroids, max_broadcast_labels)) == {(0, "a"): 1}

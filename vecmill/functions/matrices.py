@@ -14,10 +14,10 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return elements.reshape(len(vectors), len(elements) // max(len(vectors), 1))
 
 
-def to_lists(elements: np.ndarray, lengths: np.ndarray, nulls: np.ndarray | None = None) -> pa.ListArray:
+def to_lists(elements: np.ndarray | pa.Array, lengths: np.ndarray, nulls: np.ndarray | None = None) -> pa.ListArray:
     """Cut a flat array into consecutive lists of the given lengths."""
     offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
-    return pa.ListArray.from_arrays(offsets, pa.array(elements), mask=None if nulls is None else pa.array(nulls))
+    return pa.ListArray.from_arrays(offsets, elements, mask=None if nulls is None else pa.array(nulls))
 
 
 def from_matrix(matrix: np.ndarray, present: np.ndarray | None = None) -> pa.ListArray:

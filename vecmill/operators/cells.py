@@ -1,140 +1,187 @@
-"""Approximate search by dividing vectors into cells of similar direction (an inverted file; Jégou et al., 2011).
+"""Approximate search by dividing vectors into cells of similar direction (hierarchical k-means).
 
-N vectors get about the square root of N cells, and a search visits only the cells nearest to it. How far it has
-to look depends on the data, so that is measured: a few stored vectors are searched exactly, and the limits are set
-to reach the wanted share of their true neighbours.
+All vectors are divided among up to about ``fan_out`` cells, those of each cell again, and so on until the cells are
+small. A search descends only into the cells nearest to it, so where vectors have close neighbours its work grows with
+the logarithm of their number. How widely it has to look depends on the data, so that is measured: some stored vectors
+are searched exactly, and the limits are set to reach the wanted share of their true neighbours.
 """
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vecmill.functions.matrices import from_matrix, tiles, to_lists, to_matrix, unit_rows
-from vecmill.operators.clustering import lot, nearest_centres, refine_centres, squared_distances
-from vecmill.operators.search import match_few
+from vecmill.functions.matrices import to_matrix, unit_rows
+from vecmill.functions.vectors import VECTOR
+from vecmill.operators.clustering import lot
+from vecmill.operators.keys import broadcast_if_few
+from vecmill.operators.search import top_matches, with_nearest
+from vecmill.operators.vector_sums import mean_vectors
 from vecmill.session import materialize
 
-# Bounds what is sent to every executor: 192 MiB of centres at 768 dimensions.
-MAX_CELLS = 1 << 16
+FAN_OUT = 250
+TRIAL_SEARCHES = 256
 
-_TRAINING_ROWS_PER_CELL = 128
-_TRAINING_PASSES = 3
-_TRIAL_SEARCHES = 256
-# Squared distances between directions are this uncertain in single precision.
+# A cell's number is that of its parent times this, plus its place among the parent's children.
+_NUMBERING = 1000
+_TRAINING_PASSES = 2
+# Distances between directions are this uncertain in single precision.
 _ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
-class Cells:
-    """The cells' centres, a lower bound on the number of vectors in each, and the limits of a search.
+class Level:
+    """The ``count`` cells at one depth, and the limits of a search among them.
 
-    A search visits the ``breadth`` nearest cells, but none whose squared distance is more than ``reach`` times that
-    of the nearest. So only vectors in a crowded region, where many cells are about equally near, visit many.
+    ``cells`` has each ``cell`` with its parent as ``group``, its centre as ``vector`` and its exact ``size``, which
+    is never 0. A search visits the ``breadth`` nearest cells, but none whose squared distance is more than ``reach``
+    times that of the nearest. So only vectors in a crowded region, where many cells are about equally near, visit many.
     """
 
-    centres: np.ndarray
-    min_sizes: np.ndarray
-    breadth: int = MAX_CELLS
+    cells: DataFrame
+    count: int
+    breadth: int
     reach: float = math.inf
 
-    def home(self, vector: Column) -> Column:
-        """The cell that a vector belongs to."""
+    def descend(self, rows: DataFrame, min_vectors: int, min_cells: int = 1) -> DataFrame:
+        """Replace ``groups`` by the nearest of their children: those within the limits, and enough for the minimums."""
 
-        @F.arrow_udf("int")
-        def home_cell(batch: pa.Array) -> pa.Array:
-            return pa.array(nearest_centres(_directions(to_matrix(batch)), self.centres)[0])
+        def enough(found: Column, cell: Column) -> Column:
+            return F.when(found[1] < min_vectors, F.array(found[0] + 1, found[1] + cell["size"])).otherwise(found)
 
-        return home_cell(vector)
+        needed = F.aggregate("nearest", F.lit([0, 0]).cast("array<long>"), enough)[0]
+        within_reach = F.size(F.filter("nearest", lambda cell: _distance_ratio(cell) <= self.reach))
+        visited = F.greatest(F.least(within_reach, F.lit(self.breadth)), needed.cast("int"), F.lit(min_cells))
+        ranked = with_nearest(rows, self.cells, max(self.breadth, min_cells, min_vectors))
+        return ranked.withColumn("groups", F.slice("nearest.cell", 1, visited)).drop("nearest")
 
-    def nearby(self, vector: Column, min_vectors: int, min_cells: int = 1) -> Column:
-        """The cells to search for a vector, nearest first: those within the limits, and enough to meet the minimums."""
-        # Every cell holds a vector, so no search needs more cells than this.
-        places = np.arange(min(max(self.breadth, min_cells, min_vectors), len(self.centres)))
 
-        @F.arrow_udf("array<int>")
-        def nearby_cells(batch: pa.Array) -> pa.Array:
-            matrix, lists = to_matrix(batch), []
-            for tile in tiles(len(matrix), len(self.centres)):
-                cells, ratios = _smallest(self._distance_ratios(matrix[tile]), len(places))
-                sizes = self.min_sizes[cells]
-                within_limits = (places < self.breadth) & (ratios <= self.reach)
-                visit = within_limits | (places < min_cells) | (sizes.cumsum(axis=1) - sizes < min_vectors)
-                lists.append(to_lists(cells[visit].astype(np.int32), visit.sum(axis=1)))
-            return pa.concat_arrays(lists)
+@dataclass(frozen=True)
+class Cells:
+    """The levels of cells, from the coarsest on."""
 
-        return nearby_cells(vector)
+    levels: tuple[Level, ...]
 
-    def calibrated(self, placed: DataFrame, trials: pa.Table, k: int, recall: float) -> "Cells":
-        """Set the limits so that searches for ``trials`` find the share ``recall`` of their ``k`` true neighbours.
+    def with_groups(self, rows: DataFrame, min_vectors: int, min_cells: int = 1) -> DataFrame:
+        """Add the finest cells to search, as ``groups``, to rows with a unique ``id`` and a ``vector``.
 
-        ``placed`` has each ``vector`` with its ``cell``. Equal vectors count as one neighbour, and a trial's own
-        vector, which is always found, as none.
+        They hold at least ``min_vectors`` of the vectors, or all of them.
         """
-        numbers = np.arange(trials.num_rows)
-        everywhere = from_matrix(np.zeros((len(numbers), 1), np.int32))
-        queries = pa.table({"query_id": numbers, "vector": trials["vector"], "groups": everywhere})
-        hits = match_few(queries, placed.selectExpr("xxhash64(vector) AS id", "cell", "vector", "0 AS group"), k + 1)
-        neighbours = hits.where("hit_rank > 1").select("query_id", "cell").toArrow()
-        if not neighbours.num_rows:
-            return self
-        found = neighbours["query_id"].to_numpy(), neighbours["cell"].to_numpy()
-        ratios = self._distance_ratios(to_matrix(trials["vector"]))
-        places = ratios.argsort(axis=1).argsort(axis=1)
-        # Each of the two limits may cause half of the misses.
-        place, reach = np.quantile([places[found], ratios[found]], (1 + recall) / 2, axis=1, method="higher")
-        return replace(self, breadth=int(place) + 1, reach=float(reach))
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
+        everywhere = rows.withColumn("groups", F.lit([0]))
+        return reduce(lambda above, level: level.descend(above, min_vectors, min_cells), self.levels, everywhere)
+
+    def numbers_per_cell(self) -> int:
+        """How far apart the numbers of the finest cells lie on average."""
+        return max(self.levels[0].count * _NUMBERING ** (len(self.levels) - 1) // max(self.levels[-1].count, 1), 1)
+
+    def calibrated(self, placed: DataFrame, k: int, recall: float, trials: int = TRIAL_SEARCHES) -> "Cells":
+        """Set the limits so that ``trials`` of the ``placed`` vectors find the share ``recall`` of their neighbours.
+
+        Equal vectors count as one of the ``k`` neighbours, and a trial's own vector, which is always found, as none.
+        """
+        drawn = placed.where(lot(1) * placed.count() < 2 * trials).orderBy(lot(1)).limit(trials)
+        asking = materialize(drawn.selectExpr("id", "vector", "array(0) AS groups"))
+        different = placed.selectExpr("xxhash64(vector) AS id", "cell", "vector")
+        hits = top_matches(asking.withColumnRenamed("id", "query_id"), different, k + 1)
+        neighbours = hits.where("hit_rank > 1").select("query_id", "cell").collect()
+
+        levels, reachable = list(self.levels), _NUMBERING
+        for depth, level in enumerate(self.levels):
+            ranked = with_nearest(asking, level.cells, reachable)
+            lists = ranked.select("id", "nearest.cell", F.transform("nearest", _distance_ratio)).collect()
+            standings = {
+                (trial, cell): standing
+                for trial, cells, ratios in lists
+                for cell, standing in zip(cells, enumerate(ratios))
+            }
+            ancestors = ((trial, cell // _NUMBERING ** (len(levels) - depth - 1)) for trial, cell in neighbours)
+            if needs := [standings[ancestor] for ancestor in ancestors if ancestor in standings]:
+                # Each of the two limits of each level may cause an equal part of the misses.
+                place, reach = np.quantile(needs, 1 - (1 - recall) / (2 * len(levels)), axis=0, method="higher")
+                levels[depth] = replace(level, breadth=int(place) + 1, reach=float(reach))
+            if depth + 1 < len(levels):
+                asking, reachable = materialize(levels[depth].descend(asking, k)), levels[depth].breadth * _NUMBERING
+        return Cells(tuple(levels))
+
+    def to_frame(self) -> DataFrame:
         """Return a row per cell, from which ``from_frame`` restores this object."""
-        numbers = np.arange(len(self.centres), dtype=np.int32)
-        cells = pa.table({"cell": numbers, "centre": from_matrix(self.centres), "min_size": self.min_sizes})
-        return spark.createDataFrame(cells).withColumns({"breadth": F.lit(self.breadth), "reach": F.lit(self.reach)})
+
+        def described(depth: int, level: Level) -> DataFrame:
+            limits = {"depth": depth, "breadth": level.breadth, "reach": level.reach}
+            return level.cells.withColumns({name: F.lit(value) for name, value in limits.items()})
+
+        return reduce(DataFrame.unionByName, [described(*each) for each in enumerate(self.levels)])
 
     @classmethod
     def from_frame(cls, frame: DataFrame) -> "Cells":
-        table = frame.toArrow().sort_by("cell")
-        limits = next(iter(table.select(["breadth", "reach"]).slice(0, 1).to_pylist()), {})
-        return cls(to_matrix(table["centre"]), table["min_size"].to_numpy(), **limits)
+        return cls(
+            tuple(
+                Level(frame.where(F.col("depth") == depth).drop("depth", "breadth", "reach"), count, breadth, reach)
+                for depth, breadth, reach, count in sorted(frame.groupBy("depth", "breadth", "reach").count().collect())
+            )
+        )
 
-    def _distance_ratios(self, matrix: np.ndarray) -> np.ndarray:
-        distances = squared_distances(_directions(matrix), self.centres).astype(np.float64) + _ROUNDING
-        return distances / distances.min(axis=1, keepdims=True)
 
+def fit_cells(vectors: DataFrame, fan_out: int = FAN_OUT) -> tuple[Cells, DataFrame]:
+    """Learn cells from all rows of a unique ``id`` and a ``vector``, which are read several times.
 
-def fit_cells(vectors: DataFrame, count: int) -> tuple[Cells, pa.Table]:
-    """Learn cells from ``count`` rows of ``id`` and ``vector``, which are read several times.
-
-    Cells that lie close together get close numbers. Also return trial vectors for ``Cells.calibrated``, before
-    which a search visits all cells.
+    Also return these rows, checkpointed with their finest ``cell``. The cells' sizes are counted from exactly that
+    assignment. Cells that lie close together get close numbers. Before ``Cells.calibrated``, a search visits all cells.
+    """
+    if not 2 <= fan_out <= _NUMBERING // 4:
+        raise ValueError(f"fan_out must be from 2 to {_NUMBERING // 4}, not {fan_out}")
+    count, placed, levels = vectors.count(), vectors.withColumn("cell", F.lit(0).cast("long")), []
+    finest = max(math.isqrt(count), count // fan_out)
+    depths = math.ceil(math.log(max(finest, 2), fan_out))
+    for depth in range(1, depths + 1):
+        members = placed.select("id", "vector", F.array("cell").alias("groups"))
+        centres = _seeds(placed, finest ** (depth / depths) / max(count, 1))
+        for _ in range(_TRAINING_PASSES):
+            means = mean_vectors(_placed(members, centres), ["cell"], "vector", prepare=unit_rows)
+            centres = materialize(means.select("cell", F.col("mean").cast(VECTOR).alias("vector")))
+        if depth == 1:
+            centres = _renumbered(centres)
+        placed = materialize(_placed(members, centres))
+        sizes = placed.groupBy("cell").agg(F.count("*").alias("size"))
+        cells = materialize(_with_parent(centres).join(sizes, "cell"))
+        filled = cells.count()
+        levels.append(Level(cells, filled, breadth=filled))
+    return Cells(tuple(levels)), placed
+
+
+def _seeds(placed: DataFrame, share: float) -> DataFrame:
+    """Draw a share of the rows as the first centres of their cells' children, and at least one from each cell.
+
+    Crowded regions get more cells that way, which keeps the cells' sizes alike.
     """
-    wanted = min(math.isqrt(count), MAX_CELLS)
-    training = vectors
-    if (training_rows := wanted * _TRAINING_ROWS_PER_CELL) < count:
-        tasks = vectors.sparkSession.sparkContext.defaultParallelism
-        training = materialize(vectors.where(lot() < training_rows / count).repartition(tasks))
-    size = wanted + _TRIAL_SEARCHES
-    sample = training.where(lot() * count < 2 * size).orderBy(lot()).limit(size).select("vector").toArrow()
-    if not count:
-        return Cells(np.empty((0, 0), np.float32), np.empty(0, np.int64)), sample
-
-    # Random rows as seeds give crowded regions more cells, which keeps the cells' sizes alike.
-    seeds = np.unique(_directions(to_matrix(sample["vector"][:wanted])), axis=0)
-    clustering = refine_centres(training, seeds, _TRAINING_PASSES, tolerance=0.05, prepare=_directions)
-    filled = np.flatnonzero(clustering.sizes)
-    order = filled[_neighbourly_order(clustering.centres[filled])]
-    return Cells(clustering.centres[order], clustering.sizes[order]), sample.slice(wanted)
-
-
-def _smallest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of each row's ``count`` smallest values, and these values, in ascending order."""
-    rows = np.arange(len(values))[:, None]
-    places = values.argpartition(count - 1, axis=1)[:, :count]
-    places = places[rows, values[rows, places].argsort(axis=1)]
-    return places, values[rows, places]
+    place = F.row_number().over(Window.partitionBy("cell").orderBy(lot(), "id"))
+    drawn = placed.select("id", "cell", place.alias("place")).where(F.col("place") <= _NUMBERING)
+    children = drawn.where((F.col("place") == 1) | (lot() < share))
+    children = materialize(children.select("id", (F.col("cell") * _NUMBERING + F.col("place") - 1).alias("cell")))
+    return materialize(placed.drop("cell").join(broadcast_if_few(children), "id").select("cell", "vector"))
+
+
+def _with_parent(centres: DataFrame) -> DataFrame:
+    return centres.withColumn("group", F.expr(f"cell div {_NUMBERING}"))
+
+
+def _placed(members: DataFrame, centres: DataFrame) -> DataFrame:
+    return with_nearest(members, _with_parent(centres), 1).selectExpr("id", "vector", "nearest[0].cell AS cell")
+
+
+def _distance_ratio(cell: Column) -> Column:
+    return (1 - cell["cosine"] + _ROUNDING) / (1 - F.col("nearest")[0]["cosine"] + _ROUNDING)
+
+
+def _renumbered(coarsest: DataFrame) -> DataFrame:
+    """Give close numbers to the first level's centres that lie close together. There are at most 1,000 of them."""
+    centres = coarsest.toArrow().sort_by("cell")["vector"]
+    ordered = centres.take(_neighbourly_order(unit_rows(to_matrix(centres))))
+    return coarsest.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(ordered)), "vector": ordered}))
 
 
 def _neighbourly_order(points: np.ndarray) -> np.ndarray:
@@ -146,7 +193,3 @@ def _neighbourly_order(points: np.ndarray) -> np.ndarray:
     for _ in range(3):
         along = centred @ (np.sign(along) @ centred)
     return np.concatenate([half[_neighbourly_order(points[half])] for half in np.array_split(along.argsort(), 2)])
-
-
-def _directions(matrix: np.ndarray) -> np.ndarray:
-    return unit_rows(matrix).astype(np.float32)

@@ -3,47 +3,32 @@
 Training is one pass, and mislabelled rows average out, which suits labels that were entered by hand.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.functions.matrices import tiles, to_matrix, unit_rows
-from vecmill.operators.search import match_many
+from vecmill.functions.names import quoted
+from vecmill.operators.search import MAX_BROADCAST_CANDIDATES, with_nearest
 from vecmill.operators.vector_sums import mean_vectors
 
-MAX_BROADCAST_LABELS = 16_384
-
 
 def fit_centroids(labelled: DataFrame) -> DataFrame:
     """Return the model for rows of ``label`` and ``vector``: each label with its ``size`` and ``mean``."""
     return mean_vectors(labelled.where("label IS NOT NULL"), ["label"], "vector")
 
 
-def predict(vectors: DataFrame, centroids: DataFrame, max_broadcast_labels: int = MAX_BROADCAST_LABELS) -> DataFrame:
+def predict(
+    vectors: DataFrame, centroids: DataFrame, max_broadcast_labels: int = MAX_BROADCAST_CANDIDATES
+) -> DataFrame:
     """Replace ``vector`` by ``predicted`` in rows with a unique ``id``. A model without labels predicts null.
 
-    A tie goes to the smaller label. A model too large to broadcast is matched with the rows block by block.
+    Cosines that agree to nine decimals tie, and the smaller label wins. A model too large to broadcast is matched
+    with the rows block by block, with the same result.
     """
-    label_type, labels = centroids.schema["label"].dataType, centroids.count()
-    if not labels:
-        return vectors.drop("vector").withColumn("predicted", F.lit(None).cast(label_type))
-    if labels > max_broadcast_labels:
-        queries = vectors.select(F.col("id").alias("query_id"), "vector", F.lit([0]).alias("groups"))
-        candidates = centroids.select("label", F.col("mean").alias("vector"), F.lit(0).alias("group"))
-        best = match_many(queries, candidates, k=1).selectExpr("query_id AS id", "label AS predicted")
-        return vectors.drop("vector").join(best, "id")
-
-    model = centroids.select("label", "mean").toArrow().sort_by("label")
-    names, directions = model["label"].combine_chunks(), unit_rows(to_matrix(model["mean"]))
-
-    @F.arrow_udf(label_type)
-    def closest_label(batch: pa.Array) -> pa.Array:
-        matrix = to_matrix(batch)
-        best = [(matrix[tile] @ directions.T).argmax(axis=1) for tile in tiles(len(matrix), len(directions))]
-        return names.take(np.concatenate(best))
-
-    return vectors.withColumn("predicted", closest_label("vector")).drop("vector")
+    if centroids.isEmpty():
+        return vectors.drop("vector").withColumn("predicted", F.lit(None).cast(centroids.schema["label"].dataType))
+    candidates = centroids.select("label", F.col("mean").alias("vector"), F.lit(0).alias("group"))
+    matched = with_nearest(vectors.withColumn("groups", F.lit([0])), candidates, 1, max_broadcast_labels)
+    return matched.select(*map(quoted, vectors.drop("vector").columns), F.col("nearest")[0]["label"].alias("predicted"))
 
 
 def measure_accuracy(predictions: DataFrame) -> DataFrame:

@@ -1,32 +1,30 @@
 """K-means over rows of ``id`` and ``vector``.
 
-A sample of bounded size picks the starting centres. Every pass after that runs on the executors as matrix
-products, and exchanges only a sum and a count per centre.
+The starting centres are drawn from all rows by k-means||. Every pass runs on the executors as matrix products, and
+exchanges only a sum and a count per centre.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vecmill.functions.matrices import from_matrix, places_by_value, tiles, to_matrix
 from vecmill.functions.vectors import DIM
 from vecmill.operators.vector_sums import sum_summaries
 
-Prepare = Callable[[np.ndarray], np.ndarray]
-
-_SAMPLE_ROWS_PER_CENTRE = 64
+_DRAWS_PER_CENTRE = 8
+_DRAWING_ROUNDS = 2
 _SEEDING_TRIES = 5
 _SEEDING_PASSES = 8
 
 
-def lot() -> Column:
-    """A random number from 0 to 1 for each ``id``, the same however the rows are ordered and partitioned."""
-    return F.xxhash64("id") / 2.0**64 + 0.5
+def lot(draw: int = 0) -> Column:
+    """A random number from 0 to 1 for each ``id`` and ``draw``, the same however the rows are partitioned."""
+    return F.xxhash64("id", F.lit(draw)) / 2.0**64 + 0.5
 
 
 def squared_distances(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -79,32 +77,28 @@ class Clustering:
 def fit_clusters(
     vectors: DataFrame, k: int, dim: int = DIM, max_passes: int = 20, tolerance: float = 0.005
 ) -> Clustering:
-    """Find ``k`` clusters, or as many as there are different vectors. ``vectors`` is read several times."""
-    whole = _cluster_once(vectors, np.zeros((1, dim)), np.asarray)
-    if not whole.sizes.any():
-        return whole
-    seeds = _best_seeds(*_coreset(vectors, whole, k * _SAMPLE_ROWS_PER_CENTRE), k)
-    return refine_centres(vectors, seeds, max_passes, tolerance)
-
-
-def refine_centres(
-    vectors: DataFrame, centres: np.ndarray, max_passes: int, tolerance: float, prepare: Prepare = np.asarray
-) -> Clustering:
-    """Run Lloyd's passes until moving the centres would lower the cost by less than the share ``tolerance``.
+    """Find ``k`` clusters, or as many as there are different vectors. ``vectors`` is read several times.
 
-    ``prepare`` is applied to each batch of vectors first.
+    Lloyd's passes end when moving the centres would lower the cost by less than the share ``tolerance``.
     """
+    candidates = _cluster_once(vectors, np.zeros((1, dim)))
+    if not candidates.sizes.any():
+        return candidates
+    for draw in range(_DRAWING_ROUNDS):
+        candidates = _cluster_once(vectors, _more_candidates(vectors, candidates, k * _DRAWS_PER_CENTRE, draw))
+    filled = candidates.sizes > 0
+    centres = _best_seeds(candidates.means[filled], candidates.sizes[filled], k)
     for _ in range(max_passes):
-        clustering = _cluster_once(vectors, centres, prepare)
+        clustering = _cluster_once(vectors, centres)
         if clustering.gain <= tolerance * clustering.cost:
             break
         centres = clustering.means
     return clustering
 
 
-def _cluster_once(vectors: DataFrame, centres: np.ndarray, prepare: Prepare) -> Clustering:
+def _cluster_once(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     def summary(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return _cluster_totals(prepare(matrix), np.ones(len(matrix)), centres)
+        return _cluster_totals(matrix, np.ones(len(matrix)), centres)
 
     return _from_totals(centres, sum_summaries(vectors, summary, (len(centres), centres.shape[1] + 2)))
 
@@ -126,28 +120,28 @@ def _from_totals(centres: np.ndarray, totals: np.ndarray) -> Clustering:
     return Clustering(centres, means, sizes.ravel().astype(np.int64), float(totals[:, -1].sum()))
 
 
-def _coreset(vectors: DataFrame, whole: Clustering, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Collect about ``size`` vectors, and how many rows each stands for (Bachem, Lucic and Krause, KDD 2018).
+def _more_candidates(vectors: DataFrame, known: Clustering, expected: int, draw: int) -> np.ndarray:
+    """Return the known means and about ``expected`` rows (Bahmani et al., 2012).
 
-    Half are drawn evenly and half by their squared distance from the mean, so rare, outlying vectors are not missed.
+    Every row is drawn with a chance in proportion to its squared distance from the nearest mean, so rare, outlying
+    vectors are not missed. The chances add up to at most ``expected``.
     """
-    [mean], [count] = whole.means, whole.sizes
-    scatter = max(whole.cost - whole.gain, whole.cost * 1e-12, np.finfo(float).tiny)
+    means = known.means[known.sizes > 0]
+    rounding = 1e-12 * (known.sizes @ np.vecdot(known.means, known.means))
+    scatter = max(known.cost - known.gain, rounding, np.finfo(float).tiny)
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            distances = np.square(to_matrix(batch["vector"]) - mean).sum(axis=1)
-            chances = np.minimum(size / 2 * (1 / count + distances / scatter), 1)
-            yield batch.append_column("weight", pa.array(1 / chances)).filter(batch["lot"].to_numpy() <= chances)
+            _, distances = nearest_centres(to_matrix(batch["vector"]), means)
+            yield batch.filter(batch["lot"].to_numpy() * scatter < expected * distances)
 
-    with_lots = vectors.select("vector", lot().alias("lot"))
-    drawn = with_lots.mapInArrow(draw, StructType([*with_lots.schema]).add("weight", "double"))
-    sample = drawn.orderBy("lot").limit(4 * size).toArrow()
-    return to_matrix(sample["vector"]).astype(np.float64), sample["weight"].to_numpy()
+    with_lots = vectors.select("vector", lot(draw).alias("lot"))
+    drawn = to_matrix(with_lots.mapInArrow(choose, with_lots.schema).toArrow()["vector"])
+    return np.unique(np.vstack((means, drawn.reshape(-1, means.shape[1]))), axis=0)
 
 
 def _best_seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """Cluster the weighted sample from several k-means++ starts, and return the centres of the best try."""
+    """Cluster the weighted candidates from several k-means++ starts, and return the centres of the best try."""
     random = np.random.default_rng(0)
     tries = []
     for _ in range(_SEEDING_TRIES):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vecmill.functions.vectors import vector_key
-from vecmill.operators.cells import fit_cells
+from vecmill.operators.cells import FAN_OUT, TRIAL_SEARCHES, fit_cells
 from vecmill.operators.keys import one_per_key, salted_lookup
 from vecmill.operators.search import BLOCK_ROWS, match_many
 from vecmill.session import materialize
@@ -12,17 +12,25 @@ from vecmill.session import materialize
 _MIN_SHARDS = 32
 
 
-def find_related(vectors: DataFrame, k: int, recall: float = 0.95, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def find_related(
+    vectors: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    block_rows: int = BLOCK_ROWS,
+    fan_out: int = FAN_OUT,
+    trials: int = TRIAL_SEARCHES,
+) -> DataFrame:
     """Return ``hit_rank``, ``related_id`` and the true ``cosine`` of ``k`` other ids for each ``id`` and ``vector``.
 
-    About the share ``recall`` of them are among the true ``k`` nearest. Copies of a row count once. Rows with equal
-    vectors, such as those of a stock text, search and are searched as one, so their number adds no comparisons.
+    About the share ``recall`` of them are among the true ``k`` nearest, as measured on ``trials`` of the vectors.
+    Copies of a row count once. Rows with equal vectors, such as those of a stock text, search and are searched as
+    one, so their number adds no comparisons.
     """
     keyed = vectors.select("id", "vector", vector_key(F.col("vector")).alias("vector_key"))
     members = materialize(keyed.select("vector_key", "id").distinct())
     different = materialize(one_per_key(keyed.select(F.col("vector_key").alias("id"), "vector"), "id"))
     # One more than k, since a row finds itself.
-    shortlists = _shortlists(_similar_vectors(different, k + 1, recall, block_rows), members, k + 1)
+    shortlists = _shortlists(_similar_vectors(different, k + 1, recall, block_rows, fan_out, trials), members, k + 1)
     others = F.slice(F.filter("shortlist", lambda hit: hit["related_id"] != F.col("id")), 1, k)
     return (
         salted_lookup(members, shortlists, "vector_key", spread_by="id")
@@ -31,17 +39,21 @@ def find_related(vectors: DataFrame, k: int, recall: float = 0.95, block_rows: i
     )
 
 
-def _similar_vectors(different: DataFrame, k: int, recall: float, block_rows: int) -> DataFrame:
+def _similar_vectors(
+    different: DataFrame, k: int, recall: float, block_rows: int, fan_out: int, trials: int
+) -> DataFrame:
     """Let every vector search its nearby cells."""
-    count = different.count()
-    cells, trials = fit_cells(different, count)
-    cells = cells.calibrated(different.withColumn("cell", cells.home(F.col("vector"))), trials, k - 1, recall)
-    routed = materialize(different.withColumn("groups", cells.nearby(F.col("vector"), k)))
-    queries = routed.withColumnRenamed("id", "query_id")
-    candidates = routed.selectExpr("id", "vector", "groups[0] AS group")
+    cells, placed = fit_cells(different, fan_out)
+    routed = materialize(cells.calibrated(placed, k - 1, recall, trials).with_groups(different, k))
     # A vector's nearby cells mostly share a shard, so large shards mean few copies of it in the shuffle.
-    cells_per_shard = max(len(cells.centres) // max(2 * count // block_rows, _MIN_SHARDS), 1)
-    return match_many(queries, candidates, k, block_rows=block_rows, groups_per_shard=cells_per_shard)
+    cells_per_shard = max(cells.levels[-1].count // max(2 * placed.count() // block_rows, _MIN_SHARDS), 1)
+    return match_many(
+        routed.withColumnRenamed("id", "query_id"),
+        placed.withColumnRenamed("cell", "group"),
+        k,
+        block_rows=block_rows,
+        groups_per_shard=cells_per_shard * cells.numbers_per_cell(),
+    )
 
 
 def _shortlists(similar: DataFrame, members: DataFrame, k: int) -> DataFrame:

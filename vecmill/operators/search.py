@@ -9,14 +9,15 @@ Pairs never become rows. Tasks multiply blocks of vectors and pass on only each
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from vecmill.functions.matrices import to_matrix
+from vecmill.functions.matrices import to_lists, to_matrix
 from vecmill.functions.names import named, quoted, vector_column
 from vecmill.functions.similarity import QueryBatch
 from vecmill.functions.text import present_text
@@ -28,6 +29,7 @@ from vecmill.operators.rows import per_column, spread
 from vecmill.session import materialize
 
 MAX_BROADCAST_QUERIES = 16_384
+MAX_BROADCAST_CANDIDATES = 4_096
 MAX_BROADCAST_TEXT_BYTES = 64 << 20
 BLOCK_ROWS = 16_384
 
@@ -93,6 +95,35 @@ def top_text_matches(queries: DataFrame, rows: DataFrame, model: BatchModel, k:
     return top_matches(with_text(queries), spread(with_text(rows)), k, model.load).where("cosine > 0")
 
 
+def with_nearest(
+    rows: DataFrame, candidates: DataFrame, k: int, max_broadcast_candidates: int = MAX_BROADCAST_CANDIDATES
+) -> DataFrame:
+    """Add ``nearest`` to rows with a unique ``id``, a ``vector`` and ``groups`` that hold at least one candidate.
+
+    It lists the labels and ``cosine`` of the ``k`` closest candidates, best first. Few candidates are sent to where
+    the rows lie, and many are matched with them block by block. Both ways score and break ties by the same code.
+    """
+    labels = _labels(candidates)
+    if candidates.count() > max_broadcast_candidates:
+        hits = match_many(rows.select(F.col("id").alias("query_id"), "vector", "groups"), candidates, k)
+        ranked = F.collect_list(F.struct("hit_rank", F.struct(*map(quoted, labels), "cosine").alias("hit")))
+        lists = hits.groupBy(F.col("query_id").alias("id")).agg(F.sort_array(ranked)["hit"].alias("nearest"))
+        return rows.join(lists, "id")
+
+    table = candidates.toArrow()
+    hit_type = StructType([candidates.schema[name] for name in labels]).add("cosine", "double").toNullable()
+
+    @F.arrow_udf(ArrayType(hit_type))
+    def nearest(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+        asking = QueryBatch(pa.table({"query_id": np.arange(len(vectors)), "groups": groups}), to_matrix(vectors))
+        hits = asking.best_hits(table, to_matrix(table["vector"]), labels, k)
+        fields = [hits[name].combine_chunks() for name in hit_type.names]
+        counts = np.bincount(hits["query_id"].to_numpy(), minlength=len(vectors))
+        return to_lists(pa.StructArray.from_arrays(fields, hit_type.names), counts)
+
+    return rows.withColumn("nearest", nearest("vector", "groups"))
+
+
 def match_few(
     queries: pa.Table, candidates: DataFrame, k: int, load: Callable[[], Encoder] = _stored_vectors
 ) -> DataFrame:

@@ -1,29 +1,66 @@
 """Sums over many vectors. Tasks add up their own share first, so the vectors themselves are never shuffled."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from vecmill.functions.matrices import from_matrix, tiles, to_matrix
 from vecmill.functions.names import named, quoted
 
 # Given a batch of vectors, return different row numbers of the total and what to add to these rows.
 Summary = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
+Prepare = Callable[[np.ndarray], np.ndarray]
 
+_KEYS_HELD = 4096
 
-def mean_vectors(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Return the number of vectors, ``size``, and their ``mean`` for each key."""
+
+def mean_vectors(
+    rows: DataFrame, keys: Sequence[str], column: str, size: Column | None = None, prepare: Prepare = np.asarray
+) -> DataFrame:
+    """Return the number of vectors, ``size``, and their ``mean`` for each key.
+
+    A row stands for ``size`` vectors, by default one. ``prepare`` is applied to each batch of vectors first.
+    """
     groups = list(map(quoted, keys))
-    by_position = (
-        rows.select(*groups, F.posexplode(named(column)).alias("_pos", "_element"))
-        .groupBy(*groups, "_pos")
-        .agg(F.count("*").alias("size"), F.avg("_element").alias("mean"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("_pos", "mean")))
-    return by_position.groupBy(*groups).agg(F.max("size").alias("size"), in_order.getField("mean").alias("mean"))
+    sized = rows.select(*groups, F.lit(1 if size is None else size).cast("long").alias("size"), named(column))
+    schema = StructType(sized.schema.fields[:-1]).add("mean", ArrayType(DoubleType())).toNullable()
+    partial_means = sized.mapInArrow(partial(_average, keys=list(keys), prepare=prepare), schema)
+    by_key = partial_means.repartition(*groups).sortWithinPartitions(*groups)
+    return by_key.mapInArrow(partial(_average, keys=list(keys), prepare=np.asarray), schema)
+
+
+def _average(batches: Iterator[pa.RecordBatch], keys: list[str], prepare: Prepare) -> Iterator[pa.RecordBatch]:
+    """Average rows of keys, size and vector in bounded memory. If they come sorted by key, each key gives one row."""
+
+    def means(sizes: pa.Table, sums: np.ndarray) -> list[pa.RecordBatch]:
+        return sizes.append_column("mean", from_matrix(sums / sizes["size"].to_numpy()[:, None])).to_batches()
+
+    held = None
+    for batch in filter(len, batches):
+        sizes = pa.table(batch.columns[:-1], names=[*keys, "size"])
+        sums = prepare(to_matrix(batch.columns[-1])) * sizes["size"].to_numpy()[:, None].astype(np.float64)
+        if held:
+            sizes, sums = pa.concat_tables([held[0], sizes]), np.vstack((held[1], sums))
+        held = sizes, sums = _add_by_key(sizes, sums, keys)
+        if len(sizes) > _KEYS_HELD:
+            yield from means(sizes[:-1], sums[:-1])
+            held = sizes[-1:], sums[-1:]
+    if held:
+        yield from means(*held)
+
+
+def _add_by_key(sizes: pa.Table, sums: np.ndarray, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """Add up the rows of each key, keeping the keys in the order in which they first appear."""
+    numbered = sizes.append_column("_place", pa.array(np.arange(len(sizes))))
+    totals = [("size", "sum"), ("_place", "list"), ("_place", "min")]
+    groups = numbered.group_by(keys, use_threads=False).aggregate(totals).sort_by("_place_min")
+    added = np.stack([sums[places].sum(axis=0) for places in groups["_place_list"].to_numpy()])
+    return groups.select([*keys, "size_sum"]).rename_columns(sizes.column_names), added
 
 
 def sum_summaries(vectors: DataFrame, summary: Summary, shape: tuple[int, int]) -> np.ndarray:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vecmill.operators.cells import Cells, fit_cells
+from vecmill.operators.cells import FAN_OUT, TRIAL_SEARCHES, Cells, fit_cells
 from vecmill.operators.keys import one_per_key
 from vecmill.operators.search import top_matches
 from vecmill.session import materialize
@@ -14,27 +14,28 @@ from vecmill.sources.files import write_parquet
 _SAFE_BREADTH = 32
 
 
-def build_index(vectors: DataFrame, path: str, k: int = 10, recall: float = 0.97) -> None:
+def build_index(
+    vectors: DataFrame,
+    path: str,
+    k: int = 10,
+    recall: float = 0.97,
+    fan_out: int = FAN_OUT,
+    trials: int = TRIAL_SEARCHES,
+) -> None:
     """Index rows of ``id`` and usable ``vector`` in a new folder. Copies of a row count once.
 
-    The index is tuned so that searches like the stored vectors find the share ``recall`` of their ``k`` nearest.
+    The index is tuned so that ``trials`` of the stored vectors find the share ``recall`` of their ``k`` nearest.
     """
-    spark = vectors.sparkSession
-    vectors = materialize(one_per_key(vectors.select("id", "vector"), "id"))
-    cells, trials = fit_cells(vectors, vectors.count())
-    placed = vectors.withColumn("cell", cells.home(F.col("vector")))
+    cells, placed = fit_cells(materialize(one_per_key(vectors.select("id", "vector"), "id")), fan_out)
     # Rebalancing keeps a cell together but splits an outsized one. Parquet's statistics then let searches skip cells.
     write_parquet(placed.hint("rebalance", "cell").sortWithinPartitions("cell"), f"{path}/vectors")
-    stored = spark.read.schema(placed.schema).parquet(f"{path}/vectors")
-    write_parquet(cells.calibrated(stored, trials, k, recall).to_frame(spark), f"{path}/cells")
+    write_parquet(cells.calibrated(placed, k, recall, trials).to_frame(), f"{path}/cells")
 
 
 def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """Return ``k`` hits for each ``query_id`` and usable ``vector``, with their true cosine, from nearby cells only."""
     cells, vectors = Cells.from_frame(spark.read.parquet(f"{path}/cells")), spark.read.parquet(f"{path}/vectors")
-    if not len(cells.centres):
-        return top_matches(queries, vectors.drop("cell"), k)
     # Stored vectors may have much closer neighbours than a real search has, and so make it look too easy.
-    min_cells = min(math.isqrt(len(cells.centres)) + 1, _SAFE_BREADTH)
-    routed = queries.withColumn("groups", cells.nearby(F.col("vector"), k, min_cells))
+    min_cells = min(math.isqrt(cells.levels[-1].count) + 1, _SAFE_BREADTH)
+    routed = materialize(cells.with_groups(queries.withColumn("id", F.col("query_id")), k, min_cells))
     return top_matches(routed, vectors.withColumnRenamed("cell", "group"), k)
