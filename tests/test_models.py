@@ -111,10 +111,17 @@ def test_hosted_requests_stay_within_the_limits(packed):
     assert service.requests == [["a", "b b"], ["c"], ["dddddd"], ["e"]]
 
 
-def test_a_long_text_is_sent_whole_in_pieces():
+def test_a_long_text_is_sent_whole():
     service = Service()
-    assert ask(service, ["aa bbbbbbb"], max_text_chars=5) == [[(3 * 3 + 5 * 5 + 2 * 2) / 10, 1]]
+    assert ask(service, ["a", "b " * 50_000]) == [[1, 1], [100_000, 50_000]]
+
+
+def test_a_long_text_is_sent_in_pieces_on_request():
+    service = Service()
+    [vector] = ask(service, ["aa bbbbbbb"], max_text_chars=5)
     assert service.requests == [["aa ", "bbbbb", "bb"]]
+    assert vector[0] / vector[1] == pytest.approx((3 * 3 + 5 * 5 + 2 * 2) / 10)
+    assert np.hypot(*vector) == pytest.approx(sum(size * np.hypot(size, 1) for size in (3, 5, 2)) / 10)
 
 
 def test_only_passing_trouble_is_retried():

@@ -21,9 +21,17 @@ class TextModel(ABC):
 
     dim: int = DIM
 
+    @property
+    def identity(self) -> str:
+        """Tells this model from any whose vectors must not be mixed with its own. Extend it by a model's revision."""
+        return f"{type(self).__qualname__} {self.dim}"
+
     @abstractmethod
-    def embed(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-        """Add, under each name in ``texts``, the vector of that text. Null text gives a null vector."""
+    def embed(self, rows: DataFrame, texts: Mapping[str, Column], max_rows: int | None = None) -> DataFrame:
+        """Add, under each name in ``texts``, the vector of that text. Null text gives a null vector.
+
+        A model that is called in batches gets the texts of at most ``max_rows`` rows at a time.
+        """
 
 
 class BatchModel(TextModel):
@@ -40,15 +48,15 @@ class BatchModel(TextModel):
     def load(self) -> Encoder:
         """Called on the executor. Return a function from non-null texts to a matrix with a row for each."""
 
-    def embed(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
-        names = list(texts)
+    def embed(self, rows: DataFrame, texts: Mapping[str, Column], max_rows: int | None = None) -> DataFrame:
+        names, window_rows = list(texts), min(self.window_rows, max_rows or self.window_rows)
 
         @F.arrow_udf(StructType([StructField(name, ArrayType(FloatType(), containsNull=False)) for name in names]))
         def embed_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encode = self.load()
             for batch in batches:
-                for start in range(0, len(batch), self.window_rows):
-                    columns = batch.slice(start, self.window_rows).flatten()
+                for start in range(0, len(batch), window_rows):
+                    columns = batch.slice(start, window_rows).flatten()
                     yield pa.StructArray.from_arrays(self._embed_window(encode, columns), names)
 
         # The optimizer may evaluate a deterministic function twice, which would double the model's bill.

@@ -15,6 +15,7 @@ from urllib.error import HTTPError
 import numpy as np
 import pyarrow as pa
 
+from vecmill.functions.matrices import unit_rows
 from vecmill.functions.vectors import DIM
 from vecmill.models.base import BatchModel, Encoder
 
@@ -43,17 +44,18 @@ class HostedModel(BatchModel):
     Vectors are asked for as base64 of 32-bit floats, a quarter of the size of a list of numbers, and taken either way.
 
     Each task keeps up to ``parallel_requests`` requests open. A request that meets a rate limit or passing
-    trouble is repeated after a growing, jittered pause; any other error fails the task. A text longer than
-    ``max_text_chars`` is sent in pieces and gets their mean vector, weighted by length, so that the service
-    never cuts it. ``headers`` is called on the executor before each attempt, which keeps credentials out of
-    the job's plan and lets them be renewed.
+    trouble is repeated after a growing, jittered pause; any other error fails the task. ``headers`` is called on the
+    executor before each attempt, which keeps credentials out of the job's plan and lets them be renewed.
+
+    Texts are sent whole. For a service that would cut or refuse long ones, set ``max_text_chars``: a longer text is
+    then sent in pieces, and gets the mean direction and the mean length of their vectors, weighted by their sizes.
     """
 
     url: str
     name: str
     dim: int = DIM
     headers: Callable[[], Mapping[str, str]] = dict
-    max_text_chars: int = 6_000
+    max_text_chars: int | None = None
     max_request_texts: int = 128
     max_request_chars: int = 60_000
     parallel_requests: int = 4
@@ -62,6 +64,10 @@ class HostedModel(BatchModel):
     window_rows: int = 8192
     transport: Transport = post
 
+    @property
+    def identity(self) -> str:
+        return f"{super().identity} {self.url} {self.name} {self.max_text_chars}"
+
     def load(self) -> Encoder:
         return self._encode
 
@@ -70,14 +76,17 @@ class HostedModel(BatchModel):
         pieces = [piece for own in pieces_by_text for piece in own]
         with ThreadPoolExecutor(self.parallel_requests) as pool:
             vectors = np.concatenate(list(pool.map(self._ask, self._requests(pieces))))
+        if len(pieces) == len(texts):
+            return vectors
         starts = np.cumsum([0, *map(len, pieces_by_text)])[:-1]
         weights = np.array([[max(len(piece), 1)] for piece in pieces])
-        return np.add.reduceat(vectors * weights, starts) / np.add.reduceat(weights, starts)
+        lengths = np.add.reduceat(np.linalg.norm(vectors, axis=1, keepdims=True) * weights, starts)
+        return unit_rows(np.add.reduceat(vectors * weights, starts)) * lengths / np.add.reduceat(weights, starts)
 
     def _pieces(self, text: str) -> list[str]:
         """Cut a text to the service's limit, after a space where there is one."""
         pieces, start = [], 0
-        while len(text) - start > self.max_text_chars:
+        while self.max_text_chars and len(text) - start > self.max_text_chars:
             limit = start + self.max_text_chars
             end = text.rfind(" ", start, limit) + 1 or limit
             pieces.append(text[start:end])

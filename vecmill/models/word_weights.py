@@ -10,7 +10,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.functions.matrices import to_matrix
+from vecmill.functions.matrices import from_matrix, to_matrix
 from vecmill.functions.names import named
 from vecmill.functions.vectors import DIM, VECTOR, is_valid
 from vecmill.models.base import BatchModel, Encoder, TextModel
@@ -19,6 +19,8 @@ from vecmill.operators.vector_sums import mean_vectors
 from vecmill.session import materialize
 
 MAX_BROADCAST_BYTES = 256 << 20
+SHARD_BYTES = 128 << 20
+BLOCK_ROWS = 4096
 
 
 class WordWeightsModel(TextModel):
@@ -26,7 +28,10 @@ class WordWeightsModel(TextModel):
 
     ``weights`` has one row per ``token`` with its ``weights``. Damaged entries are ignored, but a model
     whose entries all have another length than ``dim`` is refused. A model of up to ``max_broadcast_bytes``
-    is sent to the executors and costs no shuffle; a larger one is joined to the texts' tokens.
+    is sent to the executors and costs no shuffle.
+
+    A larger model is cut into shards, and the rows into blocks. Each block is sent the weights that it needs of each
+    shard, once, and adds them up for its texts there. So a frequent token costs one vector per block.
     """
 
     def __init__(self, weights: DataFrame, dim: int = DIM, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
@@ -34,30 +39,43 @@ class WordWeightsModel(TextModel):
             F.count("weights").alias("entries"),
             F.count_if(F.size("weights") == dim).alias("fitting"),
             F.sum(F.octet_length("token") + 4 * dim).alias("bytes"),
+            F.bit_xor(F.xxhash64("token", "weights")).alias("checksum"),
         ).first()
         if size.entries and not size.fitting:
             raise ValueError(f"the target needs vectors of {dim} elements, and the model has none of that length")
-        self.dim = dim
+        self.dim, self._checksum, self._shards = dim, size.checksum, (size.bytes or 0) // SHARD_BYTES + 1
         self._weights = weights.where(F.col("token").isNotNull() & is_valid(F.col("weights"), dim))
         self._in_memory = None
         if (size.bytes or 0) <= max_broadcast_bytes:
             table = self._weights.select("token", F.col("weights").cast(VECTOR)).toArrow()
             self._in_memory = _InMemoryWeights(weights.sparkSession.sparkContext.broadcast(table), dim)
 
-    def embed(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    @property
+    def identity(self) -> str:
+        return f"{super().identity} {self._checksum}"
+
+    def embed(self, rows: DataFrame, texts: Mapping[str, Column], max_rows: int | None = None) -> DataFrame:
         if self._in_memory is not None:
-            return self._in_memory.embed(rows, texts)
-        return self._embed_by_join(rows, texts)
+            return self._in_memory.embed(rows, texts, max_rows)
+        return self._embed_in_shards(rows, texts)
 
-    def _embed_by_join(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
+    def _embed_in_shards(self, rows: DataFrame, texts: Mapping[str, Column]) -> DataFrame:
         tagged = materialize(rows.withColumns({**texts, "_row": F.monotonically_increasing_id()}))
-        tokens = tagged.select("_row", F.posexplode(F.array(*map(named, texts))).alias("slot", "text")).select(
-            "_row", "slot", F.explode(token_list(F.col("text"))).alias("token")
+        tokens = (
+            tagged.select("_row", F.posexplode(F.array(*map(named, texts))).alias("slot", "text"))
+            .select("_row", "slot", F.explode(token_list(F.col("text"))).alias("token"))
+            .withColumn("block", F.expr(f"_row div {BLOCK_ROWS}"))
+            .withColumn("shard", F.pmod(F.xxhash64("token"), F.lit(self._shards)))
+        )
+        needed = tokens.select("block", "shard", "token").distinct().join(self._weights.hint("merge"), "token")
+        entries = needed.selectExpr("block AS wanted_by", "shard AS held_in", "token AS word", "weights")
+        partial_means = (
+            tokens.groupBy("block", "shard")
+            .cogroup(entries.groupBy("wanted_by", "held_in"))
+            .applyInArrow(_average_shard, "_row long, slot int, known long, weights array<double>")
         )
-        # Both sides come straight from a shuffle, which lets adaptive execution split frequent tokens.
-        weighted = tokens.join(self._weights.hint("merge"), "token")
         means = (
-            mean_vectors(weighted, ["_row", "slot"], "weights")
+            mean_vectors(partial_means, ["_row", "slot"], "weights", size=F.col("known"))
             .groupBy("_row")
             .agg(F.map_from_entries(F.collect_list(F.struct("slot", F.col("mean").cast(VECTOR)))).alias("_means"))
         )
@@ -79,17 +97,33 @@ class _InMemoryWeights(BatchModel):
         weights = to_matrix(self.table.value["weights"])
 
         def encode(texts: pa.Array) -> np.ndarray:
-            owners, tokens = split_tokens(texts)
-            entries = pc.index_in(tokens, value_set=vocabulary).fill_null(-1).to_numpy()
-            known = entries >= 0
-            pairs, counts = np.unique(owners[known] * len(vocabulary) + entries[known], return_counts=True)
-            owners, entries = np.divmod(pairs, len(vocabulary))
-            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-
-            sums = np.zeros((len(texts), self.dim))
-            for row in np.unique(owners):
-                own = slice(bounds[row], bounds[row + 1])
-                sums[row] = counts[own] @ weights[entries[own]]
-            return sums / np.maximum(np.bincount(owners, weights=counts, minlength=len(texts)), 1)[:, None]
+            return _average_weights(*split_tokens(texts), len(texts), vocabulary, weights)[1]
 
         return encode
+
+
+def _average_shard(tokens: pa.Table, entries: pa.Table) -> pa.Table:
+    """Return, for each text of a block, how many of its tokens a shard knows and the mean of their weights."""
+    tokens = tokens.sort_by([("_row", "ascending"), ("slot", "ascending")])
+    is_first = (np.diff(tokens["_row"], prepend=-1) != 0) | (np.diff(tokens["slot"], prepend=-1) != 0)
+    texts, weights = tokens.select(["_row", "slot"]).filter(is_first), to_matrix(entries["weights"])
+    known, means = _average_weights(is_first.cumsum() - 1, tokens["token"], len(texts), entries["word"], weights)
+    return pa.table([*texts.columns, known, from_matrix(means)], ["_row", "slot", "known", "weights"]).filter(known > 0)
+
+
+def _average_weights(
+    owners: np.ndarray, tokens: pa.Array, texts: int, vocabulary: pa.Array, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return the number of known tokens in each of ``texts`` and the mean of their weights, or zeros."""
+    entries = pc.index_in(tokens, value_set=vocabulary).fill_null(-1).to_numpy()
+    is_known = entries >= 0
+    known = np.bincount(owners[is_known], minlength=texts)
+    pairs, counts = np.unique(owners[is_known] * len(vocabulary) + entries[is_known], return_counts=True)
+    owners, entries = np.divmod(pairs, len(vocabulary))
+    bounds = np.searchsorted(owners, np.arange(texts + 1))
+
+    sums = np.zeros((texts, weights.shape[1]))
+    for row in np.flatnonzero(known):
+        own = slice(bounds[row], bounds[row + 1])
+        sums[row] = counts[own] @ weights[entries[own]]
+    return known, sums / np.maximum(known, 1)[:, None]

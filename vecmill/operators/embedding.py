@@ -17,11 +17,15 @@ from vecmill.operators.rules import REFUSAL, bad_vector, screen
 
 @dataclass(frozen=True)
 class Embedding:
-    """Which text columns get a vector each, from which model, and which values count as missing text."""
+    """Which text columns get a vector each, from which model, and which values count as missing text.
+
+    ``max_rows`` limits how many rows a task hands to the model at a time.
+    """
 
     columns: Sequence[str]
     model: TextModel = field(default_factory=HashingModel)
     missing: Sequence[str] = MISSING_TEXTS
+    max_rows: int | None = None
 
     def __post_init__(self):
         if isinstance(self.columns, str) or not self.columns or len(set(self.columns)) < len(self.columns):
@@ -31,6 +35,11 @@ class Embedding:
     def dim(self) -> int:
         return self.model.dim
 
+    @property
+    def identity(self) -> list:
+        """All that decides which vectors a row gets, as JSON values."""
+        return [list(self.columns), self.model.identity, sorted(self.missing)]
+
     def vector_fields(self) -> list[StructField]:
         """The columns that a target needs for the vectors, in the order of ``columns``."""
         return [vector_field(vector_column(name), self.dim) for name in self.columns]
@@ -75,7 +84,7 @@ def with_model_inputs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def with_model_outputs(rows: DataFrame, embedding: Embedding) -> DataFrame:
     """Add ``c_embedding`` for each text column ``c``: the model's answer, also where the text is missing."""
     inputs = {model_column(name): named(model_column(name)) for name in embedding.columns}
-    return embedding.model.embed(with_model_inputs(rows, embedding.columns), inputs)
+    return embedding.model.embed(with_model_inputs(rows, embedding.columns), inputs, embedding.max_rows)
 
 
 def with_vectors(rows: DataFrame, embedding: Embedding) -> DataFrame:
@@ -84,14 +93,15 @@ def with_vectors(rows: DataFrame, embedding: Embedding) -> DataFrame:
     This equals ``with_model_outputs`` followed by ``mask_missing``, but missing texts are never sent.
     """
     require_text_columns(rows.schema, embedding.columns)
-    return embedding.model.embed(rows, {vector_column(name): embedding.text(name) for name in embedding.columns})
+    texts = {vector_column(name): embedding.text(name) for name in embedding.columns}
+    return embedding.model.embed(rows, texts, embedding.max_rows)
 
 
 def embed_where(rows: DataFrame, embedding: Embedding, conditions: Mapping[str, Column]) -> DataFrame:
     """Replace the stored vector of each text column where its condition holds. The model sees no other texts."""
     texts = {model_column(name): F.when(condition, named(name)) for name, condition in conditions.items()}
     vectors = {old: F.coalesce(named(new), named(old)) for new, old in stored_names(list(conditions)).items()}
-    return embedding.model.embed(rows, texts).withColumns(vectors).drop(*texts)
+    return embedding.model.embed(rows, texts, embedding.max_rows).withColumns(vectors).drop(*texts)
 
 
 def stored_names(columns: Sequence[str]) -> dict[str, str]:
