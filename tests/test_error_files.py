@@ -51,14 +51,51 @@ def test_files_of_one_document_are_read_whole_and_bad_ones_do_no_harm(spark, tmp
     document = json.dumps({"error_message": "lost", "records": [{"id": 1}]}, indent=2)
     (folder / "errors-at-2025-02-03_04-05-06-000007.json").write_text(document)
     (folder / "cut.json").write_text(document[:-3])
+    (folder / "empty 100%.json").touch()
     (folder / "bytes.json").write_bytes(b"\xff\xfe\x00")
     parsed = parse_error_files(read_error_folder(spark, tmp_path), StructType.fromDDL("id long"))
     assert bag(parsed.withColumn("time", F.col("failed_at").cast("string")), "job_name", "time", "record.id") == {
         ("old job+1", "2025-02-03 04:05:06.000007", 1): 1,
-        ("old job+1", None, None): 2,
+        ("old job+1", None, None): 3,
     }
 
 
+def test_readers_follow_the_strict_rule_where_sparks_parser_does_not(spark):
+    expected = {
+        '{"records": [{"id": 1, "x": +INF}]}': (False, None),
+        '{"records": [{"id": 1, "x": -INF}]}': (False, None),
+        '{"records": [{"id": 1, "x": +Infinity}]}': (False, None),
+        '{"records": [{"id": 2, "x": [-Infinity, NaN, "+INF"]}]}': (True, 2),
+        '{"records":[{"id":4}],"records":5}': (False, None),
+        '{"records":5,"records":[{"id":4}]}': (True, 4),
+        '{"records":[{"id":3,"id":"x"}]}': (True, None),
+        '{"records":[{"id":3,"\\u0069d":null}]}': (True, None),
+        '{"records":[{"id":5,"x":{"id":6}}]}': (True, 5),
+        '{"records":[{"x":' + "9" * 1200 + ',"id":7}]}': (True, 7),
+        '{"records":[{"id":' + "9" * 5000 + "}]}": (True, None),
+        '{"records":[{"id":8},5]}': (False, None),
+        '{"records":[[{"id":8}]]}': (False, None),
+    }
+    files = frame(spark, "file_path string, file_text string", [("a", text) for text in expected])
+    parsed = parse_error_files(files, StructType.fromDDL("id long")).select("file_text", "readable", "record.id")
+    assert {row.file_text: row[1:] for row in parsed.collect()} == expected
+
+
+def test_a_replay_rejects_values_that_would_pass_only_as_nulls(spark, target):
+    target.table.recreate(StructType.fromDDL(STORED_ITEM))
+    cases = [
+        ({"name": "a", "name_embedding": [1, "a", 3]}, "rejected"),
+        ({"name_embedding": ["a", {"id": 99}, [2]], "name": "a"}, "rejected"),
+        ({"name": "a", "name_embedding": "oops"}, "rejected"),
+        ({"size": -99999999999}, "rejected"),
+        ({"name": "None", "name_embedding": "oops"}, "inserted"),
+        ({"name": "a", "name_embedding": None, "size": None}, "inserted"),
+    ]
+    texts = [(f"{key}", json.dumps({"records": [record | {"id": key}]})) for key, (record, _) in enumerate(cases)]
+    outcomes = replay_errors(frame(spark, "file_path string, file_text string", texts), target, NAME, "id")
+    assert bag(outcomes, "id", "outcome") == {(key, outcome): 1 for key, (_, outcome) in enumerate(cases)}
+
+
 def test_rows_refused_by_a_refresh_are_replayed_once_without_the_model(spark, target, tmp_path):
     refresh_table(frame(spark, ITEM, [(1, "a", 1), (2, "b c", -1), (None, "d", -1)]), target, NAME)
     files, model = read_error_folder(spark, tmp_path / "errors"), WatchedModel(tmp_path)
@@ -114,3 +151,9 @@ def test_export_fields_take_only_values_of_their_own_kind(spark):
     lines = frame(spark, "line_text string", [('[{"a": 1, "b": true, "c": 127}, {"a": "1", "b": 1, "c": 128}]',)])
     parsed = parse_export_lines(lines, StructType.fromDDL("a double, b boolean, c tinyint"))
     assert bag(parsed.select(F.inline("records"))) == {(1.0, True, 127): 1, (None, None, None): 1}
+
+
+def test_an_export_text_takes_all_digits_of_an_integer(spark):
+    lines = frame(spark, "line_text string", [('{"name": ' + "7" * 4301 + "}",)])
+    parsed = parse_export_lines(lines, StructType.fromDDL("name string"))
+    assert bag(parsed.select(F.inline("records"))) == {("7" * 4301,): 1}

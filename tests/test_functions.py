@@ -110,3 +110,16 @@ def test_strict_normalising_fails_on_malformed_text_but_not_on_null(spark):
 def test_an_unpaired_surrogate_does_not_fail_the_job(spark):
     rows = extract_json_text(frame(spark, "text string", [('{"a": "x\\ud800"}',)]), "text", "a")
     assert rows.first().a == "x?"
+
+
+def test_integers_keep_all_their_digits(spark):
+    digits = "7" * 4301
+    rows = frame(spark, "text string", [('{"a":"x","b":-' + digits + "}",)])
+    assert normalize_json_column(rows, "text").first().normalized == '{"a": "x", "b": -' + digits + "}"
+    assert extract_json_text(rows, "text", "a").first().a == "x"
+
+
+def test_vector_elements_may_have_any_number_of_digits(spark):
+    long = "0.5" + "0" * 1200
+    texts = [f" [ {long} ,\n-2E0]\n", f"[{long},]", f"[{long}, 01]", f"[{long}, .5]", f"[{long} 1]"]
+    assert evaluate(spark, "string", texts, from_text) == [[0.5, -2.0], None, None, None, None]

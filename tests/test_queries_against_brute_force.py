@@ -141,7 +141,7 @@ def test_files_on_disk_give_what_their_tables_do(spark, small_data, tmp_path):
 
     for row in table_rows(small_data, "error_files"):
         (tmp_path / row["file_path"]).parent.mkdir(parents=True, exist_ok=True)
-        (tmp_path / row["file_path"]).write_text(row["file_text"] or " ")
+        (tmp_path / row["file_path"]).write_text(row["file_text"] or "")
     from_files = dead_letters.read_dead_letters(spark, small_data, error_path=str(tmp_path / "errors"))
     assert bag(from_files.drop("file_path")) == bag(dead_letters.read_dead_letters(spark, small_data).drop("file_path"))
 

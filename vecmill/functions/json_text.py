@@ -1,18 +1,32 @@
 """Strict handling of JSON held in text columns.
 
 Spark's JSON functions ignore trailing text, lose the spelling of numbers and the order of members, and turn
-any value into a string when asked for one. Validity and typed parsing are built on them all the same.
-What depends on a value's exact type or spelling goes through Python's ``json`` module, an Arrow batch at a time.
+any value into a string when asked for one. Validity and typed parsing are built on them all the same. What they may
+read wrongly, and what depends on a value's exact type or spelling, goes through ``decode``, an Arrow batch at a time.
+So there is one rule for what is JSON: the standard's grammar, with bare NaN, Infinity and -Infinity.
 """
 
 import json
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+# Options with which written JSON keeps its nulls, and times their microseconds.
+LOSSLESS = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+# If a schema has a string field of this name, it is set where some member does not fit its type.
+MISFIT = "_misfit"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true", "columnNameOfCorruptRecord": MISFIT}
 
 
 def is_json_object(text: Column) -> Column:
@@ -31,12 +45,36 @@ def parse_json_object(text: Column, schema: StructType) -> Column:
     return F.from_json(F.when(is_json_object(text), text), schema, _STRICT)
 
 
-def decode(text: str | None) -> tuple[bool, object]:
-    """Parse one text in Python. Return whether it is one whole JSON value, and that value."""
+def may_be_misread(text: Column, keys: Sequence[str]) -> Column:
+    """True for a text that Spark accepts but may read otherwise than ``decode``, and for a few harmless ones.
+
+    It has one of Spark's own spellings of infinity, one of ``keys`` twice, or an escape that could hide such a key.
+    """
+    pattern = '"(?:' + "|".join(map(re.escape, keys)) + r')"(?=[ \t\r\n]*+:)'
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    repeats = F.exists(F.array(found), lambda members: F.size(members) > F.size(F.array_distinct(members)))
+    escapes = text.contains("\\u") & text.rlike(r"\\u00[2-7]" if all(map(str.isascii, keys)) else r"\\u")
+    return text.contains("INF") | text.contains("+Infinity") | escapes | repeats
+
+
+@contextmanager
+def integers_of_any_length() -> Iterator[None]:
+    """Lift Python's limit on the digits of an integer that is read from or turned into text."""
+    limit = sys.get_int_max_str_digits()
+    sys.set_int_max_str_digits(0)
+    try:
+        yield
+    finally:
+        sys.set_int_max_str_digits(limit)
+
+
+def decode(text: str | None, **options) -> tuple[bool, object]:
+    """Parse one text, with the ``options`` of ``json.loads``. Return whether it is one whole JSON value, and that."""
     if text is None:
         return False, None
     try:
-        return True, json.loads(text)
+        with integers_of_any_length():
+            return True, json.loads(text, **options)
     except (ValueError, RecursionError):
         return False, None
 
@@ -52,7 +90,8 @@ def normalized_json(text: Column) -> Column:
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array) -> pa.Array:
         values = map(decode, texts.to_pylist())
-        return pa.array([json.dumps(value) if whole else None for whole, value in values], pa.string())
+        with integers_of_any_length():
+            return pa.array([json.dumps(value) if whole else None for whole, value in values], pa.string())
 
     return rewrite(text)
 

@@ -10,6 +10,7 @@ DIM = 768
 VECTOR = ArrayType(FloatType())
 
 _ONE_LIST_OF_NUMBERS = r"\A[ \t\r\n]*+\[[-+0-9.eE, \t\r\n]*+\][ \t\r\n]*+\z"
+_ONE_NUMBER = r"\A-?(0|[1-9][0-9]*+)(\.[0-9]++)?([eE][-+]?[0-9]++)?\z"
 
 
 def vector_field(name: str, dim: int = DIM) -> StructField:
@@ -56,4 +57,10 @@ def from_trusted_text(text: Column) -> Column:
 def from_text(text: Column) -> Column:
     """The numbers of a text that is one whole JSON list of numbers, and otherwise null."""
     # The JSON parser alone would let trailing text, nulls and quoted words such as "NaN" pass.
-    return F.when(text.rlike(_ONE_LIST_OF_NUMBERS), from_trusted_text(text))
+    return F.when(text.rlike(_ONE_LIST_OF_NUMBERS), F.coalesce(from_trusted_text(text), _number_by_number(text)))
+
+
+def _number_by_number(text: Column) -> Column:
+    """The slow way to read a list of numbers, for when the JSON parser gives up, as it does beyond 1,000 digits."""
+    numbers = F.split(F.btrim(text, F.lit("[] \t\r\n")), r"[ \t\r\n]*+,[ \t\r\n]*+")
+    return F.when(F.forall(numbers, lambda number: number.rlike(_ONE_NUMBER)), numbers.try_cast(VECTOR))

@@ -1,5 +1,8 @@
 """Error documents: making them from refused rows, reading them back and summing them up."""
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -13,7 +16,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from vecmill.functions.json_text import parse_json_object
+from vecmill.functions.json_text import MISFIT, decode, may_be_misread, parse_json_object
 from vecmill.functions.names import model_column, named, quoted, vector_column
 from vecmill.functions.text import spell
 from vecmill.operators.rows import with_costly_column
@@ -23,6 +26,8 @@ from vecmill.operators.rules import REFUSAL
 _SPELLED_TYPES = (DecimalType, DateType, TimestampType, TimestampNTZType)
 _TIME_IN_PATH = r"-at-((?!0000)\d{4}-\d\d-\d\d)_(\d\d)-(\d\d)-(\d\d)-(\d{6})\.json\z"
 _CODE_IN_MESSAGE = "SQLSTATE ([0-9A-Z]{5})"
+# Spark's parser gives up on the whole document at a longer integer.
+_MAX_DIGITS = 1000
 
 
 def record_names(columns: list[str]) -> dict[str, str]:
@@ -63,8 +68,8 @@ def parse_error_files(files: DataFrame, record_schema: StructType) -> DataFrame:
     Adds ``job_name`` and ``failed_at`` from the path, and ``readable``: whether the text is one whole JSON object
     with exactly one record. ``error_message`` and ``record`` are null for other files, whose ``error_code`` is
     ``unreadable``. Only the fields of ``record_schema`` are decoded, so leave out the vectors unless they are needed.
+    A field is null if it is absent or does not fit its type, and ``unparsable`` names those of the second kind.
     """
-    document = parse_json_object(F.col("file_text"), document_schema(record_schema))
     record = F.get("_document.records", 0)
     readable = F.size("_document.records").eqNullSafe(1) & record.isNotNull()
     message = F.col("_document.error_message")
@@ -77,12 +82,49 @@ def parse_error_files(files: DataFrame, record_schema: StructType) -> DataFrame:
         "error_message": F.when(readable, message),
         "record": F.when(readable, record.try_cast(record_schema.toNullable())),
     }
-    return with_costly_column(files, "_document", document).withColumns(details).drop("_document")
+
+    def if_unparsable(name: str) -> Column:
+        is_given = record[name].isNotNull() | F.array_contains("_strict.given", name)
+        return F.when(F.col("readable") & is_given & F.col("record")[name].isNull(), name)
+
+    unparsable = F.array_compact(F.array(*map(if_unparsable, record_schema.names)))
+    parsed = _with_document(files, record_schema).withColumns(details).withColumn("unparsable", unparsable)
+    return parsed.drop("_document", "_strict")
+
+
+def _with_document(files: DataFrame, record_schema: StructType) -> DataFrame:
+    """Add the typed ``_document``. Texts that Spark refuses or may misread are first rewritten by the strict parser."""
+    text, names = F.col("file_text"), record_schema.names
+    schema = document_schema(record_schema).add(MISFIT, "string")
+
+    @F.arrow_udf("text string, given array<string>")
+    def rewrite(texts: pa.Array) -> pa.Array:
+        rewritten = [_plain_document(each, names) for each in texts.to_pylist()]
+        return pa.array(rewritten, pa.struct({"text": pa.string(), "given": pa.list_(pa.string())}))
+
+    fails = F.col("_lenient.records").isNull() | F.col(f"_lenient.{MISFIT}").isNotNull()
+    is_doubtful = fails | may_be_misread(text, ["error_message", "records", *names])
+    strict = rewrite(F.when(is_doubtful, F.make_valid_utf8(text)))
+    parsed = with_costly_column(files, "_lenient", parse_json_object(text, schema)).withColumn("_strict", strict)
+    reparsed = parse_json_object(F.col("_strict.text"), schema)
+    document = F.when(F.col("_strict").isNull(), F.col("_lenient")).otherwise(reparsed)
+    return with_costly_column(parsed, "_document", document).drop("_lenient")
+
+
+def _plain_document(text: str | None, names: list[str]) -> tuple[str | None, list[str]] | None:
+    """Spell a document so that Spark reads it rightly, or as null if it is unreadable, and list its non-null fields."""
+    if text is None:
+        return None
+    match decode(text, parse_int=lambda digits: int(digits) if len(digits) < _MAX_DIGITS else digits):
+        case True, {"records": [dict(record)]} as document:
+            given = {name: record[name] for name in names if record.get(name) is not None}
+            return json.dumps({"error_message": document.get("error_message"), "records": [given]}), list(given)
+    return None, []
 
 
 def parse_error_keys(files: DataFrame, key: StructField) -> DataFrame:
     """Like ``parse_error_files``, but decode only the record's key and give it as a column of its own."""
-    return parse_error_files(files, StructType([key])).select("*", "record.*").drop("record")
+    return parse_error_files(files, StructType([key])).select("*", "record.*").drop("record", "unparsable")
 
 
 def summarize_errors(files: DataFrame, key: StructField) -> DataFrame:

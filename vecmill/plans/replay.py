@@ -1,10 +1,13 @@
 """Giving refused rows another try, with the vectors that were saved with them."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from vecmill.functions.names import named, quoted
+from vecmill.functions.names import model_column, named, quoted
 from vecmill.operators.embedding import Embedding, screen_model_outputs
 from vecmill.operators.error_documents import parse_error_files, parse_error_keys, record_names
 from vecmill.operators.keys import broadcast_if_few, latest_per_key
@@ -28,13 +31,15 @@ def replay_errors(files: DataFrame, target: Target, embedding: Embedding, key: s
 
     names = record_names(version.schema.names)
     record_schema = StructType([StructField(names.get(each.name, each.name), each.dataType) for each in version.schema])
-    records = parse_error_files(files, record_schema).select("record.*", F.col("file_path").alias("_file_path"))
+    parsed = parse_error_files(files, record_schema)
+    records = parsed.selectExpr("record.*", "file_path AS _file_path", "unparsable AS _unparsable")
     latest = materialize(latest_per_key(records.where(named(key).isNotNull()), [key], "_file_path"))
     replayed_keys = broadcast_if_few(latest.select(quoted(key)))
     # Spark applies a broadcast join before the distinct, and a shuffled one after it, when the copies are gone.
     present = table.read(version).select(quoted(key)).distinct().join(replayed_keys, key, "left_semi")
 
-    screened = screen_model_outputs(target.screen(latest.join(present, key, "left_anti")), embedding)
+    legible = screen(latest.join(present, key, "left_anti"), _illegible(version.schema.names, target, embedding))
+    screened = screen_model_outputs(target.screen(legible.drop("_unparsable")), embedding)
     written = target.write(screened)
     if written.accepted:
         table.publish(version.with_rows(written.accepted))
@@ -49,3 +54,13 @@ def replay_errors(files: DataFrame, target: Target, embedding: Embedding, key: s
         .unionByName(outcome(latest.join(present, key, "left_semi"), "present"), allowMissingColumns=True)
         .withColumnRenamed("_file_path", "file_path")
     )
+
+
+def _illegible(columns: list[str], target: Target, embedding: Embedding) -> Iterator[Column]:
+    """Refuse unparsable values that would pass only because they read as null: checked ones and needed vectors."""
+    conditions = " ".join(check.condition for check in target.checks)
+    checked = [name for name in columns if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", conditions, re.IGNORECASE)]
+    matters = dict.fromkeys(checked, F.lit(True))
+    matters |= {model_column(name): embedding.has_text(name) for name in embedding.columns}
+    for name, condition in matters.items():
+        yield refusal(condition & F.array_contains("_unparsable", name), BAD_DATA, f"{name} does not fit its type")

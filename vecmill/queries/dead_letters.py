@@ -53,16 +53,23 @@ def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_errors(load(spark, data_dir, "error_files"), KEY)
 
 
+def _unparsable_sql(member: str, value: str) -> str:
+    return f"((record ->> '{member}') IS NOT NULL AND {value} IS NULL)"
+
+
 REPLAY_OUTCOMES_SQL = f"""
 WITH latest AS (
     SELECT id, file_path, try_cast(record ->> 'employees' AS INT) AS employees,
-           CASE WHEN {has_text("(record ->> 'col1')")} THEN try_cast(record -> 'col1_embedding' AS FLOAT[]) END AS v1,
-           CASE WHEN {has_text("(record ->> 'col2')")} THEN try_cast(record -> 'col2_embedding' AS FLOAT[]) END AS v2
+           {has_text("(record ->> 'col1')")} AS has1, {has_text("(record ->> 'col2')")} AS has2,
+           CASE WHEN has1 THEN try_cast(record -> 'col1_embedding' AS FLOAT[]) END AS v1,
+           CASE WHEN has2 THEN try_cast(record -> 'col2_embedding' AS FLOAT[]) END AS v2,
+           {_unparsable_sql("employees", "employees")} OR has1 AND {_unparsable_sql("col1_embedding", "v1")}
+               OR has2 AND {_unparsable_sql("col2_embedding", "v2")} AS illegible
     FROM {ERROR_FILES} WHERE id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY file_path DESC) = 1)
 SELECT id, file_path,
        CASE WHEN present THEN 'present'
-            WHEN employees < 0 OR NOT {is_storable("v1")} OR NOT {is_storable("v2")} THEN 'rejected'
+            WHEN illegible OR employees < 0 OR NOT {is_storable("v1")} OR NOT {is_storable("v2")} THEN 'rejected'
             ELSE 'inserted' END AS outcome,
        CASE WHEN outcome = 'inserted' THEN v1 END AS col1_embedding_vector,
        CASE WHEN outcome = 'inserted' THEN v2 END AS col2_embedding_vector

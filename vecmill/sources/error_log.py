@@ -8,20 +8,17 @@ also take files of one document each that lie directly in a job's folder.
 import uuid
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vecmill.functions.json_text import LOSSLESS
 from vecmill.operators.error_documents import document_schema, to_documents
 from vecmill.session import no_rows
 from vecmill.sources.files import Folder
 
-# Times nested inside other values keep their microseconds too.
-_JSON_OPTIONS = {
-    "ignoreNullFields": "false",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_PART = "/part-[^/]*$"
 
 
 def timestamped_job_name(label: str) -> str:
@@ -43,7 +40,7 @@ class ErrorLog:
             return
         attempt = uuid.uuid4().hex
         draft, step = f"_drafts/{attempt}", step or attempt
-        to_documents(refused).write.options(**_JSON_OPTIONS).json(f"{self.folder.path}/{draft}")
+        to_documents(refused).write.options(**LOSSLESS).json(f"{self.folder.path}/{draft}")
         self.folder.rename(draft, f"errors-of-{step}-at-{datetime.now(UTC):%Y-%m-%d_%H-%M-%S-%f}.json")
 
     def read(self, record_schema: StructType) -> DataFrame:
@@ -51,7 +48,7 @@ class ErrorLog:
         schema = document_schema(record_schema)
         if not self.folder.exists():
             return no_rows(self.spark, schema)
-        return self.spark.read.options(**_JSON_OPTIONS).json(
+        return self.spark.read.options(**LOSSLESS).json(
             self.folder.path, schema, mode="FAILFAST", recursiveFileLookup=True
         )
 
@@ -59,19 +56,29 @@ class ErrorLog:
 def read_error_folder(spark: SparkSession, error_path: str, streaming: bool = False) -> DataFrame:
     """Return ``file_path`` and ``file_text`` for every document of every job under ``error_path``.
 
-    A document from a JSON Lines file has the path of its folder, which tells its job and time. Spark passes
-    over files of zero bytes. With ``streaming``, the result is a stream of the documents as they appear.
+    A document from a JSON Lines file has the path of its folder, which tells its job and time. With ``streaming``,
+    the result is a stream of the documents as they appear. A single file of zero bytes has the empty text, but only
+    outside a stream, where Spark passes over it.
     """
+    in_lines = F.col("_metadata.file_name").startswith("part-")
 
-    def texts(whole_files: bool) -> DataFrame:
+    def files(whole: bool) -> DataFrame:
         reader = spark.readStream if streaming else spark.read
-        in_lines = F.col("_metadata.file_name").startswith("part-")
-        files = reader.text(str(error_path), wholetext=whole_files, recursiveFileLookup=True)
-        return files.where(~in_lines if whole_files else in_lines).select("_metadata.file_path", "value")
+        return reader.text(str(error_path), wholetext=whole, recursiveFileLookup=True)
 
+    everything = files(whole=True)
+    singles = everything.where(~in_lines).select("_metadata.file_path", "value")
+    texts = singles.union(files(whole=False).where(in_lines).select("_metadata.file_path", "value"))
+    if not streaming:
+        texts = texts.union(_empty_files(everything, str(error_path)))
     path = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return (
-        texts(whole_files=True)
-        .union(texts(whole_files=False))
-        .select(F.regexp_replace(path, "/part-[^/]*$", "").alias("file_path"), F.col("value").alias("file_text"))
-    )
+    return texts.select(F.regexp_replace(path, _PART, "").alias("file_path"), F.col("value").alias("file_text"))
+
+
+def _empty_files(scan: DataFrame, folder: str) -> DataFrame:
+    """Return the single files that a scan lists but never reads, each with an empty text. No file is opened."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    paths = listed.where(~F.col("uri").rlike(_PART)).select(F.regexp_replace("uri", r"\A(\w+):///", "$1:/"))
+    filled = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("_metadata.file_path")
+    return paths.subtract(filled).withColumn("value", F.lit(""))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
-from vecmill.functions.json_text import decode, storable
+from vecmill.functions.json_text import decode, integers_of_any_length, storable
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +39,8 @@ def parse_export_lines(lines: DataFrame, record_schema: StructType) -> DataFrame
 
     @F.arrow_udf(line_schema)
     def parse(texts: pa.Array) -> pa.Array:
-        return pa.array([parse_line(text) for text in texts.to_pylist()], line_type)
+        with integers_of_any_length():
+            return pa.array([parse_line(text) for text in texts.to_pylist()], line_type)
 
     return lines.withColumn("_line", parse("line_text")).select("*", "_line.*").drop("_line")
 
