@@ -39,14 +39,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _given_data(name):
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,8 @@ from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.text_store import store_new_texts
 from vecmill.sources.error_log import ErrorLog
 from vecmill.sources.files import input_files
-from vecmill.sources.table import Load, Table
+from vecmill.sources.table import Table
+from vecmill.sources.versions import Load
 
 OLD = (0.5,) * DIM
 CHANGE = f"number long, kind string, {ITEM}"
@@ -62,6 +63,49 @@ def test_refreshing_few_changes_rewrites_only_their_files(spark, target):
     assert current_file in input_files(target.table.read())
 
 
+@pytest.mark.parametrize(
+    ("max_broadcast_rows", "new_rows"), [(100, 0), (-1, 0), (100, 20)], ids=["few changes", "many changes", "grown"]
+)
+def test_refreshing_changes_keeps_loads_deletes_and_further_columns(
+    spark, target, monkeypatch, max_broadcast_rows, new_rows
+):
+    table, schema = target.table, f"{ITEM}, note string"
+    load = frame(spark, schema, [(key, "a", 1, "old") for key in (1, 2, 3)])
+    refresh_changes(load.limit(0), target, NAME, "id")
+    table.append(load, Load("daily"))
+    changes = [(5, "delete", 3, None, None, None), (6, "update", 1, "a", 1, "old")]
+    merge_changes(frame(spark, f"{CHANGE}, note string", changes), target, LOG, NAME)
+    embed_more_columns(table, replace(NAME, columns=["note"]))
+
+    monkeypatch.setattr("vecmill.operators.keys.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    items = [(1, "a", 2, "old"), (2, "a", 1, "edited"), *((10 + key, "a", 1, None) for key in range(new_rows))]
+    refresh_changes(frame(spark, schema, items), target, NAME, "id")
+    table.append(load, Load("daily"))
+    merge_changes(frame(spark, CHANGE, [(4, "update", 3, "too late", 1)]), target, LOG, NAME)
+    assert bag(table.read().where("id < 10"), "id", "size", "number", "note_embedding_vector") == {
+        (1, 2, 6, hashed("old")): 1,
+        (2, 1, None, None): 1,
+    }
+
+
+def test_scattered_changes_rewrite_and_list_no_stored_file(spark, target, monkeypatch):
+    monkeypatch.setattr("vecmill.sources.table.MAX_UPDATES", 2)
+    table, expected = target.table, dict.fromkeys(range(4000), "stored")
+    table.replace(frame(spark, STORED_ITEM, [(key, "stored", 1, OLD) for key in expected]).repartition(20))
+    base = table.current().layers[0]
+    for batch in range(4):
+        keys = range(0, 4000, 20 + batch)
+        changes = [(batch * 4000 + key, "delete" if key % 7 == batch else "update", key, f"{batch}", 1) for key in keys]
+        merge_changes(frame(spark, CHANGE, changes), target, LOG, NAME)
+        expected |= {key: None if kind == "delete" else name for _, kind, key, name, _ in changes}
+        assert table.current().layers[0] == base and len(table.current().paths) <= 3
+
+    for _ in range(2):
+        assert bag(table.read(), "id", "name") == {(key, name): 1 for key, name in expected.items() if name}
+        assert bag(table.read_tombstones(), "id") == {(key,): 1 for key, name in expected.items() if not name}
+        assert table.compact().files_after == 2
+
+
 def test_refreshing_changes_creates_a_target_that_does_not_exist(spark, target):
     refresh_changes(frame(spark, ITEM, [(1, "a", 1)]), target, NAME, "id")
     assert bag(target.table.read()) == {(1, "a", 1, hashed("a")): 1}

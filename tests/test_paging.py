@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.helpers import bag, frame, plan_of
+from tests.helpers import bag, frame, plan_of, session_settings
 from vecmill.operators.paging import Pages
 from vecmill.plans.page_export import export_in_pages
 
@@ -33,6 +33,14 @@ def test_a_page_is_a_slice_of_the_order(pages, index):
     assert [row.id for row in page] == IN_ORDER[700 * index : 700 * (index + 1)]
 
 
+def test_the_bounds_of_a_page_reach_the_scan(spark, tmp_path):
+    spark.range(9000).write.parquet(str(tmp_path / "rows"))
+    page = Pages(spark.read.parquet(str(tmp_path / "rows")), ["id"], page_size=10).page(400)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(id," in plan_of(page) and "LessThanOrEqual(id," in plan_of(page)
+    assert sorted(row.id for row in page.collect()) == list(range(4000, 4010))
+
+
 def test_an_export_has_every_row_and_is_never_overwritten(spark, tmp_path):
     rows = frame(spark, "id long, name string", [(9, "abc"), (-4, None), (70, "\U0001f600")])
     manifest = export_in_pages(rows, "id", ["name"], 2, str(tmp_path))

@@ -7,17 +7,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import ITEM, NAME, STORED_ITEM, bag, frame, plan_of
-from vecmill.models import WordWeightsModel
+from tests.helpers import ITEM, NAME, STORED_ITEM, bag, frame, plan_of, session_settings
+from vecmill.models import WordWeightsModel, word_weights
 from vecmill.operators import keys
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.profiling import frequent_values
 from vecmill.operators.related import find_related
 from vecmill.operators.rows import spread
 from vecmill.plans.merge import ChangeLog, merge_changes
+from vecmill.plans.refresh import refresh_table
 from vecmill.queries import audits, search
-from vecmill.session import materialize, session_settings, shared_folder
-from vecmill.sources.table import Load
+from vecmill.session import materialize, shared_folder
+from vecmill.sources.versions import Load
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_TASKS = {"spark.sql.shuffle.partitions": "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -37,6 +38,16 @@ def test_a_small_source_is_dealt_to_all_cores(spark):
     assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def test_a_large_source_that_keeps_most_cores_busy_is_not_shuffled(spark):
+    assert "Exchange" not in plan_of(spread(spark.range(10**9, numPartitions=spark.sparkContext.defaultParallelism)))
+
+
+def test_a_refresh_changes_no_setting_of_the_session(spark, target, monkeypatch):
+    rows = frame(spark, ITEM, [(1, "a", 1), (2, "b", -1)])
+    monkeypatch.setattr(type(spark.conf), "set", lambda *arguments: pytest.fail(f"set {arguments[1:]}"))
+    assert refresh_table(materialize(rows), target, NAME, read_batch_size=1).rows_written == 1
+
+
 def test_reconciling_reads_no_vectors(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         assert "embedding_vector" not in plan_of(audits.reconcile_source_target(spark, small_data))
@@ -56,13 +67,21 @@ def test_a_salted_lookup_spreads_a_frequent_key(spark):
     assert max(Counter(row.task for row in joined).values()) < 6000 / 8
 
 
-def test_a_frequent_token_is_split_when_word_weights_are_joined(spark):
-    weights = spark.range(50).selectExpr("string(id) AS token", "array(float(id)) AS weights")
-    texts = spark.range(2000, numPartitions=4).selectExpr("concat(repeat('7 ', 20), id % 50) AS text")
-    with session_settings(spark, MANY_TASKS | SMALL_SKEW_LIMITS):
-        embedded = with_vectors(texts, Embedding(["text"], WordWeightsModel(weights, dim=1, max_broadcast_bytes=0)))
-        assert len(embedded.collect()) == 2000
-    assert "skew=true" in plan_of(embedded)
+def test_sharded_word_weights_give_the_same_vectors_and_send_a_frequent_token_once_per_block(spark, monkeypatch):
+    def average_if_small(tokens, entries):
+        assert len(tokens) <= 21 * 500 and len(entries) == len(set(entries["word"].to_pylist()))
+        return average_shard(tokens, entries)
+
+    average_shard = word_weights._average_shard
+    monkeypatch.setattr(word_weights, "_average_shard", average_if_small)
+    monkeypatch.setattr(word_weights, "SHARD_BYTES", 100)
+    monkeypatch.setattr(word_weights, "BLOCK_ROWS", 500)
+    weights = spark.range(45).selectExpr("string(id) AS token", "array(float(id)) AS weights")
+    texts = spark.range(12_000, numPartitions=2).selectExpr("concat(repeat('7 ', 20), id % 50) AS text")
+    sharded, broadcast = (
+        with_vectors(texts, Embedding(["text"], WordWeightsModel(weights, 1, limit))) for limit in (0, 1 << 20)
+    )
+    assert bag(sharded) == bag(broadcast) and "posexplode(weights" not in plan_of(sharded)
 
 
 def test_merges_and_inserts_work_with_too_many_keys_to_broadcast(spark, target, monkeypatch):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.helpers import bag, frame
 from vecmill.functions.vectors import vector_field
 from vecmill.sources.files import from_uri, input_files
-from vecmill.sources.table import ConcurrentWriteError, Load
+from vecmill.sources.table import ConcurrentWriteError, Table
+from vecmill.sources.versions import Load
 
 
 def ids(table):
@@ -100,6 +101,32 @@ def test_only_affected_files_are_taken_out_and_adopted_ones_never_change(spark,
     assert {file: file.read_bytes() for file in given.iterdir()} == files
 
 
+def test_the_newest_of_many_versions_is_found_by_any_reader(spark, table):
+    for number in range(1, 20):
+        table.recreate(spark.range(0).schema)
+        assert table.current().number == Table(spark, table.path).current().number == number
+
+
+def test_a_shared_name_follows_every_kind_of_change(spark, table):
+    def shown():
+        rows = spark.newSession().sql("SELECT * FROM shared_items")
+        assert rows.dtypes == table.read().dtypes and bag(rows) == bag(table.read())
+        return sorted(row.id for row in rows.collect())
+
+    table.recreate(spark.range(0).schema)
+    table.share("shared_items")
+    assert shown() == []
+    other_job = Table(spark, table.path)
+    other_job.replace(spark.range(6, numPartitions=3))
+    other_job.add_columns([vector_field("a b", 4)])
+    other_job.publish(other_job.hide_keys(other_job.current(), "id", other_job.write(spark.range(1, 3)), 2))
+    other_job.append(spark.range(2, 3), Load("again"))
+    assert shown() == [0, 2, 3, 4, 5]
+    rest, taken = other_job.take_out(other_job.current(), lambda rows: rows.where("id = 0"))
+    other_job.publish(rest.with_rows(other_job.write(taken.withColumn("id", F.col("id") + 10))))
+    assert shown() == [2, 3, 4, 5, 10]
+
+
 def test_appended_rows_are_fitted_to_the_table(spark, table):
     table.replace(frame(spark, "id long, name string", [(1, "a")]))
     table.append(frame(spark, "extra string, id int", [("x", 2)]), Load("daily"))

@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from vecmill.arguments import require_positive
+from vecmill.functions.json_text import LOSSLESS
 from vecmill.functions.names import named
 
 _ROWS_PER_RANGE = 256
 _MAX_RANGES = 1 << 16
 _SAMPLES_PER_RANGE = 4
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
 
 
 class Pages:
@@ -39,7 +36,8 @@ class Pages:
         self.row_count = rows.count()
         parts = [part for name in order for part in (named(name).isNull(), named(name))]
         keyed = rows.withColumn("_key", F.struct(*(part.alias(f"k{place}") for place, part in enumerate(parts))))
-        cuts = _sample_cuts(keyed, self.row_count)
+        self._leading = named(order[0])
+        self._cuts = cuts = _sample_cuts(keyed, self.row_count)
         self._ranged = keyed.withColumn("_range", _range_of(keyed, cuts))
         sizes = dict(self._ranged.groupBy("_range").count().collect())
         self._starts = [0, *accumulate(sizes.get(index, 0) for index in range(len(cuts)))]
@@ -49,13 +47,25 @@ class Pages:
         return self._numbered(self._ranged)
 
     def page(self, index: int) -> DataFrame:
-        """Return one page, which is empty past the end. Only the ranges that it touches are shuffled."""
+        """Return one page, which is empty past the end. Only the ranges that it touches are read and shuffled."""
         if index < 0:
             raise ValueError(f"pages are counted from 0, not {index}")
         offsets = (index * self.page_size, (index + 1) * self.page_size - 1)
         first, last = (bisect_right(self._starts, offset) - 1 for offset in offsets)
         nearby = self._ranged.where(F.col("_range").between(first, last))
-        return self._numbered(nearby).where(F.col("page_index") == index)
+        return self._numbered(nearby.where(self._scan_filter(first, last))).where(F.col("page_index") == index)
+
+    def _scan_filter(self, first: int, last: int) -> Column:
+        """What some ranges imply for the first order column, in a form that a scan can skip files by."""
+
+        def value_at(place: int) -> Column | None:
+            if 0 <= place < len(self._cuts) and not json.loads(self._cuts[place])["k0"]:
+                return F.from_json(F.lit(self._cuts[place]), self._ranged.schema["_key"].dataType, LOSSLESS)["k1"]
+            return None
+
+        low, high = value_at(first - 1), value_at(last)
+        from_low = F.lit(first == 0) if low is None else self._leading >= low
+        return from_low | self._leading.isNull() if high is None else from_low & (self._leading <= high)
 
     def _numbered(self, ranged: DataFrame) -> DataFrame:
         start = F.get(F.from_json(F.lit(json.dumps(self._starts)), "array<long>"), "_range")
@@ -73,14 +83,14 @@ def _sample_cuts(keyed: DataFrame, row_count: int) -> list[str]:
     if not wanted:
         return []
     sample = keyed.select("_key").sample(wanted / row_count, seed=0).orderBy("_key").limit(2 * wanted)
-    keys = [text for (text,) in sample.select(F.to_json("_key", _EXACT_TIMES)).collect()]
+    keys = [text for (text,) in sample.select(F.to_json("_key", LOSSLESS)).collect()]
     return keys[_SAMPLES_PER_RANGE - 1 :: _SAMPLES_PER_RANGE]
 
 
 def _range_of(keyed: DataFrame, cuts: list[str]) -> Column:
     """The number of cuts at or below a row's key, by binary search."""
     cut_type = ArrayType(keyed.schema["_key"].dataType)
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, _EXACT_TIMES))
+    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type, LOSSLESS))
     steps = [1 << power for power in range(len(cuts).bit_length(), -1, -1)]
 
     def advance(passed: Column, step: Column) -> Column:

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructField, StructType
 from vecmill.functions.names import named, quoted
 from vecmill.functions.text import NULL_WORD, spell
 
+_CHEAP_SHUFFLE_BYTES = 256 << 20
+
 
 def conform(rows: DataFrame, schema: StructType, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give rows the columns, order and types of ``schema``: rename, fill absent columns with nulls, drop the rest."""
@@ -82,6 +84,16 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores before costly work on each row. Larger inputs are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
+    """Deal rows out to all cores before costly work on each, if they are few or would leave half the cores idle.
+
+    A small scan is dealt out even if it has a partition for each core, since most of these may be empty.
+    """
+    cores, partitions = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if partitions > cores:
+        return rows
+    return rows.repartition(cores) if 2 * partitions <= cores or estimated_bytes(rows) <= _CHEAP_SHUFFLE_BYTES else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimiser's estimate of the rows' size. For a plain scan, that is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

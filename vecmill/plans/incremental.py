@@ -1,7 +1,10 @@
 """Bringing a target in line with its source when there is no change log to say what changed."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vecmill.functions.names import named, quoted, vector_column
 from vecmill.functions.text import text_key
@@ -19,24 +22,30 @@ def refresh_changes(source: DataFrame, target: Target, embedding: Embedding, key
     """Make the target hold exactly the source's accepted rows, keeping each valid vector whose text is unchanged.
 
     New keys are inserted, changed ones updated and vanished ones deleted, all in one new version. If these are few,
-    only the files that hold them are rewritten and no other vector is shuffled. Otherwise one join rebuilds the table.
+    only they are written and no other vector is shuffled. Otherwise one join rebuilds the table. Either way it keeps
+    its record of loads and deletes, and the columns that the source lacks keep their values. Only a further vector
+    whose text has changed becomes null, for ``backfill_vectors`` to fill.
 
     Return the stored rows with ``c_origin``, which tells whether the vector of text column ``c`` was ``kept``,
     ``embedded`` or is ``none``. Only texts of origin ``embedded`` reach the model; refused rows do not.
     """
     table = target.table
-    version, earlier = empty_clone(source, table, embedding), table.current()
+    own, earlier = empty_clone(source, table, embedding).schema, table.current()
+    fields = {field.name: field for field in [*earlier.schema, *own]}
+    version = replace(earlier, schema=StructType(list(fields.values())))
     screened = target.screen(source, key)
     target.errors.write(refused(screened))
     wanted, stored = accepted(screened), conform(table.read(earlier), version.schema)
 
     same_columns = earlier.schema.simpleString() == version.schema.simpleString()
-    outdated = _few_outdated_keys(wanted, stored, embedding, key) if same_columns else None
-    if outdated is not None:
-        wanted = wanted.join(outdated, key, "left_semi")
-        version, stored = table.delete_keys(earlier, outdated, key, target.batch_size)
-
-    rows = _reuse_or_embed(wanted, stored, embedding, key)
+    outdated = _few_outdated_keys(wanted, conform(stored, own), embedding, key) if same_columns else None
+    if outdated is None:
+        version = version.rewritten([])
+    else:
+        wanted, stored = (rows.join(F.broadcast(outdated), key, "left_semi") for rows in (wanted, stored))
+        version = table.hide_keys(version, key, table.write(outdated), outdated.count())
+
+    rows = _reuse_or_embed(wanted, stored, embedding, key, extras=[name for name in fields if name not in own.names])
     paths = table.write(rows, target.batch_size)
     table.publish(version.with_rows(paths))
 
@@ -49,7 +58,7 @@ def _origin(text_column: str) -> str:
 
 
 def _few_outdated_keys(wanted: DataFrame, stored: DataFrame, embedding: Embedding, key: str) -> DataFrame | None:
-    """Return the keys whose stored rows are not as wanted, ready to be broadcast, or None if there are too many."""
+    """Return the keys whose stored rows are not as wanted, or None if there are too many to broadcast."""
     sizes = wanted.count(), stored.count()
     # Tables of very different sizes differ in most rows, so comparing them would only cost time.
     if max(sizes) > 2 * min(sizes):
@@ -65,19 +74,28 @@ def _few_outdated_keys(wanted: DataFrame, stored: DataFrame, embedding: Embeddin
         embedding.columns,
     )
     keys = materialize(compared.where("status != 'same' OR target_copies > 1").select(quoted(key)))
-    return F.broadcast(keys) if are_few(keys.count()) else None
+    return keys if are_few(keys.count()) else None
 
 
-def _reuse_or_embed(wanted: DataFrame, stored: DataFrame, embedding: Embedding, key: str) -> DataFrame:
-    """Give the wanted rows their vectors and origins."""
+def _reuse_or_embed(
+    wanted: DataFrame, stored: DataFrame, embedding: Embedding, key: str, extras: list[str]
+) -> DataFrame:
+    """Give the wanted rows their vectors and origins, and the values that their stored rows have in ``extras``."""
 
     def reusable(name: str) -> Column:
         pair = F.struct(text_key(named(name)).alias("text_key"), named(vector_column(name)).alias("vector"))
         return F.when(embedding.is_sound(name), pair).alias(name)
 
-    vectors = stored.select(quoted(key), F.struct(*map(reusable, embedding.columns)).alias("_earlier"))
+    text_of = {vector_column(name): name for name in wanted.columns}
+    # A further vector lasts as long as its text, and any other value as long as its row.
+    basis = {name: text_key(named(text_of[name])) if name in text_of else F.lit(True) for name in extras}
+    carried = [F.struct(basis[name].alias("basis"), named(name).alias("value")).alias(name) for name in extras]
+    vectors = stored.select(quoted(key), F.struct(*map(reusable, embedding.columns), *carried).alias("_earlier"))
     # Vectors compress so well that Spark would take far too many of them for small enough to broadcast.
     rows = wanted.join(one_per_key(vectors, key).hint("merge"), key, "left")
+    for name in extras:
+        earlier = F.col(f"_earlier.{quoted(name)}")
+        rows = rows.withColumn(name, F.when(earlier["basis"].eqNullSafe(basis[name]), earlier["value"]))
     for name in embedding.columns:
         earlier = F.col(f"_earlier.{quoted(name)}")
         unchanged = earlier["text_key"] == text_key(named(name))

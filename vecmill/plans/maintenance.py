@@ -15,8 +15,9 @@ from vecmill.functions.names import named, quoted, vector_column
 from vecmill.functions.text import NULL_WORD
 from vecmill.functions.vectors import is_valid
 from vecmill.operators.embedding import Embedding, embed_where, require_text_columns
-from vecmill.operators.keys import count_copies
+from vecmill.operators.keys import broadcast_if_few, count_copies, one_per_key
 from vecmill.operators.rows import spread
+from vecmill.session import materialize
 from vecmill.sources.table import Table
 
 
@@ -53,6 +54,16 @@ def embed_more_columns(table: Table, embedding: Embedding) -> None:
     backfill_vectors(table, embedding)
 
 
+def remove_copies(table: Table, key: str) -> None:
+    """Leave one row of each key that has several. Only keys are shuffled and only those rows are written again."""
+    version = table.existing()
+    rows = table.read(version)
+    repeated = materialize(rows.select(quoted(key)).dropna().groupBy(quoted(key)).count().where("count > 1"))
+    if count := repeated.count():
+        paths = table.write(one_per_key(rows.join(broadcast_if_few(repeated, count), key, "left_semi"), key))
+        table.publish(table.hide_keys(version, key, paths, count).with_rows(paths))
+
+
 def repair_table(
     table: Table, source: DataFrame, embedding: Embedding, key: str, stringified: Sequence[str] = ()
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from vecmill.functions.names import named
 from vecmill.operators.embedding import Embedding, with_vectors
-from vecmill.operators.keys import broadcast_if_few, latest_per_key, one_per_key, with_keys_of
+from vecmill.operators.keys import latest_per_key, one_per_key, with_keys_of
 from vecmill.operators.rows import conform
 from vecmill.operators.rules import REFUSAL, accepted, refused
 from vecmill.plans.target import Target
@@ -32,31 +32,31 @@ def merge_changes(
 ) -> None:
     """Let the latest accepted change of each key replace, insert or delete its row. Refused changes decide nothing.
 
-    Only deciding changes are embedded, and only the files that hold their keys are rewritten. The table keeps the
+    Only deciding changes are embedded and written; their keys hide the rows that they replace. The table keeps the
     sequence number of each row and of each delete. That is how a late or repeated change is recognised, and it
-    makes the merge safe to repeat. Name the ``step`` so that a repeat does not write its errors again either.
+    makes the merge safe to repeat. Files whose numbers all precede the batch are skipped by their statistics.
+    Name the ``step`` so that a repeat does not write its errors again either.
     """
-    table, key = target.table, log.key
+    table, key, sequence = target.table, log.key, named(log.sequence)
     stored = table.existing()
     version = stored.with_columns([changes.schema[log.sequence]])
     key_and_sequence = StructType([version.schema[key], version.schema[log.sequence]])
 
     screened = target.screen(changes, key)
-    change_count, refused_count = screened.agg(F.count("*"), F.count(REFUSAL)).first()
+    change_count, refused_count, earliest = screened.agg(F.count("*"), F.count(REFUSAL), F.min(sequence)).first()
     if refused_count:
         target.errors.write(one_per_key(refused(screened), log.sequence), step)
 
     deciding = latest_per_key(accepted(screened), [key], log.sequence)
     if log.sequence in stored.schema.names and (stored.paths or stored.tombstones):
-        applied = table.read_paths([*stored.paths, *stored.tombstones], key_and_sequence).dropna()
+        applied = table.read_paths([*stored.paths, *stored.tombstones], key_and_sequence).where(sequence >= earliest)
         deciding = _newer_than(deciding, with_keys_of(applied, changes, key, change_count), log)
     new_rows = _new_rows(deciding, version.schema, log, embedding)
     upserts, deletes = table.write_split(new_rows, F.col("_delete"), target.batch_size)
 
     if upserts or deletes:
-        keys = broadcast_if_few(table.read_paths([*upserts, *deletes], key_and_sequence), at_most=change_count)
-        version, _ = table.delete_keys(version, keys, key, target.batch_size)
-        version = version.with_rows(upserts).with_tombstones(deletes)
+        version = table.hide_keys(version, key, [*upserts, *deletes], change_count)
+        version = version.with_rows(upserts).with_tombstones(deletes, log.sequence)
     if version != stored:
         table.publish(version)
 

@@ -1,7 +1,7 @@
 """The full refresh: replace a target with all rows of a source and a vector for each chosen text column."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,9 @@ from vecmill.operators.embedding import Embedding, require_text_columns, with_ve
 from vecmill.operators.rows import spread
 from vecmill.operators.rules import REFUSAL, screen
 from vecmill.plans.target import Target, Written
-from vecmill.session import session_settings
 from vecmill.sources.files import input_files
-from vecmill.sources.table import BATCH_SIZE, Table, Version
+from vecmill.sources.table import BATCH_SIZE, Table
+from vecmill.sources.versions import Version
 
 logger = logging.getLogger(__name__)
 
@@ -40,17 +40,16 @@ def refresh_table(
 ) -> RefreshReport:
     """Replace the target with the source's rows and their vectors. Refused rows go to error files, with their vectors.
 
-    A large source is read, embedded and written in one stage without a shuffle, ``read_batch_size`` rows at a time.
-    The earlier target stays in place until every row is accounted for, and is then replaced in one step.
-    Rows that an earlier step has refused stay refused.
+    A large source is read, embedded and written in one stage without a shuffle, and the model takes at most
+    ``read_batch_size`` rows at a time. The earlier target stays in place until every row is accounted for, and is
+    then replaced in one step. Rows that an earlier step has refused stay refused.
     """
     require_positive(read_batch_size=read_batch_size)
     version = empty_clone(source, target.table, embedding)
     rows_read = source.count()
     logger.info("%s: the source has %d rows", target.errors.job_name, rows_read)
 
-    with session_settings(source.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(read_batch_size)}):
-        written = embed_and_write(source, target, embedding)
+    written = embed_and_write(source, target, replace(embedding, max_rows=read_batch_size))
 
     refusals = target.table.read_paths([*written.accepted, *written.refused], StructType().add(REFUSAL, "string"))
     rows, rejected = refusals.agg(F.count("*"), F.count(REFUSAL)).first()

@@ -11,7 +11,8 @@ from vecmill.operators.embedding import Embedding
 from vecmill.plans.refresh import embed_and_write, empty_clone
 from vecmill.plans.target import Target
 from vecmill.sources.files import input_files
-from vecmill.sources.table import Load, Table
+from vecmill.sources.table import Table
+from vecmill.sources.versions import Load
 
 _MIN_FILES_PER_STEP = 8
 
@@ -21,10 +22,10 @@ def refresh_in_steps(
 ) -> bool:
     """Do what is left of the refresh that the target's job name identifies. Return whether it is complete.
 
-    ``source`` is read from Parquet files, which must not change between starts. Each step is committed to a
-    table of the run's own, which is the lasting record of progress: a restart skips committed steps, and
-    never sees what an interrupted step left behind. The target is replaced when all steps are done.
-    ``max_steps`` stops a start early, for example to stay within a model's daily quota.
+    ``source`` is read from Parquet files, which must not change between starts, and neither may the model or any
+    other argument. Each step is committed to a table of the run's own, which is the lasting record of progress: a
+    restart skips committed steps, and never sees what an interrupted step left behind. The target is replaced when
+    all steps are done. ``max_steps`` stops a start early, for example to stay within a model's daily quota.
     """
     require_positive(steps=steps)
     clone = empty_clone(source, target.table, embedding)
@@ -34,7 +35,8 @@ def refresh_in_steps(
         return True
 
     files = input_files(source)
-    arguments = json.dumps([files, steps, clone.schema.jsonValue(), [check.condition for check in target.checks]])
+    conditions = [check.condition for check in target.checks]
+    arguments = json.dumps([files, steps, clone.schema.jsonValue(), conditions, embedding.identity])
     plan = hashlib.sha256(arguments.encode()).hexdigest()
     committed = progress.current().loads
     if committed and plan not in committed:

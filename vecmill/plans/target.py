@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from vecmill.functions.names import named
 from vecmill.operators.rules import REFUSAL, Check, null_key, refuse_duplicates, screen
 from vecmill.sources.error_log import ErrorLog
-from vecmill.sources.table import BATCH_SIZE, Load, Table
+from vecmill.sources.table import BATCH_SIZE, Table
+from vecmill.sources.versions import Load
 
 
 class Written(NamedTuple):

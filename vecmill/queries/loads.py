@@ -9,7 +9,7 @@ from vecmill.operators.error_documents import error_code
 from vecmill.operators.rules import DUPLICATE_KEY, NULL_KEY
 from vecmill.queries.company_data import EMBEDDING, KEY, SCHEMAS, VECTORS, Workspace, load
 from vecmill.queries.sql_parts import PASSES_CHECK, SCREENED_OUTPUTS
-from vecmill.sources.table import Load
+from vecmill.sources.versions import Load
 
 RELOADED_TARGET_SQL = "SELECT * FROM source_rows"
 

@@ -1,14 +1,18 @@
 """Changing a target that is filled already."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vecmill.functions.names import named, vector_column
 from vecmill.operators.embedding import Embedding
 from vecmill.operators.keys import one_per_key
 from vecmill.operators.rows import per_column
 from vecmill.plans.incremental import refresh_changes
-from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, repair_table
+from vecmill.plans.maintenance import backfill_vectors, embed_more_columns, remove_copies, repair_table
 from vecmill.plans.merge import merge_changes
+from vecmill.plans.refresh import refresh_table
 from vecmill.queries.company_data import CHANGE_LOG, EMBEDDING, VECTORS, Workspace, load
 from vecmill.queries.sql_parts import (
     CHANGED_ROWS,
@@ -20,6 +24,13 @@ from vecmill.queries.sql_parts import (
     is_valid,
     text_vectors,
 )
+from vecmill.session import materialize
+from vecmill.sources.versions import Load
+
+logger = logging.getLogger(__name__)
+
+MERGE_BATCHES = 3
+PUBLISHED_NAME = "published_test"
 
 
 def _origin_sql(name: str) -> str:
@@ -54,8 +65,73 @@ FROM target_rows ANTI JOIN {DECIDING_CHANGES} USING (id)
 def merge_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each id of the target after the change log was merged into it, with the change that decided its row."""
     target = Workspace(spark, "merge").target_holding(data_dir, "target_rows")
+    remove_copies(target.table, "id")
+    merge_changes(load(spark, data_dir, "source_changes"), target, CHANGE_LOG, EMBEDDING)
+    return target.table.read().select("id", "col1", "col2", "employees", "change_id", *VECTORS)
+
+
+COMPACTED_TARGET_SQL = f"""
+SELECT id, false AS is_deleted, change_id, col1, col2, employees, col1_embedding_vector, col2_embedding_vector
+FROM ({MERGED_TARGET_SQL})
+UNION ALL
+SELECT id, true, change_id, NULL, NULL, NULL, NULL, NULL FROM {DECIDING_CHANGES} WHERE change_kind = 'delete'
+"""
+
+
+def compact_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and remembered deletes of a target that was merged batch by batch and then compacted.
+
+    The first load and the changes other than deletes are then sent again, which a compacted table must ignore.
+    """
+    target = Workspace(spark, "compact").target()
+    table, first_load = target.table, one_per_key(load(spark, data_dir, "target_rows"), "id")
+    changes = load(spark, data_dir, "source_changes")
+    table.recreate(first_load.schema)
+    table.append(first_load, Load("first"))
+    batch = F.pmod(F.xxhash64("change_id"), F.lit(MERGE_BATCHES))
+    for number in range(MERGE_BATCHES):
+        merge_changes(changes.where(batch == number), target, CHANGE_LOG, EMBEDDING)
+
+    logger.info("%s: %s", table.path, table.compact())
+    table.append(first_load, Load("first"))
+    merge_changes(changes.where(f"NOT ({CHANGE_LOG.is_delete})"), target, CHANGE_LOG, EMBEDDING)
+
+    rows = table.read().withColumn("is_deleted", F.lit(False))
+    if table.existing().tombstones:
+        rows = rows.unionByName(table.read_tombstones().withColumn("is_deleted", F.lit(True)), allowMissingColumns=True)
+    return rows.select("id", "is_deleted", "change_id", "col1", "col2", "employees", *VECTORS)
+
+
+PUBLISHED_COUNTS_SQL = f"""
+WITH refreshed AS (SELECT id, tenant_id, col1, col2 FROM source_rows WHERE {PASSES_CHECK})
+SELECT stage, tenant_id, count(*) AS row_count,
+       count(*) FILTER ({has_text("col1")}) AS col1_vectors, count(*) FILTER ({has_text("col2")}) AS col2_vectors,
+       sum(coalesce(length(col1), 0) + coalesce(length(col2), 0))::BIGINT AS text_chars
+FROM (SELECT 'refreshed' AS stage, * FROM refreshed
+      UNION ALL SELECT 'merged', * FROM refreshed ANTI JOIN {DECIDING_CHANGES} USING (id)
+      UNION ALL SELECT 'merged', id, tenant_id, col1, col2 FROM {DECIDING_CHANGES} WHERE change_kind <> 'delete')
+GROUP BY ALL
+"""
+
+
+def publish_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a reader who knows only the target's catalog name counts per tenant, after a refresh and after a merge."""
+
+    def read_by_name(stage: str) -> DataFrame:
+        counts = f"""
+            SELECT '{stage}' AS stage, tenant_id, count(*) AS row_count,
+                   count(col1_embedding_vector) AS col1_vectors, count(col2_embedding_vector) AS col2_vectors,
+                   sum(coalesce(length(col1), 0) + coalesce(length(col2), 0)) AS text_chars
+            FROM {PUBLISHED_NAME} GROUP BY tenant_id
+        """
+        return materialize(spark.sql(counts))
+
+    target = Workspace(spark, "publish").target_holding(data_dir, "target_rows")
+    target.table.share(PUBLISHED_NAME)
+    refresh_table(load(spark, data_dir, "source_rows"), target, EMBEDDING)
+    refreshed = read_by_name("refreshed")
     merge_changes(load(spark, data_dir, "source_changes"), target, CHANGE_LOG, EMBEDDING)
-    return one_per_key(target.table.read().select("id", "col1", "col2", "employees", "change_id", *VECTORS), "id")
+    return refreshed.union(read_by_name("merged"))
 
 
 BACKFILLED_VECTORS_SQL = f"""

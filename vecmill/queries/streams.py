@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vecmill.plans.merge import ChangeLog
 from vecmill.queries.company_data import CHANGE_LOG, EMBEDDING, KEY, SHORT_PROFILE, VECTORS, Workspace, load
 from vecmill.queries.sql_parts import CHANGED_ROWS, ERROR_FILES, PASSES_CHECK, SCREENED_OUTPUTS, embedded, text_vectors
-from vecmill.session import session_settings
+from vecmill.sources.table import Table
 from vecmill.streaming import jobs
 from vecmill.streaming.inbox import catch_up, deliver_in_parts, watch_inbox
 
@@ -85,13 +85,13 @@ FROM {ERROR_FILES} WHERE failed_at IS NOT NULL GROUP BY ALL
 
 def stream_dead_letter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per hour and cause, counted while the error files arrived."""
-    workspace = Workspace(spark, "stream-errors")
-    counts = workspace.table("counts")
-    files = load(spark, data_dir, "error_files")
     # Every batch saves a file per partition of the state, which holds only a row per hour and cause.
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "4"}):
-        _run(workspace, files, lambda rows: jobs.count_errors_stream(rows, counts, KEY))
-    return counts.read()
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    workspace = Workspace(session, "stream-errors")
+    counts = workspace.table("counts")
+    _run(workspace, load(session, data_dir, "error_files"), lambda rows: jobs.count_errors_stream(rows, counts, KEY))
+    return Table(spark, counts.path).read()
 
 
 def _run(workspace: Workspace, rows: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -> None:

@@ -2,25 +2,26 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# A row with vectors is copied element by element. That is about a third faster in batches that fit the processor's
-# cache, and in generated methods small enough for the JVM to optimise soon. Smaller stages are still fused.
-VECTOR_SETTINGS = {
-    "spark.sql.codegen.hugeMethodLimit": "1000",
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
-# Helpful but optional: every job gives the same result in a session without them.
-SETTINGS = VECTOR_SETTINGS | {
+# Helpful but optional: every job gives the same result in a session without them, and no job changes a setting.
+SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A row with vectors is copied element by element. That is about a third faster in batches that fit the processor's
+    # cache, and in generated methods small enough for the JVM to optimise soon. Smaller stages are still fused.
+    "spark.sql.codegen.hugeMethodLimit": "1000",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # With a file open for the accepted and one for the refused rows, Spark does not sort them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # After a backfill a table lists single files, and Spark would start a task for each just to look it up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
@@ -29,22 +30,6 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("vecmill").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the actions inside the block."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors reach, which the cluster names in ``spark.checkpoint.dir``.
 
@@ -69,8 +54,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    with session_settings(rows.sparkSession, VECTOR_SETTINGS):
-        return rows.checkpoint()
+    return rows.checkpoint()
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

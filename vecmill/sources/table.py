@@ -7,88 +7,45 @@ retried. So jobs write into fresh folders, where nobody looks, and then publish
     <table>/versions/0000000007.json
 
 Nothing is ever changed or deleted. Readers keep the version they started with, and what a failed job wrote
-is never seen.
+is never seen. An update writes only its new rows and its keys, which hide the earlier rows until the table is
+compacted.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from vecmill.functions.names import quoted
-from vecmill.operators.rows import conform
-from vecmill.session import no_rows, session_settings
+from vecmill.functions.names import named, quoted
+from vecmill.operators.keys import broadcast_if_few
+from vecmill.operators.rows import conform, estimated_bytes
+from vecmill.session import no_rows
+from vecmill.sources.catalog import replace_view
 from vecmill.sources.files import Folder, from_uri, input_files, write_parquet
+from vecmill.sources.versions import Layer, Load, Version
 
 BATCH_SIZE = 10_000
+# With more updates than this since the last compaction, they are rewritten as one.
+MAX_UPDATES = 16
+
+_FILE_BYTES = 128 << 20
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a version after this job had read the table."""
 
 
-class Load(NamedTuple):
-    """Names a write, so that a retry can be told from new work. The steps of one name are published in order."""
-
-    name: str
-    step: int = 0
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Its methods describe the next state, which takes effect with ``Table.publish``.
-
-    ``paths`` hold the rows. ``loads`` has the last step of each load that they include, and ``tombstones`` hold
-    the keys of deleted rows; writers need both to recognise work that is repeated or late, and readers neither.
-    """
-
-    number: int = 0
-    schema: StructType = field(default_factory=StructType)
-    paths: tuple[str, ...] = ()
-    tombstones: tuple[str, ...] = ()
-    loads: Mapping[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, text: str) -> "Version":
-        saved = json.loads(text)
-        schema = StructType.fromJson(saved["schema"])
-        return cls(saved["number"], schema, tuple(saved["paths"]), tuple(saved["tombstones"]), saved["loads"])
-
-    def to_json(self) -> str:
-        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+class Compaction(NamedTuple):
+    """How many data files a table needed before and after it was compacted."""
 
-    def has(self, load: Load) -> bool:
-        return self.loads.get(load.name, -1) >= load.step
-
-    def emptied(self, schema: StructType) -> "Version":
-        """A table of the given schema without rows, and without memory of earlier loads and deletes."""
-        return Version(self.number, schema.toNullable())
-
-    def rewritten(self, paths: Sequence[str]) -> "Version":
-        """The same table, with all its rows in new files."""
-        return replace(self, paths=tuple(paths))
-
-    def with_columns(self, columns: Iterable[StructField]) -> "Version":
-        """Append the columns that the table lacks. Earlier rows read them as null and are not rewritten."""
-        fields = {each.name: each for each in self.schema}
-        for column in StructType(list(columns)).toNullable():
-            known = fields.setdefault(column.name, column)
-            if known.dataType != column.dataType or known.metadata.get("dim") not in (None, column.metadata.get("dim")):
-                raise ValueError(f"the table has a column {column.name} of another type or vector length")
-        return replace(self, schema=StructType(list(fields.values())))
-
-    def with_rows(self, paths: Sequence[str], load: Load | None = None) -> "Version":
-        """Add written Parquet data, and note the load it came from."""
-        loads = {**self.loads, load.name: load.step} if load else self.loads
-        return replace(self, paths=(*self.paths, *paths), loads=loads)
-
-    def with_tombstones(self, paths: Sequence[str]) -> "Version":
-        return replace(self, tombstones=(*self.tombstones, *paths))
+    files_before: int
+    files_after: int
 
 
 class Table:
@@ -98,11 +55,20 @@ class Table:
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
+        self._newest_seen = 0
 
     def current(self) -> Version:
         """Return the newest version; its number is 0 if the table does not exist yet."""
-        name = self.folder.last_match("versions/*.json")
-        return Version.from_json(self.folder.read_text(f"versions/{name}")) if name else Version()
+        # Versions are numbered without gaps, so a few probes find the last one without listing them all.
+        step = 1
+        while step:
+            if self.folder.exists(_version_file(self._newest_seen + step)):
+                self._newest_seen, step = self._newest_seen + step, step * 2
+            else:
+                step //= 2
+        if not self._newest_seen:
+            return Version()
+        return Version.from_json(self.folder.read_text(_version_file(self._newest_seen)))
 
     def existing(self) -> Version:
         """Return the newest version of a table that must exist."""
@@ -114,16 +80,29 @@ class Table:
     def read(self, version: Version | None = None) -> DataFrame:
         """Return the rows of a version, by default the newest."""
         version = version or self.existing()
-        return self.read_paths(version.paths, version.schema)
+        *earlier, last = [self.read_paths(layer.paths, version.schema) for layer in version.layers]
+        if not earlier:
+            return last
+        keys = [self.read_paths(layer.hiding, version.key_schema) for layer in version.layers]
+        replaced = _stacked(keys).groupBy(named(version.key).alias("_key")).agg(F.max("_layer").alias("_replaced_in"))
+        is_hidden = named(version.key).eqNullSafe(F.col("_key")) & (F.col("_layer") < F.col("_replaced_in"))
+        visible = _stacked(earlier).join(broadcast_if_few(replaced, version.hiding_keys), is_hidden, "left_anti")
+        return visible.drop("_layer").union(last)
+
+    def read_tombstones(self, version: Version | None = None) -> DataFrame:
+        """Return the key and sequence number of each delete that no later change has undone, in a merged table."""
+        version = version or self.existing()
+        key, sequence = version.key, version.sequence
+        deletes = self.read_paths(version.tombstones, version.schema)
+        latest = deletes.groupBy(quoted(key)).agg(F.max(named(sequence)).alias(sequence))
+        revived = self.read(version).where(named(sequence).isNotNull())
+        return latest.join(revived.select(quoted(key)), key, "left_anti")
 
     def read_paths(self, paths: Sequence[str], schema: StructType) -> DataFrame:
         """Return the rows of single writes. These may hold notes in columns that the table's schema leaves out."""
         if not paths:
             return no_rows(self.spark, schema)
-        # After an update the paths are single files, and Spark would start a task for each just to look it up.
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        with session_settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def write(self, rows: DataFrame, batch_size: int | None = None) -> list[str]:
         """Write rows for a later version, in files of at most ``batch_size`` rows. Return where they are."""
@@ -142,46 +121,56 @@ class Table:
     def take_out(
         self, version: Version, affected: Callable[[DataFrame], DataFrame]
     ) -> tuple[Version, DataFrame | None]:
-        """Prepare an update that rewrites only the files holding one of the rows that ``affected`` keeps.
+        """Prepare an update without a key, which rewrites the files holding one of the rows that ``affected`` keeps.
 
         ``affected`` is given the rows with their ``_file``. Return the version without these files, and all of their
         rows, or None if no row is affected.
         """
         if not version.paths:
             return version, None
-        rows = self.read(version)
-        found = affected(rows.withColumn("_file", F.col("_metadata.file_path"))).select("_file").distinct()
-        touched = {from_uri(uri) for (uri,) in found.collect()}
+        rows = self.read_paths(version.paths, version.schema).withColumn("_file", F.col("_metadata.file_path"))
+        touched = {from_uri(uri) for (uri,) in affected(rows).select("_file").distinct().collect()}
         if not touched:
             return version, None
-        untouched = tuple(path for path in input_files(rows) if path not in touched)
-        return replace(version, paths=untouched), self.read_paths(sorted(touched), version.schema)
+        rest, taken = [], []
+        for layer in version.layers:
+            files = set(input_files(self.read_paths(layer.paths, version.schema)))
+            rest.append(layer._replace(paths=tuple(sorted(files - touched))) if files & touched else layer)
+            taken.append(layer._replace(paths=tuple(sorted(files & touched))))
+        return replace(version, layers=tuple(rest)), self.read(replace(version, layers=tuple(taken)))
 
-    def delete_keys(
-        self, version: Version, keys: DataFrame, key: str, batch_size: int | None = None
-    ) -> tuple[Version, DataFrame]:
-        """Return a version without the rows whose ``key`` is in ``keys``, and those rows. Other files stay.
+    def hide_keys(self, version: Version, key: str, paths: Sequence[str], count: int) -> Version:
+        """Return a version without the rows whose ``key`` is among the at most ``count`` rows written at ``paths``.
 
-        Pass ``keys`` straight from a scan or a checkpoint. If they are not broadcast, adaptive execution can then
-        split the rows of a frequent key among tasks.
+        Rows that are added afterwards are not hidden. The files of the last compaction are neither read nor rewritten.
         """
-
-        def matching(rows: DataFrame) -> DataFrame:
-            return rows.select(quoted(key), "_file").distinct().join(keys, key, "left_semi")
-
-        rest, taken = self.take_out(version, matching)
-        if taken is None:
-            return version, no_rows(self.spark, version.schema)
-        survivors = self.write(taken.join(keys, key, "left_anti"), batch_size)
-        return rest.with_rows(survivors), taken.join(keys, key, "left_semi")
+        if version.key not in (None, key):
+            raise ValueError(f"{self.path} is updated by {version.key}, not by {key}")
+        if len(version.layers) > MAX_UPDATES:
+            version = self._with_one_update(version)
+        layers = (*version.layers, Layer(hiding=tuple(paths)))
+        return replace(version, key=key, layers=layers, hiding_keys=version.hiding_keys + count)
 
     def publish(self, version: Version) -> None:
         """Make ``version`` the table's state in one step, unless the table has moved on since it was read."""
         version = replace(version, number=version.number + 1)
         try:
-            self.folder.create_text(f"versions/{version.number:010d}.json", version.to_json())
+            self.folder.create_text(_version_file(version.number), version.to_json())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from error
+        if version.view:
+            replace_view(self.spark, version)
+
+    def share(self, name: str) -> None:
+        """Show the table's current rows as the catalog view ``name``, now and after every later change.
+
+        The view is plain SQL over Parquet, so its readers need nothing of this library. It follows just after a
+        version is published; if a job dies in between, it shows the version before until this is called again.
+        """
+        version = self.existing()
+        replace_view(self.spark, replace(version, view=name))
+        if version.view != name:
+            self.publish(replace(version, view=name))
 
     def adopt(self, path: str, schema: StructType | None = None) -> None:
         """Replace the table with existing, unpartitioned Parquet data, which is neither copied nor ever changed."""
@@ -196,10 +185,15 @@ class Table:
         """Replace the table with ``rows``."""
         self.publish(self.current().emptied(rows.schema).with_rows(self.write(rows)))
 
-    def compact(self) -> None:
-        """Rewrite the many small files that a stream leaves as few large ones."""
+    def compact(self) -> Compaction:
+        """Rewrite the rows and the remembered deletes as few large files, without the rows that updates have hidden.
+
+        Applied loads stay on record, and until the one step at the end readers see the table as it was.
+        """
         version = self.existing()
-        self.publish(version.rewritten(self.write(self.read(version))))
+        compacted = self._with_tombstones_rewritten(version).rewritten(self._write_large_files(version))
+        self.publish(compacted)
+        return Compaction(len(self._needed_files(version)), len(self._needed_files(compacted)))
 
     def add_columns(self, columns: Iterable[StructField]) -> None:
         """Add the nullable columns that the table lacks, without touching its files."""
@@ -224,5 +218,38 @@ class Table:
         """
         version = self.existing()
         stored = [f"{self.path}/data"] if self.folder.exists("data") else []
-        needed = set(input_files(self.read_paths([*version.paths, *version.tombstones], version.schema)))
+        needed = self._needed_files(version)
         return [path for path in input_files(self.read_paths(stored, version.schema)) if path not in needed]
+
+    def _needed_files(self, version: Version) -> set[str]:
+        paths = {*version.paths, *version.hiding, *version.tombstones}
+        return set(input_files(self.read_paths(sorted(paths), version.schema)))
+
+    def _write_large_files(self, version: Version) -> list[str]:
+        """Write a version's rows without a shuffle, one file for about every 128 MiB that they are read from."""
+        stored_bytes = estimated_bytes(self.read_paths(version.paths, version.schema))
+        return self.write(self.read(version).coalesce(stored_bytes // _FILE_BYTES + 1))
+
+    def _with_tombstones_rewritten(self, version: Version) -> Version:
+        if not version.tombstones:
+            return version
+        return replace(version, tombstones=tuple(self.write(self.read_tombstones(version).hint("rebalance"))))
+
+    def _with_one_update(self, version: Version) -> Version:
+        """Rewrite the updates as one, so that neither the version file nor the plan of a read grows without bound."""
+        base, *updates = version.layers
+        keys = self.write(self.read_paths(version.hiding, version.key_schema).distinct())
+        rows = self._write_large_files(replace(version, layers=tuple(updates)))
+        return replace(
+            self._with_tombstones_rewritten(version),
+            layers=(base, Layer(tuple(rows), tuple(keys))),
+            hiding_keys=self.read_paths(keys, version.key_schema).count(),
+        )
+
+
+def _version_file(number: int) -> str:
+    return f"versions/{number:010d}.json"
+
+
+def _stacked(layers: Sequence[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers)])

@@ -17,7 +17,8 @@ from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.refresh import embed_and_write, require_embeddable
 from vecmill.plans.target import Target
 from vecmill.plans.text_store import store_new_texts, store_schema
-from vecmill.sources.table import Load, Table
+from vecmill.sources.table import Table
+from vecmill.sources.versions import Load
 
 
 def embed_stream(rows: DataFrame, target: Target, embedding: Embedding, name: str = "embed") -> DataStreamWriter:
