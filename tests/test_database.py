@@ -4,6 +4,7 @@ import sqlite3
 from contextlib import closing
 from dataclasses import replace
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +12,11 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
-from tests.helpers import DIM, ITEM, NAME, bag, error_documents, frame, hashed
+from tests.helpers import DIM, ITEM, NAME, WatchedModel, bag, error_documents, frame, hashed
 from vecmill import cli
 from vecmill.functions.vectors import vector_field
 from vecmill.operators.rules import REFUSAL, Check
-from vecmill.plans.database_refresh import DatabaseTarget, refresh_database_table
+from vecmill.plans.database_refresh import DatabaseTarget, Query, refresh_database_table
 from vecmill.sources.database import Database, copy_to_database, insert_in_batches, read_jdbc, read_query, read_table
 from vecmill.sources.database.chunks import chunk_conditions
 from vecmill.sources.database.dialects import PostgresDialect
@@ -49,6 +50,24 @@ def test_every_row_is_in_exactly_one_chunk(keys, chunk_rows):
         assert max(map(len, chunks)) <= chunk_rows
 
 
+def test_frequent_values_nulls_and_computed_floats_are_divided(database):
+    database.execute("CREATE TABLE t (id BIGINT)")
+    database.execute("INSERT INTO t VALUES " + ", ".join(f"({number})" for number in range(1000)))
+    for value in ("id / 7.0", "max(id, 600)", "nullif(id % 2, 0)"):
+        relation = f"(SELECT id, {value} AS k FROM t)"
+        conditions = chunk_conditions(database.fetch, relation, ["k", "id"], 1000, 100)
+        chunks = [database.fetch(f"SELECT id FROM {relation} q WHERE {condition}") for condition in conditions]
+        assert sorted(sum(chunks, [])) == [(number,) for number in range(1000)]
+        assert max(map(len, chunks)) <= 100
+
+
+def test_the_limit_on_chunks_is_logged_when_it_applies(database, caplog):
+    database.execute("CREATE TABLE t (k BIGINT)", "INSERT INTO t VALUES (1), (2), (3), (4), (5), (6)")
+    with caplog.at_level("INFO", "vecmill"):
+        assert len(chunk_conditions(database.fetch, "t", "k", 6, chunk_rows=1, max_chunks=2)) == 3
+    assert "chunks of 3 rows" in caplog.text
+
+
 def test_values_survive_the_database(spark, database):
     schema = '`odd "name"` string, amount decimal(38,10), share double, data binary'
     full = ("007", Decimal("1234567890123456789012345678.0000000001"), 0.1, b"\x00")
@@ -118,6 +137,53 @@ def test_a_task_that_loses_its_connection_is_retried_without_doubling_rows(spark
     assert sorted(database.fetch("SELECT * FROM t")) == sorted(item for item in ITEMS * 2 if item[2] is None)
 
 
+def test_a_load_that_is_submitted_again_adds_nothing_in_any_order_or_batches(spark, database):
+    rows = frame(spark, ITEM, ITEMS * 2)
+    database.create_table("t", rows.schema)
+    for name, given, batch_size, copies in [("a", rows, 3, 2), ("a", rows.orderBy("size"), 7, 2), ("b", rows, 3, 4)]:
+        insert_in_batches(given, database, "t", batch_size, name)
+        assert sorted(database.fetch("SELECT * FROM t")) == sorted(ITEMS * copies)
+
+
+def test_a_clone_has_the_defaults_and_indexes_of_its_source(database):
+    database.execute(
+        "CREATE TABLE [a (b] (name TEXT, size INT DEFAULT 7)",
+        'create unique index "one (name" on [a (b] (lower(name)) WHERE size > 0',
+    )
+    for _ in range(2):
+        database.clone_table("a (b", "copy")
+        database.execute("INSERT INTO copy (name) VALUES ('x')", "INSERT INTO copy VALUES ('x', 0)")
+    with pytest.raises(sqlite3.IntegrityError, match="UNIQUE"):
+        database.execute("INSERT INTO copy (name) VALUES ('X')")
+    assert database.fetch("SELECT name FROM pragma_index_list('a (b')") == [("one (name",)]
+
+
+def test_a_stopped_run_leaves_rows_and_errors_and_embeds_no_stored_row_again(
+    spark, database, errors, tmp_path, monkeypatch
+):
+    def stop(*_arguments):
+        raise InterruptedError
+
+    items = [(number, f"item {number}", -1 if number % 5 < 2 else 1) for number in range(60)]
+    copy_to_database(frame(spark, ITEM, items), database, "items")
+    source = Query("SELECT * FROM items", StructType.fromDDL(ITEM), "id")
+    target, model = DatabaseTarget(database, "enriched", errors, [CHECK], batch_size=4), WatchedModel(tmp_path)
+    refresh = partial(refresh_database_table, spark, source, target, waves=3)
+
+    assert refresh(replace(NAME, model=model), max_waves=1) is None
+    stored, refused = database.fetch("SELECT name FROM enriched"), error_documents(errors)
+    assert stored and refused and len(stored) + len(refused) == len(model.sent()) < 30
+    with pytest.raises(ValueError, match="other arguments"):
+        refresh(NAME)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(errors, "write", stop)
+        refresh(replace(NAME, model=model))
+
+    assert refresh(replace(NAME, model=model)).rows_written == 36
+    assert sorted(each["records"][0]["id"] for each in error_documents(errors)) == [i for i in range(60) if i % 5 < 2]
+    assert all(model.sent().count(name) == 1 for (name,) in database.fetch("SELECT name FROM enriched"))
+
+
 def test_errors_that_are_not_about_a_row_fail_the_job(spark, database):
     with pytest.raises(PythonException, match="no such table"):
         insert_in_batches(frame(spark, ITEM, ITEMS), database, "absent")
@@ -150,9 +216,14 @@ def test_the_target_survives_wrong_arguments(spark, database, errors, source, co
     assert database.fetch("SELECT * FROM enriched") == [("kept",)]
 
 
-def test_the_command_refreshes_a_database_table(spark, database, tmp_path):
+@pytest.mark.parametrize(
+    "source",
+    [["--read_from_table=t"], ["--read_from_query=SELECT * FROM t", "--query_columns=col1 string, col2 string"]],
+    ids=["table", "query"],
+)
+def test_the_command_refreshes_a_database_table(spark, database, tmp_path, source):
     database.execute("CREATE TABLE t (col1 TEXT, col2 TEXT)", "INSERT INTO t VALUES ('a', NULL), ('bad', 'b')")
-    arguments = ["--read_from_table=t", "--write_to_table_prefix=t", "--read_batch_size=1", "--write_batch_size=1"]
+    arguments = [*source, "--write_to_table_prefix=t", "--read_batch_size=1", "--write_batch_size=1"]
     places = [f"--error_path={tmp_path}", f"--database=sqlite:{tmp_path}/test.db", "--check=not_bad=col1 <> 'bad'"]
     report = cli.run(spark, cli.parse_arguments(arguments + places))
     assert bag(report.drop("job_name")) == {("t_test", 2, 1, 1, 1, 0): 1}

@@ -48,9 +48,14 @@ STATEMENTS = {
     maintenance.backfill_missing_vectors: maintenance.BACKFILLED_VECTORS_SQL,
     maintenance.add_embedded_column: maintenance.EMBEDDED_CATEGORIES_SQL,
     maintenance.repair_target: maintenance.REPAIRED_ROWS_SQL,
+    maintenance.compact_target: maintenance.COMPACTED_TARGET_SQL,
+    maintenance.publish_target: maintenance.PUBLISHED_COUNTS_SQL,
     database.database_table_scan: database.STAGED_SCALARS_SQL,
     database.database_query_scan: database.RECENTLY_VERIFIED_SQL,
     database.embed_database_table: database.EMBEDDED_SHORT_PROFILES_SQL,
+    database.embed_database_query: database.EMBEDDED_PROFILES_SQL,
+    database.database_clone_load: database.CLONE_OUTCOMES_SQL,
+    database.database_keyless_append: database.STAGED_ROWS_SQL,
     paging.read_page: paging.MIDDLE_PAGE_SQL,
     paging.export_pages: paging.PAGE_MANIFEST_SQL,
     streams.stream_embed_table: streams.STREAMED_PROFILES_SQL,

@@ -10,7 +10,7 @@ from pyspark.errors import PythonException
 
 from tests.helpers import DIM, ITEM, NAME, WatchedModel, bag, error_documents, frame, hashed
 from vecmill import cli
-from vecmill.models import BatchModel
+from vecmill.models import BatchModel, HostedModel
 from vecmill.operators.embedding import Embedding
 from vecmill.plans.refresh import refresh_table
 from vecmill.plans.resumable import refresh_in_steps
@@ -156,6 +156,10 @@ def test_a_run_is_not_resumed_with_other_arguments(source, target):
     refresh_in_steps(source, target, NAME, steps=2, max_steps=1)
     with pytest.raises(ValueError, match="other source files or arguments"):
         refresh_in_steps(source, target, NAME, steps=3)
+    other_model = HostedModel("https://models.invalid", "other", DIM)
+    for other in (replace(NAME, model=other_model), replace(NAME, missing=[""])):
+        with pytest.raises(ValueError, match="other source files or arguments"):
+            refresh_in_steps(source, target, other, steps=2)
 
 
 def command_line(source, folder):
@@ -182,6 +186,13 @@ def test_the_command_refreshes_from_a_catalog_table(spark, source, tmp_path, cap
     assert bag(cli.open_source(spark, f"{tmp_path}/items_test")) == STORED
 
 
+def test_the_commands_target_is_in_the_catalog_after_every_run(spark, source, tmp_path):
+    for rows, expected in [(source, STORED), (source.where("id = 1"), {(1, "item 1", 1, hashed("item 1")): 1})]:
+        rows.createOrReplaceTempView("items")
+        cli.run(spark, cli.parse_arguments(command_line("items", tmp_path)))
+        assert bag(spark.newSession().table("items_test")) == expected
+
+
 def test_the_command_takes_a_table_of_word_weights(spark, source_path, tmp_path):
     frame(spark, "token string, weights array<float>", [("item", [2.0] * DIM)]).createOrReplaceTempView("weights")
     cli.run(spark, cli.parse_arguments([*command_line(source_path, tmp_path), "--model_weights=weights"]))

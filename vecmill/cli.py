@@ -15,7 +15,7 @@ from vecmill.models import HashingModel, HostedModel, TextModel, WordWeightsMode
 from vecmill.models.hosted import bearer_token_from
 from vecmill.operators.embedding import Embedding
 from vecmill.operators.rules import Check
-from vecmill.plans.database_refresh import DatabaseTarget, refresh_database_table
+from vecmill.plans.database_refresh import DatabaseTarget, Query, refresh_database_table
 from vecmill.plans.refresh import RefreshReport, refresh_table
 from vecmill.plans.target import Target
 from vecmill.session import build_session
@@ -30,11 +30,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     """Read the command line. Exit with a message if it is incomplete."""
     parser = argparse.ArgumentParser(prog="vecmill", description=__doc__)
     required = parser.add_argument_group("required")
-    required.add_argument(
+    source = required.add_mutually_exclusive_group(required=True)
+    source.add_argument(
         "--read_from_table",
-        required=True,
         help="a table of the database or of Spark's catalog, or the path of Parquet data or of a stored table",
     )
+    source.add_argument("--read_from_query", help="SQL that the database evaluates; needs --query_columns")
     required.add_argument("--write_to_table_prefix", required=True, help="the target's name, before its suffix")
     required.add_argument("--error_path", required=True, help="refused rows go to a folder of the job below this")
     required.add_argument("--read_batch_size", required=True, type=_positive, help="rows read at a time")
@@ -46,9 +47,13 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
         "--check", action="append", default=[], type=_check, metavar="NAME=CONDITION", help="SQL that rows must pass"
     )
     place = target.add_mutually_exclusive_group()
-    place.add_argument("--target_folder", help="where the target is stored; default: Spark's warehouse folder")
+    place.add_argument("--target_folder", help="where the target's files go; default: Spark's warehouse folder")
     place.add_argument("--database", metavar="URL", help="postgresql://... or sqlite:PATH, holding both tables")
 
+    database = parser.add_argument_group("with --database")
+    database.add_argument("--query_columns", help='what the query returns, as "id long, ..."; the first one splits it')
+    database.add_argument("--resume", metavar="JOB_NAME", help="finish this earlier run instead of starting a new one")
+
     model = parser.add_argument_group("model", "Without --model_weights or --model_url, texts are feature-hashed.")
     model.add_argument("--columns", nargs="+", default=["col1", "col2"], help="the text columns; default: col1 col2")
     model.add_argument("--dim", type=_positive, default=DIM, help="elements per vector; default: %(default)s")
@@ -56,30 +61,36 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     kind.add_argument("--model_weights", metavar="TABLE", help="a table or path with the columns token and weights")
     kind.add_argument("--model_url", help="the endpoint of a hosted model")
     model.add_argument("--model_name", help="the hosted model to ask for")
+    model.add_argument("--model_max_text_chars", type=_positive, help="send longer texts in pieces; default: whole")
     model.add_argument("--model_token_variable", help="the executors' environment variable with the bearer token")
 
     options = parser.parse_args(arguments)
     if options.model_url and not options.model_name:
         parser.error("--model_url needs --model_name")
+    if options.read_from_query and not options.query_columns:
+        parser.error("--read_from_query needs --query_columns")
+    if (options.read_from_query or options.resume) and not options.database:
+        parser.error("--read_from_query and --resume need --database")
     return options
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the refresh, and return a one-row report that is counted in the stored target and the error files."""
     name = options.write_to_table_prefix + options.target_suffix
-    if name.casefold() == options.read_from_table.casefold():
+    if name.casefold() == (options.read_from_table or "").casefold():
         raise ValueError(f"the target {name} is the source")
-    errors = ErrorLog(spark, options.error_path, timestamped_job_name("embed"))
+    errors = ErrorLog(spark, options.error_path, options.resume or timestamped_job_name("embed"))
     embedding = Embedding(options.columns, _model(spark, options))
     if options.database:
         database = Database.from_url(options.database)
         target = DatabaseTarget(database, name, errors, options.check, options.write_batch_size)
-        report = refresh_database_table(spark, options.read_from_table, target, embedding, options.read_batch_size)
+        report = refresh_database_table(spark, _database_source(options), target, embedding, options.read_batch_size)
         return _summary(name, report, read_table(spark, database, name).rows, errors, embedding)
 
     table = Table(spark, f"{options.target_folder or spark.conf.get('spark.sql.warehouse.dir')}/{name}")
     target = Target(table, errors, options.check, options.write_batch_size)
     report = refresh_table(open_source(spark, options.read_from_table), target, embedding, options.read_batch_size)
+    table.share(name)
     return _summary(name, report, table.read(), errors, embedding)
 
 
@@ -113,12 +124,19 @@ def _summary(name: str, report: RefreshReport, stored: DataFrame, errors: ErrorL
     )
 
 
+def _database_source(options: argparse.Namespace) -> str | Query:
+    if not options.read_from_query:
+        return options.read_from_table
+    schema = StructType.fromDDL(options.query_columns)
+    return Query(options.read_from_query, schema, schema.names[0])
+
+
 def _model(spark: SparkSession, options: argparse.Namespace) -> TextModel:
     if options.model_weights:
         return WordWeightsModel(open_source(spark, options.model_weights), options.dim)
     if options.model_url:
         headers = bearer_token_from(options.model_token_variable) if options.model_token_variable else dict
-        return HostedModel(options.model_url, options.model_name, options.dim, headers)
+        return HostedModel(options.model_url, options.model_name, options.dim, headers, options.model_max_text_chars)
     return HashingModel(options.dim)
 
 

@@ -1,23 +1,27 @@
-"""The full refresh between two tables of a relational database."""
+"""The full refresh inside a relational database, from a table or a query into another table."""
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from vecmill.arguments import require_positive
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.rows import spread
 from vecmill.operators.rules import Check, screen
 from vecmill.plans.refresh import RefreshReport, require_embeddable
-from vecmill.sources.database import Database, insert_in_batches, read_table
+from vecmill.sources.database import Database, DatabaseLoad, read_query, read_table
 from vecmill.sources.database.chunks import count_rows
 from vecmill.sources.error_log import ErrorLog
 from vecmill.sources.table import BATCH_SIZE
 
 logger = logging.getLogger(__name__)
 
+WAVE_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class DatabaseTarget:
@@ -30,31 +34,83 @@ class DatabaseTarget:
     batch_size: int = BATCH_SIZE
 
 
+@dataclass(frozen=True)
+class Query:
+    """A caller's SQL, the columns that it returns, and the column by which its result is read in chunks."""
+
+    text: str
+    schema: StructType
+    split_column: str
+
+
 def refresh_database_table(
-    spark: SparkSession, source: str, target: DatabaseTarget, embedding: Embedding, read_batch_size: int = BATCH_SIZE
-) -> RefreshReport:
-    """Drop the target, recreate it from the definition of the table ``source``, and fill it with embedded rows.
+    spark: SparkSession,
+    source: str | Query,
+    target: DatabaseTarget,
+    embedding: Embedding,
+    read_batch_size: int = BATCH_SIZE,
+    waves: int | None = None,
+    max_waves: int | None = None,
+) -> RefreshReport | None:
+    """Drop the target, recreate it for the rows of a table or a query, and fill it with these rows and their vectors.
+
+    The target keeps a source table's key, constraints and indexes, and gains the checks and a vector column per text
+    column. Rows that the database refuses go to error files with its message.
 
-    The target keeps the source's key and constraints, and gains the checks and a vector column per text column.
-    Rows that the database refuses go to error files with its message.
+    The source is unloaded once. It is then embedded and committed in ``waves``, by default of two million rows, and
+    each wave writes its error files before the next begins. A run that fails, or returns None after ``max_waves``,
+    goes on when it is started again under the same job name, and embeds no stored row again.
     """
     require_positive(batch_size=target.batch_size)
-    database, dialect = target.database, target.database.dialect
-    target_name = dialect.qualified(target.table)
-    if target_name.casefold() == dialect.qualified(source).casefold():
-        raise ValueError(f"the target {target.table} is the source")
-    require_embeddable(database.schema(source), embedding)
-    scan = read_table(spark, database, source, read_batch_size)
-    logger.info("%s: the source has %d rows", target.errors.job_name, scan.row_count)
-
-    creation = dialect.clone_statements(database.fetch, source, target.table, embedding.vector_fields(), target.checks)
-    database.execute(f"DROP TABLE IF EXISTS {target_name}", *creation)
-
-    embedded = screen(with_vectors(spread(scan.rows), embedding), embedding.vector_refusals())
-    refused = insert_in_batches(embedded, database, target.table, target.batch_size)
-    rejected = refused.count()
-    if rejected:
-        target.errors.write(refused)
-    report = RefreshReport(target.errors.job_name, scan.row_count, count_rows(database.fetch, target_name), rejected)
+    database, is_query = target.database, isinstance(source, Query)
+    _require_apart(source, target)
+    require_embeddable(source.schema if is_query else database.schema(source), embedding)
+    load = DatabaseLoad(spark, database, target.table, target.errors.job_name)
+    arguments = [source.text if is_query else source, embedding.identity, [check.condition for check in target.checks]]
+
+    run = load.noted("run")
+    if run and run["arguments"] != arguments:
+        raise ValueError(f"the run {load.name} was started with another source or other arguments")
+    if not load.noted("created"):
+        if is_query:
+            scan = read_query(spark, database, source.text, source.schema, source.split_column, read_batch_size)
+        else:
+            scan = read_table(spark, database, source, read_batch_size)
+        logger.info("%s: the source has %d rows", load.name, scan.row_count)
+        if not run:
+            run = {"arguments": arguments, "rows": scan.row_count, "waves": waves or scan.row_count // WAVE_ROWS + 1}
+            load.note("run", run)
+        load.stage(spread(scan.rows) if run["rows"] <= WAVE_ROWS else scan.rows, target.batch_size, run["waves"])
+        _recreate(source, target, embedding)
+        load.note("created", True)
+
+    remaining = [wave for wave in range(run["waves"]) if load.noted(f"refused in {wave}") is None]
+    for wave in remaining[:max_waves]:
+        embedded = with_vectors(spread(load.unstored_rows(wave)), embedding)
+        refused = load.insert(screen(embedded, embedding.vector_refusals()), wave)
+        if count := refused.count():
+            target.errors.write(refused, f"wave-{wave}")
+        load.note(f"refused in {wave}", count)
+    if remaining[:max_waves] != remaining:
+        return None
+
+    rejected = sum(load.noted(f"refused in {wave}") for wave in range(run["waves"]))
+    written = count_rows(database.fetch, database.dialect.qualified(target.table))
+    report = RefreshReport(load.name, run["rows"], written, rejected)
     report.verify()
     return report
+
+
+def _require_apart(source: str | Query, target: DatabaseTarget) -> None:
+    if not isinstance(source, Query):
+        target.database.require_apart(source, target.table)
+    elif re.search(rf"(?i)(?<!\w){re.escape(target.database.dialect.locate(target.table)[1])}(?!\w)", source.text):
+        raise ValueError(f"the query names the target {target.table}, which may be its source")
+
+
+def _recreate(source: str | Query, target: DatabaseTarget, embedding: Embedding) -> None:
+    if isinstance(source, Query):
+        schema = StructType([*source.schema, *embedding.vector_fields()])
+        target.database.create_table(target.table, schema, checks=target.checks, replace=True)
+    else:
+        target.database.clone_table(source, target.table, embedding.vector_fields(), target.checks)

@@ -1,20 +1,24 @@
 """Reading from and writing to a relational database.
 
-Each query first copies its table, unchanged, into the database at ``url``. By default that is a new SQLite file in
+Each query loads its table, unchanged, into the database at ``url``. By default that is a new SQLite file in
 the shared folder, which needs no server but must be on a file system that every machine has mounted.
 """
 
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vecmill.plans.database_refresh import DatabaseTarget, refresh_database_table
+from vecmill.functions.vectors import VECTOR
+from vecmill.operators.embedding import Embedding
+from vecmill.plans.database_refresh import DatabaseTarget, Query, refresh_database_table
 from vecmill.queries.company_data import CHECKS, EMBEDDING, SHORT_PROFILE, Workspace, load
 from vecmill.queries.sql_parts import PASSES_CHECK, embedded
-from vecmill.sources.database import Database, copy_to_database, read_query, read_table
+from vecmill.sources.database import Database, DatabaseLoad, copy_to_database, insert_in_batches, read_query, read_table
 from vecmill.sources.database.chunks import CHUNK_ROWS
 from vecmill.sources.files import Folder
+from vecmill.sources.table import BATCH_SIZE
 
 _SCALAR_COLUMNS = ["id", "tenant_id", "col1", "col2", "employees", "revenue", "verified", "founded", "updated_at"]
 
@@ -64,6 +68,96 @@ def embed_database_table(spark: SparkSession, data_dir: str, url: str | None = N
     return read_table(spark, database, target.table).rows
 
 
+_PROFILES = "SELECT id, employees, col1 || ' ' || col2 AS profile FROM source_rows"
+
+EMBEDDED_PROFILES_SQL = f"""
+SELECT id, if({PASSES_CHECK}, 'written', 'rejected') AS outcome, employees, profile, profile_embedding_vector
+FROM {embedded(_PROFILES, ("profile",))}
+"""
+
+
+def embed_database_query(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, url: str | None = None
+) -> DataFrame:
+    """Embed each name and description as the database joins them, in a run that is stopped halfway and resumed.
+
+    Return the rows that the target and the error files then hold.
+    """
+    workspace = Workspace(spark, "embed-query")
+    database = _open(workspace, url)
+    rows = load(spark, data_dir, "source_rows").select(SHORT_PROFILE.names)
+    copy_to_database(rows, database, "source_rows", key="id")
+    query = Query(_PROFILES, StructType.fromDDL("id long, employees int, profile string"), split_column="id")
+    target = DatabaseTarget(database, "enriched", workspace.errors(), CHECKS, batch_size)
+    for max_waves in (1, None):
+        refresh_database_table(spark, query, target, Embedding(["profile"]), waves=2, max_waves=max_waves)
+
+    def outcome(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("id", F.lit(name).alias("outcome"), *rows.columns[1:])
+
+    documents = target.errors.read(StructType([*query.schema]).add("profile_embedding", VECTOR))
+    written = outcome(read_table(spark, database, target.table).rows, "written")
+    return written.union(outcome(documents.select(F.inline("records")), "rejected"))
+
+
+_COMPANIES = (
+    """CREATE TABLE companies (
+        id BIGINT PRIMARY KEY,
+        tenant_id BIGINT NOT NULL,
+        col1 TEXT,
+        employees INT CONSTRAINT employees_not_negative CHECK (employees >= 0),
+        category TEXT DEFAULT 'unsorted')""",
+    "CREATE UNIQUE INDEX one_name_per_tenant ON companies (tenant_id, col1)",
+    "CREATE INDEX by_size ON companies (employees)",
+)
+
+CLONE_OUTCOMES_SQL = f"""
+SELECT tenant_id, written AS rows_written, written AS rows_defaulted, given - written AS rows_rejected
+FROM (SELECT tenant_id, count(*) AS given,
+             count(DISTINCT col1) FILTER (passes) + count(*) FILTER (passes AND col1 IS NULL) AS written
+      FROM (SELECT *, tenant_id IS NOT NULL AND {PASSES_CHECK} AS passes FROM source_rows) GROUP BY tenant_id)
+"""
+
+
+def database_clone_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Per tenant, what the clone of a table with a key, rules, a default and indexes stores, defaults and refuses."""
+    workspace = Workspace(spark, "clone-load")
+    database, errors = _open(workspace, url), workspace.errors()
+    database.execute(*_COMPANIES)
+    database.clone_table("companies", "companies_test")
+    rows = load(spark, data_dir, "source_rows").select("id", "tenant_id", "col1", "employees")
+    errors.write(insert_in_batches(rows, database, "companies_test"))
+
+    stored = read_table(spark, database, "companies_test").rows.withColumn("stored", F.lit(True))
+    rejected = errors.read(rows.schema).select(F.inline("records"), F.lit(False).alias("stored"))
+    return (
+        stored.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("tenant_id")
+        .agg(
+            F.count_if("stored").alias("rows_written"),
+            F.count_if(F.col("category") == "unsorted").alias("rows_defaulted"),
+            F.count_if(~F.col("stored")).alias("rows_rejected"),
+        )
+    )
+
+
+STAGED_ROWS_SQL = "SELECT * FROM staged_rows"
+
+
+def database_keyless_append(
+    spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE, url: str | None = None
+) -> DataFrame:
+    """A database table without a key after a load, a retry of its committed batches and its renewed submission."""
+    database, rows = _open(Workspace(spark, "keyless-append"), url), load(spark, data_dir, "staged_rows")
+    database.create_table("staged_rows", rows.schema)
+    first = DatabaseLoad(spark, database, "staged_rows", "staged")
+    first.stage(rows, batch_size)
+    for _attempt in range(2):
+        first.insert(first.rows())
+    insert_in_batches(rows, database, "staged_rows", batch_size, first.name)
+    return read_table(spark, database, "staged_rows", schema=rows.schema).rows
+
+
 def _open(workspace: Workspace, url: str | None) -> Database:
     if url is None:
         folder = Folder(workspace.spark, workspace.path)

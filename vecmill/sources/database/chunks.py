@@ -2,20 +2,23 @@
 
 LIMIT and OFFSET would rescan all skipped rows and, without an order, lose or repeat some. Equal steps between the
 smallest and greatest key would put most rows of a sparse key into one chunk. So the database is asked for every
-n-th value of a column, and the chunks are the ranges between these, plus one for null.
+n-th value of a column, and the chunks are the ranges between these, plus one for null. The rows of a value that fills
+a chunk on its own are divided in the same way by the next column.
 """
 
+import logging
 import math
-from itertools import pairwise
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from vecmill.arguments import require_positive
-from vecmill.sources.database.dialects import Fetch, literal, quote
+from vecmill.sources.database.dialects import Fetch, has_literal, literal, quote
+
+logger = logging.getLogger(__name__)
 
 CHUNK_ROWS = 1_000
-# Chunks grow beyond the wanted size where there would be more than this.
 MAX_CHUNKS = 100_000
 
 
@@ -26,22 +29,56 @@ class Scan(NamedTuple):
     row_count: int
 
 
-def count_rows(fetch: Fetch, relation: str) -> int:
+def count_rows(fetch: Fetch, relation: str, condition: str = "1 = 1") -> int:
     """Have the database count the rows of a quoted table name or a query in parentheses."""
-    [(count,)] = fetch(f"SELECT COUNT(*) AS row_count FROM {relation} q")
+    [(count,)] = fetch(f"SELECT COUNT(*) AS row_count FROM {relation} q WHERE {condition}")
     return count
 
 
-def chunk_conditions(fetch: Fetch, relation: str, split_column: str, row_count: int, chunk_rows: int) -> list[str]:
-    """Return conditions on the relation, under the alias ``q``, of which each row meets exactly one."""
-    require_positive(chunk_rows=chunk_rows)
-    size = max(chunk_rows, math.ceil(row_count / MAX_CHUNKS))
-    column = f"q.{quote(split_column)}"
-    ordered = f"SELECT {column} AS cut FROM {relation} q WHERE {column} IS NOT NULL ORDER BY 1"
+def chunk_conditions(
+    fetch: Fetch,
+    relation: str,
+    split_columns: str | Sequence[str],
+    row_count: int,
+    chunk_rows: int,
+    max_chunks: int = MAX_CHUNKS,
+) -> list[str]:
+    """Return conditions on the relation, under the alias ``q``, of which each row meets exactly one.
+
+    Chunks have about ``chunk_rows`` rows, or more where that would give over ``max_chunks`` of them. Only rows that
+    agree in all ``split_columns`` cannot be divided.
+    """
+    require_positive(chunk_rows=chunk_rows, max_chunks=max_chunks)
+    size = max(chunk_rows, math.ceil(row_count / max_chunks))
+    if size > chunk_rows:
+        logger.info("max_chunks=%d makes chunks of %d rows, fetched %d at a time", max_chunks, size, chunk_rows)
+    names = [split_columns] if isinstance(split_columns, str) else split_columns
+    return _divide(fetch, relation, "1 = 1", [f"q.{quote(name)}" for name in names], size)
+
+
+def _divide(fetch: Fetch, relation: str, within: str, columns: Sequence[str], size: int) -> list[str]:
+    """Divide the rows that meet the condition ``within``."""
+    column, *finer = columns
+
+    def divided(condition: str) -> list[str]:
+        narrower = f"{within} AND {condition}"
+        if finer and count_rows(fetch, relation, narrower) > size:
+            return _divide(fetch, relation, narrower, finer, size)
+        return [narrower]
+
+    conditions, lower = [], f"{column} IS NOT NULL"
+    for cut, fills_a_chunk in _cuts(fetch, relation, within, column, size):
+        conditions.append(f"{within} AND {lower} AND {column} < {cut}")
+        if fills_a_chunk:
+            conditions += divided(f"{column} = {cut}")
+        lower = f"{column} {'>' if fills_a_chunk else '>='} {cut}"
+    return [*conditions, f"{within} AND {lower}", *divided(f"{column} IS NULL")]
+
+
+def _cuts(fetch: Fetch, relation: str, within: str, column: str, size: int) -> list[tuple[str, bool]]:
+    """Return every ``size``-th value as a literal, in order and once each, and whether it came up more than once."""
+    ordered = f"SELECT {column} AS cut FROM {relation} q WHERE {within} AND {column} IS NOT NULL ORDER BY 1"
     numbered = f"SELECT cut, ROW_NUMBER() OVER () - 1 AS place FROM ({ordered}) o"
-    chosen = f"SELECT cut, MIN(place) AS place FROM ({numbered}) n WHERE place > 0 AND place / {size} * {size} = place"
-    cuts = [literal(cut) for cut, _ in sorted(fetch(f"{chosen} GROUP BY cut"), key=lambda row: row[1])]
-    if not cuts:
-        return ["1 = 1"]
-    between = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    return [f"{column} < {cuts[0]}", *between, f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
+    chosen = f"FROM ({numbered}) n WHERE place / {size} * {size} = place GROUP BY cut"
+    found = sorted(fetch(f"SELECT MIN(place) AS place, COUNT(*) AS times, cut {chosen}"))
+    return [(literal(cut), times > 1) for place, times, cut in found if (place > 0 or times > 1) and has_literal(cut)]

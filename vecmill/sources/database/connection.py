@@ -1,18 +1,21 @@
 """A database that every executor can connect to, and the form in which values travel to and from it."""
 
 import sqlite3
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vecmill.functions.json_text import LOSSLESS
 from vecmill.functions.names import named, quoted
 from vecmill.functions.vectors import VECTOR, from_trusted_text, to_text
-from vecmill.sources.database.dialects import Dialect, PostgresDialect, SqliteDialect, quote
+from vecmill.operators.rules import Check
+from vecmill.sources.database.dialects import NESTED_TYPES, Dialect, PostgresDialect, SqliteDialect, constraint, quote
 
 try:
     import psycopg
@@ -69,14 +72,37 @@ class Database:
             raise ValueError(f"the database has no table {table}")
         return T.StructType([self.dialect.spark_field(name, declared_type) for name, declared_type in columns])
 
-    def create_table(self, table: str, schema: T.StructType, key: str | None = None) -> None:
+    def create_table(
+        self,
+        table: str,
+        schema: T.StructType,
+        key: str | None = None,
+        checks: Sequence[Check] = (),
+        replace: bool = False,
+    ) -> None:
         """Create an empty table for rows of ``schema``, with ``key`` as its primary key."""
-        parts = [*map(self.dialect.column_definition, schema), *([f"PRIMARY KEY ({quote(key)})"] if key else [])]
-        self.execute(f"CREATE TABLE {self.dialect.qualified(table)} ({', '.join(parts)})")
+        primary_key = [f"PRIMARY KEY ({quote(key)})"] if key else []
+        parts = [*map(self.dialect.column_definition, schema), *primary_key, *map(constraint, checks)]
+        name = self.dialect.qualified(table)
+        removal = [f"DROP TABLE IF EXISTS {name}"] if replace else []
+        self.execute(*removal, f"CREATE TABLE {name} ({', '.join(parts)})")
+
+    def clone_table(
+        self, source: str, target: str, vectors: Sequence[T.StructField] = (), checks: Sequence[Check] = ()
+    ) -> None:
+        """Replace ``target`` with an empty table that has the key, defaults, rules and indexes of ``source``."""
+        self.require_apart(source, target)
+        creation = self.dialect.clone_statements(self.fetch, source, target, vectors, checks)
+        self.execute(f"DROP TABLE IF EXISTS {self.dialect.qualified(target)}", *creation)
+
+    def require_apart(self, source: str, target: str) -> None:
+        """Raise if two names mean the same table."""
+        if self.dialect.qualified(target).casefold() == self.dialect.qualified(source).casefold():
+            raise ValueError(f"the target {target} is the source")
 
 
 def wire_type(data_type: T.DataType) -> T.DataType:
-    """Decimals, dates, times and vectors travel as text, which no client library alters."""
+    """Decimals, dates, times, vectors and nested values travel as text, which no client library alters."""
     return data_type if isinstance(data_type, _NATIVE_TYPES) else T.StringType()
 
 
@@ -85,7 +111,10 @@ def to_wire(column: T.StructField) -> Column | str:
     if isinstance(column.dataType, _NATIVE_TYPES):
         return quoted(column.name)
     value = named(column.name)
-    return (to_text(value) if column.dataType == VECTOR else value.cast("string")).alias(column.name)
+    if column.dataType == VECTOR:
+        return to_text(value).alias(column.name)
+    text = F.to_json(value, LOSSLESS) if isinstance(column.dataType, NESTED_TYPES) else value.cast("string")
+    return text.alias(column.name)
 
 
 def from_wire(column: T.StructField) -> Column | str:
@@ -93,5 +122,10 @@ def from_wire(column: T.StructField) -> Column | str:
     if isinstance(column.dataType, _NATIVE_TYPES):
         return quoted(column.name)
     value = named(column.name)
-    typed = from_trusted_text(value) if column.dataType == VECTOR else value.cast(column.dataType)
+    if column.dataType == VECTOR:
+        typed = from_trusted_text(value)
+    elif isinstance(column.dataType, NESTED_TYPES):
+        typed = F.from_json(value, column.dataType, LOSSLESS)
+    else:
+        typed = value.cast(column.dataType)
     return typed.alias(column.name, metadata=column.metadata)

@@ -1,8 +1,10 @@
 """What differs between databases: type names, how a table is described and cloned, and how rows are addressed."""
 
+import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import types as T
 
@@ -11,6 +13,9 @@ from vecmill.operators.rules import Check
 
 Fetch = Callable[[str], list[tuple]]
 
+# Values of these types are stored as JSON text.
+NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
+
 # Standard SQL type names. The first name of a Spark type is the one used to create columns.
 _STANDARD_TYPES = {
     "TEXT": T.StringType(),
@@ -30,9 +35,14 @@ def quote(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
+def has_literal(value: object) -> bool:
+    """Whether all databases spell a value alike. They do not for bytes and for numbers that are not finite."""
+    return math.isfinite(value) if isinstance(value, float | Decimal) else not isinstance(value, bytes | bytearray)
+
+
 def literal(value: object) -> str:
-    """Spell an integer as it is, and anything else as a string, which the database converts as needed."""
-    return str(value) if type(value) is int else "'" + str(value).replace("'", "''") + "'"
+    """Spell a number as it is, and anything else as a string, which the database converts as needed."""
+    return str(value) if type(value) in (int, float, Decimal) else "'" + str(value).replace("'", "''") + "'"
 
 
 class Dialect(ABC):
@@ -59,6 +69,8 @@ class Dialect(ABC):
             return f"{quote(field.name)} {self.vector_type}({field.metadata['dim']})"
         if isinstance(field.dataType, T.DecimalType):
             return f"{quote(field.name)} {self.decimal_type}({field.dataType.precision},{field.dataType.scale})"
+        if isinstance(field.dataType, NESTED_TYPES):
+            return f"{quote(field.name)} TEXT"
         for name, data_type in self.types.items():
             if data_type == field.dataType:
                 return f"{quote(field.name)} {name}"
@@ -82,7 +94,7 @@ class Dialect(ABC):
     def clone_statements(
         self, fetch: Fetch, source: str, target: str, vectors: Sequence[T.StructField], checks: Sequence[Check]
     ) -> list[str]:
-        """Statements that create ``target`` with the definition of ``source``, the vector columns and the checks."""
+        """Statements that create ``target`` like ``source``, indexes included, and add vector columns and checks."""
 
 
 class PostgresDialect(Dialect):
@@ -107,7 +119,7 @@ class PostgresDialect(Dialect):
     ) -> list[str]:
         # Identity and generated columns become plain ones, so that they take the source's values.
         likeness = f"LIKE {self.qualified(source)} INCLUDING ALL EXCLUDING IDENTITY EXCLUDING GENERATED"
-        parts = [likeness, *map(self.column_definition, vectors), *map(_constraint, checks)]
+        parts = [likeness, *map(self.column_definition, vectors), *map(constraint, checks)]
         return [f"CREATE TABLE {self.qualified(target)} ({', '.join(parts)})"]
 
 
@@ -130,17 +142,30 @@ class SqliteDialect(Dialect):
     ) -> list[str]:
         schema, name = self.locate(source)
         catalog = f"{quote(schema)}.sqlite_master"
-        [(creation,)] = fetch(f"SELECT sql FROM {catalog} WHERE name = {literal(name)} COLLATE NOCASE")
-        # The definition starts at the first parenthesis outside the table's name.
-        definition = re.sub(r'\A(?:"[^"]*"|[^"(])*', "", creation)
-        # SQLite adds a check to a table only as part of a new column.
+        owned = f"FROM {catalog} WHERE tbl_name = {literal(name)} COLLATE NOCASE AND sql IS NOT NULL"
+        [(creation,)] = fetch(f"SELECT sql {owned} AND type = 'table'")
+        statements = [f"CREATE TABLE {self.qualified(target)} {_definition(creation)}"]
+
         columns = [self.column_definition(field) for field in vectors]
-        columns[-1] = " ".join([columns[-1], *map(_constraint, checks)])
-        return [
-            f"CREATE TABLE {self.qualified(target)} {definition}",
-            *(f"ALTER TABLE {self.qualified(target)} ADD COLUMN {column}" for column in columns),
-        ]
+        if checks and not columns:
+            raise ValueError("SQLite adds a check to a table only as part of a new column")
+        if checks:
+            columns[-1] = " ".join([columns[-1], *map(constraint, checks)])
+        statements += [f"ALTER TABLE {self.qualified(target)} ADD COLUMN {column}" for column in columns]
+
+        schema, name = self.locate(target)
+        for index, creation in fetch(f"SELECT name, sql {owned} AND type = 'index'"):
+            kind = "UNIQUE INDEX" if creation.startswith("CREATE UNIQUE") else "INDEX"
+            copy = f"{quote(schema)}.{quote(f'{name}_{index}')}"
+            statements.append(f"CREATE {kind} {copy} ON {quote(name)} {_definition(creation)}")
+        return statements
+
+
+def _definition(creation: str) -> str:
+    """The part of a CREATE statement from the first parenthesis outside a quoted name on."""
+    return re.sub(r"""\A(?:"[^"]*"|'[^']*'|`[^`]*`|\[[^\]]*\]|[^(])*""", "", creation)
 
 
-def _constraint(check: Check) -> str:
+def constraint(check: Check) -> str:
+    """A check as part of a table's definition."""
     return f"CONSTRAINT {quote(check.name)} CHECK ({check.condition})"

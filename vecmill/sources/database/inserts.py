@@ -1,50 +1,119 @@
-"""Inserting into a database in batches, so that a bad row costs only itself and a retried task doubles nothing."""
+"""Loading rows into a database in batches, in a way that can be retried, resumed or submitted again."""
 
 import json
 import uuid
-from contextlib import closing
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vecmill.arguments import require_positive
 from vecmill.operators.rules import REFUSAL, screen
-from vecmill.session import materialize
+from vecmill.session import fresh_folder, materialize
+from vecmill.sources.database.batches import BatchWriter, ledger_name, load_id
 from vecmill.sources.database.connection import Database, from_wire, to_wire
-from vecmill.sources.database.dialects import literal, quote
+from vecmill.sources.database.dialects import literal
+from vecmill.sources.files import write_parquet
 from vecmill.sources.table import BATCH_SIZE
 
-LEDGER_TABLE = "vecmill_batches"
+NOTES_TABLE = "vecmill_loads"
 
+# The low bits of a monotonically increasing id count the rows of a partition.
+_IN_PARTITION = (1 << 33) - 1
 
-def insert_in_batches(rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Insert rows now, one transaction per batch, and return those refused, with the database's message.
 
-    Rows that carry a refusal already are returned without being sent. Vectors are sent as ``[x, y, ...]``.
+@dataclass(frozen=True)
+class DatabaseLoad:
+    """A named load into one table. A name is used up for good, even if the table is dropped.
 
-    The rows are first checkpointed with their batch numbers. That lets the model run on all cores while only
-    ``max_connections`` tasks write, and gives a retried task the very same batches. Each transaction also enters
-    its batch in a ledger table, from which a retry learns that the batch is done and which rows it refused.
+    Its rows are first staged as Parquet in the shared folder, each with the number of its ``_row`` and ``_batch``, and
+    the database notes where. So every later attempt, in this process or another, works on the very same batches.
     """
-    require_positive(batch_size=batch_size)
-    screened = screen(rows, [])
-    schema = screened.schema.toNullable()
-    # The low 33 bits of the id count the rows of a partition, so this is the id of the batch's first row.
-    first_of_batch = F.expr(f"_row - (_row & {(1 << 33) - 1}) % {batch_size}")
-    numbered = screened.withColumn("_row", F.monotonically_increasing_id())
-    batches = materialize(numbered.select(*map(to_wire, schema), "_row", first_of_batch.alias("_batch")))
 
-    writer = _BatchWriter(database, table, [name for name in schema.names if name != REFUSAL], uuid.uuid4().hex)
-    writer.create_ledger()
+    spark: SparkSession
+    database: Database
+    table: str
+    name: str
+
+    def __post_init__(self):
+        self._writer(0).create_ledger()
+        self.database.execute(f"CREATE TABLE IF NOT EXISTS {self._notes} (load_id VARCHAR(32) PRIMARY KEY, note TEXT)")
+
+    def note(self, topic: str, value: object) -> None:
+        """Keep a JSON value in the database, once for each topic."""
+        self.database.execute(f"INSERT INTO {self._notes} VALUES ({self._id(topic)}, {literal(json.dumps(value))})")
+
+    def noted(self, topic: str) -> object | None:
+        """Return what was noted on a topic, or None."""
+        notes = self.database.fetch(f"SELECT note FROM {self._notes} WHERE load_id = {self._id(topic)}")
+        return json.loads(notes[0][0]) if notes else None
+
+    def stage(self, rows: DataFrame, batch_size: int, waves: int = 1) -> None:
+        """Deal rows into ``waves`` and cut these into batches, unless the load has been staged before."""
+        require_positive(batch_size=batch_size, waves=waves)
+        if self.noted("staged"):
+            return
+        place = f"(_row & {_IN_PARTITION})"
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id()).selectExpr(
+            "*", f"_row - {place} + {place} div {waves * batch_size} AS _batch", f"int(_row % {waves}) AS _wave"
+        )
+        path = fresh_folder(self.spark, "load")
+        write_parquet(numbered, path, split_by="_wave")
+        self.note("staged", {"path": path, "schema": numbered.schema.jsonValue()})
+
+    def rows(self, wave: int = 0) -> DataFrame:
+        """Return the staged rows of a wave."""
+        staged = self.noted("staged")
+        rows = self.spark.read.schema(StructType.fromJson(staged["schema"])).parquet(staged["path"])
+        return rows.where(F.col("_wave") == wave).drop("_wave")
+
+    def unstored_rows(self, wave: int) -> DataFrame:
+        """Return the rows of a wave that the table lacks: those of open batches, and those that were refused."""
+        rows, committed = self.rows(wave), self._writer(wave).committed()
+        if not committed:
+            return rows
+        ledger = self.spark.createDataFrame(list(committed.items()), "_batch long, _refused array<long>")
+        is_unstored = F.col("_refused").isNull() | F.array_contains("_refused", F.col("_row"))
+        return rows.join(ledger, "_batch", "left").where(is_unstored).drop("_refused")
+
+    def insert(self, rows: DataFrame, wave: int = 0) -> DataFrame:
+        """Insert a wave's rows now, with any columns that they have gained, and return those that were refused.
+
+        Whatever computes the rows runs on all cores. One shuffle then brings them to at most ``max_connections``
+        writing tasks, and only there do vectors become text. Batches that are committed already add nothing.
+        """
+        screened = screen(rows, [])
+        writers = min(self.database.max_connections, self.spark.sparkContext.defaultParallelism)
+        schema = screened.drop("_row", "_batch").schema.toNullable()
+        turn = F.expr(f"int(pmod(shiftright(_batch, 33) + (_batch & {_IN_PARTITION}), {writers}))")
+        dealt = screened.repartitionById(writers, turn).sortWithinPartitions("_batch", "_row")
+        wire = dealt.select(*map(to_wire, schema), "_row", "_batch")
+        refused = wire.mapInArrow(self._writer(wave).write, wire.schema.toNullable())
+        return materialize(refused).select(*map(from_wire, schema))
+
+    @property
+    def _notes(self) -> str:
+        return ledger_name(self.database, self.table, NOTES_TABLE)
+
+    def _id(self, topic: str) -> str:
+        return load_id(self.database, self.table, f"{self.name}/{topic}")
+
+    def _writer(self, wave: int) -> BatchWriter:
+        return BatchWriter(self.database, self.table, f"{self.name}/{wave}")
+
 
-    def write(batch: pa.Table) -> pa.Table:
-        return writer.write(batch)
+def insert_in_batches(
+    rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE, load_name: str | None = None
+) -> DataFrame:
+    """Insert rows now, one transaction per batch, and return those refused, with the database's message.
 
-    by_batch = batches.repartition(database.max_connections, "_batch").groupBy("_batch")
-    refused = by_batch.applyInArrow(write, batches.schema)
-    return materialize(refused).select(*map(from_wire, schema))
+    Rows that carry a refusal already are returned without being sent. Vectors are sent as ``[x, y, ...]``. The table
+    needs no key. Submitting a ``load_name`` again finishes the rows that were first given under it, and doubles none.
+    """
+    load = DatabaseLoad(rows.sparkSession, database, table, load_name or uuid.uuid4().hex)
+    load.stage(rows, batch_size)
+    return load.insert(load.rows())
 
 
 def copy_to_database(rows: DataFrame, database: Database, table: str, key: str | None = None) -> None:
@@ -53,73 +122,3 @@ def copy_to_database(rows: DataFrame, database: Database, table: str, key: str |
     refused = insert_in_batches(rows, database, table).select(F.min(REFUSAL)).first()[0]
     if refused:
         raise ValueError(f"{table} lacks rows that the database refused: {refused}")
-
-
-@dataclass(frozen=True)
-class _BatchWriter:
-    database: Database
-    table: str
-    columns: list[str]
-    load: str
-
-    @property
-    def _ledger(self) -> str:
-        schema, _ = self.database.dialect.locate(self.table)
-        return f"{quote(schema)}.{LEDGER_TABLE}"
-
-    def create_ledger(self) -> None:
-        columns = "load_id VARCHAR(32), batch BIGINT, refusals TEXT, PRIMARY KEY (load_id, batch)"
-        self.database.execute(f"CREATE TABLE IF NOT EXISTS {self._ledger} ({columns})")
-
-    def write(self, batch: pa.Table) -> pa.Table:
-        """Commit one batch, and return its refused rows."""
-        refusals = dict(zip(batch["_row"].to_pylist(), batch[REFUSAL].to_pylist(), strict=True))
-        values = zip(*(batch[name].to_pylist() for name in self.columns), strict=True)
-        pending = sorted((number, row) for number, row in zip(refusals, values, strict=True) if not refusals[number])
-        with closing(self.database.connect()) as connection:
-            refusals.update(self._commit_once(connection, batch["_batch"][0].as_py(), pending))
-        messages = pa.array(refusals.values(), pa.string())
-        return batch.set_column(batch.column_names.index(REFUSAL), REFUSAL, messages).filter(messages.is_valid())
-
-    def _commit_once(self, connection, batch: int, rows: list[tuple[int, tuple]]) -> list[tuple[int, str]]:
-        cursor = connection.cursor()
-        entry = f"load_id = {literal(self.load)} AND batch = {batch}"
-        try:
-            cursor.execute(f"INSERT INTO {self._ledger} (load_id, batch) VALUES ({literal(self.load)}, {batch})")
-        except connection.IntegrityError:
-            connection.rollback()
-            cursor.execute(f"SELECT refusals FROM {self._ledger} WHERE {entry}")
-            return json.loads(cursor.fetchone()[0])
-        refusals = self._insert(connection, rows)
-        placeholder = self.database.dialect.placeholder
-        cursor.execute(f"UPDATE {self._ledger} SET refusals = {placeholder} WHERE {entry}", [json.dumps(refusals)])
-        connection.commit()
-        return refusals
-
-    def _insert(self, connection, rows: list[tuple[int, tuple]]) -> list[tuple[int, str]]:
-        """Insert numbered rows. If the database refuses one, roll all back and try each half, down to the single row.
-
-        Only errors about the data mean a bad row. Others, such as a lost connection, fail the task.
-        """
-        dialect, cursor = self.database.dialect, connection.cursor()
-        columns, slots = ", ".join(map(quote, self.columns)), ", ".join([dialect.placeholder] * len(self.columns))
-        statement = f"INSERT INTO {dialect.qualified(self.table)} ({columns}) VALUES ({slots})"
-        message = None
-        cursor.execute("SAVEPOINT attempt")
-        try:
-            cursor.executemany(statement, [values for _, values in rows])
-        except (connection.IntegrityError, connection.DataError) as error:
-            message = _describe(error)
-            cursor.execute("ROLLBACK TO SAVEPOINT attempt")
-        cursor.execute("RELEASE SAVEPOINT attempt")
-        if message is None:
-            return []
-        if len(rows) == 1:
-            return [(rows[0][0], message)]
-        middle = len(rows) // 2
-        return self._insert(connection, rows[:middle]) + self._insert(connection, rows[middle:])
-
-
-def _describe(error: Exception) -> str:
-    code = getattr(error, "sqlstate", None)
-    return f"{type(error).__name__}: {f'SQLSTATE {code}: ' if code else ''}{error}"

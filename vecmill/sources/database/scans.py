@@ -3,7 +3,7 @@
 A chunk that cannot be read fails its task, and after Spark's retries the job.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 
 import pyarrow as pa
@@ -11,17 +11,31 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vecmill.sources.database.chunks import CHUNK_ROWS, Scan, chunk_conditions, count_rows
+from vecmill.sources.database.chunks import CHUNK_ROWS, MAX_CHUNKS, Scan, chunk_conditions, count_rows
 from vecmill.sources.database.connection import MAX_CONNECTIONS, Database, from_wire, wire_type
-from vecmill.sources.database.dialects import quote
+from vecmill.sources.database.dialects import NESTED_TYPES, quote
+
+# The database evaluates a query once for each chunk, so a query gets only a few chunks for each connection.
+_QUERY_CHUNKS_PER_CONNECTION = 4
 
 
 def read_table(
-    spark: SparkSession, database: Database, table: str, chunk_rows: int = CHUNK_ROWS, split_column: str | None = None
+    spark: SparkSession,
+    database: Database,
+    table: str,
+    chunk_rows: int = CHUNK_ROWS,
+    split_column: str | None = None,
+    max_chunks: int = MAX_CHUNKS,
+    schema: StructType | None = None,
 ) -> Scan:
-    """Read a whole table. By default it is split by the rows' physical addresses, so it needs no key."""
-    relation, split_column = database.dialect.qualified(table), split_column or database.dialect.row_address
-    return _read(spark, database, relation, database.schema(table), split_column, chunk_rows)
+    """Read a whole table, in the types of ``schema`` if the declared ones say too little.
+
+    It is split by the rows' physical addresses, so it needs no key. If a ``split_column`` comes first, the addresses
+    divide its frequent values and its nulls.
+    """
+    split_columns = [*([split_column] if split_column else []), database.dialect.row_address]
+    relation = database.dialect.qualified(table)
+    return _read(spark, database, relation, schema or database.schema(table), split_columns, chunk_rows, max_chunks)
 
 
 def read_query(
@@ -29,26 +43,36 @@ def read_query(
     database: Database,
     query: str,
     schema: StructType,
-    split_column: str,
+    split_column: str | Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
+    max_chunks: int | None = None,
 ) -> Scan:
-    """Read the columns ``schema`` of a query that the database evaluates.
+    """Read the columns ``schema`` of a query that the database evaluates, by default in four chunks per connection.
 
-    Any ``split_column`` gives the same rows; an indexed one with few repeats gives them fastest.
+    Any ``split_column`` gives the same rows; an indexed one with few repeats gives them fastest. Its frequent values
+    and its nulls are divided by the other columns, or, if it is a list, by the later ones of that list.
     """
-    return _read(spark, database, f"({query}\n)", schema, split_column, chunk_rows)
+    if isinstance(split_column, str):
+        others = [each.name for each in schema if not isinstance(each.dataType, NESTED_TYPES)]
+        split_column = list(dict.fromkeys([split_column, *others]))
+    max_chunks = max_chunks or _QUERY_CHUNKS_PER_CONNECTION * database.max_connections
+    return _read(spark, database, f"({query}\n)", schema, split_column, chunk_rows, max_chunks)
 
 
 def read_jdbc(
     spark: SparkSession,
     url: str,
     query: str,
-    split_column: str,
+    split_column: str | Sequence[str],
     chunk_rows: int = CHUNK_ROWS,
     max_connections: int = MAX_CONNECTIONS,
     properties: Mapping[str, str] | None = None,
+    max_chunks: int | None = None,
 ) -> Scan:
-    """Like ``read_query``, through Spark's JDBC source, for databases that have no Python client on the executors."""
+    """Like ``read_query``, through Spark's JDBC source, for databases that have no Python client on the executors.
+
+    Frequent values of ``split_column`` are divided only if it lists further columns.
+    """
     properties = {"fetchsize": str(chunk_rows), **(properties or {})}
     relation = f"({query}\n)"
 
@@ -56,16 +80,23 @@ def read_jdbc(
         return spark.read.jdbc(url, f"({small_query}) answer", properties=properties).collect()
 
     row_count = count_rows(fetch, relation)
-    conditions = chunk_conditions(fetch, relation, split_column, row_count, chunk_rows)
+    max_chunks = max_chunks or _QUERY_CHUNKS_PER_CONNECTION * max_connections
+    conditions = chunk_conditions(fetch, relation, split_column, row_count, chunk_rows, max_chunks)
     rows = spark.read.jdbc(url, f"{relation} q", predicates=conditions, properties=properties)
     return Scan(rows.coalesce(max_connections), row_count)
 
 
 def _read(
-    spark: SparkSession, database: Database, relation: str, schema: StructType, split_column: str, chunk_rows: int
+    spark: SparkSession,
+    database: Database,
+    relation: str,
+    schema: StructType,
+    split_columns: Sequence[str],
+    chunk_rows: int,
+    max_chunks: int,
 ) -> Scan:
     row_count = count_rows(database.fetch, relation)
-    conditions = chunk_conditions(database.fetch, relation, split_column, row_count, chunk_rows)
+    conditions = chunk_conditions(database.fetch, relation, split_columns, row_count, chunk_rows, max_chunks)
     wire_schema = StructType([StructField(field.name, wire_type(field.dataType)) for field in schema])
     arrow_schema = to_arrow_schema(wire_schema)
     select = f"SELECT {', '.join(map(_selected, wire_schema))} FROM {relation} q"
