@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_of
-from vecmill.llm.arrays import Lockstep, bounded_slices, offsets_of
+from vecmill.llm.arrays import Lockstep, bounded_slices, number_hashes, offsets_of
 from vecmill.llm.words import ASCII_SEPARATORS, Words
 
 SIZES = st.lists(st.integers(0, 9), max_size=12)
@@ -26,6 +26,20 @@ def test_words_are_those_of_the_regular_expressions(texts):
         ]
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("ab\0", min_size=1, max_size=20) | st.integers(1, 20).map("a".__mul__), max_size=30))
+def test_words_share_a_hash_exactly_if_they_are_equal(words):
+    hashes = Words(pa.array([" ".join(words)])).hashes.tolist()
+    assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(-9, 9) | st.integers(-(2**63), 2**63 - 1)))
+def test_hashes_are_numbered_in_sorted_order(values):
+    numbers, different = number_hashes(np.array(values, np.int64))
+    assert (numbers.tolist(), different) == ([sorted(set(values)).index(each) for each in values], len(set(values)))
+
+
 def test_shingle_hashes_depend_on_the_words_and_their_order_only():
     first, other_order, same = Words(pa.array(["a b c", "b a c", "A  b\nC"])).shingles(3)[::3]
     assert first == same != other_order

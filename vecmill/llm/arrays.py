@@ -37,6 +37,23 @@ def run_heads(*columns: np.ndarray) -> np.ndarray:
     return np.repeat(runs[:-1], np.diff(runs))
 
 
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """Return the place of each signed 64-bit hash among the different ones, and how many these are.
+
+    Sorting values is much faster than sorting places. So each place rides in the low bits of its hash, and a second
+    sort, which finds nearly everything in order, settles the few hashes that agree in all other bits.
+    """
+    low_bits = (1 << len(hashes).bit_length()) - 1
+    order = np.sort(hashes & ~low_bits | np.arange(len(hashes))) & low_bits
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = hashes[order]
+    is_new, numbers = ordered[1:] != ordered[:-1], np.zeros(len(hashes), np.int64)
+    numbers[order[1:]] = np.cumsum(is_new)
+    return numbers, np.count_nonzero(is_new) + (len(hashes) > 0)
+
+
 def coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Count the half-open intervals that hold each of ``size`` positions."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]

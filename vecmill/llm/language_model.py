@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.llm.arrays import owners_of
+from vecmill.llm.arrays import number_hashes, owners_of
 from vecmill.llm.block_store import BlockStore, Layout, answers_in, as_key
 from vecmill.llm.blocks import Columns, map_texts, settle
 from vecmill.llm.documents import corpus
-from vecmill.llm.words import Words, extend
+from vecmill.llm.words import Words, extend, scramble
 
 MAX_ORDER = 5
 # What the unigram baseline adds to every count.
@@ -136,9 +136,9 @@ class _Tokens:
     def ngram_counts(self, packets: pa.Table, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield, order by order, the training count of each token's n-gram and its number within the block."""
         for length, keys in enumerate(islice(self.ngram_keys(), order), 1):
-            different, numbers = np.unique(keys, return_inverse=True)
+            numbers, different = number_hashes(keys)
             questions, answers = answers_in(packets.filter(pc.equal(packets["length"], length)))
-            counts = np.zeros(len(different), np.int64)
+            counts = np.zeros(different, np.int64)
             counts[questions] = answers[0]
             yield counts[numbers], numbers
 
@@ -167,11 +167,11 @@ def _own_counts(block: pa.RecordBatch, length: int) -> np.ndarray:
 
 def _add_up(questions: np.ndarray, _blocks: np.ndarray, mark_known: bool) -> tuple[slice, np.ndarray]:
     """Answer each block's count with the sum over all blocks. A mark on one answer per known key counts the keys."""
-    keys, numbers = np.unique(questions[0], return_inverse=True)
+    numbers, different = number_hashes(questions[0])
     sums = np.bincount(numbers, questions[1]).astype(np.int64)
     answers = [sums[numbers]]
     if mark_known:
-        places, chosen = np.arange(len(numbers)), np.empty(len(keys), np.int64)
+        places, chosen = np.arange(len(numbers)), np.empty(different, np.int64)
         chosen[numbers] = places
         answers.append((chosen[numbers] == places) & (answers[0] > 0))
     return slice(None), np.stack(answers)
@@ -183,10 +183,10 @@ def _held_out_counts(_number: int, block: pa.RecordBatch, packets: pa.Table, ord
     for everywhere, numbers in tokens.ngram_counts(packets, order):
         # An n-gram that was counted once leaves nothing behind, and most are of that kind.
         recurring = np.flatnonzero((everywhere > 1) & tokens.is_training)
-        in_document = tokens.owners[recurring] << 32 | numbers[recurring]
-        _, places, own = np.unique(in_document, return_inverse=True, return_counts=True)
+        in_document = (tokens.owners[recurring] << 32 | numbers[recurring]).view(np.uint64)
+        places, _ = number_hashes(scramble(in_document).view(np.int64))
         counts.append(np.zeros_like(everywhere))
-        counts[-1][recurring] = everywhere[recurring] - own[places]
+        counts[-1][recurring] = everywhere[recurring] - np.bincount(places)[places]
     others = totals._replace(documents=totals.documents - 1, tokens=totals.tokens - tokens.lengths[tokens.owners])
     cells, estimates = tokens.estimates(counts, others)
 

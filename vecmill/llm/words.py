@@ -14,6 +14,8 @@ SPACE = 0x20
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Return the bytes of texts without nulls, and the offsets of the texts in them."""
@@ -86,10 +88,17 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """An unsigned 64-bit hash of each word."""
-        different, codes = self.vocabulary()
-        spellings = different.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[codes]
+        """An unsigned 64-bit hash of each word. Most words fit in two integers, which are mixed for all at once."""
+        padded = np.concatenate((self._folded, np.zeros(16, np.uint8)))
+        eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=1)
+        lengths = self.ends - self.starts
+        front = eights[self.starts] & _FIRST_BYTES.take(lengths, mode="clip")
+        back = eights[self.starts + 8] & _FIRST_BYTES.take(lengths - 8, mode="clip")
+        hashes = scramble(extend(scramble(front) + lengths.view(np.uint64), back))
+        long = np.flatnonzero(lengths > 16)
+        spans = zip(self.starts[long].tolist(), self.ends[long].tolist())
+        hashes[long] = np.array([xxhash.xxh3_64_intdigest(padded[start:end]) for start, end in spans], np.uint64)
+        return hashes
 
     def shingles(self, length: int) -> np.ndarray:
         """Hash the ``length`` words from each word on. The last ``length - 1`` hashes of a text mean nothing."""
