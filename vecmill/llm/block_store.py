@@ -6,6 +6,7 @@ of integers, and one shuffled row holds a compressed run of them. A key that is
 record per block.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -15,15 +16,16 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from vecmill.llm.arrays import runs_of
+from vecmill.llm.arrays import offsets_of, runs_of
 from vecmill.llm.blocks import BLOCK_BYTES, Columns, settle, table_maker, text_slices
 
 _PACKETS = "block long, packet binary, total long"
 _PACKET_SCHEMA = pa.schema({"block": pa.int64(), "packet": pa.binary(), "total": pa.int64()})
 _QUESTIONS_PER_BLOCK = 1 << 32
+_BLOCKS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -52,9 +54,13 @@ class BlockStore:
         stored = settle(
             rows.mapInArrow(partial(_pack_blocks, block_bytes=layout.block_bytes), "task long, place long, rows binary")
         )
-        tasks, places = (1 + (last or 0) for last in stored.agg(F.max("task"), F.max("place")).first())
-        self._blocks = stored.select((F.col("task") * places + F.col("place")).alias("block"), "rows")
-        self._count = max(2, tasks * places)
+        made = dict(stored.groupBy("task").count().collect())
+        firsts = offsets_of([made.get(task, 0) for task in range(max(made, default=0) + 1)]).tolist()
+        first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<long>"), F.col("task").cast("int"))
+        self._blocks = stored.select((first + F.col("place")).alias("block"), "rows")
+        self._count = max(2, firsts[-1])
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(min(cores, self._count), math.ceil(self._count / _BLOCKS_PER_TASK))
         hops = math.ceil(math.log(self._count, layout.fan_out))
         self._fan_out = next(size for size in range(2, self._count + 1) if size**hops >= self._count)
         self._spans = [self._fan_out**hop for hop in reversed(range(hops))]
@@ -84,8 +90,8 @@ class BlockStore:
             answered, answers = answer(np.delete(records, 1, axis=0), records[1] // _QUESTIONS_PER_BLOCK)
             return by_block.send(np.vstack((records[1][answered], answers)), packets["block"][0].as_py())
 
-        questions = by_key.deliver(self._blocks.mapInArrow(send_questions, _PACKETS))
-        return by_block.deliver(questions.groupBy("block").applyInArrow(send_answers, _PACKETS))
+        questions = self._deliver(self._blocks.mapInArrow(send_questions, _PACKETS), by_key)
+        return self._deliver(self._by_block(questions).applyInArrow(send_answers, _PACKETS), by_block)
 
     def combine(
         self, rows: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], Columns], schema: str
@@ -96,7 +102,17 @@ class BlockStore:
         def with_block(stored: pa.Table, attached: pa.Table) -> pa.Table:
             return as_table(work(stored["block"][0].as_py(), _unpack_block(stored["rows"][0]), attached))
 
-        return self._blocks.groupBy("block").cogroup(rows.groupBy("block")).applyInArrow(with_block, schema)
+        return self._by_block(self._blocks).cogroup(self._by_block(rows)).applyInArrow(with_block, schema)
+
+    def _deliver(self, packets: DataFrame, route: "_Route") -> DataFrame:
+        for hop in range(1, len(route.spans)):
+            packets = self._by_block(packets).applyInArrow(route.relay(hop), _PACKETS)
+        return packets
+
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        """Deal the blocks to the tasks in turn, which gives each the same few however large the corpus is."""
+        numbered = rows.withColumn("block", F.col("block").cast("int"))
+        return numbered.repartitionById(self._tasks, "block").groupBy("block")
 
 
 def answers_in(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -126,12 +142,7 @@ class _Route:
         packets = [_pack_records(records[:, start:end], compressor) for start, end in zip(runs, runs[1:])]
         return pa.table([groups[runs[:-1]], packets, np.add.reduceat(records[-1], runs[:-1])], schema=_PACKET_SCHEMA)
 
-    def deliver(self, packets: DataFrame) -> DataFrame:
-        for hop in range(1, len(self.spans)):
-            packets = packets.groupBy("block").applyInArrow(self._relay(hop), _PACKETS)
-        return packets
-
-    def _relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
+    def relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
         def relay(packets: pa.Table) -> pa.Table:
             return self.send(_records_in(packets), packets["block"][0].as_py(), hop)
 
