@@ -16,6 +16,9 @@ from vecmill.sources.table import Table
 pytest.register_assert_rewrite("tests.comparison")
 cloudpickle.register_pickle_by_value(sys.modules["tests"])
 
+# Short jobs gain nothing from the optimising compiler. Without it the default code cache is too small for Spark.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +29,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4,2]",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -Dderby.system.home={folder}",
+            "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.system.home={folder}",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
