@@ -35,6 +35,8 @@ def build_index(
 def search_index(spark: SparkSession, path: str, queries: DataFrame, k: int = 10) -> DataFrame:
     """Return ``k`` hits for each ``query_id`` and usable ``vector``, with their true cosine, from nearby cells only."""
     cells, vectors = Cells.from_frame(spark.read.parquet(f"{path}/cells")), spark.read.parquet(f"{path}/vectors")
+    if not cells.levels:
+        return top_matches(queries, vectors.drop("cell"), k)
     # Stored vectors may have much closer neighbours than a real search has, and so make it look too easy.
     min_cells = min(math.isqrt(cells.levels[-1].count) + 1, _SAFE_BREADTH)
     routed = materialize(cells.with_groups(queries.withColumn("id", F.col("query_id")), k, min_cells))
