@@ -11,7 +11,6 @@ is never seen. An update writes only its new rows and its keys, which hide the e
 compacted.
 """
 
-import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
