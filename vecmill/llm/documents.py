@@ -1,5 +1,7 @@
 """Reading documents in one form, drawing labelled ones for training, and carrying out decisions about them."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from vecmill.operators.rows import spread
 # Together these tell documents apart even where ids are null or repeated.
 IDENTITY = ("doc_id", "text_hash")
 
+_SAMPLE_DOCS_PER_TASK = 500
+
 
 def whole_text() -> Column:
     """The ``text`` column as valid UTF-8, with null read as empty."""
@@ -52,7 +56,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_docs: in
         .limit(max_docs)
     )
     sample = rows.join(broadcast_if_few(chosen, at_most=max_docs), "doc_id")
-    return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    return sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")).coalesce(sample_tasks(docs, max_docs))
+
+
+def sample_tasks(docs: DataFrame, max_docs: int) -> int:
+    """The tasks that a bounded sample is worth. The session's shuffle partitions are meant for the whole corpus."""
+    return min(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(max_docs / _SAMPLE_DOCS_PER_TASK))
 
 
 def repeated(rows: DataFrame, copies: str) -> DataFrame:

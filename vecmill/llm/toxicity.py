@@ -12,7 +12,7 @@ from vecmill.arguments import require_positive
 from vecmill.llm.arrays import ranges, structs_of
 from vecmill.llm.blocks import Columns, map_blocks, map_texts, settle
 from vecmill.llm.class_terms import telling_terms, term_numbers, words_of
-from vecmill.llm.documents import corpus, labelled_sample, whole_text
+from vecmill.llm.documents import corpus, labelled_sample, sample_tasks, whole_text
 from vecmill.llm.logistic import fit_logits, sigmoid
 from vecmill.llm.words import scramble
 from vecmill.operators.rows import spread
@@ -49,7 +49,8 @@ class ToxicityModel:
         If no term tells the classes apart, every text gets the share of toxic labels, or one half without labels.
         """
         require_positive(max_terms=max_terms)
-        sample = settle(_without_near_copies(labelled_sample(docs, labels, label, max_docs)))
+        sample = labelled_sample(docs, labels, label, max_docs)
+        sample = settle(_without_near_copies(sample).coalesce(sample_tasks(docs, max_docs)))
         terms = telling_terms(sample, max_terms)
         bigrams = (
             map_blocks(sample, partial(_count_bigrams, terms=terms), "cell long, count long")
