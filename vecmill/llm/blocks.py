@@ -36,9 +36,10 @@ def map_texts(
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
     @F.arrow_udf(data_type)
-    def by_block(texts: pa.Array) -> pa.Array:
-        values = [work(texts[block]).cast(arrow_type) for block in text_slices(texts, block_bytes)]
-        return pa.chunked_array(values, arrow_type).combine_chunks()
+    def by_block(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for block in text_slices(texts, block_bytes):
+                yield work(texts[block]).cast(arrow_type)
 
     return by_block(text)
 

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ class BytePairCode:
         known = _frequent_words(rows, shared_words).withColumn("ids", self.encode_word(F.col("word"))).toArrow()
         runs = map_texts(
             F.col("text"),
-            partial(_known_runs, words=known["word"].combine_chunks(), ids=known["ids"].combine_chunks()),
+            partial(_known_runs, shared=docs.sparkSession.sparkContext.broadcast(known)),
             "array<struct<ids: array<int>, packed: binary, word: string>>",
         )
         ids = F.flatten(F.zip_with("runs.ids", "rare", lambda known, rare: F.array(known, rare)))
@@ -188,7 +189,9 @@ def _frequent_words(rows: DataFrame, limit: int) -> DataFrame:
     histogram = sorted(counted.groupBy("level").count().collect(), reverse=True)
     totals = np.cumsum([words for _, words in histogram])
     too_rare = next((level for (level, _), total in zip(histogram, totals) if total > limit), -1)
-    return counted.where(F.col("level") > too_rare).select("word")
+    # Every task has to load the table of ranks, so this bounded number of words gets only one task per core.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return counted.where(F.col("level") > too_rare).select("word").coalesce(cores)
 
 
 def _count_words(block: pa.RecordBatch) -> Columns:
@@ -197,8 +200,9 @@ def _count_words(block: pa.RecordBatch) -> Columns:
     return dict(zip(("word", "count"), pc.value_counts(words).flatten()))
 
 
-def _known_runs(texts: pa.Array, words: pa.Array, ids: pa.ListArray) -> pa.Array:
+def _known_runs(texts: pa.Array, shared: Broadcast) -> pa.Array:
     """Spell each text as runs: the ``ids`` of known words, and then one unknown ``word``, which is empty at the end."""
+    words, ids = shared.value.columns
     occurrences, offsets = split_words(texts)
     coded = occurrences.dictionary_encode()
     own_words = coded.dictionary.cast(pa.string())
@@ -206,7 +210,7 @@ def _known_runs(texts: pa.Array, words: pa.Array, ids: pa.ListArray) -> pa.Array
     places = np.arange(len(own_words), dtype=np.int32)
     stand_ins = pa.ListArray.from_arrays(np.arange(len(places) + 1, dtype=np.int32), ~places, ids.type)
     used_as = pc.index_in(words, own_words)
-    used, sources = ids.filter(used_as.is_valid()), places.copy()
+    used, sources = ids.filter(used_as.is_valid()).combine_chunks(), places.copy()
     sources[used_as.drop_null().to_numpy()] = len(places) + np.arange(len(used))
     by_word = pa.concat_arrays([stand_ins, used]).take(sources).take(coded.indices)
     tokens, text_offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[offsets]
