@@ -18,6 +18,7 @@ from vecmill.llm.pre_tokens import SPLIT_PATTERN, split_words
 
 PIECES = [" ", "  ", "\n", "\r\n", "\x85", " ", " ", "　", "\x1c", "'", "'ve", "'S", "the", "a", "é", "ß"]
 PIECES += ["数", "あ", "😀", "́", "½", "2024", "...", "=", "<|endoftext|>", "\0"]
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
 
 
 def varied_rows():
@@ -37,7 +38,7 @@ def code(tokenizer_dir):
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from([*PIECES, *"'''stremvld"]) | st.text(max_size=1)).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from([*PIECES, *"'''stremvld"]) | ASSIGNED).map("".join), max_size=4))
 def test_words_are_the_matches_of_the_pattern(texts):
     words, offsets = split_words(pa.array(texts, pa.string()))
     found = [words[start:end].to_pylist() for start, end in zip(offsets, offsets[1:])]

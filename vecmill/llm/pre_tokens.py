@@ -6,7 +6,7 @@ ends in a block of texts are found at once, ten times as fast as by matching the
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from vecmill.llm.words import SPACE, bytes_of, texts_of
 
@@ -14,8 +14,9 @@ from vecmill.llm.words import SPACE, bytes_of, texts_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = [branch.encode() for branch in SPLIT_PATTERN.split("|") if branch.startswith("'")]
-_KINDS = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-_WHITE = 1
+_WHITE, _LETTER, _NUMBER, _OTHER = range(4)
+# The information separators, which Arrow counts as white space and the pattern does not.
+_NOT_WHITE = [0x1C, 0x1D, 0x1E, 0x1F]
 
 
 def split_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
@@ -46,11 +47,16 @@ def split_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
 
 
 def _kinds(data: np.ndarray) -> np.ndarray:
-    """Give each byte of UTF-8 text the number of the group in ``_KINDS`` that matches its character."""
+    """Give each byte of UTF-8 text the kind of its character, by the Unicode version that Arrow knows."""
 
     def table_for(points: np.ndarray) -> np.ndarray:
         table = np.zeros(points.max(initial=0) + 1, np.uint8)
-        table[points] = [_KINDS.match(chr(point)).lastindex for point in points]
+        characters = pa.array(map(chr, points), pa.string())
+        white, letter, number = (
+            np.asarray(test(characters)) for test in (pc.utf8_is_space, pc.utf8_is_alpha, pc.utf8_is_numeric)
+        )
+        white &= ~np.isin(points, _NOT_WHITE)
+        table[points] = np.select([white, letter, number], [_WHITE, _LETTER, _NUMBER], _OTHER)
         return table
 
     kinds = np.frombuffer(bytearray(data).translate(table_for(np.arange(256))), np.uint8)
