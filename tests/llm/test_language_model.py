@@ -66,12 +66,13 @@ def test_scores_are_those_of_plain_counting(spark, order, layout):
 def test_weights_are_as_good_as_exact_expectation_maximisation_on_deleted_documents(spark):
     rows = [(number, f"{prose(number, 40, vocabulary=30)} {prose(number % 4, 10)}") for number in range(50)]
     model, training = model_of(spark, rows), [text for doc_id, text in rows if is_training(doc_id)]
-    events = defaultdict(list)
+    events, deleted_scores = defaultdict(list), Counter()
     for place, text in enumerate(training):
         others = Counts(training[:place] + training[place + 1 :], 3)
         for ngram in ngrams(text, 3):
             bucket, estimates = others.estimates(ngram, model.totals.different_tokens)
             events[bucket].append(estimates)
+            deleted_scores[text] += math.log10(model.weights[bucket] @ estimates)
 
     assert len(events) > 5
     for bucket, estimates in events.items():
@@ -81,8 +82,10 @@ def test_weights_are_as_good_as_exact_expectation_maximisation_on_deleted_docume
         loss = np.log(estimates @ weights).sum() - np.log(estimates @ model.weights[bucket]).sum()
         assert loss < 1 + 0.002 * len(estimates)
     np.testing.assert_allclose(model.weights.sum(axis=1), 1)
-    held_out = model.scores().where("NOT is_training").agg(F.sum("score"), F.sum("base_score")).first()
-    assert held_out[0] > held_out[1]
+    scores = model.scores().collect()
+    assert sum(row.score - row.base_score for row in scores if not row.is_training) > 0
+    expected = [deleted_scores.get(dict(rows)[row.doc_id], row.score) for row in scores]
+    assert [row.deleted_score for row in scores] == pytest.approx(expected)
 
 
 def test_little_or_no_training_text_gives_finite_scores(spark):

@@ -1,6 +1,6 @@
 """Scoring documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer, 1980)."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
@@ -75,12 +75,15 @@ class InterpolatedModel:
         """Return a row per input row, with null and repeated ids too.
 
         It has ``doc_id``, ``is_training``, ``n_tokens``, ``n_known`` (tokens seen in training), and the text's log10
-        probability under an add-0.1 unigram model, ``base_score``, and under this model, ``score``.
+        probability under an add-0.1 unigram model, ``base_score``, and under this model, ``score``. The model has
+        seen its training documents, so to compare them with others use ``deleted_score``, which is the probability
+        once a document's own counts are deleted.
         """
         return self._store.combine(
             self._counts,
             partial(_score_block, order=self.order, totals=self.totals, weights=self.weights),
-            "doc_id long, is_training boolean, n_tokens long, n_known long, base_score double, score double",
+            "doc_id long, is_training boolean, n_tokens long, n_known long,"
+            " base_score double, score double, deleted_score double",
         )
 
     def _learn_weights(self) -> np.ndarray:
@@ -120,7 +123,7 @@ class _Tokens:
         self.owners = owners_of(self.offsets)
         self.is_training = np.repeat(block["is_training"].to_numpy(zero_copy_only=False), self.lengths)
 
-    def before(self, values: np.ndarray, at_start: int) -> np.ndarray:
+    def before(self, values: np.ndarray, at_start: int | np.ndarray) -> np.ndarray:
         """Give each token the value of the token before it."""
         shifted = np.roll(values, 1)
         shifted[self.offsets[:-1]] = at_start
@@ -154,6 +157,24 @@ class _Tokens:
             buckets += np.searchsorted(_LEVEL_COUNTS, contexts, "right") * _LEVELS ** (length - 2)
         return buckets, estimates
 
+    def deleted_estimates(
+        self, counted: Iterable[tuple[np.ndarray, np.ndarray]], totals: Totals
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``estimates``, but from ``ngram_counts`` less those of each token's own document."""
+        counts = []
+        for everywhere, numbers in counted:
+            # An n-gram that was counted once leaves nothing behind, and most are of that kind.
+            recurring = np.flatnonzero((everywhere > 1) & self.is_training)
+            in_document = (self.owners[recurring] << 32 | numbers[recurring]).view(np.uint64)
+            places, _ = number_hashes(scramble(in_document).view(np.int64))
+            counts.append(np.where(self.is_training, 0, everywhere))
+            counts[-1][recurring] = everywhere[recurring] - np.bincount(places)[places]
+        others = totals._replace(
+            documents=totals.documents - self.is_training[self.offsets[:-1]],
+            tokens=totals.tokens - self.is_training * self.lengths[self.owners],
+        )
+        return self.estimates(counts, others)
+
 
 def _own_counts(block: pa.RecordBatch, length: int) -> np.ndarray:
     """Return the sorted keys of a block's n-grams and how often its training documents have each."""
@@ -179,16 +200,8 @@ def _add_up(questions: np.ndarray, _blocks: np.ndarray, mark_known: bool) -> tup
 
 def _held_out_counts(_number: int, block: pa.RecordBatch, packets: pa.Table, order: int, totals: Totals) -> Columns:
     """Count the training tokens by bucket and estimates, each with its own document deleted from the model."""
-    tokens, counts = _Tokens(block), []
-    for everywhere, numbers in tokens.ngram_counts(packets, order):
-        # An n-gram that was counted once leaves nothing behind, and most are of that kind.
-        recurring = np.flatnonzero((everywhere > 1) & tokens.is_training)
-        in_document = (tokens.owners[recurring] << 32 | numbers[recurring]).view(np.uint64)
-        places, _ = number_hashes(scramble(in_document).view(np.int64))
-        counts.append(np.zeros_like(everywhere))
-        counts[-1][recurring] = everywhere[recurring] - np.bincount(places)[places]
-    others = totals._replace(documents=totals.documents - 1, tokens=totals.tokens - tokens.lengths[tokens.owners])
-    cells, estimates = tokens.estimates(counts, others)
+    tokens = _Tokens(block)
+    cells, estimates = tokens.deleted_estimates(tokens.ngram_counts(packets, order), totals)
 
     best = estimates.max(axis=0)
     for estimate in estimates:
@@ -223,16 +236,21 @@ def _score_block(
     _number: int, block: pa.RecordBatch, packets: pa.Table, order: int, totals: Totals, weights: np.ndarray
 ) -> Columns:
     tokens = _Tokens(block)
-    counts = [everywhere for everywhere, _ in tokens.ngram_counts(packets, order)]
-    buckets, estimates = tokens.estimates(counts, totals)
-    mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
+    counted = list(tokens.ngram_counts(packets, order))
+    counts = [everywhere for everywhere, _ in counted]
     base = (counts[0] + BASE_SMOOTHING) / (totals.tokens + BASE_SMOOTHING * (totals.different_tokens + 1))
     starts = tokens.offsets[:-1]
+
+    def log_probability(buckets: np.ndarray, estimates: np.ndarray) -> np.ndarray:
+        mixed = sum(weight[buckets] * estimate for weight, estimate in zip(weights.T, estimates))
+        return np.add.reduceat(np.log10(mixed), starts)
+
     return {
         "doc_id": block["doc_id"],
         "is_training": block["is_training"],
         "n_tokens": tokens.lengths,
         "n_known": np.add.reduceat(counts[0] > 0, starts, dtype=np.int64),
         "base_score": np.add.reduceat(np.log10(base), starts),
-        "score": np.add.reduceat(np.log10(mixed), starts),
+        "score": log_probability(*tokens.estimates(counts, totals)),
+        "deleted_score": log_probability(*tokens.deleted_estimates(counted, totals)),
     }

@@ -46,6 +46,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(model.totals.tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
+        "deleted_score",
     )
 
 
