@@ -39,6 +39,11 @@ def test_overlaps_widen_until_they_reach_across_a_long_word(spark, tokenizer_dir
     assert_counts_match(spark, tokenizer_dir, rows, chunk_chars=100, overlap_chars=32)
 
 
+def test_characters_from_all_over_unicode_are_split_as_the_library_does(spark, tokenizer_dir):
+    points = [*range(0, 0xD800, 5), *range(0xE000, 0x34000, 23)]
+    assert_counts_match(spark, tokenizer_dir, [(point, f"{chr(point)}'s  {chr(point)}1") for point in points])
+
+
 def test_a_tokenizer_that_cannot_be_spliced_is_refused(spark, tokenizer_dir):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), f"{tokenizer_dir}/word_bpe_49k.json")

@@ -1,27 +1,29 @@
 """Exact token counts, with huge documents divided among tasks and their chunks resynchronised where they overlap."""
 
 import json
-import re
-from functools import lru_cache, partial, reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vecmill.arguments import require_positive
-from vecmill.llm.arrays import runs_of
-from vecmill.llm.blocks import BLOCK_BYTES, map_texts, settle
+from vecmill.llm.arrays import offsets_of, runs_of
+from vecmill.llm.blocks import BLOCK_BYTES, map_texts, settle, text_slices
 from vecmill.llm.documents import IDENTITY, corpus, repeated, text_hash
+from vecmill.llm.pre_tokens import split_words
+from vecmill.llm.words import SPACE, bytes_of
 from vecmill.operators.keys import broadcast_if_few
 
-# No pre-token reaches from a visible character into the space after it, so a text may be counted in such pieces.
-_SPACE_AFTER_WORD = re.compile(r" (?<=\S )")
+# A byte-level vocabulary spells these bytes as their Latin-1 characters, and the others, in order, from U+0100 on.
+_IS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xA1:0xAD, 0xAE:0x100])
+_CHARACTER_OF_BYTE = np.where(_IS_VISIBLE, np.arange(256), 0xFF + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 # To place a boundary, the byte-level split pattern looks at no more than so many characters beyond it.
 _LOOKAHEAD = 3
-_CACHED_PIECES = 1 << 19
 _WIDENING = 16
 _BOUNDARIES = pa.map_(pa.int64(), pa.int64())
 _ENCODED_CHUNK = pa.struct({"total": pa.int64(), "head": _BOUNDARIES, "tail": _BOUNDARIES})
@@ -47,7 +49,7 @@ def count_tokens(
     encoder = _Encoder(tokenizer_path)
     is_huge = (F.octet_length("text") > chunk_chars + overlap_chars).eqNullSafe(True)
     n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
-    n_tokens = map_texts(F.col("text"), encoder.count, "long", 16 * BLOCK_BYTES).alias("n_tokens")
+    n_tokens = map_texts(F.col("text"), encoder.count, "long", 8 * BLOCK_BYTES).alias("n_tokens")
     counted = [corpus(docs.where(~is_huge)).select("doc_id", n_bytes, n_tokens)]
 
     huge = pending = corpus(docs.where(is_huge)).select("doc_id", text_hash(), n_bytes, "text")
@@ -112,15 +114,21 @@ class _Encoder:
             raise ValueError(f"{path} is not a plain byte-level tokenizer, so its chunks cannot be spliced exactly")
         plain = definition | {"truncation": None, "padding": None, "post_processor": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(plain))
-        self._unstable_chars = _LOOKAHEAD + max((len(each["content"]) for each in added), default=0)
+        self._added_tokens = [each["content"] for each in added]
+        self._unstable_chars = _LOOKAHEAD + max(map(len, self._added_tokens), default=0)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        """Count the tokens of whole texts, encoding a piece that they repeat only once."""
-        after_space = lru_cache(_CACHED_PIECES)(lambda piece: len(self._encode(" " + piece)))
-        counts = []
-        for text in texts:
-            first, *others = _SPACE_AFTER_WORD.split(text.as_py())
-            counts.append(len(self._encode(first)) + sum(map(after_space, others)))
+        """Count the tokens of whole texts, merging the bytes of each different pre-token only once."""
+        splits = [split_words(texts[part]) for part in text_slices(texts, BLOCK_BYTES)]
+        coded = pa.concat_arrays([words for words, _ in splits]).dictionary_encode()
+        data, bounds = bytes_of(coded.dictionary)
+        spelled = np.insert(_CHARACTER_OF_BYTE[data], bounds[1:], SPACE).tobytes().decode("utf-16-le").split()
+        sizes = np.fromiter(map(len, map(self._tokenizer.model.tokenize, spelled)), np.int32, len(spelled))
+        offsets = offsets_of(np.concatenate([np.diff(own) for _, own in splits]))
+        counts = np.diff(offsets_of(sizes[coded.indices.to_numpy()])[offsets])
+        for token in self._added_tokens:
+            for place in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                counts[place] = len(self._encode(texts[place].as_py()))
         return pa.array(counts)
 
     def encode_chunks(self, chunks: pa.Array, stride: int, overlap: int) -> pa.Array:
