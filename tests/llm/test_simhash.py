@@ -54,7 +54,9 @@ def test_some_mask_avoids_any_bits_within_the_distance(distance):
         assert any(not mask & sum(1 << bit for bit in bits) for mask in masks)
 
 
-def test_fingerprints_and_groups_are_those_of_brute_force(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [1_000, -1], ids=["broadcast", "salted"])
+def test_fingerprints_and_groups_are_those_of_brute_force(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("vecmill.operators.keys.MAX_BROADCAST_ROWS", max_broadcast_rows)
     fingerprints = [simhash(text) for _, text in ROWS]
     group = groups_within(fingerprints, 2)
     assert max(map(len, group.values())) > 2

@@ -19,11 +19,14 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
     ``links`` lead from a ``node`` to a smaller ``parent``. Each round first shrinks the links of each task to stars
     and then moves every link on to its parent's parent. These are the small-star and large-star steps of Kiveris et
-    al. (2014), which need few rounds even for long chains. No task gathers a component.
+    al. (2014), which need few rounds even for long chains. A task gets about ``links_per_task`` links, however large
+    a component is. Links that fit in one task need no shuffle, and are stars after the first step.
     """
     while True:
         links = settle(links.distinct())
         tasks = links.count() // links_per_task + 1
+        if tasks == 1:
+            return settle(links.coalesce(1).mapInArrow(_shrink_partition, LINKS))
         links = settle(links.repartition(tasks, "node").mapInArrow(_shrink_partition, LINKS))
         if _are_stars(links):
             return links

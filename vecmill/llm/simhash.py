@@ -15,13 +15,15 @@ from vecmill.llm.arrays import bounded_slices, offsets_of, owners_of, ranges
 from vecmill.llm.blocks import BLOCK_BYTES, map_texts, settle
 from vecmill.llm.components import LINKS, connected_components, stars
 from vecmill.llm.documents import corpus, id_order, keep_documents, text_hash
+from vecmill.llm.lookups import Lookup, packed
 from vecmill.llm.words import Words, bytes_of
-from vecmill.operators.keys import salted_lookup
 
 SEED = 42
 
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 _FINGERPRINTS_AT_ONCE = 1 << 14
+_FINGERPRINTS_PER_TASK = 50_000
+_BUCKETS_PER_TASK = 50_000
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -39,17 +41,21 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
             fingerprint(F.col("text"), shingle_words).alias("fingerprint"),
         )
     )
-    classes = settle(rows.groupBy("fingerprint").agg(F.min("document").alias("first")))
-    roots = connected_components(close_links(classes.select("fingerprint"), max_distance)).toDF("fingerprint", "root")
-    rooted = classes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    keepers = rooted.groupBy("root").agg(F.min("first").alias("keeper"))
-    by_fingerprint = salted_lookup(rooted, keepers, "root", spread_by="fingerprint").select("fingerprint", "keeper")
-    return salted_lookup(rows, by_fingerprint, "fingerprint", spread_by="document").select(
-        "document.doc_id",
-        "document.text_hash",
-        "fingerprint",
-        F.col("keeper.doc_id").alias("component_id"),
-        (F.col("document") == F.col("keeper")).alias("kept"),
+    different = settle(rows.select("fingerprint").distinct())
+    roots = connected_components(close_links(different, max_distance)).toDF("fingerprint", "root")
+    rooted = Lookup(roots, "fingerprint").join(rows, "document").withColumn("root", F.coalesce("root", "fingerprint"))
+    groups = rooted.groupBy("root").agg(F.min("document").alias("first"), F.count("*").alias("size")).where("size > 1")
+    keeper = F.coalesce("first", "document")
+    return (
+        Lookup(settle(groups), "root")
+        .join(rooted, "document")
+        .select(
+            "document.doc_id",
+            "document.text_hash",
+            "fingerprint",
+            keeper["doc_id"].alias("component_id"),
+            (F.col("document") == keeper).alias("kept"),
+        )
     )
 
 
@@ -90,6 +96,7 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
     """
     if max_distance < 0 or bucket_size < 1 << max_distance:
         raise ValueError("max_distance must not be negative, and bucket_size must be at least 2 ** max_distance")
+    fingerprints, _ = packed(fingerprints, _FINGERPRINTS_PER_TASK)
     crowded, masks, small = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while masks:
         families = [part for mask in masks for part in (mask, covering_masks(max_distance, mask))]
@@ -100,14 +107,16 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_size: int = 2
         )
         if small:
             entries = entries.distinct()
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-        shared = settle(salted_lookup(entries, sizes, "bucket", spread_by="fingerprint").where("size > 1"))
-        small.append(shared.where(F.col("size") <= bucket_size))
-        crowded = shared.where(F.col("size") > bucket_size).select("fingerprint", "bucket.mask")
-        masks = [mask for (mask,) in crowded.select("mask").distinct().collect()]
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+        too_large = Lookup(settle(sizes.where(F.col("size") > bucket_size)), "bucket")
+        marked = too_large.join(entries, "fingerprint")
+        small.append(marked.where("size IS NULL"))
+        crowded = marked.where("size IS NOT NULL").select("fingerprint", "bucket.mask")
+        masks = [mask for (mask,) in too_large.rows.select("bucket.mask").distinct().collect()]
 
     buckets = reduce(DataFrame.unionByName, small).groupBy("bucket").agg(F.collect_set("fingerprint").alias("members"))
-    return buckets.select("members").mapInArrow(partial(_link_buckets, max_distance=max_distance), LINKS)
+    shared, _ = packed(settle(buckets.where(F.size("members") > 1).select("members")), _BUCKETS_PER_TASK)
+    return shared.mapInArrow(partial(_link_buckets, max_distance=max_distance), LINKS)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
