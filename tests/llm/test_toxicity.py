@@ -44,7 +44,8 @@ def test_probabilities_follow_the_formula_and_add_up_to_one():
     for label, context, token in np.ndindex(counts.shape):
         shared = smoothed(np.count_nonzero(counts[0] + counts[1], axis=0), token, 1 / 5)
         continuation = smoothed(np.count_nonzero(counts[label], axis=0), token, shared)
-        assert found[label, context, token] == pytest.approx(smoothed(counts[label, context], token, continuation))
+        row = counts[label, context] if counts[label, context].any() else counts[0, context] + counts[1, context]
+        assert found[label, context, token] == pytest.approx(smoothed(row, token, continuation))
     np.testing.assert_allclose(found.sum(axis=2), 1)
     assert found.min() > 0
 

@@ -104,11 +104,13 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
 
     What the discount takes from a context goes to the class's continuation counts, the number of different tokens
     that a token follows. What it takes from those goes to the continuation counts that all classes share, and from
-    there evenly to all tokens. So an expression that one class lacks still has a probability in it.
+    there evenly to all tokens. So an expression that one class lacks still has a probability in it. A context that a
+    class lacks takes the shared bigram counts, so what follows it does not speak for that class.
     """
     shared = _discounted((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
     continuations = _discounted((counts > 0).sum(axis=1), shared)
-    return _discounted(counts, continuations[:, None, :])
+    own_or_shared = np.where(counts.any(axis=2, keepdims=True), counts, counts.sum(axis=0))
+    return _discounted(own_or_shared, continuations[:, None, :])
 
 
 def _discounted(counts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
