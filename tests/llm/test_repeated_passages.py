@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -39,6 +40,12 @@ def test_each_wide_subsequence_lies_in_exactly_the_window_of_its_minimum(values,
     assert (windows.right - windows.left >= width).all()
 
 
+def test_the_keys_of_windows_fill_all_key_ranges_evenly():
+    block = pa.record_batch({"doc_id": [1, 2], "text": [prose(1, 20_000), prose(2, 20_000)]})
+    in_range = np.bincount(PassageMatcher().first_windows(block)[0] >> 59, minlength=16)
+    assert in_range.max() < 1.2 * in_range.mean()
+
+
 @pytest.mark.parametrize("layout", [Layout(), Layout(2_000, 4)])
 def test_later_occurrences_are_cut_and_all_else_stays(spark, layout):
     passage, long = prose(100, 50), prose(101, 300).split()

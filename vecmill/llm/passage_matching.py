@@ -18,7 +18,7 @@ from vecmill.llm.arrays import coverage, owners_of, ranges, run_heads, runs_of
 from vecmill.llm.block_store import answers_in, as_key
 from vecmill.llm.blocks import Columns, text_slices
 from vecmill.llm.compact_windows import compact_windows
-from vecmill.llm.words import Words, extend
+from vecmill.llm.words import Words, extend, scramble
 
 CANDIDATES = "block long, row int, start int, stop int, source_block long, source_row int, source_start int"
 MATCHES = (
@@ -168,7 +168,8 @@ class PassageMatcher:
         centres, (starts, stops) = windows.centre, windows.starts(self.width)
         rows = words.owners[centres]
         places = np.stack((rows, centres - begins[rows], centres - starts, centres - stops + 1))
-        return as_key(windows.hash), centres, places
+        # Min-hashes crowd near zero, where a few ranges of keys would get them all.
+        return as_key(scramble(windows.hash)), centres, places
 
     def _are_alike(self, ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray) -> np.ndarray:
         alike = np.ones(len(here), bool)
