@@ -13,6 +13,8 @@ from vecmill.llm.arrays import ranges, runs_of
 from vecmill.llm.words import scramble
 
 _POSITION_BITS = np.uint64(0xFFFFFFFF)
+# So many hashes stay in the processor's cache during all passes over them.
+_TOKENS_AT_ONCE = 1 << 14
 
 
 class Windows(NamedTuple):
@@ -36,23 +38,36 @@ def compact_windows(tokens: np.ndarray, begins: np.ndarray, ends: np.ndarray, wi
     """
     wide = ends - begins >= width
     begins, ends = begins[wide], ends[wide]
-    starts, positions = ranges(begins, ends - width + 1), np.arange(len(tokens), dtype=np.uint64)
+    is_start = np.zeros(len(tokens), bool)
+    is_start[ranges(begins, ends - width + 1)] = True
     found = []
     for seed in scramble(np.arange(1, functions + 1, dtype=np.uint64)):
-        hashes = scramble(tokens ^ seed)
-        values = hashes & ~_POSITION_BITS | positions
-        # The wide subtrees form the top of the tree, and their roots are the minima of some run of `width` tokens.
-        minima = _sliding_minimum(values, width)[starts]
-        minima = minima[runs_of(minima)[:-1]]
-        centres = (minima & _POSITION_BITS).astype(np.int64)
-        before, after = _bounding_ancestors(minima.tolist())
+        roots = _wide_roots(tokens, seed, is_start, width)
+        centres = (roots & _POSITION_BITS).astype(np.int64)
         texts = np.searchsorted(begins, centres, "right") - 1
+        before, after = _bounding_ancestors(roots, reach=int(np.bincount(texts).max(initial=0)))
         left = np.maximum(np.append(centres, -1)[before] + 1, begins[texts])
         right = np.minimum(np.append(centres, len(tokens))[after], ends[texts])
-        found.append((hashes[centres], left, centres, right))
+        found.append((scramble(tokens[centres] ^ seed), left, centres, right))
     return Windows(*map(np.concatenate, zip(*found)))
 
 
+def _wide_roots(tokens: np.ndarray, seed: np.uint64, is_start: np.ndarray, width: int) -> np.ndarray:
+    """Return the roots of the wide subtrees, each as the upper half of its hash followed by its position.
+
+    These subtrees form the top of the tree, and their roots are the minima of some run of ``width`` tokens.
+    """
+    found = [np.zeros(0, np.uint64)]
+    for first in range(0, len(tokens) - width + 1, _TOKENS_AT_ONCE):
+        hashes = scramble(tokens[first : first + _TOKENS_AT_ONCE + width - 1] ^ seed)
+        positions = np.arange(first, first + len(hashes), dtype=np.uint64)
+        minima = _sliding_minimum(hashes & ~_POSITION_BITS | positions, width)
+        minima = minima[is_start[first : first + len(minima)]]
+        found.append(minima[runs_of(minima)[:-1]])
+    roots = np.concatenate(found)
+    return roots[runs_of(roots)[:-1]]
+
+
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -61,13 +76,22 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _bounding_ancestors(values: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Build the Cartesian tree along its right spine. Return the ancestors left and right of each subtree, or -1."""
-    before, after, spine = [-1] * len(values), [-1] * len(values), []
-    for node, value in enumerate(values):
-        while spine and values[spine[-1]] > value:
-            after[spine.pop()] = node
-        if spine:
-            before[node] = spine[-1]
-        spine.append(node)
-    return np.array(before, np.int64), np.array(after, np.int64)
+def _bounding_ancestors(values: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Return the ancestors left and right of each subtree in the Cartesian tree of different values.
+
+    They are the nearest smaller values. Where there is none within ``reach`` nodes, the place given is farther away
+    than that, or just outside ``values``.
+    """
+    return _nearest_smaller_before(values, reach), len(values) - 1 - _nearest_smaller_before(values[::-1], reach)[::-1]
+
+
+def _nearest_smaller_before(values: np.ndarray, reach: int) -> np.ndarray:
+    """Let all nodes skip ever shorter stretches of greater values at once. A zero in front stops them."""
+    minima = [np.insert(values, 0, 0)]
+    for level in range(reach.bit_length() - 1):
+        shorter, step = minima[-1], 1 << level
+        minima.append(np.concatenate((shorter[:step], np.minimum(shorter[:-step], shorter[step:]))))
+    places = np.arange(len(values))
+    for level in reversed(range(len(minima))):
+        places -= (minima[level][places] > values) * (1 << level)
+    return places - 1
