@@ -27,11 +27,16 @@ def groups_of(rows):
     return groups
 
 
+def colliding(_content):
+    return b"all collide"
+
+
 @pytest.mark.parametrize(
-    ("salts", "digest"), [(1024, sha256), (2, sha256), (3, lambda content: b"all collide")], ids=["many", "few", "weak"]
+    ("salts", "digest", "salted_digests"),
+    [(1024, sha256, 1_000), (2, sha256, 1_000), (2, sha256, 1), (3, colliding, 1_000), (3, colliding, 0)],
 )
-def test_groups_are_those_of_equal_content_whatever_the_salts_and_digest(spark, salts, digest):
-    found = find_exact_copies(documents(spark, ROWS).repartition(7), salts, digest)
+def test_groups_are_those_of_equal_content_whatever_the_salts_and_digest(spark, salts, digest, salted_digests):
+    found = find_exact_copies(documents(spark, ROWS).repartition(7), salts, digest, salted_digests)
     assert bag(found, "doc_id", "keep_id", "group_size", "kept", "digest") == Counter(
         (doc_id, members[0][0], len(members), place == 0, digest(content))
         for content, members in groups_of(ROWS).items()

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecmill.llm.arrays import offsets_of, structs_of
-from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, map_texts, settle, text_slices
+from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, map_texts, text_slices
 from vecmill.llm.documents import corpus
+from vecmill.llm.lookups import most_frequent
 from vecmill.llm.pre_tokens import split_words
 from vecmill.llm.words import texts_of
 
@@ -179,19 +180,15 @@ def _merge(parts: Column, place: Column, token: Column) -> Column:
 
 
 def _frequent_words(rows: DataFrame, limit: int) -> DataFrame:
-    """Return at most ``limit`` short words, by a threshold on a histogram of their counts instead of a sort."""
-    counted = settle(
+    """Return at most ``limit`` short words, the most frequent ones."""
+    counts = (
         map_blocks(rows, _count_words, "word string, count long", _COUNT_BLOCK_BYTES)
         .where(F.octet_length("word") <= _SHARED_WORD_BYTES)
         .groupBy("word")
-        .agg(F.floor(8 * F.log2(F.sum("count"))).alias("level"))
+        .agg(F.sum("count").alias("count"))
     )
-    histogram = sorted(counted.groupBy("level").count().collect(), reverse=True)
-    totals = np.cumsum([words for _, words in histogram])
-    too_rare = next((level for (level, _), total in zip(histogram, totals) if total > limit), -1)
     # Every task has to load the table of ranks, so this bounded number of words gets only one task per core.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return counted.where(F.col("level") > too_rare).select("word").coalesce(cores)
+    return most_frequent(counts, "word", limit).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _count_words(block: pa.RecordBatch) -> Columns:

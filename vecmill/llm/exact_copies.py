@@ -1,7 +1,7 @@
 """Exact deduplication that holds up when one text has a large share of all rows."""
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,34 +15,47 @@ from vecmill.arguments import require_positive
 from vecmill.llm.arrays import lists_of, runs_of, structs_of
 from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, settle
 from vecmill.llm.documents import corpus, id_order, keep_documents, text_hash
+from vecmill.llm.lookups import most_frequent
 from vecmill.llm.words import WHITE_SPACE
 
+_LOCAL_BYTES = 4 * BLOCK_BYTES
+_UNSALTED = -1
+
 
 def sha256(content: bytes) -> bytes:
     return hashlib.sha256(content).digest()
 
 
-def find_exact_copies(docs: DataFrame, salts: int = 1024, digest: Callable[[bytes], bytes] = sha256) -> DataFrame:
+def find_exact_copies(
+    docs: DataFrame, salts: int = 1024, digest: Callable[[bytes], bytes] = sha256, salted_digests: int = 1_000_000
+) -> DataFrame:
     """Group documents whose texts are identical without ASCII white space, and choose the one that stays.
 
     Copies are combined three times: inside each task, then per digest and salt, and last among the at most ``salts``
     winners of a digest. Each time the whole content is compared, so a digest collision never joins two texts.
 
+    A first pass shuffles only digests, to find the at most ``salted_digests`` that recur most. Any other digest is too
+    rare to crowd a task, so its copies all get the same salt and are decided there. Most texts are thus shuffled once
+    instead of twice, and the limit never changes the result.
+
     The text with the most code points stays, then the one with the smallest ``doc_id``. Null, empty and blank texts
     form one group. Repeated rows all count, and exactly one row of a group is ``kept``, even among identical ones.
 
     Return a row per input row: ``doc_id``, ``text_hash``, ``keep_id``, ``group_size``, ``kept`` and the ``digest``.
     """
     require_positive(salts=salts)
-    local = map_blocks(
-        corpus(docs, text_hash=text_hash()),
+    rows = corpus(docs, text_hash=text_hash())
+    frequent = _frequent_digests(rows, digest, salted_digests)
+    combined = map_blocks(
+        rows,
         partial(_combine_block, salts=salts, digest=digest),
         "digest binary, salt int, content binary, n_chars long, doc_id long, text_hash long,"
         " members array<struct<doc_id: long, text_hash: long>>",
-        4 * BLOCK_BYTES,
-    ).select(
+        _LOCAL_BYTES,
+    )
+    local = combined.join(F.broadcast(frequent), F.xxhash64("digest") == F.col("frequent"), "left").select(
         "digest",
-        "salt",
+        F.when(F.col("frequent").isNull(), _UNSALTED).otherwise(F.col("salt")).alias("salt"),
         "content",
         "members",
         F.struct((-F.col("n_chars")).alias("shortness"), *id_order(), "text_hash").alias("best"),
@@ -52,9 +65,11 @@ def find_exact_copies(docs: DataFrame, salts: int = 1024, digest: Callable[[byte
     salted = _combine(local, F.col("salt")).withColumns(
         {"salt_group": F.struct("digest", "salt", "best"), "won_salt": F.col("won")}
     )
-    # The losers of a salt pass the last round without their content and apart from the winners.
-    finalists = salted.withColumn("content", F.when(F.col("won_salt"), F.col("content")))
-    outcomes = settle(_combine(finalists, F.when(~F.col("won_salt"), F.col("salt"))).drop("content", "digest"))
+    # Groups that have lost, or have no rival in another salt, pass the last round apart and without their content.
+    competes = F.col("won_salt") & (F.col("salt") != _UNSALTED)
+    finalists = salted.withColumn("content", F.when(competes, F.col("content")))
+    apart = F.when(~competes, F.struct("salt", "best", "won_salt"))
+    outcomes = settle(_combine(finalists, apart).drop("content", "digest"))
 
     winners = outcomes.where("won_salt").select("salt_group", "best", "group_size", "won")
     return (
@@ -76,11 +91,25 @@ def drop_exact_copies(docs: DataFrame) -> DataFrame:
     return keep_documents(docs, find_exact_copies(docs), F.col("kept"), once=True)
 
 
+def _frequent_digests(rows: DataFrame, digest: Callable[[bytes], bytes], limit: int) -> DataFrame:
+    """Return, as ``frequent``, the hashes of at most ``limit`` digests that several blocks have, the most common."""
+
+    def digests_of(block: pa.RecordBatch) -> Columns:
+        return {"digest": list(map(digest, dict.fromkeys(_contents(block))))}
+
+    digests = map_blocks(rows.select("text"), digests_of, "digest binary", _LOCAL_BYTES)
+    counts = digests.groupBy(F.xxhash64("digest").alias("frequent")).count()
+    return most_frequent(counts.where("count > 1"), "frequent", limit)
+
+
+def _contents(block: pa.RecordBatch) -> Iterator[bytes]:
+    return (text.translate(None, WHITE_SPACE) for text in block["text"].cast(pa.large_binary()).to_pylist())
+
+
 def _combine_block(block: pa.RecordBatch, salts: int, digest: Callable[[bytes], bytes]) -> Columns:
     """Return a row for each different content of a block, with its members from the best on."""
     numbers: dict[bytes, int] = {}
-    texts = block["text"].cast(pa.large_binary()).to_pylist()
-    groups = [numbers.setdefault(text.translate(None, WHITE_SPACE), len(numbers)) for text in texts]
+    groups = [numbers.setdefault(content, len(numbers)) for content in _contents(block)]
     rows = structs_of(
         group=pa.array(groups),
         n_chars=pc.utf8_length(block["text"]),

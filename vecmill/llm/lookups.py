@@ -1,8 +1,11 @@
 """Joining with narrow tables that are far smaller than the corpus they describe, but may still be large."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vecmill.llm.blocks import settle
 from vecmill.operators.keys import are_few, salted_lookup
 
 _ROWS_PER_TASK = 500_000
@@ -14,6 +17,19 @@ def packed(settled: DataFrame, rows_per_task: int) -> tuple[DataFrame, int]:
     return settled.coalesce(count // rows_per_task + 1), count
 
 
+def most_frequent(counts: DataFrame, key: str, limit: int) -> DataFrame:
+    """Return at most ``limit`` values of a unique ``key``, those with the greatest ``count``.
+
+    A threshold on a histogram of the counts takes the place of a sort. More than ``limit`` keys are about as frequent
+    as any that is left out, or more so, which bounds that key's share of all counts.
+    """
+    levels = settle(counts.select(key, F.floor(8 * F.log2("count")).alias("level")))
+    histogram = sorted(levels.groupBy("level").count().collect(), reverse=True)
+    totals = accumulate(keys for _, keys in histogram)
+    too_rare = next((level for (level, _), total in zip(histogram, totals) if total > limit), -1)
+    return levels.where(F.col("level") > too_rare).select(key)
+
+
 class Lookup:
     """Checkpointed ``rows`` with a unique ``key``. They are counted, and broadcast only if they are few."""
 
