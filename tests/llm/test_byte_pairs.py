@@ -79,4 +79,4 @@ def test_a_vocabulary_must_cover_all_bytes():
 
 def test_no_documents_give_no_rows(spark, code):
     assert code.encode(documents(spark, [])).collect() == []
-    assert code.encode(documents(spark, [(1, None)])).collect() == [(1, [])]
+    assert code.encode(documents(spark, [(1, None)])).collect() == [(1, [], b"")]
