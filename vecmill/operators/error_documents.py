@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 from vecmill.functions.json_text import MISFIT, decode, may_be_misread, parse_json_object
 from vecmill.functions.names import model_column, named, quoted, vector_column
 from vecmill.functions.text import spell
-from vecmill.operators.rows import with_costly_column
+from vecmill.operators.rows import spread, with_costly_column
 from vecmill.operators.rules import REFUSAL
 
 # JSON has no such values, so documents hold them as strings.
@@ -88,8 +88,8 @@ def parse_error_files(files: DataFrame, record_schema: StructType) -> DataFrame:
         return F.when(F.col("readable") & is_given & F.col("record")[name].isNull(), name)
 
     unparsable = F.array_compact(F.array(*map(if_unparsable, record_schema.names)))
-    parsed = _with_document(files, record_schema).withColumns(details).withColumn("unparsable", unparsable)
-    return parsed.drop("_document", "_strict")
+    parsed = _with_document(files if files.isStreaming else spread(files), record_schema)
+    return parsed.withColumns(details).withColumn("unparsable", unparsable).drop("_document", "_strict")
 
 
 def _with_document(files: DataFrame, record_schema: StructType) -> DataFrame:
