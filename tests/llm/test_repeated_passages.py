@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, words_of
+from vecmill.llm import repeated_passages
 from vecmill.llm.block_store import Layout
 from vecmill.llm.compact_windows import compact_windows
 from vecmill.llm.passage_matching import PassageMatcher
@@ -95,6 +96,45 @@ def test_only_similar_passages_are_cut_and_nearly_all_of_them(spark):
     assert hits > 0.9 * wanted > 0
 
 
+def repeated_words(rows):
+    """Compare every passage with all those of earlier documents, and trim it to the shingles that they share."""
+    seen, repeated = [], {}
+    for doc_id, text in sorted(rows):
+        words, repeated[doc_id] = words_of(text), set()
+        passages = [[tuple(words[at : at + 5]) for at in range(start, start + 46)] for start in range(len(words) - 49)]
+        for start, own in enumerate(passages):
+            for old in seen:
+                if len(old.intersection(own)) / len(old.union(own)) >= 0.8:
+                    shared = [start + step for step, shingle in enumerate(own) if shingle in old]
+                    repeated[doc_id].update(range(shared[0], shared[-1] + 5))
+        seen += map(set, passages)
+    return repeated
+
+
+@pytest.mark.parametrize("in_small_parts", [False, True])
+def test_chains_of_edits_are_followed_past_the_earliest_copy(spark, monkeypatch, in_small_parts):
+    if in_small_parts:
+        monkeypatch.setattr(repeated_passages, "_SOURCES_PER_SALT", 2)
+        monkeypatch.setattr(repeated_passages, "_WINDOWS_PER_GROUP", 50)
+    rows = []
+    for family in range(30):
+        words = prose(family, 50).split()
+        for link, place in enumerate((None, 10, 30, 20, 40)):
+            words = [f"edit{link}" if at == place else word for at, word in enumerate(words)]
+            rows.append((100 * link + family, " ".join(words)))
+    found = by_id(spark, rows, PassageMatcher(), Layout(4_000) if in_small_parts else Layout())
+    assert {doc_id: removed(row) for doc_id, row in found.items()} == repeated_words(rows)
+    assert all(found[doc_id].passages == [(0, 50, doc_id - 100)] for doc_id, _ in rows if doc_id >= 100)
+
+
+def test_shifted_passages_and_those_with_refrains_are_found(spark):
+    words, refrain = prose(1, 53).split(), prose(2, 20).split() * 4
+    rows = [(1, words[:50]), (2, words[3:]), (3, refrain[:50]), (4, [*refrain[7:56], "other"])]
+    rows = [(doc_id, " ".join(text)) for doc_id, text in rows]
+    found = {doc_id: removed(row) for doc_id, row in by_id(spark, rows).items()}
+    assert found == repeated_words(rows) and found[2] and found[4]
+
+
 def test_odd_rows_keep_their_texts_but_for_the_repeated_row(spark):
     rows = [*odd_rows(), (1, "la " * 3_000), (2, "la " * 60)]
     found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()

@@ -6,15 +6,15 @@ Positions in rows count the words of one document from 0. A passage is named by
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from vecmill.arguments import require_positive
-from vecmill.llm.arrays import coverage, owners_of, ranges, run_heads, runs_of
+from vecmill.llm.arrays import coverage, number_hashes, offsets_of, owners_of, ranges, run_heads, runs_of
 from vecmill.llm.block_store import answers_in, as_key
 from vecmill.llm.blocks import Columns, text_slices
 from vecmill.llm.compact_windows import compact_windows
@@ -22,16 +22,33 @@ from vecmill.llm.words import Words, extend, scramble
 
 CANDIDATES = "block long, row int, start int, stop int, source_block long, source_row int, source_start int"
 MATCHES = (
-    "block long, row int, start int, end int, doc_id long, digest long,"
+    "block long, row int, start int, end int, key long, is_open boolean,"
     " source_block long, source_row int, source_start int, source_id long"
 )
+FOUND = (
+    "block long, row int, passage int, start int, end int,"
+    " source_block long, source_row int, source_passage int, source_id long"
+)
 
 _LAST_ID = np.iinfo(np.int64).max
 _MISS_RATE = 0.005
 _COMPARED_AT_ONCE = 4096
+_PAIRED_AT_ONCE = 1 << 18
 _FETCHED_BYTES_AT_ONCE = 2 << 20
 
 
+class _Shingled(NamedTuple):
+    """The numbered ``shingles`` of some windows, and how many different ones each passage has.
+
+    ``gaps`` tells how far before each shingle its window has the same one, up to the width of a passage.
+    """
+
+    words: Words
+    shingles: np.ndarray
+    sizes: np.ndarray
+    gaps: np.ndarray
+
+
 @dataclass(frozen=True)
 class PassageMatcher:
     """Two passages of ``passage_words`` match if their sets of shingles have at least this Jaccard ``similarity``."""
@@ -79,18 +96,10 @@ class PassageMatcher:
         """Join the intervals of windows with those of their earliest counterparts, across all hash functions.
 
         A candidate is a run of passages that share enough min-hashes with earlier text, lined up with one source.
-        Rows without a source are the runs of passages that share all their min-hashes.
+        Rows without a source list all such runs, whether or not they line up with one.
         """
         words = Words(block["text"])
-        keys, centres, places = self._windows(words)
-        own = np.vstack((np.full(len(keys), number), places))
-        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
-        earliest = own[:, firsts]
-        if len(packets):
-            questions, answers = answers_in(packets)
-            earliest[:, questions] = answers
-        source = earliest[:, groups]
-
+        _, centres, own, source = self._paired_windows(number, words, packets)
         shared = (source[:3] != own[:3]).any(axis=0)
         votes = coverage((centres - own[3])[shared], (centres - own[4] + 1)[shared], len(words))
         likely = np.flatnonzero(votes >= self.min_votes)
@@ -100,10 +109,9 @@ class PassageMatcher:
         alignments = np.vstack((own[1], source[:2], source[2] - centres))[:, joined]
         alignments, starts, stops = _merge(alignments, likely[lows[joined]], likely[highs[joined] - 1] + 1)
 
-        certain = np.flatnonzero(votes == self.hash_functions)
-        runs = runs_of(certain - np.arange(len(certain)), words.owners[certain])
+        runs = runs_of(likely - np.arange(len(likely)), words.owners[likely])
         sources = {"source_block": alignments[1], "source_row": alignments[2], "source_start": alignments[3] + starts}
-        starts, stops = np.append(starts, certain[runs[:-1]]), np.append(stops, certain[runs[1:] - 1] + 1)
+        starts, stops = np.append(starts, likely[runs[:-1]]), np.append(stops, likely[runs[1:] - 1] + 1)
         located = _located(number, words, starts)
         return {
             **located,
@@ -114,14 +122,16 @@ class PassageMatcher:
     def verify(self, number: int, block: pa.RecordBatch, candidates: pa.Table) -> Columns:
         """Compare candidates with the ``passage`` text fetched from their source. Return the words that match.
 
-        A passage that shares all its min-hashes but matches no source may still have an exact copy, whose windows are
-        hidden behind earlier ones. It is returned without a source, but with a ``digest`` of its words.
+        The block's packets of answers come along with the candidates. A candidate that matches no earliest window may
+        still match a later one, so rows with a ``key`` and no source name the words that ``search`` needs.
         """
         words = Words(block["text"])
         shingles = words.shingles(self.shingle_words)
-        has_source = pc.is_valid(candidates["passage"])
-        sourced, certain = candidates.filter(has_source), candidates.filter(pc.invert(has_source))
-        unexplained = coverage(*_intervals(words, certain), len(words)) > 0
+        packets = candidates.select(["packet"]).drop_null()
+        sourced = candidates.filter(pc.is_valid(candidates["passage"]))
+        likely = candidates.filter(pc.and_(pc.is_null(candidates["passage"]), pc.is_null(candidates["packet"])))
+        unexplained = coverage(*_intervals(words, likely), len(words)) > 0
+        distinct = unexplained.copy()
 
         matches, passages = [np.zeros((3, 0), np.int64)], sourced["passage"].combine_chunks()
         firsts, stops = _intervals(words, sourced)
@@ -131,7 +141,8 @@ class PassageMatcher:
             owners = np.repeat(np.arange(part.start, part.stop), stops[part] - firsts[part])
             here = ranges(firsts[part], stops[part])
             there = here - firsts[owners] + fetched.offsets[owners - part.start]
-            alike = self._are_alike(shingles, here, theirs, there)
+            alike, equal = self._compare(shingles, here, theirs, there)
+            distinct[here[equal]] = False
             owners, here, there = owners[alike], here[alike], there[alike]
             unexplained[here] = False
 
@@ -146,18 +157,177 @@ class PassageMatcher:
         matched = sourced.take(owners)
         sources = {name: matched[name].combine_chunks() for name in ("source_block", "source_row", "source_id")}
         sources["source_start"] = pa.array(matched["source_start"].to_numpy() + starts - firsts[owners])
-        rest = np.flatnonzero(unexplained)
-        digests = reduce(extend, (words.hashes[rest + step] for step in range(self.passage_words)))
-        starts, ends = np.append(starts, rest), np.append(ends, rest + self.passage_words)
         located = _located(number, words, starts)
+        found = pa.table({**located, "end": located["start"] + ends - starts, **sources})
+        left = pa.table(self._windows_to_search(number, words, shingles, packets, distinct, unexplained))
+        both = pa.concat_tables([found, left], promote_options="default")
+        return dict(zip(both.column_names, both.columns))
+
+    def search(self, windows: pa.Table) -> Columns:
+        """Find the earliest match of each passage in the windows that are open, among all sources of the same key.
+
+        A window has its words as ``passage``, and may have both ``is_open`` and ``is_source`` set.
+        """
+        windows = windows.sort_by([(name, "ascending") for name in ("key", "source_id", "block", "row", "start")])
+        keys, blocks, rows, starts, is_open, is_source = (
+            windows[name].to_numpy() for name in ("key", "block", "row", "start", "is_open", "is_source")
+        )
+        words, count = Words(windows["passage"].combine_chunks()), len(windows)
+        shingles, _ = number_hashes(words.shingles(self.shingle_words).view(np.int64) ^ keys[words.owners])
+        begins, stops = words.offsets[:-1], words.offsets[1:] - self.passage_words + 1
+        places = ranges(begins, stops + self.width - 1)
+        places = np.sort(shingles[places] << 32 | places) & 0xFFFFFFFF
+        numbers, owners = shingles[places], words.owners[places]
+        first_use, own_document = run_heads(numbers), run_heads(numbers, run_heads(keys, blocks, rows)[owners])
+
+        steps = np.diff(places)
+        again = np.flatnonzero((np.diff(numbers) == 0) & (np.diff(owners) == 0) & (steps < self.width))
+        gaps = np.full(len(words), self.width)
+        gaps[places[again + 1]] = steps[again]
+        repeats = coverage(np.maximum(places[again + 1] - self.width + 1, 0), places[again] + 1, len(words))
+        text = _Shingled(words, shingles, self.width - repeats, gaps)
+        has_repeats = np.bincount(owners[again], minlength=count) > 0
+
+        passages, best = ranges(begins[is_open], stops[is_open]), np.full(len(words), len(words))
+        # A source without repeated shingles must share more of them, which rules out far more pairs.
+        for chosen, least_size in ((~has_repeats, self.width), (has_repeats, 1)):
+            listed = (is_source & chosen)[owners]
+            holders, before = owners[listed], offsets_of(listed)
+            lows, uses = np.zeros((2, len(words)), np.int64)
+            lows[places], uses[places] = before[first_use], before[own_document] - before[first_use]
+            sizes, known = text.sizes[passages], offsets_of(uses > 0)
+            least_union = np.maximum(sizes, (sizes + least_size) / (1 + self.similarity))
+            needed = np.ceil(self.similarity * least_union * (1 - 1e-9)).astype(np.int64)
+            hopeful = np.flatnonzero(np.minimum(known[passages + self.width] - known[passages], sizes) >= needed)
+            for first in range(0, len(hopeful), _COMPARED_AT_ONCE):
+                part = hopeful[first : first + _COMPARED_AT_ONCE]
+                here, rare = self._rarest(text, passages[part], needed[part], uses)
+                self._try_in_order(text, holders, np.stack((here, lows[rare], lows[rare] + uses[rare])), best)
+
+        here = np.flatnonzero(best < len(words))
+        there = best[here]
+        own, source, shared = words.owners[here], words.owners[there], self._shared(shingles, here, shingles, there)
+        passage = starts[own] + here - begins[own]
         return {
-            **located,
-            "end": located["start"] + ends - starts,
-            "doc_id": block["doc_id"].take(located["row"]),
-            "digest": pa.concat_arrays([pa.nulls(len(owners), pa.int64()), pa.array(digests.view(np.int64))]),
-            **{name: _padded(values, len(starts)) for name, values in sources.items()},
+            "block": blocks[own],
+            "row": rows[own],
+            "passage": passage,
+            "start": passage + shared.argmax(axis=1),
+            "end": passage + self.passage_words - shared[:, ::-1].argmax(axis=1),
+            "source_block": blocks[source],
+            "source_row": rows[source],
+            "source_passage": starts[source] + there - begins[source],
+            "source_id": windows["source_id"].take(source),
+        }
+
+    def _rarest(self, text: _Shingled, here: np.ndarray, needed: np.ndarray, uses: np.ndarray) -> np.ndarray:
+        """Choose one more of each passage's least used shingles than a match can lack, so that it must have one.
+
+        Return the passage and the place of each of them.
+        """
+        places = here[:, None] + np.arange(self.width)
+        is_new = text.gaps[places] > np.arange(self.width)
+        ranked = np.sort(np.where(is_new, uses[places], len(uses)) << 32 | places, axis=1)
+        owners, ranks = np.nonzero(np.arange(self.width) <= (text.sizes[here] - needed)[:, None])
+        return np.stack((here[owners], ranked[owners, ranks] & 0xFFFFFFFF))
+
+    def _try_in_order(self, text: _Shingled, holders: np.ndarray, cursors: np.ndarray, best: np.ndarray) -> None:
+        """Walk through ranges of the windows in ``holders``, in ever longer steps, up to each passage's first match.
+
+        A cursor is a passage and a range. Matches lower the passage's ``best``.
+        """
+        step = 1
+        while True:
+            cursors = cursors[:, cursors[1] < cursors[2]]
+            cursors = cursors[:, text.words.offsets[holders[cursors[1]] + 1] <= best[cursors[0]]]
+            if not cursors.size:
+                return
+            passages, lows, highs = cursors
+            stops = np.minimum(highs, lows + step)
+            pairs = _sorted_set(np.repeat(passages, stops - lows) << 32 | holders[ranges(lows, stops)])
+            for first in range(0, len(pairs), _COMPARED_AT_ONCE):
+                part = pairs[first : first + _COMPARED_AT_ONCE]
+                np.minimum.at(best, *self._matches_in(text, part >> 32, part & 0xFFFFFFFF))
+            cursors[1], step = stops, max(1, min(2 * step, _PAIRED_AT_ONCE // len(lows)))
+
+    def _matches_in(self, text: _Shingled, here: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Compare each passage with all those of one window. Return where both sides of the matches start."""
+        words, begins, reach = text.words, text.words.offsets[windows], np.arange(2 * self.width - 1)[:, None]
+        places = begins + reach
+        theirs, held = text.shingles.take(places, mode="clip").astype(np.int32), np.zeros(places.shape, bool)
+        for ours in text.shingles[here + reach[: self.width]].astype(np.int32):
+            held |= theirs == ours
+        # A shared shingle counts in the passages that hold it, but not its occurrence before.
+        entering = np.maximum(reach - text.gaps.take(places, mode="clip") + 1, 0) * len(here) + np.arange(len(here))
+        entered = np.bincount(entering[held], minlength=held.size).reshape(held.shape)
+        common = (entered[: self.width] - held[: self.width]).cumsum(axis=0) + held[: self.width]
+        shifts, pairs = np.nonzero(reach[: self.width] <= words.counts[windows] - self.passage_words)
+        here, there, common = here[pairs], begins[pairs] + shifts, common[shifts, pairs]
+        alike = common / (text.sizes[here] + text.sizes[there] - common) >= self.similarity
+        return here[alike], there[alike]
+
+    def _windows_to_search(
+        self,
+        number: int,
+        words: Words,
+        shingles: np.ndarray,
+        packets: pa.Table,
+        distinct: np.ndarray,
+        unexplained: np.ndarray,
+    ) -> Columns:
+        """Return the parts of windows with ``distinct`` passages, and the earliest window for each part that is open.
+
+        A part is open if its passages are ``unexplained`` and an earlier document has its key. A passage that equals
+        an earlier one is not needed as a source, since that one matches whatever it does.
+        """
+        keys, centres, own, source = self._paired_windows(number, words, packets)
+        runs = runs_of(distinct, unexplained)
+        run_starts, run_stops = runs[:-1][distinct[runs[:-1]]], runs[1:][distinct[runs[:-1]]]
+        later = np.flatnonzero((source[:3] != own[:3]).any(axis=0))
+        starts, stops = centres - own[3], centres - own[4] + 1
+        lows, highs = np.searchsorted(run_stops, starts[later], "right"), np.searchsorted(run_starts, stops[later])
+        windows, met = np.repeat(later, highs - lows), ranges(lows, highs)
+        starts, stops = np.maximum(starts[windows], run_starts[met]), np.minimum(stops[windows], run_stops[met])
+        is_open = unexplained[starts] & (source[:2, windows] != own[:2, windows]).any(axis=0)
+
+        wanted, firsts = np.unique(keys[windows[is_open]], return_index=True)
+        block, row, centre, before, last = source[:, windows[is_open][firsts]]
+
+        # A refrain has a narrow window at each of its turns. They are united, and cut again at the greatest width.
+        kinds, starts, stops = _merge(np.stack((keys[windows], is_open)), starts, stops)
+        pieces = (stops - starts - 1) // self.width + 1
+        keys, is_open = np.repeat(kinds[0], pieces), np.repeat(kinds[1] > 0, pieces)
+        starts = np.repeat(starts, pieces) + self.width * ranges(np.zeros_like(pieces), pieces)
+        stops = np.minimum(np.repeat(stops, pieces), starts + self.width)
+
+        digests, lengths = keys.view(np.uint64), stops - starts + self.width - 1
+        for step in range(lengths.max(initial=0)):
+            digests = np.where(step < lengths, extend(digests, shingles.take(starts + step, mode="clip")), digests)
+        kept = is_open.copy()
+        kept[np.unique(digests, return_index=True)[1]] = True
+        located = _located(number, words, starts[kept])
+        parts = np.stack((keys[kept], *located.values(), located["start"] + (stops - starts)[kept]))
+        key, block, row, start, stop = np.hstack((parts, (wanted, block, row, centre - before, centre - last + 1)))
+        return {
+            "key": key,
+            "block": block,
+            "row": row,
+            "start": start,
+            "end": stop + self.passage_words - 1,
+            "is_open": np.append(is_open[kept], np.zeros(len(wanted), bool)),
         }
 
+    def _paired_windows(self, number: int, words: Words, packets: pa.Table) -> tuple[np.ndarray, ...]:
+        """Return the windows' keys and centres, and the block and place of each and of its key's earliest window."""
+        keys, centres, places = self._windows(words)
+        own = np.vstack((np.full(len(keys), number), places))
+        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
+        earliest = own[:, firsts]
+        if len(packets):
+            questions, answers = answers_in(packets)
+            earliest[:, questions] = answers
+        return keys, centres, own, earliest[:, groups]
+
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the windows' keys, their centres in the block, and their places.
 
@@ -171,15 +341,17 @@ class PassageMatcher:
         # Min-hashes crowd near zero, where a few ranges of keys would get them all.
         return as_key(scramble(windows.hash)), centres, places
 
-    def _are_alike(self, ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray) -> np.ndarray:
-        alike = np.ones(len(here), bool)
+    def _compare(self, ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray) -> np.ndarray:
+        """Tell which pairs of passages match, and which are equal."""
+        alike, equal = np.ones((2, len(here)), bool)
         for part, left, right in self._pairs(ours, here, theirs, there):
             unequal = np.flatnonzero((left != right).any(axis=1))
             left, right = left[unequal], right[unequal]
             union = _count_different(np.hstack((left, right)))
             common = _count_different(left) + _count_different(right) - union
             alike[part.start + unequal] = common / union >= self.similarity
-        return alike
+            equal[part.start + unequal] = False
+        return np.stack((alike, equal))
 
     def _shared(self, ours: np.ndarray, here: np.ndarray, theirs: np.ndarray, there: np.ndarray) -> np.ndarray:
         """Tell which shingles of each of our passages its counterpart has too."""
@@ -211,6 +383,11 @@ def _count_different(matrix: np.ndarray) -> np.ndarray:
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)
 
 
+def _sorted_set(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[runs_of(ordered)[:-1]]
+
+
 def _located(number: int, words: Words, positions: np.ndarray) -> dict[str, np.ndarray]:
     rows = words.owners[positions]
     return {"block": np.full(len(rows), number), "row": rows, "start": positions - words.offsets[rows]}

@@ -1,5 +1,8 @@
 """Substring deduplication: cutting passages out of documents that repeat them, exactly or nearly, from earlier ones."""
 
+import math
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -7,13 +10,17 @@ from pyspark.sql import functions as F
 
 from vecmill.llm.arrays import coverage, lists_of, offsets_of, runs_of, structs_of
 from vecmill.llm.block_store import BlockStore, Layout
-from vecmill.llm.blocks import Columns, settle
-from vecmill.llm.documents import corpus, id_order
-from vecmill.llm.passage_matching import CANDIDATES, MATCHES, PassageMatcher
+from vecmill.llm.blocks import Columns, settle, table_maker
+from vecmill.llm.documents import corpus
+from vecmill.llm.passage_matching import CANDIDATES, FOUND, MATCHES, PassageMatcher
 from vecmill.llm.words import Words, texts_of
 from vecmill.operators.keys import salted_lookup
 
 _SPAN = ("block", "row", "start", "end")
+_SOURCES_PER_SALT = 8192
+_WINDOWS_PER_GROUP = 4096
+_GROUPS_PER_TASK = 16
+_PASSES = 3
 
 
 def remove_repeated_passages(
@@ -22,14 +29,14 @@ def remove_repeated_passages(
     """Cut out every passage that matches one in a document with a smaller ``doc_id``. The first occurrence stays.
 
     1. Cartesian trees group each document's passages into compact windows, for each of several hash functions.
-    2. Each window is paired with the corpus's earliest window of the same min-hash, and with no other. A passage in a
-       million documents thus makes a million pairs, not their square.
+    2. Each window is first paired with the corpus's earliest window of the same min-hash. A passage in a million
+       documents thus makes a million pairs, not their square.
     3. Passages in enough paired windows are candidates. Their sources are fetched and the similarity is computed.
-    4. Passages that share all min-hashes but match none of those sources are compared by a digest of their words.
+    4. Candidates that match none of those sources are sought in all distinct earlier windows of their min-hashes.
 
-    Exact repeats are therefore always found. A near repeat is missed if too few of its min-hashes agree, or if for
-    all of them some third document comes first. Words end at ASCII white space and have A-Z in lower case. Null and
-    short texts and repeats inside one document are left alone. Of rows with the same id, one counts as the earliest.
+    Exact repeats are therefore always found, and a near repeat is missed only if fewer than ``min_votes`` of its
+    min-hashes agree with its source's. Words end at ASCII white space and have A-Z in lower case. Null and short
+    texts and repeats inside one document are left alone. Of rows with the same id, one counts as the earliest.
 
     Return a row per input row: ``doc_id``, ``n_words``, ``n_shared_words`` (in a match, on either side of it),
     ``n_removed_words``, the removed ``passages`` (``start`` and ``end`` in words from 0, and the smallest
@@ -38,8 +45,10 @@ def remove_repeated_passages(
     store = BlockStore(corpus(docs), layout)
     pairs = settle(store.look_up(matcher.first_windows, matcher.earliest_windows))
     candidates = settle(store.combine(pairs, matcher.candidates, CANDIDATES))
-    verified = settle(store.combine(_with_source_text(candidates, store, matcher), matcher.verify, MATCHES))
-    matches = verified.where("digest IS NULL").unionByName(_exact_matches(verified.where("digest IS NOT NULL")))
+    fetched = _with_source_text(candidates, store, matcher).unionByName(pairs, allowMissingColumns=True)
+    verified = settle(store.combine(fetched, matcher.verify, MATCHES))
+    further = _further_matches(verified.where("key IS NOT NULL").select("key", "is_open", *_SPAN), store, matcher)
+    matches = verified.where("key IS NULL").drop("key", "is_open").unionByName(further)
 
     source_end = F.col("source_start") + F.col("end") - F.col("start")
     sources = matches.select("source_block", "source_row", "source_start", source_end).toDF(*_SPAN).distinct()
@@ -79,20 +88,55 @@ def _fetch(_number: int, block: pa.RecordBatch, spans: pa.Table) -> Columns:
     }
 
 
-def _exact_matches(unexplained: DataFrame) -> DataFrame:
-    """Give the passages with the same digest the earliest of them as their source."""
-    earliest = (
-        unexplained.groupBy("digest")
-        .agg(F.min(F.struct(*id_order(), "block", "row", "start")).alias("first"), F.count("*").alias("copies"))
-        .where("copies > 1")
+def _fetch_windows(number: int, block: pa.RecordBatch, windows: pa.Table) -> Columns:
+    return {**dict(zip(windows.column_names, windows.columns)), **_fetch(number, block, windows)}
+
+
+def _further_matches(windows: DataFrame, store: BlockStore, matcher: PassageMatcher) -> DataFrame:
+    """Give each passage of the open windows its earliest match in all windows of its keys.
+
+    The words of all windows can outweigh the corpus, so the keys are shared out over a few passes.
+    """
+    sizes = settle(
+        windows.groupBy("key")
+        .agg(F.count("*").alias("size"), F.count_if("is_open").alias("open"))
+        .where("open > 0")
+        .withColumn("salts", F.ceil(F.col("size") / _SOURCES_PER_SALT))
+    )
+    total = sizes.agg(F.sum(F.col("size") + F.col("open") * (F.col("salts") - 1))).first()[0] or 1
+    groups = math.ceil(total / _WINDOWS_PER_GROUP)
+    passes = min(_PASSES, math.ceil(groups / _GROUPS_PER_TASK))
+    salted = salted_lookup(windows, sizes.select("key", "salts"), "key", spread_by="block")
+    wanted = settle(salted.where("salts IS NOT NULL"))
+    shares = (wanted.where(F.col("key") % passes == number) for number in range(passes))
+    found = reduce(DataFrame.union, [_search(share, store, matcher, math.ceil(groups / passes)) for share in shares])
+
+    source = ("source_id", "source_block", "source_row")
+    first = F.min(F.struct(F.isnull("source_id"), *source, "source_passage", "start", "end")).alias("first")
+    earliest = found.groupBy("block", "row", "passage").agg(first).select("block", "row", "passage", "first.*")
+    source_start = F.col("source_passage") + F.col("start") - F.col("passage")
+    return settle(earliest.select(*_SPAN, *source, source_start.alias("source_start")))
+
+
+def _search(wanted: DataFrame, store: BlockStore, matcher: PassageMatcher, groups: int) -> DataFrame:
+    """Compare the windows of each key. Its sources are dealt over its ``salts``, and its open windows visit each."""
+    tasks = max(min(wanted.sparkSession.sparkContext.defaultParallelism, groups), math.ceil(groups / _GROUPS_PER_TASK))
+    fetched = store.combine(
+        wanted,
+        _fetch_windows,
+        "key long, salts long, is_open boolean, block long, row int, start int, source_id long, passage string",
     )
-    paired = salted_lookup(unexplained, earliest, "digest", spread_by="block")
-    source = {f"source_{name}": F.col(f"first.{name}") for name in ("block", "row", "start")}
-    return (
-        paired.where("copies > 1 AND (first.block != block OR first.row != row)")
-        .withColumns(source | {"source_id": F.col("first.doc_id")})
-        .drop("first", "copies")
+    home = F.pmod(F.xxhash64("block", "row", "start"), F.col("salts"))
+    visited = F.when(F.col("is_open"), F.sequence(F.lit(0), F.col("salts") - 1)).otherwise(F.array(home))
+    dealt = fetched.withColumn("salt", F.explode(visited)).withColumns(
+        {"is_source": F.col("salt") == home, "group": F.pmod(F.hash("key") + F.col("salt"), F.lit(groups)).cast("int")}
     )
+    as_table = table_maker(FOUND)
+
+    def search(group: pa.Table) -> pa.Table:
+        return as_table(matcher.search(group))
+
+    return settle(dealt.repartitionById(tasks, "group").groupBy("group").applyInArrow(search, FOUND))
 
 
 def _cut_block(_number: int, block: pa.RecordBatch, spans: pa.Table) -> Columns:
