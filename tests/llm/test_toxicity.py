@@ -40,7 +40,8 @@ def test_probabilities_follow_the_formula_and_add_up_to_one():
             return lower
         return (max(row[token] - DISCOUNT, 0) + DISCOUNT * np.count_nonzero(row) * lower) / sum(row)
 
-    found = kneser_ney(counts)
+    seen = np.flatnonzero(counts.any(axis=0))
+    found = kneser_ney(seen, counts.reshape(2, -1)[:, seen], 5).probabilities(np.arange(25)).reshape(counts.shape)
     for label, context, token in np.ndindex(counts.shape):
         shared = smoothed(np.count_nonzero(counts[0] + counts[1], axis=0), token, 1 / 5)
         continuation = smoothed(np.count_nonzero(counts[label], axis=0), token, shared)
@@ -56,6 +57,23 @@ def test_held_out_posts_are_told_apart_despite_a_much_copied_toxic_one(spark, mo
     assert all(term.startswith(("gri", "zum")) for term in model.terms.to_pylist())
 
 
+def test_every_insult_of_a_large_vocabulary_is_learned(spark):
+    # The insults are made up for the test: random letters.
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("qxzjwvkfh", k=9)) for _ in range(800)]
+
+    def text(number, added):
+        words = prose(number, 60).split() + added
+        draw.shuffle(words)
+        return " ".join(words)
+
+    rows = [(number, text(number, insults[number // 2 % 40 :: 40] * (number % 2))) for number in range(3_200)]
+    model = ToxicityModel.fit(documents(spark, rows), labels(spark, [(number, number % 2) for number, _ in rows]))
+    assert {f"{insult} " for insult in insults} <= set(model.terms.to_pylist())
+    held_out = [(number, text(5_000 + number, [insult] * 20)) for number, insult in enumerate(insults)]
+    assert min(row.score for row in model.score(documents(spark, held_out)).collect()) >= THRESHOLD
+
+
 def test_scores_follow_the_density_of_insults_and_not_the_length(spark, model):
     rows = [(1, post(400)), (2, f"{post(400)} " * 30), (3, f"{post(400)} {prose(1, 20_000)}"), (4, "a zumbfish")]
     scores = dict(model.score(documents(spark, rows)).select("doc_id", "score").collect())

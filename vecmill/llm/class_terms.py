@@ -36,8 +36,8 @@ def term_numbers(words: Words, terms: pa.Array) -> np.ndarray:
     return pc.coalesce(*found).fill_null(len(terms)).to_numpy()[codes]
 
 
-def telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
-    """Return at most ``max_terms`` terms that tell ``label`` 1 from 0 in the ``text`` of a sample, the clearest first.
+def telling_terms(sample: DataFrame) -> pa.Array:
+    """Return all terms that tell ``label`` 1 from 0 in the ``text`` of a sample, the clearest first.
 
     A term must be ten times as frequent in one class, by more than chance would give any of the terms. Its support in
     a class is the number of different word pairs around it, but at most three for each document, so that neither
@@ -66,9 +66,8 @@ def telling_terms(sample: DataFrame, max_terms: int) -> pa.Array:
         supports.withColumn("evidence", surprise(F.col("ones"), share) + surprise(zeros, 1 - share))
         .where((F.col("evidence") > math.log(candidates)) & (F.abs(lift) >= math.log(_MIN_LIFT)))
         .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
-    return pa.array([row.term for row in chosen.collect()], pa.large_string())
+    return pa.array([row.term for row in chosen.select("term").collect()], pa.large_string())
 
 
 def _prefixes(words: pa.Array) -> Iterator[pa.Array]:

@@ -8,7 +8,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vecmill.arguments import require_positive
 from vecmill.llm.arrays import ranges, structs_of
 from vecmill.llm.blocks import Columns, map_blocks, map_texts, settle
 from vecmill.llm.class_terms import telling_terms, term_numbers, words_of
@@ -25,44 +24,65 @@ _RIDGE = 1e-4
 _VERDICT = "struct<score: double, toxic_log_likelihood: double, ordinary_log_likelihood: double>"
 
 
+@dataclass(frozen=True)
+class BigramModels:
+    """A bigram model for each class, with entries only for the token pairs that were seen.
+
+    A pair is numbered ``previous * tokens + token``, and the sorted ``pairs`` end with a number above all real ones.
+    The other arrays have a row per class: what each pair has ``kept`` after the discount, what each context has
+    ``spared``, and the ``continuations`` by which that is shared out.
+    """
+
+    pairs: np.ndarray
+    kept: np.ndarray
+    spared: np.ndarray
+    continuations: np.ndarray
+
+    def probabilities(self, pairs: np.ndarray) -> np.ndarray:
+        """Return, by class, the chance that each pair's second token follows its first."""
+        previous, tokens = np.divmod(pairs, self.continuations.shape[1])
+        places = np.searchsorted(self.pairs, pairs)
+        kept = np.where(self.pairs[places] == pairs, self.kept[:, places], 0)
+        return kept + self.spared[:, previous] * self.continuations[:, tokens]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The two models, and the logistic curve that turns the difference between them into a probability.
 
     Tokens are the ``terms``, one token for all other words and one for a text's edges. Which word a token stands for
-    is modelled alike in both classes, so it cancels out. ``log_probabilities`` is indexed by class (1 for toxic),
-    previous token and token.
+    is modelled alike in both classes, so it cancels out. Class 1 of the ``bigrams`` is the toxic one.
     """
 
     terms: pa.Array
-    log_probabilities: np.ndarray
+    bigrams: BigramModels
     slope: float = 0.0
     bias: float = 0.0
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_docs: int = 20_000, max_terms: int = 2_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, label: str = "toxic", max_docs: int = 20_000) -> "ToxicityModel":
         """Learn from at most ``max_docs`` documents labelled 1 (toxic) or 0, counting near copies among them once.
 
-        Spark does the counting, and ``max_terms`` bounds what is collected and sent to tasks: 32 MB by default.
+        Spark does the counting, and only the different token pairs of the sample are collected and sent to tasks.
         If no term tells the classes apart, every text gets the share of toxic labels, or one half without labels.
         """
-        require_positive(max_terms=max_terms)
         sample = labelled_sample(docs, labels, label, max_docs)
         sample = settle(_without_near_copies(sample).coalesce(sample_tasks(docs, max_docs)))
-        terms = telling_terms(sample, max_terms)
+        terms = telling_terms(sample)
         bigrams = (
             map_blocks(sample, partial(_count_bigrams, terms=terms), "cell long, count long")
             .groupBy("cell")
             .agg(F.sum("count").alias("count"))
             .toArrow()
         )
-        counts = np.zeros((2, len(terms) + 2, len(terms) + 2))
-        counts.flat[bigrams["cell"].to_numpy()] = bigrams["count"].to_numpy()
+        size = len(terms) + 2
+        classes, cells = np.divmod(bigrams["cell"].to_numpy(), size**2)
+        pairs, places = np.unique(cells, return_inverse=True)
+        counts = np.zeros((2, len(pairs)))
+        counts[classes, places] = bigrams["count"].to_numpy()
         if not len(terms):
             counts[:] = counts.sum(axis=0)
-        return cls(terms, np.log(kneser_ney(counts)).astype(np.float32))._calibrated(sample)
+        return cls(terms, kneser_ney(pairs, counts, size))._calibrated(sample)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Return a row per input row, with null and repeated ids too.
@@ -83,9 +103,10 @@ class ToxicityModel:
     def _judge(self, texts: pa.Array) -> pa.Array:
         cells, offsets = _bigrams(texts, self.terms)
         lengths = np.diff(offsets)
+        encoded = pa.array(cells).dictionary_encode()
         ordinary, toxic = (
-            np.add.reduceat(table.ravel()[cells], offsets[:-1], dtype=np.float64) / lengths
-            for table in self.log_probabilities
+            np.add.reduceat(logs[encoded.indices.to_numpy()], offsets[:-1]) / lengths
+            for logs in np.log(self.bigrams.probabilities(encoded.dictionary.to_numpy()))
         )
         score = np.where(lengths > 1, sigmoid(self.bias + self.slope * (toxic - ordinary)), 0)
         return structs_of(score=score, toxic_log_likelihood=toxic, ordinary_log_likelihood=ordinary)
@@ -99,18 +120,25 @@ class ToxicityModel:
         return replace(self, slope=slope, bias=bias)
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Turn bigram counts by class, previous token and token into interpolated Kneser-Ney probabilities.
+def kneser_ney(pairs: np.ndarray, counts: np.ndarray, size: int) -> BigramModels:
+    """Turn each class's ``counts`` of the sorted ``pairs`` of ``size`` tokens into interpolated Kneser-Ney models.
 
     What the discount takes from a context goes to the class's continuation counts, the number of different tokens
     that a token follows. What it takes from those goes to the continuation counts that all classes share, and from
     there evenly to all tokens. So an expression that one class lacks still has a probability in it. A context that a
     class lacks takes the shared bigram counts, so what follows it does not speak for that class.
     """
-    shared = _discounted((counts.sum(axis=0) > 0).sum(axis=0), 1 / counts.shape[-1])
-    continuations = _discounted((counts > 0).sum(axis=1), shared)
-    own_or_shared = np.where(counts.any(axis=2, keepdims=True), counts, counts.sum(axis=0))
-    return _discounted(own_or_shared, continuations[:, None, :])
+    previous, tokens = np.divmod(pairs, size)
+
+    def sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.stack([np.bincount(groups, row, size) for row in values])
+
+    shared = _discounted(np.bincount(tokens, counts.any(axis=0), size), 1 / size)
+    continuations = _discounted(sums(tokens, counts > 0), shared)
+    own_or_shared = np.where(sums(previous, counts)[:, previous] > 0, counts, counts.sum(axis=0))
+    kept = np.maximum(own_or_shared - DISCOUNT, 0) / np.maximum(sums(previous, own_or_shared), 1)[:, previous]
+    spared = 1 - sums(previous, kept)
+    return BigramModels(np.append(pairs, size**2), np.pad(kept, ((0, 0), (0, 1))), spared, continuations)
 
 
 def _discounted(counts: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
