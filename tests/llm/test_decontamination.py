@@ -84,6 +84,21 @@ def test_hits_are_those_of_a_scan_in_however_many_parts(spark, part_bytes):
     assert {row.doc_id for row in found if row.n_hit} == {1, 3, 4, 5, 6, 904, None}
 
 
+def test_the_corpus_is_read_once_however_many_parts_the_benchmark_has(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    items = [(number, prose(number, 20)) for number in range(30)]
+    docs = documents(spark, items).select("doc_id", "text")
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), benchmark(spark, items), part_bytes=300)
+    assert sorted(found.select("doc_id", "item_ids").collect()) == [(number, [str(number)]) for number in range(30)]
+    assert reads.value == len(items)
+
+
 def test_every_test_suffix_gets_its_longest_match_and_first_location(spark):
     draw = random.Random(0)
     rows = [(doc_id, " ".join(draw.choices("abc", k=25))) for doc_id in [None, *range(12)]]

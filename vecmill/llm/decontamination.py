@@ -1,12 +1,14 @@
 """Finding and removing documents that quote a benchmark, with a suffix array for each shard of the corpus.
 
 The texts of the corpus are never shuffled: a task indexes the shards that it reads and searches each with the whole
-benchmark. A benchmark of over ``part_bytes`` is searched in parts of that size, with one pass over the corpus each.
+benchmark. A benchmark of over ``part_bytes`` is searched in parts of that size, which tasks read from a checkpoint.
 Words have A-Z in lower case and end at any ASCII character that is no letter or digit.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vecmill.arguments import require_positive
-from vecmill.llm.arrays import coverage, lists_of, ranges, runs_of
-from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, settle
+from vecmill.llm.arrays import bounded_slices, coverage, lists_of, ranges, runs_of
+from vecmill.llm.blocks import BLOCK_BYTES, Columns, map_blocks, settle, table_maker
 from vecmill.llm.documents import IDENTITY, corpus, id_order, keep_documents, repeated, text_hash, whole_text
 from vecmill.llm.suffix_array import STOP, SuffixArray, SuffixOrder
 from vecmill.llm.words import ASCII_SEPARATORS, Words
 
+_PARTS_PER_TASK = 8
+
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, part_bytes: int = BLOCK_BYTES
@@ -48,7 +52,7 @@ def find_contamination(
 
     longest = F.max_by(F.struct("length", "start"), F.struct("length", -F.col("start")))
     merged = found.groupBy(*IDENTITY, "n_words").agg(
-        united("hit"), united("item_ids"), longest.alias("longest"), F.count_if(F.col("part") == 0).alias("copies")
+        united("hit"), united("item_ids"), longest.alias("longest"), F.count_if("in_first_part").alias("copies")
     )
     return repeated(merged, "copies").select(
         *IDENTITY,
@@ -78,21 +82,27 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, part_bytes: int = BLO
     return grouped.select("item_id", "item_start", "best.length", "best.doc_id", "best.doc_start")
 
 
-class _Items:
+class _Items(NamedTuple):
     """A part of the benchmark, with its words as places in its own vocabulary."""
 
-    def __init__(self, items: list[tuple[str | None, str]]):
-        words = Words(pa.array([text for _, text in items], pa.large_string()), ASCII_SEPARATORS)
-        self.ids = pa.array([item_id for item_id, _ in items], pa.string())
-        self.vocabulary, self.codes = words.vocabulary()
-        self.offsets, self.owners = words.offsets, words.owners
+    ids: pa.Array
+    vocabulary: pa.Array
+    codes: np.ndarray
+    offsets: np.ndarray
+    owners: np.ndarray
+
+
+def _packed(items: pa.Table) -> bytes:
+    """Split items into words, and serialise the fields of ``_Items``. The class may not be importable in a task."""
+    words = Words(items["text"].combine_chunks(), ASCII_SEPARATORS)
+    return pickle.dumps((pa.concat_arrays(items["item_id"].chunks), *words.vocabulary(), words.offsets, words.owners))
 
 
 class _Shard:
-    """A block of documents with its suffix array. Positions count the words and a stop after each text."""
+    """Documents in order of id, with their suffix array. Positions count the words and a stop after each text."""
 
     def __init__(self, block: pa.RecordBatch, items: _Items):
-        self.block, self.items = block.sort_by("doc_id"), items
+        self.block, self.items = block, items
         self.words = Words(self.block["text"], ASCII_SEPARATORS)
         codes = pc.index_in(self.words.spaced, items.vocabulary).fill_null(STOP).to_numpy()
         training = np.insert(codes, self.words.offsets[1:], STOP)
@@ -155,27 +165,41 @@ class _Shard:
 def _search(
     rows: DataFrame, benchmark: DataFrame, work: Callable[[_Shard], Columns], schema: str, part_bytes: int
 ) -> DataFrame:
-    """Apply ``work`` to every shard with every part of the benchmark, whose number is added as ``part``."""
+    """Apply ``work`` to every shard with every part of the benchmark, and add ``in_first_part`` to its rows."""
     require_positive(part_bytes=part_bytes)
-
-    def search_part(number: int, items: _Items) -> DataFrame:
-        found = map_blocks(rows, lambda block: work(_Shard(block, items)), schema)
-        return settle(found.withColumn("part", F.lit(number)))
-
-    return reduce(DataFrame.unionByName, [search_part(*part) for part in enumerate(_parts(benchmark, part_bytes))])
-
-
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[_Items]:
-    """Fetch the benchmark in at least one part. Only a part with a single item exceeds ``part_bytes``."""
-    items, size = [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("string"), whole_text()).toLocalIterator():
-        item_bytes = len(f"{item_id} {text}".encode())
-        if items and size + item_bytes > part_bytes:
-            yield _Items(items)
-            items, size = [], 0
-        items.append((item_id, text))
-        size += item_bytes
-    yield _Items(items)
+    schema = f"{schema}, in_first_part boolean"
+    as_table, parts = table_maker(schema), _parts(benchmark, part_bytes)
+    first = parts.agg(F.min("part")).first()[0]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, items, part in zip(batch["shard"], batch["items"], batch["part"].to_pylist()):
+                found = work(_Shard(pickle.loads(shard.as_buffer()), _Items(*pickle.loads(items.as_buffer()))))
+                marks = np.full(len(found["doc_id"]), part == first)
+                yield from as_table({**found, "in_first_part": marks}).to_batches()
+
+    shards = map_blocks(rows, lambda block: {"shard": [pickle.dumps(block.sort_by("doc_id"))]}, "shard binary")
+    # Each task reads all parts by itself. A broadcast would gather them in one process first.
+    pairs = shards.crossJoin(parts.coalesce(1).hint("shuffle_replicate_nl"))
+    return settle(pairs.mapInArrow(search, schema))
+
+
+def _parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
+    """Checkpoint the benchmark as at least one ``part`` of packed ``items``. Only a lone item exceeds the size."""
+    size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
+    wordless = benchmark.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("string"), F.lit(""))
+    items = benchmark.select(F.col("item_id").cast("string"), whole_text()).toDF("item_id", "text")
+    items = items.union(wordless).withColumn("size", size)
+    tasks = items.agg(F.sum("size")).first()[0] // (_PARTS_PER_TASK * part_bytes) + 1
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            table = pa.Table.from_batches(held)
+            for part in bounded_slices(table["size"].to_numpy(), part_bytes):
+                yield pa.record_batch({"items": [_packed(table[part])]})
+
+    packed = items.repartition(tasks).mapInArrow(pack, "items binary")
+    return settle(packed.withColumn("part", F.monotonically_increasing_id()))
 
 
 def _distinct(table: pa.Table) -> pa.Table:
