@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, odd_rows
 from vecmill.llm.byte_pairs import BytePairCode
 from vecmill.llm.pre_tokens import SPLIT_PATTERN, split_words
@@ -80,3 +81,8 @@ def test_a_vocabulary_must_cover_all_bytes():
 def test_no_documents_give_no_rows(spark, code):
     assert code.encode(documents(spark, [])).collect() == []
     assert code.encode(documents(spark, [(1, None)])).collect() == [(1, [], b"")]
+
+
+def test_the_ranks_are_neither_spelled_out_in_the_plan_nor_copied_into_rows(spark, code):
+    plan = plan_of(code.encode(documents(spark, [(1, "some words")])))
+    assert len(plan) < 100_000 and "AS pair_ranks" not in plan

@@ -1,4 +1,4 @@
-"""Byte-level byte-pair encoding and decoding. The merges are Spark expressions over a literal table of ranks."""
+"""Byte-level byte-pair encoding and decoding. The merges are Spark expressions over a constant table of ranks."""
 
 import base64
 import json
@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vecmill.llm.arrays import offsets_of, structs_of
@@ -20,6 +20,7 @@ from vecmill.llm.documents import corpus
 from vecmill.llm.lookups import most_frequent
 from vecmill.llm.pre_tokens import split_words
 from vecmill.llm.words import texts_of
+from vecmill.operators.rows import with_costly_column
 
 _COUNT_BLOCK_BYTES = 8 * BLOCK_BYTES
 _SHARED_WORD_BYTES = 32
@@ -53,8 +54,9 @@ class BytePairCode:
         bytes are merged once and sent to all tasks. The rare others are merged where they occur, by the same
         expression. So the limit never changes the result, and neither texts nor ids are shuffled.
         """
-        rows = corpus(docs)
-        known = _frequent_words(rows, shared_words).withColumn("ids", self.encode_word(F.col("word"))).toArrow()
+        rows, table = corpus(docs), self._pair_subquery(docs.sparkSession).alias("pair_ranks")
+        frequent = _frequent_words(rows, shared_words).select("word", table)
+        known = frequent.select("word", self._merged(F.col("word"), F.col("pair_ranks"))).toArrow()
         runs = map_texts(
             F.col("text"),
             partial(_known_runs, shared=docs.sparkSession.sparkContext.broadcast(known)),
@@ -62,9 +64,11 @@ class BytePairCode:
         )
         ids = F.flatten(F.zip_with("runs.ids", "rare", lambda known, rare: F.array(known, rare)))
         packed = F.zip_with("runs.packed", "rare", lambda known, rare: F.concat(known, _pack(rare)).cast("string"))
+        rare = F.transform("runs.word", lambda word: self._merged(word, F.col("pair_ranks")))
         return (
-            rows.select("doc_id", runs.alias("runs"))
-            .withColumn("rare", F.transform("runs.word", lambda word: self.encode_word(word)))
+            with_costly_column(rows, "runs", runs)
+            .select("doc_id", "runs", table)
+            .select("doc_id", "runs", rare.alias("rare"))
             .select("doc_id", F.flatten(ids).alias("ids"), _concatenate(packed).alias("packed"))
         )
 
@@ -73,6 +77,10 @@ class BytePairCode:
 
         The word is an array of ids from the start, so a step looks up numbers and builds no byte strings.
         """
+        table = _literal(self._ranks_by_pair, "array<map<string, int>>").cast("array<map<int, int>>")
+        return self._merged(word, table)
+
+    def _merged(self, word: Column, pair_ranks: Column) -> Column:
         byte_ids = _literal([self.ranks[bytes([byte])] for byte in range(256)], "array<int>")
         as_characters = F.split(F.decode(word.cast("binary"), "ISO-8859-1"), "")
         single_bytes = F.transform(as_characters, lambda byte: byte_ids[F.ascii(byte)])
@@ -80,7 +88,7 @@ class BytePairCode:
         def encode_with(table: Column) -> Column:
             return _merge_fully(single_bytes, lambda first, second: table[first.bitwiseXOR(second)][first])
 
-        return F.when(word == "", F.array()).otherwise(_let(self._ranks_by_pair, encode_with)).alias("ids")
+        return F.when(word == "", F.array()).otherwise(_let(pair_ranks, encode_with)).alias("ids")
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for. Null gives null, and ids outside the vocabulary add nothing."""
@@ -95,7 +103,7 @@ class BytePairCode:
         return max(self.ranks.values()) + 1
 
     @cached_property
-    def _ranks_by_pair(self) -> Column:
+    def _ranks_by_pair(self) -> list[dict[int, int] | None]:
         """The rank of every two tokens that spell a third, by the exclusive or of their ids and then by the first id.
 
         Spark searches a map from its start, so the pairs are dealt into many small maps, the common ones in front.
@@ -106,7 +114,15 @@ class BytePairCode:
                 first, second = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if first is not None and second is not None:
                     buckets[first ^ second][first] = self.ranks[token]
-        return _literal([bucket or None for bucket in buckets], "array<map<string, int>>").cast("array<map<int, int>>")
+        return [bucket or None for bucket in buckets]
+
+    def _pair_subquery(self, spark: SparkSession) -> Column:
+        """The ranks by pair as one packed value. A literal would put megabytes into every description of the plan.
+
+        A lambda may not name a subquery. Select it beside plain columns and use it once, and the optimiser moves it in.
+        """
+        buckets = pa.array([self._ranks_by_pair], pa.list_(pa.map_(pa.int32(), pa.int32())))
+        return spark.createDataFrame(pa.table({"buckets": buckets})).scalar()
 
 
 def _literal(value: list, data_type: str) -> Column:
