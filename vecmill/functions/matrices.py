@@ -5,6 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+PORTION_ROWS = 512
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View non-null vectors of one length as a matrix with a row for each."""
@@ -47,3 +49,8 @@ def tiles(rows: int, width: int, max_elements: int = 1 << 22) -> Iterator[slice]
     """Cut ``rows`` into slices, so that a work matrix of ``width`` columns per row stays small."""
     step = max(max_elements // max(width, 1), 1)
     return (slice(start, min(start + step, rows)) for start in range(0, rows, step))
+
+
+def in_portions(places: np.ndarray) -> Iterator[np.ndarray]:
+    """Cut row numbers into portions, so that copies of their vectors stay small however large the batch is."""
+    return (places[start : start + PORTION_ROWS] for start in range(0, len(places), PORTION_ROWS))

@@ -1,15 +1,16 @@
 """Finding the closest vectors within one batch, for use inside tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from vecmill.functions.matrices import places_by_value, tiles, unit_rows
+from vecmill.functions.matrices import in_portions, places_by_value, unit_rows
 
 # Cosines are rounded so that the order of equally good hits does not hang on the order of additions.
 COSINE_DECIMALS = 9
+HITS_AT_ONCE = 1 << 16
 
 Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -22,7 +23,7 @@ class QueryBatch:
         askers = pc.list_parent_indices(groups).to_numpy()
         self._askers = {group: askers[places] for group, places in places_by_value(groups.flatten().to_numpy())}
         self._ids = queries["query_id"]
-        self._directions = unit_rows(matrix)
+        self._matrix = matrix
 
     def best_hits(self, candidates: pa.Table, matrix: np.ndarray, labels: Sequence[str], k: int) -> pa.Table:
         """Return ``labels``, ``query_id`` and ``cosine`` of each query's ``k`` closest candidates in its groups.
@@ -32,18 +33,29 @@ class QueryBatch:
         numbered = candidates.select([*labels, "group"]).append_column("_row", pa.array(np.arange(len(candidates))))
         different = numbered.group_by([*labels, "group"], use_threads=False).aggregate([("_row", "min")])
         different = different.sort_by([(name, "ascending") for name in labels])
-        rows = different["_row_min"].to_numpy()
-
-        parts = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for group, members in places_by_value(different["group"].to_numpy()):
-            askers, directions = self._askers.get(group, ()), unit_rows(matrix[rows[members]])
-            for tile in tiles(len(askers), len(members)):
-                asked, found, cosines = _closest(self._directions[askers[tile]], directions, k)
-                parts.append((askers[tile][asked], members[found], cosines))
-        asked, found, cosines = _best_per_query(*map(np.concatenate, zip(*parts, strict=True)), k)
+
+        parts, kept, waiting = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0, 0
+        for part in self._compare(different["group"].to_numpy(), matrix, different["_row_min"].to_numpy(), k):
+            parts.append(part)
+            waiting += len(part[0])
+            if waiting > max(kept, HITS_AT_ONCE):
+                parts = [_best_of(parts, k)]
+                kept, waiting = len(parts[0][0]), 0
+        asked, found, cosines = _best_of(parts, k)
         hits = different.select(labels).take(found)
         return hits.append_column("query_id", self._ids.take(asked)).append_column("cosine", pa.array(cosines))
 
+    def _compare(self, groups: np.ndarray, matrix: np.ndarray, rows: np.ndarray, k: int) -> Iterator[Pairs]:
+        """Yield the best hits of a portion of queries in a portion of a group. Only these exist in double precision."""
+        for group, everyone in places_by_value(groups):
+            if group not in self._askers:
+                continue
+            for members in in_portions(everyone):
+                directions = unit_rows(matrix[rows[members]])
+                for askers in in_portions(self._askers[group]):
+                    asked, found, cosines = _closest(unit_rows(self._matrix[askers]), directions, k)
+                    yield askers[asked], members[found], cosines
+
 
 def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> Pairs:
     """The row numbers and cosines of each query's ``k`` closest candidates, all of length 1."""
@@ -54,6 +66,10 @@ def _closest(queries: np.ndarray, candidates: np.ndarray, k: int) -> Pairs:
     return _best_per_query(asked, found, cosines[asked, found].round(COSINE_DECIMALS), k)
 
 
+def _best_of(parts: Sequence[Pairs], k: int) -> Pairs:
+    return _best_per_query(*map(np.concatenate, zip(*parts, strict=True)), k)
+
+
 def _best_per_query(asked: np.ndarray, found: np.ndarray, cosines: np.ndarray, k: int) -> Pairs:
     """Keep each query's ``k`` greatest cosines. The earlier candidate wins a tie."""
     order = np.lexsort((found, -cosines, asked))

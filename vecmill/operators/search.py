@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from vecmill.functions.matrices import to_lists, to_matrix
+from vecmill.functions.matrices import tiles, to_lists, to_matrix
 from vecmill.functions.names import named, quoted, vector_column
-from vecmill.functions.similarity import QueryBatch
+from vecmill.functions.similarity import HITS_AT_ONCE, QueryBatch
 from vecmill.functions.text import present_text
 from vecmill.functions.vectors import DIM, is_usable
 from vecmill.models import BatchModel, Encoder
@@ -113,14 +113,18 @@ def with_nearest(
     table = candidates.toArrow()
     hit_type = StructType([candidates.schema[name] for name in labels]).add("cosine", "double").toNullable()
 
-    @F.arrow_udf(ArrayType(hit_type))
-    def nearest(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+    def listed(vectors: pa.Array, groups: pa.Array) -> pa.Array:
         asking = QueryBatch(pa.table({"query_id": np.arange(len(vectors)), "groups": groups}), to_matrix(vectors))
         hits = asking.best_hits(table, to_matrix(table["vector"]), labels, k)
         fields = [hits[name].combine_chunks() for name in hit_type.names]
         counts = np.bincount(hits["query_id"].to_numpy(), minlength=len(vectors))
         return to_lists(pa.StructArray.from_arrays(fields, hit_type.names), counts)
 
+    @F.arrow_udf(ArrayType(hit_type))
+    def nearest(vectors: pa.Array, groups: pa.Array) -> pa.Array:
+        parts = tiles(len(vectors), min(k, len(table)), HITS_AT_ONCE)
+        return pa.concat_arrays([listed(vectors[part], groups[part]) for part in parts])
+
     return rows.withColumn("nearest", nearest("vector", "groups"))
 
 
@@ -182,9 +186,8 @@ def match_many(
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
         encode = load()
-        asked, stored = (pa.Table.from_struct_array(side["row"].combine_chunks()) for side in (left, right))
-        query_matrix, matrix = (encode(side["vector"].combine_chunks()) for side in (asked, stored))
-        return QueryBatch(asked, query_matrix).best_hits(stored, matrix, labels, k)
+        asked, stored = _with_matrices(left, encode), _with_matrices(right, encode)
+        return pa.concat_tables(QueryBatch(*own).best_hits(*other, labels, k) for own in asked for other in stored)
 
     hits = (
         in_blocks(asking, "query", "candidate")
@@ -201,6 +204,12 @@ def rank_hits(hits: DataFrame, labels: Sequence[str], k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("hit_rank"), *names, "cosine").where(f"hit_rank <= {k:d}")
 
 
+def _with_matrices(block: pa.Table, encode: Encoder) -> list[tuple[pa.Table, np.ndarray]]:
+    """Return the batches in which a block arrived, each with its matrix. Joining them would copy every vector."""
+    batches = block["row"].chunks or [block["row"].combine_chunks()]
+    return [(pa.Table.from_struct_array(batch), encode(batch.field("vector"))) for batch in batches]
+
+
 def _fit_in_a_broadcast(queries: DataFrame, max_queries: int) -> bool:
     """Vectors have a fixed size, so their number tells. Texts have to be measured too."""
     holds_text = isinstance(queries.schema["vector"].dataType, StringType)
