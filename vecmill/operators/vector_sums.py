@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from vecmill.functions.matrices import from_matrix, tiles, to_matrix
+from vecmill.functions.matrices import from_matrix, in_portions, tiles, to_matrix
 from vecmill.functions.names import named, quoted
 
 # Given a batch of vectors, return different row numbers of the total and what to add to these rows.
@@ -42,25 +42,33 @@ def _average(batches: Iterator[pa.RecordBatch], keys: list[str], prepare: Prepar
 
     held = None
     for batch in filter(len, batches):
-        sizes = pa.table(batch.columns[:-1], names=[*keys, "size"])
-        sums = prepare(to_matrix(batch.columns[-1])) * sizes["size"].to_numpy()[:, None].astype(np.float64)
-        if held:
-            sizes, sums = pa.concat_tables([held[0], sizes]), np.vstack((held[1], sums))
-        held = sizes, sums = _add_by_key(sizes, sums, keys)
+        given, matrix = pa.table(batch.columns[:-1], names=[*keys, "size"]), to_matrix(batch.columns[-1])
+        earlier, sums = held or (given[:0], np.zeros((0, matrix.shape[1])))
+        sizes, members = _sizes_by_key(earlier, given, keys)
+        if len(sizes) > len(sums):
+            sums = np.pad(sums, ((0, len(sizes) - len(sums)), (0, 0)))
+        weights = given["size"].to_numpy()[:, None].astype(np.float64)
+        for total, places in zip(sums, members, strict=True):
+            for portion in in_portions(places[places >= 0]):
+                total += (prepare(matrix[portion]) * weights[portion]).sum(axis=0)
+        held = sizes, sums
         if len(sizes) > _KEYS_HELD:
             yield from means(sizes[:-1], sums[:-1])
-            held = sizes[-1:], sums[-1:]
+            held = sizes[-1:], sums[-1:].copy()
     if held:
         yield from means(*held)
 
 
-def _add_by_key(sizes: pa.Table, sums: np.ndarray, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
-    """Add up the rows of each key, keeping the keys in the order in which they first appear."""
-    numbered = sizes.append_column("_place", pa.array(np.arange(len(sizes))))
+def _sizes_by_key(earlier: pa.Table, given: pa.Table, keys: list[str]) -> tuple[pa.Table, np.ndarray]:
+    """Add up the sizes of each key, keeping the keys in the order in which they first appear.
+
+    Also return each key's places in ``given``. Its place in ``earlier`` is among them, as a negative number.
+    """
+    places = pa.array(np.arange(-len(earlier), len(given)))
+    numbered = pa.concat_tables([earlier, given]).append_column("_place", places)
     totals = [("size", "sum"), ("_place", "list"), ("_place", "min")]
     groups = numbered.group_by(keys, use_threads=False).aggregate(totals).sort_by("_place_min")
-    added = np.stack([sums[places].sum(axis=0) for places in groups["_place_list"].to_numpy()])
-    return groups.select([*keys, "size_sum"]).rename_columns(sizes.column_names), added
+    return groups.select([*keys, "size_sum"]).rename_columns(given.column_names), groups["_place_list"].to_numpy()
 
 
 def sum_summaries(vectors: DataFrame, summary: Summary, shape: tuple[int, int]) -> np.ndarray:
