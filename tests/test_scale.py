@@ -1,19 +1,21 @@
 """Properties that only matter on a cluster: what is read, what is shuffled, and what a frequent key does."""
 
 from collections import Counter
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, run_sql
-from tests.helpers import ITEM, NAME, STORED_ITEM, bag, frame, plan_of, session_settings
+from tests.helpers import ITEM, NAME, STORED_ITEM, bag, error_documents, frame, plan_of, session_settings
 from vecmill.models import WordWeightsModel, word_weights
 from vecmill.operators import keys
 from vecmill.operators.embedding import Embedding, with_vectors
 from vecmill.operators.profiling import frequent_values
 from vecmill.operators.related import find_related
 from vecmill.operators.rows import spread
+from vecmill.operators.rules import Check
 from vecmill.plans.merge import ChangeLog, merge_changes
 from vecmill.plans.refresh import refresh_table
 from vecmill.queries import audits, search
@@ -48,6 +50,27 @@ def test_a_refresh_changes_no_setting_of_the_session(spark, target, monkeypatch)
     assert refresh_table(materialize(rows), target, NAME, read_batch_size=1).rows_written == 1
 
 
+@pytest.mark.parametrize("checks", [[], [Check("positive", "size > 0")]])
+def test_a_refresh_sorts_no_vectors(spark, target, checks):
+    refresh_table(frame(spark, ITEM, [(1, "a", 1), (2, "b", -1)]), replace(target, checks=checks), NAME)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    latest = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(6)
+    plans = [latest.apply(number).physicalPlanDescription() for number in range(latest.size())]
+    *_, writing = (plan for plan in plans if "ArrowEvalPython" in plan)
+    after_the_model = writing.partition("ArrowEvalPython")[0]
+    assert "WriteFiles" in after_the_model and "Sort" not in after_the_model
+
+
+@pytest.mark.parametrize(("condition", "stored", "refused"), [("NULL", [3], [1, 2, 4]), ("NOT NULL", [1], [2, 3, 4])])
+def test_vectors_still_decide_a_verdict_after_the_rows_were_sorted(spark, target, condition, stored, refused):
+    target = replace(target, checks=[*target.checks, Check("vector", f"name_embedding_vector IS {condition}")])
+    refresh_table(frame(spark, ITEM, [(1, "a", 1), (2, "b", -1), (3, None, 1), (4, None, -1)]), target, NAME)
+    assert [row.id for row in target.table.read().collect()] == stored
+    records = [document["records"][0] for document in error_documents(target.errors)]
+    assert sorted(record["id"] for record in records) == refused
+    assert all(set(record) <= {"id", "name", "size", "name_embedding"} for record in records)
+
+
 def test_reconciling_reads_no_vectors(spark, small_data):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "10000"}):
         assert "embedding_vector" not in plan_of(audits.reconcile_source_target(spark, small_data))

@@ -80,5 +80,5 @@ def require_embeddable(schema: StructType, embedding: Embedding) -> None:
 
 def embed_and_write(rows: DataFrame, target: Target, embedding: Embedding, step: str | None = None) -> Written:
     """Embed, screen and write rows, leaving it to the caller to publish them."""
-    embedded = target.screen(with_vectors(spread(rows), embedding))
+    embedded = target.screen(with_vectors(target.presort(spread(rows), embedding.vector_fields()), embedding))
     return target.write(screen(embedded, embedding.vector_refusals()), step)

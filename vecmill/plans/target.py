@@ -6,13 +6,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from vecmill.functions.names import named
+from vecmill.operators.rows import with_costly_column
 from vecmill.operators.rules import REFUSAL, Check, null_key, refuse_duplicates, screen
 from vecmill.sources.error_log import ErrorLog
+from vecmill.sources.files import from_uri, input_files
 from vecmill.sources.table import BATCH_SIZE, Table
 from vecmill.sources.versions import Load
 
+_FORESEEN = "_refusal_foreseen"
+
 
 class Written(NamedTuple):
     """The Parquet folders of a write's accepted rows, ready to be published, and of its refused rows."""
@@ -34,12 +39,28 @@ class Target:
         """Refuse the rows that lack ``key``, if there is one, or fail a check."""
         return screen(rows, [*([null_key(key)] if key else []), *(check.refusal() for check in self.checks)])
 
+    def presort(self, rows: DataFrame, vectors: Sequence[StructField]) -> DataFrame:
+        """Sort out the rows that will be refused whatever their ``vectors``, before these are added.
+
+        ``write`` then finds the rows in order, and need not sort and spill them at many times their present size.
+        """
+        blanks = {field.name: F.lit(None).cast(field.dataType) for field in vectors}
+        earlier = F.col(REFUSAL) if REFUSAL in rows.columns else F.lit(None)
+        foreseen = F.coalesce(earlier, *(check.refusal() for check in self.checks)).isNotNull()
+        # Spark would drop a sort by a plain constant, and then sort the finished rows by it.
+        marked = with_costly_column(rows.withColumns(blanks), _FORESEEN, foreseen)
+        return marked.drop(*blanks).sortWithinPartitions(_FORESEEN)
+
     def write(self, screened: DataFrame, step: str | None = None) -> Written:
         """Write accepted rows for the table's next version and refused rows to the error log, computing each once.
 
         Since the errors come first, a published version never lacks the errors that belong to it.
         """
-        written = Written(*self.table.write_split(screened, F.col(REFUSAL).isNotNull(), self.batch_size))
+        if _FORESEEN in screened.columns:
+            written = Written(*self.table.write_split(screened, F.col(_FORESEEN), self.batch_size))
+            written, screened = self._corrected(written, screened.schema), screened.drop(_FORESEEN)
+        else:
+            written = Written(*self.table.write_split(screened, F.col(REFUSAL).isNotNull(), self.batch_size))
         if written.refused:
             self.errors.write(self.table.read_paths(written.refused, screened.schema), step)
         return written
@@ -63,3 +84,17 @@ class Target:
         written = self.write(unique, f"{load.name}-{load.step}")
         self.table.publish(version.with_rows(written.accepted, load))
         return self.table.read_paths(written.accepted, version.schema)
+
+    def _corrected(self, written: Written, schema: StructType) -> Written:
+        """Split those files again that hold a row whose vectors changed its verdict."""
+        if not written.accepted and not written.refused:
+            return written
+        rows = self.table.read_paths([*written.accepted, *written.refused], schema)
+        misplaced = rows.where(F.col(REFUSAL).isNotNull() != F.col(_FORESEEN))
+        mixed = {from_uri(uri) for (uri,) in misplaced.select("_metadata.file_path").distinct().collect()}
+        if not mixed:
+            return written
+        rest = (sorted(set(input_files(self.table.read_paths(side, schema))) - mixed) for side in written)
+        taken = self.table.read_paths(sorted(mixed), schema)
+        rewritten = self.table.write_split(taken, F.col(REFUSAL).isNotNull(), self.batch_size)
+        return Written(*(old + new for old, new in zip(rest, rewritten, strict=True)))
