@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame
 from vecmill.functions.vectors import vector_field
+from vecmill.operators.rows import estimated_bytes
 from vecmill.sources.files import from_uri, input_files
 from vecmill.sources.table import ConcurrentWriteError, Table
 from vecmill.sources.versions import Load
@@ -48,6 +49,18 @@ def test_loads_are_remembered_by_a_compacted_table_but_not_by_a_recreated_one(sp
         assert ids(table) == [0, 1]
 
 
+def test_compaction_divides_a_large_load_among_files_despite_many_small_updates(spark, table, monkeypatch):
+    rows = spark.range(12_000, numPartitions=4).selectExpr("id", "sha2(string(id), 512) AS text")
+    table.replace(rows)
+    monkeypatch.setattr("vecmill.sources.table._FILE_BYTES", int(estimated_bytes(table.read()) / 3.5))
+    for number in range(3):
+        paths = table.write(rows.where(F.col("id") % 1000 == number))
+        table.publish(table.hide_keys(table.current(), "id", paths, 12).with_rows(paths))
+    assert table.compact().files_after <= 5
+    assert ids(table) == list(range(12_000))
+    assert max(bag(table.read(), "_metadata.file_path").values()) <= 4000
+
+
 def test_a_failed_load_shows_nothing_and_can_be_retried(spark, table):
     table.replace(spark.range(1))
     failing = spark.range(10, numPartitions=5).where(F.assert_true(F.col("id") < 9).isNull())

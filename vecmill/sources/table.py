@@ -225,9 +225,21 @@ class Table:
         return set(input_files(self.read_paths(sorted(paths), version.schema)))
 
     def _write_large_files(self, version: Version) -> list[str]:
-        """Write a version's rows without a shuffle, one file for about every 128 MiB that they are read from."""
-        stored_bytes = estimated_bytes(self.read_paths(version.paths, version.schema))
-        return self.write(self.read(version).coalesce(stored_bytes // _FILE_BYTES + 1))
+        """Write a version's rows without a shuffle, one file for about every 128 MiB that they are read from.
+
+        Spark coalesces partitions by their number, not their size. So a large layer gets its own share of the
+        files, and only small ones are written together.
+        """
+        sizes = [estimated_bytes(self.read_paths(layer.paths, version.schema)) for layer in version.layers]
+        parts, chosen = [], []
+        waiting = sorted((number for number, layer in enumerate(version.layers) if layer.paths), key=sizes.__getitem__)
+        while waiting:
+            chosen.append(waiting.pop())
+            stored_bytes = sum(sizes[number] for number in chosen)
+            if stored_bytes >= _FILE_BYTES or not waiting:
+                parts.append(self.read(version.only_rows_of(chosen)).coalesce(stored_bytes // _FILE_BYTES + 1))
+                chosen = []
+        return self.write(reduce(DataFrame.union, parts) if parts else no_rows(self.spark, version.schema))
 
     def _with_tombstones_rewritten(self, version: Version) -> Version:
         if not version.tombstones:

@@ -81,6 +81,11 @@ class Version:
         """The same table, with all its rows in new files."""
         return replace(self, layers=(Layer(tuple(paths)),), hiding_keys=0)
 
+    def only_rows_of(self, numbers: Sequence[int]) -> "Version":
+        """The part of the table that lies in these layers. The keys of all layers still hide rows."""
+        layers = (layer if number in numbers else Layer((), layer.hiding) for number, layer in enumerate(self.layers))
+        return replace(self, layers=tuple(layers))
+
     def with_columns(self, columns: Iterable[StructField]) -> "Version":
         """Append the columns that the table lacks. Earlier rows read them as null and are not rewritten."""
         fields = {each.name: each for each in self.schema}
