@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from tests.helpers import DIM, WatchedModel, bag, frame, hashed, tokens
+from tests.helpers import DIM, WatchedModel, bag, frame, hashed, tokens, with_peak_bytes
 from vecmill.models import BatchModel, HashingModel, HostedModel, WordWeightsModel
 from vecmill.models.hosted import bearer_token_from
 from vecmill.operators.embedding import Embedding, mask_missing, with_model_outputs, with_vectors
@@ -111,6 +111,21 @@ def test_hosted_requests_stay_within_the_limits(packed):
     assert service.requests == [["a", "b b"], ["c"], ["dddddd"], ["e"]]
 
 
+def test_the_hosted_vectors_of_a_window_are_held_only_once():
+    def service(_url, body, _headers):
+        vectors = [base64.b64encode(np.full(768, int(text), "<f4")).decode() for text in json.loads(body)["input"]]
+        return json.dumps({"data": [{"index": i, "embedding": each} for i, each in enumerate(vectors)]}).encode()
+
+    def first_elements():
+        portions = model._embed_window(model.load(), [pa.array(column.astype(str)) for column in numbers])
+        return np.hstack([np.array([column.values.to_numpy()[::768] for column in portion]) for portion in portions])
+
+    model = HostedModel("https://models.invalid", "some-model", transport=service)
+    numbers = np.arange(2 * model.window_rows).reshape(2, -1)
+    found, peak = with_peak_bytes(first_elements)
+    assert np.array_equal(found, numbers) and peak < 1.8 * numbers.size * 768 * 4
+
+
 def test_a_long_text_is_sent_whole():
     service = Service()
     assert ask(service, ["a", "b " * 50_000]) == [[1, 1], [100_000, 50_000]]

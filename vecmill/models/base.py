@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
 
-from vecmill.functions.matrices import from_matrix
+from vecmill.functions.matrices import from_matrix, in_portions
 from vecmill.functions.names import quoted
 from vecmill.functions.vectors import DIM
 
@@ -57,14 +57,16 @@ class BatchModel(TextModel):
             for batch in batches:
                 for start in range(0, len(batch), window_rows):
                     columns = batch.slice(start, window_rows).flatten()
-                    yield pa.StructArray.from_arrays(self._embed_window(encode, columns), names)
+                    for portion in self._embed_window(encode, columns):
+                        yield pa.StructArray.from_arrays(portion, names)
 
         # The optimizer may evaluate a deterministic function twice, which would double the model's bill.
         vectors = embed_texts.asNondeterministic()(F.struct(*(text.alias(name) for name, text in texts.items())))
         unpacked = {name: F.col(f"_vectors.{quoted(name)}") for name in names}
         return rows.withColumn("_vectors", vectors).withColumns(unpacked).drop("_vectors")
 
-    def _embed_window(self, encode: Encoder, columns: list[pa.Array]) -> list[pa.Array]:
+    def _embed_window(self, encode: Encoder, columns: list[pa.Array]) -> Iterator[list[pa.Array]]:
+        """Yield the vectors of all columns for a portion of the rows at a time, so the window is never held twice."""
         coded = pa.concat_arrays(columns).dictionary_encode()
         matrix = np.empty((len(coded.dictionary), self.dim), np.float32)
         for start in range(0, len(matrix), self.batch_size):
@@ -74,4 +76,5 @@ class BatchModel(TextModel):
                 raise ValueError(f"expected {len(texts)} vectors of {self.dim} elements, got shape {answer.shape}")
             matrix[start : start + len(texts)] = answer
         places = coded.indices.fill_null(-1).to_numpy().reshape(len(columns), -1)
-        return [from_matrix(matrix[place[place >= 0]], present=place >= 0) for place in places]
+        for portion in in_portions(places.T):
+            yield [from_matrix(matrix[place[place >= 0]], present=place >= 0) for place in portion.T]

@@ -9,6 +9,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from http.client import HTTPException
 from urllib.error import HTTPError
 
@@ -69,15 +70,19 @@ class HostedModel(BatchModel):
         return f"{super().identity} {self.url} {self.name} {self.max_text_chars}"
 
     def load(self) -> Encoder:
-        return self._encode
+        # One set of threads serves a whole task, since allocators keep memory for every thread that they have seen.
+        return partial(self._encode, ThreadPoolExecutor(self.parallel_requests))
 
-    def _encode(self, texts: pa.Array) -> np.ndarray:
+    def _encode(self, pool: ThreadPoolExecutor, texts: pa.Array) -> np.ndarray:
         pieces_by_text = [self._pieces(text) for text in texts.to_pylist()]
         pieces = [piece for own in pieces_by_text for piece in own]
-        with ThreadPoolExecutor(self.parallel_requests) as pool:
-            vectors = np.concatenate(list(pool.map(self._ask, self._requests(pieces))))
+        vectors, filled = np.empty((len(pieces), self.dim), np.float32), 0
+        for answer in pool.map(self._ask, self._requests(pieces)):
+            vectors[filled : filled + len(answer)] = answer
+            filled += len(answer)
         if len(pieces) == len(texts):
             return vectors
+        vectors = vectors.astype(np.float64)
         starts = np.cumsum([0, *map(len, pieces_by_text)])[:-1]
         weights = np.array([[max(len(piece), 1)] for piece in pieces])
         lengths = np.add.reduceat(np.linalg.norm(vectors, axis=1, keepdims=True) * weights, starts)
@@ -109,7 +114,7 @@ class HostedModel(BatchModel):
         vectors = {entry["index"]: _numbers(entry["embedding"]) for entry in answer["data"]}
         if sorted(vectors) != list(range(len(pieces))) or any(len(each) != self.dim for each in vectors.values()):
             raise ValueError(f"the service did not answer {len(pieces)} texts with one {self.dim}-element vector each")
-        return np.array([vectors[index] for index in range(len(pieces))], np.float64)
+        return np.array([vectors[index] for index in range(len(pieces))], np.float32)
 
     def _send(self, body: bytes) -> bytes:
         attempt = 1
