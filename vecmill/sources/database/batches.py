@@ -13,6 +13,7 @@ import pyarrow as pa
 from vecmill.operators.rules import REFUSAL
 from vecmill.sources.database.connection import Database
 from vecmill.sources.database.dialects import literal, quote
+from vecmill.sources.database.vector_text import spell_vectors
 
 LEDGER_TABLE = "vecmill_batches"
 
@@ -69,7 +70,7 @@ class BatchWriter:
         entry = f"load_id = {self._load_id} AND batch = {number}"
         screened = list(zip(batch["_row"].to_pylist(), batch[REFUSAL].to_pylist(), strict=True))
         sent = batch.filter(batch[REFUSAL].is_null())
-        values = sent.drop_columns(["_row", "_batch", REFUSAL]).to_pydict()
+        values = {name: _values(sent[name]) for name in sent.column_names if name not in ("_row", "_batch", REFUSAL)}
         rows = list(zip(sent["_row"].to_pylist(), zip(*values.values(), strict=True), strict=True))
         try:
             cursor.execute(f"INSERT INTO {self._ledger} (load_id, batch) VALUES ({self._load_id}, {number})")
@@ -98,6 +99,11 @@ class BatchWriter:
         return [] if _attempt(connection, statement, rows) is None else _insert_singly(connection, statement, rows)
 
 
+def _values(column: pa.ChunkedArray) -> list:
+    """The only lists that reach a writer are vectors."""
+    return spell_vectors(column) if pa.types.is_list(column.type) else column.to_pylist()
+
+
 def _attempt(connection, statement: str, rows: list[tuple[int, tuple]]) -> str | None:
     """Insert all rows, or else none and return the database's message."""
     cursor, message = connection.cursor(), None

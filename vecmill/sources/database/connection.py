@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from vecmill.functions.json_text import LOSSLESS
 from vecmill.functions.names import named, quoted
-from vecmill.functions.vectors import VECTOR, from_trusted_text, to_text
+from vecmill.functions.vectors import VECTOR
 from vecmill.operators.rules import Check
 from vecmill.sources.database.dialects import NESTED_TYPES, Dialect, PostgresDialect, SqliteDialect, constraint, quote
 
@@ -102,30 +102,33 @@ class Database:
 
 
 def wire_type(data_type: T.DataType) -> T.DataType:
-    """Decimals, dates, times, vectors and nested values travel as text, which no client library alters."""
-    return data_type if isinstance(data_type, _NATIVE_TYPES) else T.StringType()
+    """Decimals, dates, times and nested values travel as text, which no client library alters.
+
+    Vectors are text only between the database and the task that holds the connection.
+    """
+    return data_type if _travels_unchanged(data_type) else T.StringType()
 
 
 def to_wire(column: T.StructField) -> Column | str:
-    """A column in the form that is sent to the database."""
-    if isinstance(column.dataType, _NATIVE_TYPES):
+    """A column in the form that is sent to the writing task."""
+    if _travels_unchanged(column.dataType):
         return quoted(column.name)
     value = named(column.name)
-    if column.dataType == VECTOR:
-        return to_text(value).alias(column.name)
     text = F.to_json(value, LOSSLESS) if isinstance(column.dataType, NESTED_TYPES) else value.cast("string")
     return text.alias(column.name)
 
 
 def from_wire(column: T.StructField) -> Column | str:
     """Undo ``to_wire``."""
-    if isinstance(column.dataType, _NATIVE_TYPES):
+    if _travels_unchanged(column.dataType):
         return quoted(column.name)
     value = named(column.name)
-    if column.dataType == VECTOR:
-        typed = from_trusted_text(value)
-    elif isinstance(column.dataType, NESTED_TYPES):
+    if isinstance(column.dataType, NESTED_TYPES):
         typed = F.from_json(value, column.dataType, LOSSLESS)
     else:
         typed = value.cast(column.dataType)
     return typed.alias(column.name, metadata=column.metadata)
+
+
+def _travels_unchanged(data_type: T.DataType) -> bool:
+    return isinstance(data_type, _NATIVE_TYPES) or data_type == VECTOR

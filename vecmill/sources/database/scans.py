@@ -7,13 +7,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing
 
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
+from vecmill.functions.names import named
+from vecmill.functions.vectors import VECTOR
 from vecmill.sources.database.chunks import CHUNK_ROWS, MAX_CHUNKS, Scan, chunk_conditions, count_rows
 from vecmill.sources.database.connection import MAX_CONNECTIONS, Database, from_wire, wire_type
 from vecmill.sources.database.dialects import NESTED_TYPES, quote
+from vecmill.sources.database.vector_text import PARSED, finish_parsing, parse_vectors
 
 # The database evaluates a query once for each chunk, so a query gets only a few chunks for each connection.
 _QUERY_CHUNKS_PER_CONNECTION = 4
@@ -97,7 +100,7 @@ def _read(
 ) -> Scan:
     row_count = count_rows(database.fetch, relation)
     conditions = chunk_conditions(database.fetch, relation, split_columns, row_count, chunk_rows, max_chunks)
-    wire_schema = StructType([StructField(field.name, wire_type(field.dataType)) for field in schema])
+    wire_schema = StructType([StructField(field.name, _fetched_type(field)) for field in schema])
     arrow_schema = to_arrow_schema(wire_schema)
     select = f"SELECT {', '.join(map(_selected, wire_schema))} FROM {relation} q"
 
@@ -108,14 +111,25 @@ def _read(
             for chunk in chunks:
                 cursor.execute(f"{select} WHERE {conditions[chunk]}")
                 while rows := cursor.fetchmany(chunk_rows):
-                    columns = [pa.array(values) for values in zip(*rows, strict=True)]
+                    fetched = zip(schema, map(pa.array, zip(*rows, strict=True)), strict=True)
+                    columns = [parse_vectors(own) if field.dataType == VECTOR else own for field, own in fetched]
                     yield pa.record_batch(columns, arrow_schema.names).cast(arrow_schema)
 
     chunk_numbers = spark.range(len(conditions), numPartitions=min(len(conditions), database.max_connections))
-    rows = chunk_numbers.mapInArrow(read_chunks, wire_schema).select([from_wire(field) for field in schema])
+    rows = chunk_numbers.mapInArrow(read_chunks, wire_schema).select([_typed(field) for field in schema])
     return Scan(rows, row_count)
 
 
 def _selected(field: StructField) -> str:
     column = f"q.{quote(field.name)}"
-    return f"CAST({column} AS TEXT)" if field.dataType == StringType() else column
+    return f"CAST({column} AS TEXT)" if field.dataType in (StringType(), PARSED) else column
+
+
+def _fetched_type(field: StructField) -> DataType:
+    return PARSED if field.dataType == VECTOR else wire_type(field.dataType)
+
+
+def _typed(field: StructField) -> Column | str:
+    if field.dataType == VECTOR:
+        return finish_parsing(named(field.name)).alias(field.name, metadata=field.metadata)
+    return from_wire(field)
