@@ -10,9 +10,10 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, odd_rows, prose, words_of
 from vecmill.llm import repeated_passages
-from vecmill.llm.block_store import Layout
+from vecmill.llm.block_store import BlockStore, Layout
 from vecmill.llm.compact_windows import compact_windows
 from vecmill.llm.passage_matching import PassageMatcher
+from vecmill.llm.rare_shingles import EXCERPTS
 from vecmill.llm.repeated_passages import remove_repeated_passages
 from vecmill.llm.words import scramble
 
@@ -135,6 +136,90 @@ def test_shifted_passages_and_those_with_refrains_are_found(spark):
     assert found == repeated_words(rows) and found[2] and found[4]
 
 
+def test_copies_with_too_many_edits_are_not_shuffled_for_a_search(spark):
+    searched = spark.sparkContext.accumulator(0)
+
+    class Counting(PassageMatcher):
+        def search(self, windows):
+            searched.add(sum(len(passage.split()) for passage in windows["passage"].to_pylist()))
+            return super().search(windows)
+
+    words = prose(1, 200).split()
+    rows = [(n, " ".join(word if at % 23 else f"edit{n}" for at, word in enumerate(words))) for n in range(4)]
+    assert {doc_id: row.text for doc_id, row in by_id(spark, rows, Counting()).items()} == dict(rows)
+    assert searched.value == 0
+
+
+def test_a_passage_sought_in_many_documents_is_searched_in_small_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "_SOURCES_PER_SALT", 30)
+    monkeypatch.setattr(repeated_passages, "_WINDOWS_PER_GROUP", 15)
+
+    class Bounded(PassageMatcher):
+        def search(self, windows):
+            if np.unique(windows["key"].to_numpy(), return_counts=True)[1].max() > 120:
+                raise MemoryError("too many windows of one key")
+            return super().search(windows)
+
+    words = prose(1, 50).split()
+    once, twice = ([f"edit{at}" if at in places else w for at, w in enumerate(words)] for places in ([10], [10, 30]))
+    rows = list(enumerate(map(" ".join, [words, once, *[twice] * 150])))
+    found = by_id(spark, rows, Bounded(hash_functions=1))
+    assert all(found[doc_id].n_removed_words == 50 for doc_id, _ in rows[1:]) and not found[0].passages
+
+
+def windows_of(texts):
+    """Windows of one key that hold all passages of the texts, each both open and a source."""
+    flags = {"key": 1, "block": 0, "is_open": True, "is_source": True}
+    return pa.Table.from_pylist(
+        [
+            {**flags, "row": row, "source_id": row, "start": start, "passage": " ".join(words[start : start + 95])}
+            for row, words in enumerate(texts)
+            for start in range(0, len(words) - 49, 46)
+        ]
+    )
+
+
+def test_longer_refrains_take_no_more_comparisons():
+    compared, refrain = [], prose(1, 30).split()
+
+    class Counting(PassageMatcher):
+        def _matches_in(self, text, here, windows):
+            compared[-1] += len(here)
+            return super()._matches_in(text, here, windows)
+
+    for turns in (10, 40):
+        compared.append(0)
+        edited = ["edit", *refrain[1:]] * turns
+        found = Counting().search(windows_of([refrain * turns, edited, edited]))
+        assert sorted(found["passage"]) == list(range(len(edited) - 49))
+        assert set(zip(found["row"], found["source_row"], found["source_passage"])) == {(2, 1, 0)}
+    assert compared[0] == compared[1]
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(1_500, 3)])
+def test_rare_shingles_lead_each_open_passage_to_its_earliest_match(spark, layout):
+    draw, texts = random.Random(2), []
+    for _ in range(40):
+        period = draw.choice((2, 12, 30, 44, 100))
+        words = (prose(period, period).split() * 60)[draw.randrange(20) :][: draw.randint(50, 110)]
+        texts.append([draw.choice("xy") if draw.random() < 0.02 else word for word in words])
+    expected, seen = [], []
+    for row, words in enumerate(texts):
+        passages = [[tuple(words[at : at + 5]) for at in range(start, start + 46)] for start in range(len(words) - 49)]
+        for start, own in enumerate(passages):
+            for source, place, old in seen:
+                if len(old.intersection(own)) / len(old.union(own)) >= 0.8:
+                    shared = [step for step, shingle in enumerate(own) if shingle in old]
+                    expected.append((row, start + shared[0], start + shared[-1] + 5, source, place + shared[0]))
+                    break
+        seen += [(row, start, set(own)) for start, own in enumerate(passages)]
+
+    rows = [(row, " ".join(words), 0, row, 0, b"\1" * (len(words) - 49)) for row, words in enumerate(texts)]
+    excerpts = BlockStore(spark.createDataFrame(rows, EXCERPTS), layout)
+    found = repeated_passages._further_matches(excerpts, PassageMatcher())
+    assert sorted(found.select("row", "start", "end", "source_id", "source_start").collect()) == sorted(expected)
+
+
 def test_odd_rows_keep_their_texts_but_for_the_repeated_row(spark):
     rows = [*odd_rows(), (1, "la " * 3_000), (2, "la " * 60)]
     found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text").collect()

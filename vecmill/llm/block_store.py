@@ -86,7 +86,7 @@ class BlockStore:
                     yield from by_key.send(np.vstack((questions[0], addresses, questions[1:])), block).to_batches()
 
         def send_answers(packets: pa.Table) -> pa.Table:
-            records = _records_in(packets)
+            records = records_in(packets)
             answered, answers = answer(np.delete(records, 1, axis=0), records[1] // _QUESTIONS_PER_BLOCK)
             return by_block.send(np.vstack((records[1][answered], answers)), packets["block"][0].as_py())
 
@@ -117,7 +117,7 @@ class BlockStore:
 
 def answers_in(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Return the numbers of the questions that a block's packets answer, and the answers. There must be a packet."""
-    records = _records_in(packets)
+    records = records_in(packets)
     return records[0] % _QUESTIONS_PER_BLOCK, records[1:]
 
 
@@ -139,17 +139,17 @@ class _Route:
         records = records.take(np.argsort(records[0], kind="stable"), axis=1)
         groups = records[0] // self.width // span * span + sender // self.fan_out % span
         runs = runs_of(groups)
-        packets = [_pack_records(records[:, start:end], compressor) for start, end in zip(runs, runs[1:])]
+        packets = [pack_records(records[:, start:end], compressor) for start, end in zip(runs, runs[1:])]
         return pa.table([groups[runs[:-1]], packets, np.add.reduceat(records[-1], runs[:-1])], schema=_PACKET_SCHEMA)
 
     def relay(self, hop: int) -> Callable[[pa.Table], pa.Table]:
         def relay(packets: pa.Table) -> pa.Table:
-            return self.send(_records_in(packets), packets["block"][0].as_py(), hop)
+            return self.send(records_in(packets), packets["block"][0].as_py(), hop)
 
         return relay
 
 
-def _pack_records(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+def pack_records(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     """Compress records: ascending fields as differences, and the like bytes of all numbers side by side."""
     steps = np.diff(records, prepend=0)
     ascending = steps.min(axis=1) >= 0
@@ -158,7 +158,8 @@ def _pack_records(records: np.ndarray, compressor: zstandard.ZstdCompressor) ->
     return bytes([len(records), *ascending.tolist()]) + compressor.compress(np.ascontiguousarray(planes))
 
 
-def _records_in(packets: pa.Table) -> np.ndarray:
+def records_in(packets: pa.Table) -> np.ndarray:
+    """Return the records of all rows' ``packet``. There must be a row."""
     decompressor, parts = zstandard.ZstdDecompressor(), []
     for packet in packets["packet"].to_pylist():
         ascending = np.frombuffer(packet, bool, count=packet[0], offset=1)

@@ -5,6 +5,7 @@ Positions in rows count the words of one document from 0. A passage is named by
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import NamedTuple
@@ -12,17 +13,29 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from vecmill.arguments import require_positive
-from vecmill.llm.arrays import coverage, number_hashes, offsets_of, owners_of, ranges, run_heads, runs_of
-from vecmill.llm.block_store import answers_in, as_key
+from vecmill.llm.arrays import (
+    bounded_slices,
+    coverage,
+    number_hashes,
+    offsets_of,
+    owners_of,
+    ranges,
+    run_heads,
+    runs_of,
+    structs_of,
+)
+from vecmill.llm.block_store import answers_in, as_key, pack_records, records_in
 from vecmill.llm.blocks import Columns, text_slices
 from vecmill.llm.compact_windows import compact_windows
-from vecmill.llm.words import Words, extend, scramble
+from vecmill.llm.words import Words, scramble
 
-CANDIDATES = "block long, row int, start int, stop int, source_block long, source_row int, source_start int"
+SPAN = "struct<block: long, row: int, start: int, end: int>"
+CANDIDATES = f"block long, span {SPAN}, starts array<int>, packet binary"
 MATCHES = (
-    "block long, row int, start int, end int, key long, is_open boolean,"
+    "block long, row int, start int, end int, is_open boolean,"
     " source_block long, source_row int, source_start int, source_id long"
 )
 FOUND = (
@@ -75,18 +88,23 @@ class PassageMatcher:
         exactly = (math.comb(count, votes) * chance**votes * (1 - chance) ** (count - votes) for votes in range(count))
         return max(1, sum(at_most <= _MISS_RATE for at_most in accumulate(exactly)))
 
+    def least_common(self, sizes: np.ndarray, least_size: int) -> np.ndarray:
+        """How many of its ``sizes`` different shingles a passage shares with a match of ``least_size`` or more."""
+        least_union = np.maximum(sizes, (sizes + least_size) / (1 + self.similarity))
+        return np.ceil(self.similarity * least_union * (1 - 1e-9)).astype(np.int64)
+
     def first_windows(self, block: pa.RecordBatch) -> np.ndarray:
         """Return the block's first window for each min-hash: key, ``doc_id``, row, centre and reach to both sides."""
         keys, _, places = self._windows(Words(block["text"]))
-        different, firsts = np.unique(keys, return_index=True)
+        _, firsts = _groups_and_firsts(keys)
         ids = block["doc_id"].fill_null(_LAST_ID).to_numpy()
-        return np.vstack((different, ids[places[0, firsts]], places[:, firsts]))
+        return np.vstack((keys[firsts], ids[places[0, firsts]], places.take(firsts, axis=1)))
 
     @staticmethod
     def earliest_windows(windows: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Answer each block's first window with the corpus's first one for that min-hash, if that lies elsewhere."""
-        _, groups, sizes = np.unique(windows[0], return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(sizes[groups] > 1)
+        groups, _ = number_hashes(windows[0])
+        shared = np.flatnonzero(np.bincount(groups)[groups] > 1)
         ranked = shared[np.lexsort((blocks[shared], windows[1, shared], groups[shared]))]
         earliest = ranked[run_heads(groups[ranked])]
         later = ranked != earliest
@@ -96,70 +114,74 @@ class PassageMatcher:
         """Join the intervals of windows with those of their earliest counterparts, across all hash functions.
 
         A candidate is a run of passages that share enough min-hashes with earlier text, lined up with one source.
-        Rows without a source list all such runs, whether or not they line up with one.
+        A row has the ``span`` of a source, and the ``starts`` of its candidates among all words of the block. The last
+        row has only a ``packet``: the passages of each window in such runs, and those of its counterpart.
         """
         words = Words(block["text"])
-        _, centres, own, source = self._paired_windows(number, words, packets)
-        shared = (source[:3] != own[:3]).any(axis=0)
-        votes = coverage((centres - own[3])[shared], (centres - own[4] + 1)[shared], len(words))
-        likely = np.flatnonzero(votes >= self.min_votes)
+        centres, own, source = self._paired_windows(number, words, packets)
+        firsts, ends = centres - own[3], centres - own[4] + 1
+        likely = np.flatnonzero(coverage(firsts, ends, len(words)) >= self.min_votes)
         lows = np.searchsorted(likely, centres - np.minimum(own[3], source[3]))
         highs = np.searchsorted(likely, centres - np.maximum(own[4], source[4]), "right")
         joined = (lows < highs) & (source[:2] != own[:2]).any(axis=0)
         alignments = np.vstack((own[1], source[:2], source[2] - centres))[:, joined]
         alignments, starts, stops = _merge(alignments, likely[lows[joined]], likely[highs[joined] - 1] + 1)
 
-        runs = runs_of(likely - np.arange(len(likely)), words.owners[likely])
-        sources = {"source_block": alignments[1], "source_row": alignments[2], "source_start": alignments[3] + starts}
-        starts, stops = np.append(starts, likely[runs[:-1]]), np.append(stops, likely[runs[1:] - 1] + 1)
-        located = _located(number, words, starts)
+        spans = np.vstack((alignments[1:3], alignments[3] + starts, alignments[3] + stops + self.passage_words - 1))
+        order = np.lexsort(spans)
+        runs = runs_of(*spans[:, order])
+        block_of, row, start, end = spans[:, order[runs[:-1]]]
+
+        paired = np.vstack((firsts, ends - firsts, source[:2], source[2] - source[3], source[3] - source[4] + 1))
+        paired = paired[:, np.searchsorted(likely, firsts) < np.searchsorted(likely, ends)]
+        paired = paired[:, np.argsort(paired[0], kind="stable")]
+        packet = pack_records(paired, zstandard.ZstdCompressor(level=1)) if paired.size else None
         return {
-            **located,
-            "stop": located["start"] + stops - starts,
-            **{name: _padded(pa.array(values), len(starts)) for name, values in sources.items()},
+            "block": np.full(len(runs), number),
+            "span": _padded(structs_of(block=block_of, row=row, start=start, end=end), len(runs)),
+            "starts": _padded(pa.ListArray.from_arrays(runs.astype(np.int32), starts[order]), len(runs)),
+            "packet": pa.concat_arrays([pa.nulls(len(row), pa.binary()), pa.array([packet], pa.binary())]),
         }
 
     def verify(self, number: int, block: pa.RecordBatch, candidates: pa.Table) -> Columns:
         """Compare candidates with the ``passage`` text fetched from their source. Return the words that match.
 
-        The block's packets of answers come along with the candidates. A candidate that matches no earliest window may
-        still match a later one, so rows with a ``key`` and no source name the words that ``search`` needs.
+        A candidate that matches no earliest window may still match a later one, so rows with ``is_open`` and no source
+        name the words that ``search`` needs.
         """
         words = Words(block["text"])
         shingles = words.shingles(self.shingle_words)
         packets = candidates.select(["packet"]).drop_null()
+        paired = records_in(packets) if len(packets) else np.zeros((6, 0), np.int64)
         sourced = candidates.filter(pc.is_valid(candidates["passage"]))
-        likely = candidates.filter(pc.and_(pc.is_null(candidates["passage"]), pc.is_null(candidates["packet"])))
-        unexplained = coverage(*_intervals(words, likely), len(words)) > 0
+        unexplained = coverage(paired[0], paired[0] + paired[1], len(words)) >= self.min_votes
         distinct = unexplained.copy()
 
-        matches, passages = [np.zeros((3, 0), np.int64)], sourced["passage"].combine_chunks()
-        firsts, stops = _intervals(words, sourced)
-        for part in text_slices(passages, _FETCHED_BYTES_AT_ONCE):
-            fetched = Words(passages[part])
-            theirs = fetched.shingles(self.shingle_words)
-            owners = np.repeat(np.arange(part.start, part.stop), stops[part] - firsts[part])
-            here = ranges(firsts[part], stops[part])
-            there = here - firsts[owners] + fetched.offsets[owners - part.start]
+        matches = [np.zeros((4, 0), np.int64)]
+        for theirs, owners, shifts, here, there in self._lined_up(sourced):
             alike, equal = self._compare(shingles, here, theirs, there)
             distinct[here[equal]] = False
-            owners, here, there = owners[alike], here[alike], there[alike]
+            owners, shifts, here, there = owners[alike], shifts[alike], here[alike], there[alike]
             unexplained[here] = False
 
             # The outermost matching passages reach a few words beyond the repeat, which are trimmed off.
-            runs = runs_of(owners, here - np.arange(len(here)))
+            runs = runs_of(owners, shifts, here - np.arange(len(here)))
             first, last = runs[:-1], runs[1:] - 1
             lead = self._shared(shingles, here[first], theirs, there[first]).argmax(axis=1)
             trail = self._shared(shingles, here[last], theirs, there[last])[:, ::-1].argmax(axis=1)
-            matches.append(np.stack((owners[first], here[first] + lead, here[last] + self.passage_words - trail)))
-
-        owners, starts, ends = np.hstack(matches)
-        matched = sourced.take(owners)
-        sources = {name: matched[name].combine_chunks() for name in ("source_block", "source_row", "source_id")}
-        sources["source_start"] = pa.array(matched["source_start"].to_numpy() + starts - firsts[owners])
-        located = _located(number, words, starts)
+            ends = here[last] + self.passage_words - trail
+            matches.append(np.stack((owners[first], shifts[first], here[first] + lead, ends)))
+
+        owners, shifts, starts, ends = np.hstack(matches)
+        matched, located = sourced.select(["span", "source_id"]).take(owners).flatten(), _located(number, words, starts)
+        sources = {
+            "source_block": matched["span.block"],
+            "source_row": matched["span.row"],
+            "source_start": matched["span.start"].to_numpy() + starts - shifts,
+            "source_id": matched["source_id"],
+        }
         found = pa.table({**located, "end": located["start"] + ends - starts, **sources})
-        left = pa.table(self._windows_to_search(number, words, shingles, packets, distinct, unexplained))
+        left = pa.table(self._spans_to_search(number, words, paired, distinct, unexplained))
         both = pa.concat_tables([found, left], promote_options="default")
         return dict(zip(both.column_names, both.columns))
 
@@ -178,7 +200,8 @@ class PassageMatcher:
         places = ranges(begins, stops + self.width - 1)
         places = np.sort(shingles[places] << 32 | places) & 0xFFFFFFFF
         numbers, owners = shingles[places], words.owners[places]
-        first_use, own_document = run_heads(numbers), run_heads(numbers, run_heads(keys, blocks, rows)[owners])
+        documents = run_heads(keys, blocks, rows)
+        first_use, own_document = run_heads(numbers), run_heads(numbers, documents[owners])
 
         steps = np.diff(places)
         again = np.flatnonzero((np.diff(numbers) == 0) & (np.diff(owners) == 0) & (steps < self.width))
@@ -188,24 +211,36 @@ class PassageMatcher:
         text = _Shingled(words, shingles, self.width - repeats, gaps)
         has_repeats = np.bincount(owners[again], minlength=count) > 0
 
-        passages, best = ranges(begins[is_open], stops[is_open]), np.full(len(words), len(words))
-        # A source without repeated shingles must share more of them, which rules out far more pairs.
-        for chosen, least_size in ((~has_repeats, self.width), (has_repeats, 1)):
+        # Passages with one set of shingles, such as the turns of a refrain, have the same matches. The first of them
+        # stands for all as a source. The last, which has the most earlier documents, is sought for all.
+        sets = self._set_digests(scramble(shingles.view(np.uint64) + 1), places[again], places[again + 1])
+        sources = ranges(begins[is_source], stops[is_source])
+        sources = sources[_groups_and_firsts(sets[sources])[1]]
+        is_source = np.bincount(words.owners[sources], minlength=count) > 0
+        sought = ranges(begins[is_open], stops[is_open])[::-1]
+        groups, lasts = _groups_and_firsts(sets[sought])
+        passages, best = np.sort(sought[lasts]), np.full(len(words), len(words))
+
+        # A larger source must share more shingles, which rules out far more pairs.
+        key_heads, least_sizes = run_heads(keys), np.full(count, self.width)
+        np.minimum.at(least_sizes, key_heads[words.owners[sources]], text.sizes[sources])
+        least_sizes = least_sizes[key_heads[words.owners[passages]]]
+        for chosen, least_size in ((~has_repeats, self.width), (has_repeats, least_sizes)):
             listed = (is_source & chosen)[owners]
             holders, before = owners[listed], offsets_of(listed)
             lows, uses = np.zeros((2, len(words)), np.int64)
             lows[places], uses[places] = before[first_use], before[own_document] - before[first_use]
             sizes, known = text.sizes[passages], offsets_of(uses > 0)
-            least_union = np.maximum(sizes, (sizes + least_size) / (1 + self.similarity))
-            needed = np.ceil(self.similarity * least_union * (1 - 1e-9)).astype(np.int64)
+            needed = self.least_common(sizes, least_size)
             hopeful = np.flatnonzero(np.minimum(known[passages + self.width] - known[passages], sizes) >= needed)
             for first in range(0, len(hopeful), _COMPARED_AT_ONCE):
                 part = hopeful[first : first + _COMPARED_AT_ONCE]
                 here, rare = self._rarest(text, passages[part], needed[part], uses)
                 self._try_in_order(text, holders, np.stack((here, lows[rare], lows[rare] + uses[rare])), best)
 
-        here = np.flatnonzero(best < len(words))
-        there = best[here]
+        there = best[sought[lasts]][groups]
+        is_earlier = there < begins[documents[words.owners[sought]]]
+        here, there = sought[is_earlier], there[is_earlier]
         own, source, shared = words.owners[here], words.owners[there], self._shared(shingles, here, shingles, there)
         passage = starts[own] + here - begins[own]
         return {
@@ -220,6 +255,26 @@ class PassageMatcher:
             "source_id": windows["source_id"].take(source),
         }
 
+    def _lined_up(self, sourced: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        """Yield fetched shingles and portions of pairs: each one's row, its candidate's start, and both its starts."""
+        passages, starts = sourced["passage"].combine_chunks(), sourced["starts"].combine_chunks()
+        for part in text_slices(passages, _FETCHED_BYTES_AT_ONCE):
+            fetched, firsts = Words(passages[part]), starts[part].flatten().to_numpy()
+            theirs, rows = fetched.shingles(self.shingle_words), owners_of(starts[part].offsets.to_numpy())
+            lengths = fetched.counts[rows] - self.passage_words + 1
+            for some in bounded_slices(lengths, _PAIRED_AT_ONCE):
+                owners, shifts = np.repeat(rows[some], lengths[some]), np.repeat(firsts[some], lengths[some])
+                steps = ranges(np.zeros_like(lengths[some]), lengths[some])
+                yield theirs, part.start + owners, shifts, shifts + steps, fetched.offsets[owners] + steps
+
+    def _set_digests(self, hashes: np.ndarray, before: np.ndarray, again: np.ndarray) -> np.ndarray:
+        """Add up the different hashes of the passage at each place. Those at ``again`` last occurred at ``before``."""
+        sums = np.cumsum(np.pad(hashes, (1, self.width - 1)))
+        surplus = np.zeros(len(hashes), np.uint64)
+        np.add.at(surplus, np.maximum(again - self.width + 1, 0), hashes[again])
+        np.subtract.at(surplus, before + 1, hashes[again])
+        return (sums[self.width :] - sums[: -self.width] - np.cumsum(surplus)).view(np.int64)
+
     def _rarest(self, text: _Shingled, here: np.ndarray, needed: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """Choose one more of each passage's least used shingles than a match can lack, so that it must have one.
 
@@ -266,67 +321,45 @@ class PassageMatcher:
         alike = common / (text.sizes[here] + text.sizes[there] - common) >= self.similarity
         return here[alike], there[alike]
 
-    def _windows_to_search(
-        self,
-        number: int,
-        words: Words,
-        shingles: np.ndarray,
-        packets: pa.Table,
-        distinct: np.ndarray,
-        unexplained: np.ndarray,
+    def _spans_to_search(
+        self, number: int, words: Words, paired: np.ndarray, distinct: np.ndarray, unexplained: np.ndarray
     ) -> Columns:
-        """Return the parts of windows with ``distinct`` passages, and the earliest window for each part that is open.
+        """Return the words of the ``distinct`` passages, and of the earliest windows of those that are open.
 
-        A part is open if its passages are ``unexplained`` and an earlier document has its key. A passage that equals
-        an earlier one is not needed as a source, since that one matches whatever it does.
+        A passage is open if it is ``unexplained`` and an earlier document has one of its min-hashes. A passage that
+        equals an earlier one is not needed as a source, since that one matches whatever it does.
         """
-        keys, centres, own, source = self._paired_windows(number, words, packets)
-        runs = runs_of(distinct, unexplained)
-        run_starts, run_stops = runs[:-1][distinct[runs[:-1]]], runs[1:][distinct[runs[:-1]]]
-        later = np.flatnonzero((source[:3] != own[:3]).any(axis=0))
-        starts, stops = centres - own[3], centres - own[4] + 1
-        lows, highs = np.searchsorted(run_stops, starts[later], "right"), np.searchsorted(run_starts, stops[later])
-        windows, met = np.repeat(later, highs - lows), ranges(lows, highs)
-        starts, stops = np.maximum(starts[windows], run_starts[met]), np.minimum(stops[windows], run_stops[met])
-        is_open = unexplained[starts] & (source[:2, windows] != own[:2, windows]).any(axis=0)
-
-        wanted, firsts = np.unique(keys[windows[is_open]], return_index=True)
-        block, row, centre, before, last = source[:, windows[is_open][firsts]]
-
-        # A refrain has a narrow window at each of its turns. They are united, and cut again at the greatest width.
-        kinds, starts, stops = _merge(np.stack((keys[windows], is_open)), starts, stops)
-        pieces = (stops - starts - 1) // self.width + 1
-        keys, is_open = np.repeat(kinds[0], pieces), np.repeat(kinds[1] > 0, pieces)
-        starts = np.repeat(starts, pieces) + self.width * ranges(np.zeros_like(pieces), pieces)
-        stops = np.minimum(np.repeat(stops, pieces), starts + self.width)
-
-        digests, lengths = keys.view(np.uint64), stops - starts + self.width - 1
-        for step in range(lengths.max(initial=0)):
-            digests = np.where(step < lengths, extend(digests, shingles.take(starts + step, mode="clip")), digests)
-        kept = is_open.copy()
-        kept[np.unique(digests, return_index=True)[1]] = True
-        located = _located(number, words, starts[kept])
-        parts = np.stack((keys[kept], *located.values(), located["start"] + (stops - starts)[kept]))
-        key, block, row, start, stop = np.hstack((parts, (wanted, block, row, centre - before, centre - last + 1)))
+        firsts, lengths, *source = paired[:, (paired[2] != number) | (paired[3] != words.owners[paired[0]])]
+        is_open = unexplained & (coverage(firsts, firsts + lengths, len(words)) > 0)
+        before = offsets_of(is_open)
+        source = np.stack(source)[:, before[firsts + lengths] > before[firsts]]
+        earliest = np.vstack(_merge(source[:2], source[2], source[2] + source[3]))
+
+        runs = runs_of(distinct, is_open)
+        starts, stops = runs[:-1][distinct[runs[:-1]]], runs[1:][distinct[runs[:-1]]]
+        located = _located(number, words, starts)
+        block, row, start, stop = np.hstack(((*located.values(), located["start"] + stops - starts), earliest))
         return {
-            "key": key,
             "block": block,
             "row": row,
             "start": start,
             "end": stop + self.passage_words - 1,
-            "is_open": np.append(is_open[kept], np.zeros(len(wanted), bool)),
+            "is_open": np.append(is_open[starts], np.zeros(earliest.shape[1], bool)),
         }
 
     def _paired_windows(self, number: int, words: Words, packets: pa.Table) -> tuple[np.ndarray, ...]:
-        """Return the windows' keys and centres, and the block and place of each and of its key's earliest window."""
+        """Return the centres of the windows that are not their key's earliest, and the block and place of both."""
         keys, centres, places = self._windows(words)
-        own = np.vstack((np.full(len(keys), number), places))
-        _, firsts, groups = np.unique(keys, return_index=True, return_inverse=True)
-        earliest = own[:, firsts]
-        if len(packets):
-            questions, answers = answers_in(packets)
-            earliest[:, questions] = answers
-        return keys, centres, own, earliest[:, groups]
+        groups, firsts = _groups_and_firsts(keys)
+        questions, answers = answers_in(packets) if len(packets) else (groups[:0], np.zeros((5, 0), np.int64))
+        answer_of = np.full(len(firsts), -1)
+        answer_of[questions] = np.arange(len(questions))
+        firsts, answer_of = firsts[groups], answer_of[groups]
+        later = np.flatnonzero((answer_of >= 0) | (firsts != np.arange(len(keys))))
+        numbers, answer_of = np.full(len(later), number), answer_of[later]
+        earliest = np.vstack((numbers, places.take(firsts[later], axis=1)))
+        earliest[:, answer_of >= 0] = answers[:, answer_of[answer_of >= 0]]
+        return centres[later], np.vstack((numbers, places.take(later, axis=1))), earliest
 
     def _windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Return the windows' keys, their centres in the block, and their places.
@@ -378,6 +411,14 @@ def _merge(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[n
     return groups[:, runs[:-1]], (starts - apart)[runs[:-1]], (reach - apart)[runs[1:] - 1]
 
 
+def _groups_and_firsts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the place of each key among the different ones, and where each of these first occurs."""
+    groups, count = number_hashes(keys)
+    firsts = np.full(count, len(keys))
+    np.minimum.at(firsts, groups, np.arange(len(keys)))
+    return groups, firsts
+
+
 def _count_different(matrix: np.ndarray) -> np.ndarray:
     ordered = np.sort(matrix, axis=1)
     return 1 + (ordered[:, 1:] != ordered[:, :-1]).sum(axis=1)

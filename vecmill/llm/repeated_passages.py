@@ -1,7 +1,7 @@
 """Substring deduplication: cutting passages out of documents that repeat them, exactly or nearly, from earlier ones."""
 
 import math
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,8 @@ from vecmill.llm.arrays import coverage, lists_of, offsets_of, runs_of, structs_
 from vecmill.llm.block_store import BlockStore, Layout
 from vecmill.llm.blocks import Columns, settle, table_maker
 from vecmill.llm.documents import corpus
-from vecmill.llm.passage_matching import CANDIDATES, FOUND, MATCHES, PassageMatcher
+from vecmill.llm.passage_matching import CANDIDATES, FOUND, MATCHES, SPAN, PassageMatcher
+from vecmill.llm.rare_shingles import EXCERPTS, WINDOWS, RareShingles
 from vecmill.llm.words import Words, texts_of
 from vecmill.operators.keys import salted_lookup
 
@@ -32,7 +33,8 @@ def remove_repeated_passages(
     2. Each window is first paired with the corpus's earliest window of the same min-hash. A passage in a million
        documents thus makes a million pairs, not their square.
     3. Passages in enough paired windows are candidates. Their sources are fetched and the similarity is computed.
-    4. Candidates that match none of those sources are sought in all distinct earlier windows of their min-hashes.
+    4. Candidates that match none of those sources are sought in the earliest windows and among all distinct earlier
+       candidates. They meet under their rarest shingles, which loses no match.
 
     Exact repeats are therefore always found, and a near repeat is missed only if fewer than ``min_votes`` of its
     min-hashes agree with its source's. Words end at ASCII white space and have A-Z in lower case. Null and short
@@ -45,10 +47,10 @@ def remove_repeated_passages(
     store = BlockStore(corpus(docs), layout)
     pairs = settle(store.look_up(matcher.first_windows, matcher.earliest_windows))
     candidates = settle(store.combine(pairs, matcher.candidates, CANDIDATES))
-    fetched = _with_source_text(candidates, store, matcher).unionByName(pairs, allowMissingColumns=True)
-    verified = settle(store.combine(fetched, matcher.verify, MATCHES))
-    further = _further_matches(verified.where("key IS NOT NULL").select("key", "is_open", *_SPAN), store, matcher)
-    matches = verified.where("key IS NULL").drop("key", "is_open").unionByName(further)
+    verified = settle(store.combine(_with_source_text(candidates, store, matcher), matcher.verify, MATCHES))
+    needed = verified.where("is_open IS NOT NULL").select("is_open", *_SPAN).distinct()
+    excerpts = BlockStore(store.combine(needed, partial(_excerpts, matcher=matcher), EXCERPTS), layout)
+    matches = verified.where("is_open IS NULL").drop("is_open").unionByName(_further_matches(excerpts, matcher))
 
     source_end = F.col("source_start") + F.col("end") - F.col("start")
     sources = matches.select("source_block", "source_row", "source_start", source_end).toDF(*_SPAN).distinct()
@@ -65,14 +67,11 @@ def remove_repeated_passages(
 
 def _with_source_text(candidates: DataFrame, store: BlockStore, matcher: PassageMatcher) -> DataFrame:
     """Add each candidate's ``passage`` and ``source_id``. A passage is cut from its source once, whoever needs it."""
-    end = F.col("source_start") + F.col("stop") - F.col("start") + matcher.passage_words - 1
-    span = F.struct("source_block", "source_row", "source_start", end)
-    span_type = "struct<block: long, row: int, start: int, end: int>"
-    sourced = candidates.where("source_block IS NOT NULL").withColumn("span", span.cast(span_type))
+    sourced = candidates.where("span IS NOT NULL")
     wanted = sourced.select("span.*").distinct()
-    passages = store.combine(wanted, _fetch, f"span {span_type}, source_id long, passage string")
-    fetched = salted_lookup(sourced, passages, "span", spread_by="block").drop("span")
-    return fetched.unionByName(candidates.where("source_block IS NULL"), allowMissingColumns=True)
+    passages = store.combine(wanted, _fetch, f"span {SPAN}, source_id long, passage string")
+    fetched = salted_lookup(sourced, passages, "span", spread_by="block")
+    return fetched.unionByName(candidates.where("span IS NULL"), allowMissingColumns=True)
 
 
 def _fetch(_number: int, block: pa.RecordBatch, spans: pa.Table) -> Columns:
@@ -88,25 +87,52 @@ def _fetch(_number: int, block: pa.RecordBatch, spans: pa.Table) -> Columns:
     }
 
 
-def _fetch_windows(number: int, block: pa.RecordBatch, windows: pa.Table) -> Columns:
-    return {**dict(zip(windows.column_names, windows.columns)), **_fetch(number, block, windows)}
+def _excerpts(number: int, block: pa.RecordBatch, spans: pa.Table, matcher: PassageMatcher) -> Columns:
+    """Cut out each run of the passages in ``spans`` once, and mark the passages that are open."""
+    begins, tail = spans["row"].to_numpy().astype(np.int64) << 32, matcher.passage_words - 1
+    starts, stops = begins + spans["start"].to_numpy(), begins + spans["end"].to_numpy() - tail
+    firsts, ends = np.sort(starts), np.sort(stops)
+    runs = runs_of(np.cumsum(firsts > np.roll(ends, 1)))
+    firsts, ends = firsts[runs[:-1]], ends[runs[1:] - 1]
 
+    is_open, offsets = spans["is_open"].to_numpy(), offsets_of(ends - firsts)
+    shifts = (offsets[:-1] - firsts)[np.searchsorted(firsts, starts[is_open], "right") - 1]
+    marks = coverage(starts[is_open] + shifts, stops[is_open] + shifts, offsets[-1]).astype(np.uint8)
+    located = {"block": np.full(len(firsts), number), "row": firsts >> 32, "start": firsts & 0xFFFFFFFF}
+    fetched = _fetch(number, block, pa.table({**located, "end": (ends & 0xFFFFFFFF) + tail}))
+    return {**located, "doc_id": fetched["source_id"], "text": fetched["passage"], "open": texts_of(marks, offsets)}
 
-def _further_matches(windows: DataFrame, store: BlockStore, matcher: PassageMatcher) -> DataFrame:
-    """Give each passage of the open windows its earliest match in all windows of its keys.
+
+def _fetch_windows(number: int, excerpts: pa.RecordBatch, windows: pa.Table) -> Columns:
+    """Add the words of windows in excerpts, and give their places in the documents instead."""
+    origins = excerpts.select(["block", "row", "start"]).take(windows["row"].to_numpy())
+    return {
+        **dict(zip(windows.column_names, windows.columns)),
+        **_fetch(number, excerpts, windows),
+        "block": origins["block"],
+        "row": origins["row"],
+        "start": origins["start"].to_numpy() + windows["start"].to_numpy(),
+    }
+
+
+def _further_matches(store: BlockStore, matcher: PassageMatcher) -> DataFrame:
+    """Give each open passage in a store of excerpts its earliest match in all of them.
 
     The words of all windows can outweigh the corpus, so the keys are shared out over a few passes.
     """
+    rare = RareShingles(matcher)
+    windows = settle(store.combine(store.look_up(rare.counts, rare.totals), rare.windows, WINDOWS))
     sizes = settle(
         windows.groupBy("key")
         .agg(F.count("*").alias("size"), F.count_if("is_open").alias("open"))
-        .where("open > 0")
+        .where("open > 0 AND size > 1")
         .withColumn("salts", F.ceil(F.col("size") / _SOURCES_PER_SALT))
+        .withColumn("parts", F.ceil(F.col("open") / _SOURCES_PER_SALT))
     )
-    total = sizes.agg(F.sum(F.col("size") + F.col("open") * (F.col("salts") - 1))).first()[0] or 1
-    groups = math.ceil(total / _WINDOWS_PER_GROUP)
+    copies = F.col("size") * F.col("parts") + F.col("open") * (F.col("salts") - 1)
+    groups = math.ceil((sizes.agg(F.sum(copies)).first()[0] or 1) / _WINDOWS_PER_GROUP)
     passes = min(_PASSES, math.ceil(groups / _GROUPS_PER_TASK))
-    salted = salted_lookup(windows, sizes.select("key", "salts"), "key", spread_by="block")
+    salted = salted_lookup(windows, sizes.select("key", "salts", "parts"), "key", spread_by="block")
     wanted = settle(salted.where("salts IS NOT NULL"))
     shares = (wanted.where(F.col("key") % passes == number) for number in range(passes))
     found = reduce(DataFrame.union, [_search(share, store, matcher, math.ceil(groups / passes)) for share in shares])
@@ -119,17 +145,27 @@ def _further_matches(windows: DataFrame, store: BlockStore, matcher: PassageMatc
 
 
 def _search(wanted: DataFrame, store: BlockStore, matcher: PassageMatcher, groups: int) -> DataFrame:
-    """Compare the windows of each key. Its sources are dealt over its ``salts``, and its open windows visit each."""
+    """Compare the windows of each key, in groups that stay small however common the key is.
+
+    Its sources are dealt over its ``salts`` and its open windows over its ``parts``. Each part meets each salt.
+    """
     tasks = max(min(wanted.sparkSession.sparkContext.defaultParallelism, groups), math.ceil(groups / _GROUPS_PER_TASK))
     fetched = store.combine(
         wanted,
         _fetch_windows,
-        "key long, salts long, is_open boolean, block long, row int, start int, source_id long, passage string",
+        "key long, salts long, parts long, is_open boolean,"
+        " block long, row int, start int, source_id long, passage string",
     )
-    home = F.pmod(F.xxhash64("block", "row", "start"), F.col("salts"))
-    visited = F.when(F.col("is_open"), F.sequence(F.lit(0), F.col("salts") - 1)).otherwise(F.array(home))
-    dealt = fetched.withColumn("salt", F.explode(visited)).withColumns(
-        {"is_source": F.col("salt") == home, "group": F.pmod(F.hash("key") + F.col("salt"), F.lit(groups)).cast("int")}
+    place, salts, parts, cell = F.xxhash64("block", "row", "start"), F.col("salts"), F.col("parts"), F.col("cell")
+    salt, part_start = F.pmod(place, salts), F.pmod(F.xxhash64(place), parts) * salts
+    as_source, as_open = F.sequence(salt, parts * salts - 1, salts), F.sequence(part_start, part_start + salts - 1)
+    visited = F.when(F.col("is_open"), F.array_union(as_source, as_open)).otherwise(as_source)
+    dealt = fetched.withColumn("cell", F.explode(visited)).withColumns(
+        {
+            "is_source": cell % salts == salt,
+            "is_open": F.col("is_open") & (cell - cell % salts == part_start),
+            "group": F.pmod(F.hash("key") + cell, F.lit(groups)).cast("int"),
+        }
     )
     as_table = table_maker(FOUND)
 
